@@ -1,0 +1,39 @@
+"""Results that point at something the source database does not know."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assaylake.operators.skew import lookup
+
+_IDS = ("lab_result_id", "patient_id", "admission_id", "test_type")
+
+
+def find_orphans(
+    silver: DataFrame,
+    patients: DataFrame,
+    admissions: DataFrame,
+    catalog: DataFrame,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """The results with an unknown patient, test or stay, or with another patient's stay.
+
+    All three keys are skewed: by the placeholder patient, by routine tests, and by the null stay
+    of outpatients. They are sampled from `sample_from` if `silver` is costly to compute.
+    """
+    known = {
+        "test_type": catalog.select("test_type", F.lit(True).alias("test")),
+        "patient_id": patients.select("patient_id", F.lit(True).alias("patient")),
+        "admission_id": admissions.select("admission_id", F.struct("patient_id").alias("stay")),
+    }
+    rows = silver.select(*_IDS)
+    sample_from = rows if sample_from is None else sample_from
+    for key, table in known.items():
+        rows = lookup(rows, table, [key], spread_by=["lab_result_id"], sample_from=sample_from)
+    flags = {
+        "unknown_patient": F.col("patient").isNull(),
+        "unknown_test": F.col("test").isNull(),
+        "unknown_admission": F.col("admission_id").isNotNull() & F.col("stay").isNull(),
+        "other_patient": F.coalesce(F.col("stay.patient_id") != F.col("patient_id"), F.lit(False)),
+    }
+    flagged = rows.withColumns(flags).select(*_IDS, *flags)
+    return flagged.where(F.greatest(*flags))
