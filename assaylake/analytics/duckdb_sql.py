@@ -126,7 +126,8 @@ SELECT patient_id, test_type, collected_time, result_value, fact.unit,
             WHEN result_value < low THEN 'low' WHEN result_value > high THEN 'high'
             ELSE 'normal' END AS flag
 FROM ({FACTS}) fact LEFT JOIN (
-    SELECT test_type, unit, nullif(normal_low, 'nan') AS low, nullif(normal_high, 'nan') AS high
+    SELECT test_type, unit, if(isnan(normal_low), NULL, normal_low) AS low,
+           if(isnan(normal_high), NULL, normal_high) AS high
     FROM test_catalog) catalog USING (test_type)
 WHERE patient_id IS NOT NULL AND test_type IS NOT NULL AND NOT isnan(result_value)
 WINDOW newest_first AS (

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.analytics import estimates, patients, stock, turnaround, workload
 from assaylake.gold.dimensions import date_dimension, lab_test_dimension
-from assaylake.gold.fact import latest_valid
-from assaylake.gold.queries import archive_facts
+from assaylake.gold.fact import archive_facts, latest_valid
 from assaylake.operators.sampling import stratified_sample
 from assaylake.session import materialize, run_together
 from assaylake.silver.lab import coerce_lab

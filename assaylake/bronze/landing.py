@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assaylake.functions import cells
 from assaylake.operators.dedup import keep_first, keep_last
 from assaylake.operators.frames import union_by_name
+from assaylake.operators.skew import lookup
 from assaylake.schemas import DELIVERY_ORDER, LAB_CELLS, LAB_FEED_NAME
 from assaylake.session import materialize
 from assaylake.sources.deliveries import FILE_COLUMNS, OTHER_CELLS, CsvFiles, require_csv
@@ -53,10 +54,10 @@ def land_new_files(
     )
 
 
-def bronze_records(deliveries: DataFrame) -> DataFrame:
-    """The accepted records of lab deliveries in the layout of the Bronze lab table."""
+def bronze_records(files: CsvFiles) -> DataFrame:
+    """The accepted records of lab files in the layout of the Bronze lab table."""
     lineage = {"file_name": "src_file", "record_no": "src_row", "dropped_at": "landed_at"}
-    return CsvFiles.of(deliveries).aligned(LAB_CELLS).withColumnsRenamed(lineage)
+    return files.aligned(LAB_CELLS).withColumnsRenamed(lineage)
 
 
 def adopt_lab_feed(feed: DataFrame, target: str) -> None:
@@ -71,16 +72,17 @@ def adopt_lab_feed(feed: DataFrame, target: str) -> None:
     StoredTable(feed.sparkSession, target).overwrite(records)
 
 
-def land_replacing(deliveries: DataFrame, target: str) -> DataFrame:
+def land_replacing(files: CsvFiles, target: str) -> DataFrame:
     """Land lab files in the Bronze lab table so that each name holds only its last delivery.
 
     A delivery without usable records still removes the name's earlier rows. Removal and addition
     are one change, and stored files without a delivered name are left alone. Returns all of
     Bronze.
     """
-    offered = require_csv(deliveries, LAB_FEED_NAME)
-    latest = keep_last(offered, ["file_name"], DELIVERY_ORDER)
-    latest = materialize(latest.select(*FILE_COLUMNS, "body"))
-    bronze = StoredTable(deliveries.sparkSession, target)
-    bronze.replace(latest.select(F.col("file_name").alias("src_file")), bronze_records(latest))
+    latest = materialize(keep_last(files.files.select(*FILE_COLUMNS), ["file_name"], DELIVERY_ORDER))
+    records = lookup(
+        bronze_records(files), latest.select("drop_id"), ["drop_id"], "left_semi", spread_by=["src_row"]
+    )
+    bronze = StoredTable(records.sparkSession, target)
+    bronze.replace(latest.select(F.col("file_name").alias("src_file")), records)
     return bronze.read()

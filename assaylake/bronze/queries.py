@@ -10,7 +10,7 @@ from assaylake.operators.frames import union_by_name
 from assaylake.schemas import API_FEED_NAME, LAB_FEED_NAME, LAB_REQUIRED, SOURCE_ORDER
 from assaylake.session import run_together, scratch_folder
 from assaylake.sources.deliveries import is_csv
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import delivered_files, read_table
 
 _LANDED_RECORDS = {LAB_FEED_NAME: "lab_feed", API_FEED_NAME: "drug_feed"}
 
@@ -36,5 +36,5 @@ def bronze_ingest_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze lab records after redelivered files have replaced their earlier versions."""
     target = scratch_folder(spark, "bronze")
     adopt_lab_feed(read_table(spark, data_dir, "lab_feed"), target)
-    bronze = land_replacing(read_table(spark, data_dir, "file_drops"), target)
+    bronze = land_replacing(delivered_files(spark, data_dir, LAB_FEED_NAME), target)
     return bronze.select(*SOURCE_ORDER, "drop_id", *LAB_REQUIRED)

@@ -36,6 +36,12 @@ def cells(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted cell open."""
+    closed_cell = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+    return ~line.rlike(rf"\A{closed_cell}(?:,{closed_cell})*+\z")
+
+
 def header(body: Column) -> Column:
     """The normalized names in a file's first record; an empty array if it has none."""
     first = F.regexp_extract(body, _NEXT_RECORD, 1)

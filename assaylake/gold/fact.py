@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions import turnaround
@@ -11,6 +11,7 @@ from assaylake.operators.dedup import keep_last
 from assaylake.schemas import SILVER_COLUMNS, require_columns
 from assaylake.silver.lab import VERSION_ORDER
 from assaylake.sources.stored import StoredTable
+from assaylake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,11 @@ def latest_valid(silver: DataFrame) -> DataFrame:
     return with_turnaround(keep_last(valid, ["lab_result_id"], VERSION_ORDER))
 
 
+def archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`latest_valid` of the stored Silver in a data folder."""
+    return latest_valid(read_table(spark, data_dir, "lab_archive"))
+
+
 def turnaround_fact(silver: DataFrame) -> DataFrame:
     """`latest_valid` in the layout of the Gold fact."""
     require_columns(silver.columns, SILVER_COLUMNS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.gold import incremental, summaries
 from assaylake.gold.dimensions import build_dimension
-from assaylake.gold.fact import FACT_COLUMNS, LOOKUP_KEYS, build_fact, latest_valid
+from assaylake.gold.fact import FACT_COLUMNS, LOOKUP_KEYS, build_fact
 from assaylake.gold.layer import build_gold
 from assaylake.operators.clustering import stored_runs
 from assaylake.operators.frames import union_labelled
@@ -27,11 +27,6 @@ _SUMMARY_MEASURES = (
 )
 
 
-def archive_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest valid version of each result in the data folder's stored Silver."""
-    return latest_valid(read_table(spark, data_dir, "lab_archive"))
-
-
 def fact_lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored turnaround fact."""
     table = StoredTable.scratch(spark, "fact")
@@ -110,7 +105,6 @@ def daily_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after the dates of new and late results were refreshed."""
     history = read_table(spark, data_dir, "lab_archive")
     table = StoredTable.scratch(spark, "daily_summary")
-    table.overwrite(summaries.by_day(history))
     arrivals = clean_lab(read_table(spark, data_dir, "lab_feed"))
     touched = summaries.refresh_days(history, arrivals, table.path)
     return table.read().join(touched, "result_date", "left").fillna({"state": "untouched"})

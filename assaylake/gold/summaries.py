@@ -96,7 +96,7 @@ def refresh_days(history: DataFrame, arrivals: DataFrame, target: str) -> DataFr
 
     Distinct patients cannot be added up, so each touched date is measured again from all its
     rows; other dates are neither aggregated nor changed. Returns the touched dates, each with the
-    `state` added or refreshed.
+    `state` added or refreshed. A summary that is not stored yet starts as that of `history`.
     """
     known = history.select("lab_result_id").distinct()
     new = arrivals.join(known, "lab_result_id", "left_anti").select(*_MEASURED)
@@ -110,6 +110,8 @@ def refresh_days(history: DataFrame, arrivals: DataFrame, target: str) -> DataFr
         spread_by=["lab_result_id", "src_row"],
     )
     table = StoredTable(history.sparkSession, target)
+    if not table.exists():
+        table.overwrite(by_day(history))
     stored = table.read().select("result_date", F.lit("refreshed").alias("state"))
     table.replace(touched, by_day(earlier.drop("src_row").unionByName(new)))
     return touched.join(stored, "result_date", "left").fillna({"state": "added"})

@@ -5,82 +5,91 @@ incidents do not widen what counts as normal. A day with few rows must deviate f
 chance alone moves it more.
 """
 
-import dataclasses
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions import times, turnaround
 from assaylake.operators.frames import repeat_rows
+from assaylake.operators.skew import lookup
 from assaylake.schemas import LAB_KEYS
+from assaylake.session import materialize
 
-# Standard deviations beyond which a day is flagged.
-THRESHOLD = 4.0
+# Robust standard deviations beyond which a day is flagged.
+THRESHOLD = 3.5
 
 _IQR_IN_DEVIATIONS = 1.349
 _ESSENTIAL = (*LAB_KEYS, "result_value", "collected_time", "completed_time")
-
-
-@dataclasses.dataclass(frozen=True)
-class _Signal:
-    """A daily measure on a scale with symmetric noise, and the noise expected by chance."""
-
-    value: Column
-    chance: Column
-    peers: tuple[str, ...] = ("lab_site",)
+_SITE_DAY = ["lab_site", "day"]
 
 
 def site_days(typed: DataFrame) -> DataFrame:
-    """Volume, missing rate and typical delays per site and day of landing, silent days included.
+    """The signals of every site and day from its first landing to its last, silent days included.
 
-    Delays are geometric means, which a single wrong year hardly moves.
+    Volume, missing rate and lag describe the rows that landed that day. Turnaround describes the
+    specimens collected that day, whenever their results came. Durations are geometric means, which
+    a single wrong year hardly moves.
     """
+    sited = typed.where(F.col("lab_site").isNotNull())
+    days = _landings(sited).join(_turnarounds(sited), _SITE_DAY, "left")
+    return days.fillna(0, ["row_count", "timed_rows"])
+
+
+def _landings(typed: DataFrame) -> DataFrame:
     lag = times.minutes_between(F.col("completed_time"), F.col("landed_at"))
     is_incomplete = F.greatest(*(F.col(name).isNull() for name in _ESSENTIAL))
     measures = {
         "row_count": F.count("*"),
         "missing_rate": F.avg(is_incomplete.cast("int")),
-        "turnaround_minutes": _geometric_mean(turnaround.minutes()),
-        "lag_minutes": _geometric_mean(lag),
+        "lag_minutes": F.expm1(F.avg(F.when(lag >= 0, F.log1p(lag)))),
     }
-    active = (
-        typed.where(F.col("lab_site").isNotNull())
-        .groupBy("lab_site", F.col("landed_at").cast("date").alias("day"))
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    active = typed.groupBy("lab_site", F.col("landed_at").cast("date").alias("day")).agg(
+        *(measure.alias(name) for name, measure in measures.items())
     )
     next_day = F.lead("day").over(Window.partitionBy("lab_site").orderBy("day"))
     spans = active.withColumn("span", F.coalesce(F.datediff(next_day, "day"), F.lit(1)))
-    return (
-        repeat_rows(spans, F.col("span"), "later")
-        .select(
-            "lab_site",
-            F.date_add("day", "later").alias("day"),
-            *(F.when(F.col("later") == 0, F.col(name)).alias(name) for name in measures),
-        )
-        .fillna(0, ["row_count"])
+    return repeat_rows(spans, F.col("span"), "later").select(
+        "lab_site",
+        F.date_add("day", "later").alias("day"),
+        *(F.when(F.col("later") == 0, F.col(name)).alias(name) for name in measures),
     )
 
 
-def _geometric_mean(minutes: Column) -> Column:
-    return F.expm1(F.avg(F.when(minutes >= 0, F.log1p(minutes))))
+def _turnarounds(typed: DataFrame) -> DataFrame:
+    """Turnaround, and `slowness`: its ratio to what the day's tests and priorities usually take."""
+    kind = ["test_type", "priority"]
+    cells = materialize(
+        typed.where(turnaround.is_valid())
+        .groupBy("lab_site", F.col("collected_time").cast("date").alias("day"), *kind)
+        .agg(F.count("*").alias("rows"), F.sum(F.log1p(turnaround.minutes())).alias("total"))
+    )
+    mean = F.sum("total") / F.sum("rows")
+    expected = F.sum(F.col("rows") * F.col("usual")) / F.sum("rows")
+    usual = cells.groupBy(*kind).agg(mean.alias("usual"))
+    return (
+        lookup(cells, usual, kind, spread_by=_SITE_DAY, null_safe=True)
+        .groupBy(*_SITE_DAY)
+        .agg(
+            F.sum("rows").alias("timed_rows"),
+            F.expm1(mean).alias("turnaround_minutes"),
+            F.exp(mean - expected).alias("slowness"),
+        )
+    )
 
 
 def flag_incidents(days: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """`site_days` with a score per signal, `is_anomaly`, and the `reasons` for it.
 
-    Volume is suspicious in both directions, and is compared among weekdays or among weekends.
-    The other signals are suspicious only when they rise.
+    Volume is suspicious in both directions, and the other signals only when they rise. Volume and
+    turnaround are compared among weekdays or among weekends.
     """
-    per_row = F.pow(F.greatest("row_count", F.lit(1)), -0.5)
-    signals = {
-        "volume": _Signal(F.sqrt("row_count"), F.lit(0.5), ("lab_site", "weekend")),
-        "missing": _Signal(F.asin(F.sqrt("missing_rate")), 0.5 * per_row),
-        "turnaround": _Signal(F.log1p("turnaround_minutes"), per_row),
-        "lag": _Signal(F.log1p("lag_minutes"), per_row),
+    landed, timed = (F.sqrt(F.greatest(rows, F.lit(1))) for rows in ("row_count", "timed_rows"))
+    weekend = times.is_weekend(F.col("day"))
+    scores = {
+        "volume_score": _score(F.sqrt("row_count"), F.lit(0.5), weekend),
+        "missing_score": _score(F.asin(F.sqrt("missing_rate")), 0.5 / landed),
+        "turnaround_score": _score(F.log("slowness"), 0.7 / timed, weekend),
+        "lag_score": _score(F.log1p("lag_minutes"), 1.5 / landed),
     }
-    scored = days.withColumn("weekend", times.is_weekend(F.col("day"))).select(
-        *days.columns, *(_score(signal).alias(f"{name}_score") for name, signal in signals.items())
-    )
     findings = {
         "low_volume": -F.col("volume_score"),
         "high_volume": F.col("volume_score"),
@@ -88,12 +97,17 @@ def flag_incidents(days: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "slow_turnaround": F.col("turnaround_score"),
         "late_delivery": F.col("lag_score"),
     }
-    reasons = F.concat_ws(",", *(F.when(score > threshold, name) for name, score in findings.items()))
-    return scored.withColumns({"is_anomaly": reasons != "", "reasons": F.nullif(reasons, F.lit(""))})
+    found = F.concat_ws(",", *(F.when(score > threshold, name) for name, score in findings.items()))
+    verdict = {"is_anomaly": found != "", "reasons": F.nullif(found, F.lit(""))}
+    return days.withColumns(scores).withColumns(verdict)
+
 
+def _score(value: Column, chance: Column, *alike_in: Column) -> Column:
+    """How far `value` lies from the median of the site's days, which the calendar bounds.
 
-def _score(signal: _Signal) -> Column:
-    """The deviation from the peers' median. A site has at most one peer per calendar day."""
-    quartiles = F.percentile(signal.value, [0.25, 0.5, 0.75]).over(Window.partitionBy(*signal.peers))
-    spread = F.hypot((quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS, signal.chance)
-    return (signal.value - quartiles[1]) / spread
+    `value` is on a scale with symmetric noise, and `chance` is the noise of sampling alone.
+    """
+    peers = Window.partitionBy("lab_site", *alike_in)
+    quartiles = F.percentile(value, [0.25, 0.5, 0.75]).over(peers)
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _IQR_IN_DEVIATIONS, chance)
+    return (value - quartiles[1]) / spread

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.analytics.turnaround import with_targets
 from assaylake.functions.turnaround import misses_target
-from assaylake.gold.queries import archive_facts
+from assaylake.gold.fact import archive_facts
 from assaylake.models import anomalies, segments, site_effects, turnaround, volume
 from assaylake.silver.lab import coerce_lab
 from assaylake.sources.tables import read_table

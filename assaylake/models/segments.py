@@ -61,8 +61,8 @@ def _centres(rows: DataFrame, features: list[Column], count: int) -> list[list[f
         .agg(F.array(*map(F.avg, features)).alias("point"), F.count("*").alias("patients"))
         .select(array_to_vector("point").alias("features"), "patients")
     )
-    if points.isEmpty():
-        return [[0.0] * len(features)]
+    if len(few := points.take(count + 1)) <= count:
+        return sorted(point.features.tolist() for point in few) or [[0.0] * len(features)]
     starts = {
         f"start {seed}": functools.partial(
             KMeans(k=count, weightCol="patients", seed=seed, maxIter=40, tol=0.01).fit, points

@@ -15,6 +15,10 @@ _SLICE = "_slice"
 _CARRY = "_carry"
 
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclasses.dataclass(frozen=True)
 class Sequences:
     """The rows of each key in ascending order.
@@ -74,13 +78,22 @@ class Sequences:
             combine=lambda local, carry: F.coalesce(carry, local),
         )
 
+    def with_last_before(self, name: str, value: Column) -> Sequences:
+        """Add the last non-null `value` among the key's earlier rows."""
+        last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        return self._extend(
+            name,
+            local=F.last(value, ignorenulls=True).over(_earlier(self._within_slice)),
+            carry=F.last(last_in_slice, ignorenulls=True).over(_earlier(self._across_slices)),
+            combine=F.coalesce,
+        )
+
     def with_running_total(self, name: str, amount: Column) -> Sequences:
         """Add the sum of the non-null `amount` over the key's rows up to and including this one."""
-        earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
         return self._extend(
             name,
             local=F.sum(amount).over(self._so_far),
-            carry=F.sum(F.sum(amount)).over(earlier_slices),
+            carry=F.sum(F.sum(amount)).over(_earlier(self._across_slices)),
             combine=lambda local, carry: local + F.coalesce(carry, F.lit(0)),
         )
 

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.bronze.landing import adopt_lab_feed
 from assaylake.plans.refresh import BRONZE, refresh_lakehouse, refresh_silver
+from assaylake.schemas import LAB_FEED_NAME
 from assaylake.session import scratch_folder
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import delivered_files, read_table
 
 
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every table after a full refresh with quarantine, and the gate's verdict."""
     root = scratch_folder(spark, "lakehouse")
     adopt_lab_feed(read_table(spark, data_dir, "lab_feed"), f"{root}/{BRONZE}")
-    deliveries = read_table(spark, data_dir, "file_drops")
-    return refresh_lakehouse(deliveries, root, quarantine=True).report
+    files = delivered_files(spark, data_dir, LAB_FEED_NAME)
+    return refresh_lakehouse(files, root, quarantine=True).report
 
 
 def silver_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:

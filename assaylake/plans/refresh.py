@@ -16,6 +16,7 @@ from assaylake.quality.gate import GateFailure, first_failure
 from assaylake.session import materialize, run_together, small_frame
 from assaylake.silver import api
 from assaylake.silver.lab import clean_lab
+from assaylake.sources.deliveries import CsvFiles
 from assaylake.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -50,14 +51,14 @@ def publish_if_valid(rows: DataFrame, target: str) -> tuple[DataFrame, GateFailu
     return staged, failure
 
 
-def refresh_lakehouse(deliveries: DataFrame, root: str, quarantine: bool = False) -> Outcome:
-    """Land the lab `deliveries`, rebuild Silver and, if it passes the gate, all of Gold.
+def refresh_lakehouse(files: CsvFiles, root: str, quarantine: bool = False) -> Outcome:
+    """Land the lab `files`, rebuild Silver and, if it passes the gate, all of Gold.
 
     With `quarantine`, results completed before collection move to a table of their own instead
     of failing the gate. The report has every table's rows after the run.
     """
-    spark = deliveries.sparkSession
-    cleaned = clean_lab(land_replacing(deliveries, f"{root}/{BRONZE}"))
+    spark = files.records.sparkSession
+    cleaned = clean_lab(land_replacing(files, f"{root}/{BRONZE}"))
     if quarantine:
         cleaned = materialize(cleaned)
         StoredTable(spark, f"{root}/{QUARANTINE}").overwrite(cleaned.where(turnaround.is_negative()))

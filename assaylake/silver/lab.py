@@ -86,6 +86,12 @@ def corrected_lab_with_deliveries(raw: DataFrame) -> DataFrame:
 def build_silver_lab(
     bronze: DataFrame, target: str, file_format: str = "parquet", corrections_win: bool = False
 ) -> DataFrame:
-    """Replace the Silver table at `target` from all of Bronze. Returns it as read back."""
+    """Replace the Silver table at `target` from all of Bronze. Returns it as read back.
+
+    The table always starts with the same fourteen columns, so that it can be loaded by position.
+    """
     silver = corrected_lab(bronze) if corrections_win else clean_lab(bronze)
-    return StoredTable(bronze.sparkSession, target, file_format).overwrite(silver)
+    absent = {name: F.lit(None).cast("string") for name in LAB_OPTIONAL if name not in silver.columns}
+    names = dict.fromkeys((*SILVER_COLUMNS, *LAB_OPTIONAL, *SOURCE_ORDER, *silver.columns))
+    laid_out = silver.withColumns(absent).select(*map(column, names))
+    return StoredTable(bronze.sparkSession, target, file_format).overwrite(laid_out)

@@ -18,9 +18,8 @@ from assaylake.session import scratch_folder
 from assaylake.silver import api, files, lab, maintenance
 from assaylake.sources.deliveries import cell
 from assaylake.sources.folders import read_csv_dataset
-from assaylake.sources.queries import delivered_files
 from assaylake.sources.stored import StoredTable
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import delivered_files, read_table
 
 
 def coerce_lab_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,16 @@ _UNUSED_NULL_MARKER = "\x00null\x00"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer for `rows` in the dialect. Maps, arrays and structs are written as JSON."""
-    return flatten(rows).write.options(
+    """A writer for `rows` in the dialect. Maps, arrays and structs are written as JSON.
+
+    A null that is alone in its record would be an empty line, which readers skip. It is written
+    as empty text instead, so a table of one column cannot tell the two apart.
+    """
+    rows = flatten(rows)
+    if len(rows.columns) == 1:
+        (name,) = rows.columns
+        rows = rows.select(F.coalesce(column(name).cast("string"), F.lit("")).alias(name))
+    return rows.write.options(
         **_DIALECT,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -55,15 +63,14 @@ def read_csv(
     are text and every file's header must be the same. `line_end=None` detects LF or CRLF, at the
     price of turning the CRLF inside quoted cells into LF.
     """
-    reader = spark.read.options(
-        **_DIALECT,
-        multiLine=True,
-        mode="FAILFAST",
-        nullValue=_UNUSED_NULL_MARKER,
-        enforceSchema=schema is not None,
-    )
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return reader.csv(paths, schema=schema, lineSep=line_end)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=schema is not None)
+    if schema is None:
+        # Spark's multi-line header reader cannot open a file whose name needed escaping.
+        is_plain = not any("\\" in path for path in paths)
+        schema = reader.csv(paths, multiLine=is_plain, lineSep=line_end).schema
+    null_marker = _UNUSED_NULL_MARKER if len(schema) > 1 else ""
+    return reader.csv(paths, schema, multiLine=True, lineSep=line_end, nullValue=null_marker)
 
 
 def _empty_as_null(field: StructField) -> Column:

@@ -1,7 +1,7 @@
 """Delivered CSV files, each with a header of its own, as one table of records.
 
 A delivery is a row of `schemas.DELIVERIES`: an id, its feed, file name and time, and the whole
-file in `body`. Deliveries come from a table or, through `read_deliveries`, from a folder.
+file in `body`. Deliveries come from a table or, through `sources.incoming`, from a folder.
 """
 
 from __future__ import annotations
@@ -9,18 +9,18 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import cells, csv_text
-from assaylake.functions.times import from_epoch_micros
 from assaylake.operators.frames import compute_once
-from assaylake.session import small_frame
-from assaylake.sources.filesystem import Location
 
 FILE_COLUMNS = ("drop_id", "file_name", "dropped_at")
 OTHER_CELLS = "other_cells"
 
+# The records of a larger delivery are spread over the cluster before their cells are read.
+LARGE_BODY_BYTES = 4 * 2**20
+
 # Beyond this the headers are surely data, and Spark's CSV reader could not read the result.
 MAX_COLUMNS = 20_000
 
@@ -39,41 +39,6 @@ def require_csv(deliveries: DataFrame, feed: str) -> DataFrame:
     return offered
 
 
-def read_deliveries(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The CSV files under `folder` as deliveries of `feed`, byte for byte.
-
-    A file's id is the hash of its path and its delivery time is when it was last modified.
-    """
-    if not Location(spark, folder).exists():
-        raise FileNotFoundError(f"No such folder: {folder}")
-    reader = spark.read.format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    filled = files.select(
-        _plain_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("modificationTime").alias("modified"),
-        F.col("content").cast("string").alias("body"),
-    )
-    # Spark lists files of zero bytes but does not scan them.
-    listed = small_frame(spark, [(path,) for path in files.inputFiles()], "path string")
-    empty = (
-        listed.select(_plain_path(F.col("path")).alias("path"))
-        .join(filled.select("path"), "path", "left_anti")
-        .withColumns({"modified": F.timestamp_seconds(F.lit(0)), "body": F.lit("")})
-    )
-    return filled.unionByName(empty).select(
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("drop_id"),
-        F.lit(feed).alias("feed"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        from_epoch_micros(F.unix_micros("modified")).alias("dropped_at"),
-        "body",
-    )
-
-
-def _plain_path(uri: Column) -> Column:
-    without_scheme = F.regexp_replace(uri, r"\A[^/]*/+", "/")
-    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))
-
-
 @dataclasses.dataclass(frozen=True)
 class CsvFiles:
     """Delivered files, split into records.
@@ -88,19 +53,24 @@ class CsvFiles:
 
     @classmethod
     def of(cls, deliveries: DataFrame) -> CsvFiles:
-        """Split every row of `deliveries`."""
-        header = F.col("header")
-        files = deliveries.select(*FILE_COLUMNS, "body")
-        files = compute_once(files, "header", csv_text.header(F.col("body")))
-        files = files.withColumn("collide", F.size(F.array_distinct(header)) < F.size(header))
-        split = F.posexplode(csv_text.records(F.col("body"))).alias("record_no", "record")
-        records = (
-            files.select("*", split)
-            .drop("body")
-            .where(F.col("record_no") > 0)
-            .withColumn("record_no", F.col("record_no").cast("bigint"))
+        """Split every row of `deliveries`. Only the records of very large ones are shuffled."""
+        body = F.col("body")
+        files = deliveries.select(*FILE_COLUMNS, body)
+
+        def split(some: DataFrame) -> DataFrame:
+            headed = with_collisions(compute_once(some, "header", csv_text.header(body)))
+            records = F.posexplode(csv_text.records(body)).alias("record_no", "record")
+            return headed.select("*", records).drop("body")
+
+        is_large = F.octet_length(body) > LARGE_BODY_BYTES
+        spread = split(files.where(is_large)).repartition("drop_id", "record_no")
+        return cls(
+            with_collisions(files.withColumn("header", csv_text.header(body)).drop("body")),
+            with_cells(split(files.where(~is_large)).unionByName(spread)),
         )
-        return cls(files.drop("body"), compute_once(records, "cells", csv_text.cells(records.record)))
+
+    def union(self, other: CsvFiles) -> CsvFiles:
+        return CsvFiles(self.files.unionByName(other.files), self.records.unionByName(other.records))
 
     def accepted(self) -> DataFrame:
         """The records whose cells can be matched to column names."""
@@ -146,6 +116,17 @@ class CsvFiles:
         return [row.name for row in names]
 
 
+def with_collisions(files: DataFrame) -> DataFrame:
+    """Add whether two names of the `header` `collide`."""
+    return files.withColumn("collide", F.size(F.array_distinct("header")) < F.size("header"))
+
+
+def with_cells(records: DataFrame) -> DataFrame:
+    """Drop the header records, which have the number 0, and add the `cells` of the others."""
+    numbered = records.withColumn("record_no", F.col("record_no").cast("bigint"))
+    return compute_once(numbered.where("record_no > 0"), "cells", csv_text.cells(F.col("record")))
+
+
 def is_long_record() -> Column:
     """Whether a record has more cells than its header."""
     return F.size("cells") > F.size("header")

@@ -16,6 +16,10 @@ class Location:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def modified_micros(self) -> int:
+        """When the file was last changed, in microseconds since 1970."""
+        return self._storage.getFileStatus(self._path).getModificationTime() * 1_000
+
     def make_folder(self) -> str:
         """Create this folder if it is absent, and return its absolute path."""
         self._storage.mkdirs(self._path)

@@ -6,8 +6,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from assaylake.schemas import SOURCE_ORDER
 from assaylake.sources.csv_format import read_csv
 from assaylake.sources.filesystem import Location
 from assaylake.sources.stored import StoredTable
@@ -63,12 +64,33 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return table.read(version) if version else read_folder(spark, table.path)[1]
 
 
-def read_csv_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The CSV table or folder at `path`: by position in `schema`, or as text under its header."""
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """`read_dataset` with `src_file` and `src_row`: the stored ones, or else the files' own."""
+    rows = read_dataset(spark, path)
+    if set(SOURCE_ORDER) <= set(rows.columns):
+        return rows.withColumn("src_row", F.col("src_row").cast("bigint"))
+    has_row_index = "row_index" in rows.select("_metadata.*").columns
+    # A CSV file is read by one task from start to end, so increasing ids follow its lines.
+    place = F.col("_metadata.row_index") if has_row_index else F.monotonically_increasing_id()
+    return rows.withColumns({"src_file": F.col("_metadata.file_path"), "src_row": place + 1})
+
+
+def read_csv_dataset(spark: SparkSession, path: str, leading: StructType | None = None) -> DataFrame:
+    """The CSV table or folder at `path` as text under its header.
+
+    With `leading`, just the first columns instead, by position under these names and types.
+    """
     table = StoredTable(spark, path)
     if table.exists():
-        return read_csv(spark, table.data_paths(), schema)
-    return read_csv(spark, data_files(spark, table.path, ["csv"])[1], schema, line_end=None)
+        paths, line_end = table.data_paths(), "\n"
+    else:
+        paths, line_end = data_files(spark, table.path, ["csv"])[1], None
+    as_text = read_csv(spark, paths, line_end=line_end)
+    if leading is None:
+        return as_text
+    places = range(len(leading), len(as_text.columns))
+    schema = StructType([*leading, *(StructField(f"_{place}", StringType()) for place in places)])
+    return read_csv(spark, paths, schema, line_end).select(*leading.names)
 
 
 def read_evolving_parquet(spark: SparkSession, folder: str, watched: Sequence[str]) -> DataFrame:

@@ -5,14 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from assaylake.schemas import LAB_CELLS, LAB_FEED_NAME
 from assaylake.session import scratch_folder
 from assaylake.sources.csv_format import export_csv
-from assaylake.sources.deliveries import CsvFiles, require_csv
 from assaylake.sources.stored import StoredTable
-from assaylake.sources.tables import read_table
-
-
-def delivered_files(spark: SparkSession, data_dir: str, feed: str) -> CsvFiles:
-    """The CSV files of `feed` in the data folder's `file_drops`. Fails if there is none."""
-    return CsvFiles.of(require_csv(read_table(spark, data_dir, "file_drops"), feed))
+from assaylake.sources.tables import delivered_files, read_table
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.sources.deliveries import CsvFiles, require_csv
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies."""
@@ -13,10 +15,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int | None = None
+def delivered_files(spark: SparkSession, data_dir: str, feed: str) -> CsvFiles:
+    """The CSV files of `feed` in the table `file_drops`. Fails if there is none."""
+    return CsvFiles.of(require_csv(read_table(spark, data_dir, "file_drops"), feed))
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The table `name` as a stream, which also picks up files that are added to it later.
+    """The Parquet file or folder at `path` as a stream, which also picks up files added later.
 
     With `batch_bytes`, a backlog is taken in batches of about that size, oldest files first.
     """
@@ -24,4 +31,12 @@ def stream_table(
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """The table `name` as a stream."""
+    return stream_parquet(spark, table_path(data_dir, name), schema, batch_bytes)

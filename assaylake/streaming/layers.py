@@ -9,7 +9,7 @@ from assaylake.operators.dedup import keep_first, keep_last
 from assaylake.schemas import ARRIVAL_ORDER, LAB_FEED_NAME
 from assaylake.silver.lab import usable_lab_rows
 from assaylake.silver.stock import REPORT_ORDER, STOCK_KEY, needs_reorder, stock_reports
-from assaylake.sources.deliveries import FILE_COLUMNS, is_csv
+from assaylake.sources.deliveries import FILE_COLUMNS, CsvFiles, is_csv
 from assaylake.sources.stored import Marks, StoredTable
 from assaylake.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ def land_files(deliveries: DataFrame, target: str) -> StreamJob:
 
     def store(files: DataFrame, marks: Marks) -> None:
         # The names go last, so that a replayed batch still takes its files for new.
-        bronze.append(bronze_records(files), marks)
+        bronze.append(bronze_records(CsvFiles.of(files)), marks)
         names.append(files.select(*FILE_COLUMNS), marks)
 
     return StreamJob(deliveries.where(is_csv(LAB_FEED_NAME)), store, new_files)

@@ -1,11 +1,17 @@
 """Helpers for comparing Spark results with DuckDB and with plain Python."""
 
+import contextlib
+import itertools
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from assaylake.sources.stored import StoredTable
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -56,3 +62,53 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     types = [{field.name: str(field.type) for field in table.schema} for table in (actual, expected)]
     assert types[0] == types[1], f"{types[0]} != {types[1]}"
     assert_rows(tuples(actual), tuples(expected, *actual.column_names))
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]):
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextlib.contextmanager
+def stop_before_publishing(path_suffix: str = "", after: int = 0):
+    """Expect the block to be stopped just before a table is published, `after` that many were."""
+    publish, published = StoredTable.publish, itertools.count()
+
+    def publish_or_stop(table: StoredTable, version) -> None:
+        if table.path.endswith(path_suffix) and next(published) >= after:
+            raise Stopped("stopped on purpose")
+        publish(table, version)
+
+    with mock.patch.object(StoredTable, "publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write each text, byte for byte, under its name in `folder`."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def edit_distance(one: str, other: str) -> int:
+    """Insertions, deletions and substitutions of code points, by the textbook recurrence."""
+    row = list(range(len(other) + 1))
+    for done, char in enumerate(one, start=1):
+        above, row = row, [done]
+        for place, other_char in enumerate(other):
+            row.append(min(above[place] + (char != other_char), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
