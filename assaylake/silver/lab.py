@@ -10,6 +10,7 @@ from assaylake.functions.names import column
 from assaylake.operators.dedup import keep_first, keep_last
 from assaylake.schemas import (
     LAB_KEYS,
+    LAB_OPTIONAL,
     LAB_REQUIRED,
     SILVER_COLUMNS,
     SOURCE_ORDER,
