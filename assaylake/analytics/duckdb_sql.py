@@ -148,3 +148,24 @@ FROM days JOIN reports USING (store_id, drug_code) WHERE updated_at::DATE <= sto
 QUALIFY row_number() OVER (PARTITION BY store_id, drug_code, stock_date
                            ORDER BY updated_at DESC, src_file DESC, src_row DESC) = 1
 """
+
+LOW_STOCK_EPISODES = f"""
+SELECT store_id, drug_code, min(stock_date) AS low_since, restocked_on,
+       min(quantity) AS lowest_quantity, if(restocked_on IS NULL, NULL, count(*))::INT AS days_low
+FROM (SELECT *, min(stock_date) FILTER (NOT needs_reorder) OVER (
+          PARTITION BY store_id, drug_code ORDER BY stock_date DESC) AS restocked_on
+      FROM ({DAILY_STOCK}))
+WHERE needs_reorder GROUP BY store_id, drug_code, restocked_on
+"""
+
+WARD_LOAD = f"""
+SELECT *, tests / nullif(stays, 0) AS tests_per_stay FROM (
+    SELECT *, (
+        SELECT count(*) FROM admissions stay
+        WHERE stay.ward_id = busy.ward_id AND admitted_at::DATE <= result_date
+          AND (discharged_at IS NULL
+               OR discharged_at >= admitted_at AND discharged_at::DATE >= result_date)) AS stays
+    FROM (SELECT ward_id, result_date, count(*) AS tests
+          FROM ({FACTS}) JOIN admissions USING (admission_id)
+          WHERE ward_id IS NOT NULL AND result_date IS NOT NULL GROUP BY ALL) busy)
+"""

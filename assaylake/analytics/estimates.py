@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import times, turnaround
+from assaylake.silver.lab import validly_timed
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 8 KB.
 _HLL_BITS = 14
@@ -45,8 +46,7 @@ def turnaround_quantiles(typed: DataFrame) -> DataFrame:
     """Median and tail turnaround per site and priority; null means all values."""
     keys = ["lab_site", "priority"]
     sketches = (
-        typed.dropna(subset=keys)
-        .where(turnaround.is_valid())
+        validly_timed(typed.dropna(subset=keys))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("row_count"),
@@ -58,7 +58,9 @@ def turnaround_quantiles(typed: DataFrame) -> DataFrame:
         F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
     )
     quantiles = [
-        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}_minutes")
+        F.kll_sketch_get_quantile_double(
+            "sketch", F.lit(percent / 100)
+        ).alias(f"p{percent}_minutes")
         for percent in (50, 90, 99)
     ]
     return merged.select(*keys, "row_count", *quantiles)

@@ -67,10 +67,18 @@ def lab_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def admission_lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lab work of each hospital stay."""
-    silver, admissions = (read_table(spark, data_dir, name) for name in ("lab_archive", "admissions"))
+    silver = read_table(spark, data_dir, "lab_archive")
+    admissions = read_table(spark, data_dir, "admissions")
     return workload.stay_summaries(latest_valid(silver), admissions, silver)
 
 
+def ward_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ward's daily tests, against the stays that it had that day."""
+    silver = read_table(spark, data_dir, "lab_archive")
+    admissions = read_table(spark, data_dir, "admissions")
+    return workload.ward_load(latest_valid(silver), admissions, silver)
+
+
 def repeat_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same test for the same patient again within 24 hours."""
     return workload.repeats(archive_facts(spark, data_dir))
@@ -92,6 +100,11 @@ def drug_stock_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.daily_stock(stock_reports(read_table(spark, data_dir, "drug_feed")))
 
 
+def reorder_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each store ran low on each drug, and how long restocking took."""
+    return stock.low_stock_episodes(stock_reports(read_table(spark, data_dir, "drug_feed")))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of one in fifty results from every site, for manual audit."""
     shown = ["lab_result_id", "lab_site", "test_type", "collected_time", "completed_time"]

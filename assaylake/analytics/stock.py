@@ -1,6 +1,6 @@
 """The pharmacy's inventory over time. `reports` are rows of `silver.stock.stock_reports`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaylake.operators.dedup import keep_last
@@ -8,16 +8,21 @@ from assaylake.operators.frames import repeat_rows
 from assaylake.silver.stock import REPORT_ORDER, STOCK_KEY, needs_reorder
 
 
-def daily_stock(reports: DataFrame) -> DataFrame:
-    """Each store's stock of each drug on every day from its first report to its last.
+def _closing_reports(reports: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """The last report of each `report_date`, and a window over them per store and drug.
 
-    Reports are reduced to the last of each day before they are ordered, so the window is bounded
-    by the calendar however often a store reports.
+    The window is thereby bounded by the calendar, however often a store reports.
     """
-    day = F.col("report_date")
     dated = reports.withColumn("report_date", F.col("updated_at").cast("date"))
     closing = keep_last(dated, [*STOCK_KEY, "report_date"], REPORT_ORDER)
-    next_day = F.lead(day).over(Window.partitionBy(*STOCK_KEY).orderBy(day))
+    return closing, Window.partitionBy(*STOCK_KEY).orderBy("report_date")
+
+
+def daily_stock(reports: DataFrame) -> DataFrame:
+    """Each store's stock of each drug on every day from its first report to its last."""
+    day = F.col("report_date")
+    closing, by_day = _closing_reports(reports)
+    next_day = F.lead(day).over(by_day)
     in_force = closing.withColumn("days", F.coalesce(F.datediff(next_day, day), F.lit(1)))
     return repeat_rows(in_force, F.col("days"), "days_since_report").select(
         *STOCK_KEY,
@@ -27,3 +32,28 @@ def daily_stock(reports: DataFrame) -> DataFrame:
         "days_since_report",
         needs_reorder().alias("needs_reorder"),
     )
+
+
+def low_stock_episodes(reports: DataFrame) -> DataFrame:
+    """Each unbroken stretch of days that a store closed at or below a drug's reorder level.
+
+    `restocked_on` and `days_low` are null while the stretch lasts.
+    """
+    closing, by_day = _closing_reports(reports)
+    marked = closing.withColumns(
+        {
+            "healthy_days": F.count_if(~needs_reorder()).over(by_day),
+            "next_date": F.lead("report_date").over(by_day),
+        }
+    )
+    return (
+        marked.where(needs_reorder())
+        .groupBy(*STOCK_KEY, "healthy_days")
+        .agg(
+            F.min("report_date").alias("low_since"),
+            F.max_by("next_date", "report_date").alias("restocked_on"),
+            F.min("quantity").alias("lowest_quantity"),
+        )
+        .withColumn("days_low", F.datediff("restocked_on", "low_since"))
+        .drop("healthy_days")
+    )

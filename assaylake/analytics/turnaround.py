@@ -26,7 +26,9 @@ def with_targets(
 ) -> DataFrame:
     """The facts whose test has a turnaround target, with its `target_minutes`."""
     targets = catalog.select("test_type", "target_minutes").dropna()
-    return lookup(facts, targets, ["test_type"], "inner", spread_by=_RESULT, sample_from=sample_from)
+    return lookup(
+        facts, targets, ["test_type"], "inner", spread_by=_RESULT, sample_from=sample_from
+    )
 
 
 def monthly_percentiles(facts: DataFrame) -> DataFrame:
@@ -55,7 +57,9 @@ def breaches_by_ward(
     placed = lookup(targeted, stays, ["admission_id"], spread_by=_RESULT, sample_from=sample_from)
     excess = F.when(turnaround.misses_target(), turnaround.minutes() - F.col("target_minutes"))
     totals = placed.groupBy("stay_ward", "priority", "month_start").agg(
-        F.count("*").alias("tests"), F.count(excess).alias("breaches"), F.sum(excess).alias("excess")
+        F.count("*").alias("tests"),
+        F.count(excess).alias("breaches"),
+        F.sum(excess).alias("excess"),
     )
     return (
         totals.join(wards, F.col("stay_ward") == F.col("ward_id"), "left")

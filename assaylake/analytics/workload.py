@@ -10,7 +10,7 @@ from assaylake.functions import times
 from assaylake.operators.frames import repeat_rows
 from assaylake.operators.sequences import Sequences
 from assaylake.operators.skew import lookup
-from assaylake.schemas import LAB_KEYS
+from assaylake.schemas import LAB_KEYS, LAB_TIMES
 from assaylake.session import materialize, small_frame
 
 REPEAT_WITHIN_HOURS = 24
@@ -24,7 +24,7 @@ def hourly_backlog(facts: DataFrame) -> DataFrame:
     A test adds one at the first full hour it is open and takes one away at the first it is not.
     Only these changes are summed, so a result that took a year costs no more than any other.
     """
-    ends = F.array(*(times.hour_ceiling(F.col(end)) for end in ("collected_time", "completed_time")))
+    ends = F.array(*(times.hour_ceiling(F.col(end)) for end in LAB_TIMES))
     change = 1 - 2 * F.col("is_end")
     changes = (
         facts.select("lab_site", "priority", F.posexplode(ends).alias("is_end", "hour"))
@@ -89,13 +89,48 @@ def stay_summaries(
     )
 
 
+def ward_load(
+    facts: DataFrame, admissions: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Per ward and result date with tests: the tests, the stays present, and their ratio.
+
+    A stay is present from its day of admission to its day of discharge. Only arrivals and
+    departures are summed, so stays are never expanded into days. Hot keys are sampled from
+    `sample_from` if `facts` are costly to compute.
+    """
+    on_wards = admissions.where(F.col("ward_id").isNotNull())
+    tests = lookup(
+        facts,
+        on_wards.select("admission_id", "ward_id"),
+        ["admission_id"],
+        "inner",
+        spread_by=["lab_result_id"],
+        sample_from=sample_from,
+    ).select("ward_id", "result_date", F.lit(1).alias("test"))
+
+    admitted, discharged = F.col("admitted_at"), F.col("discharged_at")
+    edges = F.stack(
+        F.lit(2), admitted.cast("date"), F.lit(1), discharged.cast("date") + 1, F.lit(-1)
+    )
+    moves = on_wards.where(F.coalesce(discharged, admitted) >= admitted).select(
+        "ward_id", edges.alias("result_date", "change")
+    )
+    present = F.sum(F.sum("change")).over(Window.partitionBy("ward_id").orderBy("result_date"))
+    return (
+        tests.unionByName(moves, allowMissingColumns=True)
+        .where(F.col("result_date").isNotNull())
+        .groupBy("ward_id", "result_date")
+        .agg(F.count("test").alias("tests"), F.coalesce(present, F.lit(0)).alias("stays"))
+        .where(F.col("tests") > 0)
+        .withColumn("tests_per_stay", F.try_divide("tests", "stays"))
+    )
+
+
 def repeats(facts: DataFrame) -> DataFrame:
     """Tests collected within 24 hours of the same test for the same patient."""
-    rows = materialize(
-        facts.dropna(subset=list(LAB_KEYS)).select(*LAB_KEYS, "collected_time", "completed_time")
-    )
+    rows = materialize(facts.dropna(subset=list(LAB_KEYS)).select(*LAB_KEYS, *LAB_TIMES))
     series = Sequences.of(rows, ["patient_id", "test_type"], ["collected_time", "lab_result_id"])
-    paired = series.with_previous("previous", ["lab_result_id", "collected_time", "completed_time"])
+    paired = series.with_previous("previous", ["lab_result_id", *LAB_TIMES])
     now, before = F.col("collected_time"), F.col("previous.collected_time")
     return paired.rows.where(now <= before + times.hours(REPEAT_WITHIN_HOURS)).select(
         *LAB_KEYS,

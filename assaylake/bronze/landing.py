@@ -9,7 +9,7 @@ from assaylake.functions import cells
 from assaylake.operators.dedup import keep_first, keep_last
 from assaylake.operators.frames import union_by_name
 from assaylake.operators.skew import lookup
-from assaylake.schemas import DELIVERY_ORDER, LAB_CELLS, LAB_FEED_NAME
+from assaylake.schemas import DELIVERY_ORDER, LAB_CELLS
 from assaylake.session import materialize
 from assaylake.sources.deliveries import FILE_COLUMNS, OTHER_CELLS, CsvFiles, require_csv
 from assaylake.sources.stored import StoredTable
@@ -79,10 +79,11 @@ def land_replacing(files: CsvFiles, target: str) -> DataFrame:
     are one change, and stored files without a delivered name are left alone. Returns all of
     Bronze.
     """
-    latest = materialize(keep_last(files.files.select(*FILE_COLUMNS), ["file_name"], DELIVERY_ORDER))
-    records = lookup(
-        bronze_records(files), latest.select("drop_id"), ["drop_id"], "left_semi", spread_by=["src_row"]
-    )
+    offered = files.files.select(*FILE_COLUMNS)
+    latest = materialize(keep_last(offered, ["file_name"], DELIVERY_ORDER))
+    superseded = materialize(offered.select("drop_id").join(latest, "drop_id", "left_anti"))
+    records = bronze_records(files)
+    current = lookup(records, superseded, ["drop_id"], "left_anti", spread_by=["src_row"])
     bronze = StoredTable(records.sparkSession, target)
-    bronze.replace(latest.select(F.col("file_name").alias("src_file")), records)
+    bronze.replace(latest.select(F.col("file_name").alias("src_file")), current)
     return bronze.read()

@@ -19,7 +19,7 @@ from assaylake.plans import refresh as runs
 from assaylake.quality import gate
 from assaylake.silver import api, files, lab, maintenance
 from assaylake.silver.reading import read_silver
-from assaylake.sources import csv_format, incoming
+from assaylake.sources import export, incoming
 from assaylake.sources.folders import read_csv_dataset, read_dataset, read_records
 from assaylake.sources.jdbc import Database
 from assaylake.sources.stored import StoredTable
@@ -205,7 +205,7 @@ def gold_summaries(spark: SparkSession, source: str, folder: str) -> None:
 @command
 def merge_fact(spark: SparkSession, source: str, target: str, archive: str | None = None) -> None:
     """Merge raw lab records into the fact month by month, starting from a Silver archive."""
-    if archive and not StoredTable(spark, target).exists():
+    if archive:
         incremental.start_fact(read_silver(spark, archive), target)
     incremental.merge_feed_by_month(read_records(spark, source), target)
 
@@ -219,8 +219,23 @@ def backfill_days(spark: SparkSession, archive: str, source: str, target: str) -
 
 @command
 def export_csv(spark: SparkSession, source: str, target: str) -> None:
-    """Overwrite a plain folder with a lossless CSV export."""
-    csv_format.export_csv(read_dataset(spark, source), target)
+    """Replace a lossless CSV export, and print the folder that holds its files."""
+    export.export_csv(read_dataset(spark, source), target)
+    table_files(spark, target)
+
+
+@command
+def table_files(spark: SparkSession, path: str, unused: bool = False) -> None:
+    """Print where a stored table's rows are, or the folders that only older versions use."""
+    table = StoredTable(spark, path)
+    for place in table.unused_folders() if unused else table.data_paths():
+        print(place)
+
+
+@command
+def merge_small_files(spark: SparkSession, path: str) -> None:
+    """Rewrite a stored table that many small batches have fragmented."""
+    StoredTable(spark, path).merge_small_files()
 
 
 @command

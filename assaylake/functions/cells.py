@@ -5,6 +5,8 @@ A cell that cannot be read becomes null and never fails a job. Spark's own casts
 shape. None of them depends on the session's time zone or ANSI mode.
 """
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ _LAB_TIME = (
     rf"{_YEAR}-\d\d-\d\d"
     rf"(?:[ T]{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d{{1,6}})?)?(?:Z|[+-]{_HOUR_MINUTE})?)?"
 )
-_STOCK_CLOCK = rf"[ T]({_HOUR_MINUTE}:[0-5]\d)\z"
+_STOCK_CLOCK = rf"[ T]{_HOUR_MINUTE}:[0-5]\d\z"
 
 # The date layouts that pharmacy stores send, each with the exact shape of its text.
 STOCK_DATE_LAYOUTS = {
@@ -54,14 +56,14 @@ def _has_shape(cell: Column, shape: str) -> Column:
     return cell.rlike(rf"\A *+(?:{shape}) *+\z")
 
 
-def missing_tokens() -> Column:
-    """`MISSING_TOKENS` as a constant array."""
-    return F.split(F.lit(",".join(MISSING_TOKENS)), ",")
+@functools.cache
+def _missing_literals() -> list[Column]:
+    return [F.lit(token) for token in MISSING_TOKENS]
 
 
 def text(cell: Column) -> Column:
     """The cell exactly as written, or null if it stands for a missing value."""
-    return F.when(~F.array_contains(missing_tokens(), cell), cell)
+    return F.when(~cell.isin(*_missing_literals()), cell)
 
 
 def number(cell: Column) -> Column:
@@ -128,5 +130,5 @@ def stock_time(cell: Column) -> Column:
     """A stock date with an optional `HH:mm:ss`; midnight if there is none."""
     written = F.trim(cell)
     day = _date_in_any_layout(written, followed_by=rf"\z|{_STOCK_CLOCK}")
-    clock = F.regexp_extract(written, _STOCK_CLOCK, 1)
+    clock = F.when(written.contains(":"), F.substring(written, -8, 8)).otherwise("")
     return F.concat(day.cast("string"), F.lit(" "), clock).try_cast("timestamp_ntz")

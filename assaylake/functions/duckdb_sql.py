@@ -49,8 +49,9 @@ def lab_time(cell: str) -> str:
 
 def _bare_stock_date(written: str) -> str:
     layouts = " ".join(
-        f"WHEN regexp_full_match({written}, '{shape}') AND year(try_strptime({written}, '{layout}'))"
-        f" > 0 THEN try_strptime({written}, '{layout}')"
+        f"WHEN regexp_full_match({written}, '{shape}')"
+        f" AND year(try_strptime({written}, '{layout}')) > 0"
+        f" THEN try_strptime({written}, '{layout}')"
         for shape, layout in _STOCK_DATES.items()
     )
     return f"CAST(CASE {layouts} END AS DATE)"

@@ -47,7 +47,7 @@ def _volume(rows: str, key: str, also: str = "") -> str:
     """
 
 
-def _patients(rows: str) -> str:
+def patients_of(rows: str) -> str:
     return f"""
     SELECT patient_id, count(lab_result_id) AS total_tests, min(result_date) AS first_test_date,
            max(result_date) AS last_test_date, avg({_VALUE}) AS avg_result_value,
@@ -65,7 +65,7 @@ PATIENT_DIMENSION = _members("patient_id", "patient_key")
 LAB_TEST_DIMENSION = _members("test_type", "test_type_key")
 
 DAILY_SUMMARY = _volume(f"({SILVER})", "result_date")
-PATIENT_SUMMARY = _patients(f"({SILVER})")
+PATIENT_SUMMARY = patients_of(f"({SILVER})")
 LAB_TEST_SUMMARY = _volume(f"({SILVER})", "test_type")
 
 ARCHIVE_SUMMARIES = f"""
@@ -73,7 +73,7 @@ SELECT 'daily' AS summary, result_date::VARCHAR AS group_key, * EXCLUDE (result_
 FROM ({_volume("lab_archive", "result_date")})
 UNION ALL BY NAME
 SELECT 'patient' AS summary, patient_id AS group_key, * EXCLUDE (patient_id)
-FROM ({_patients("lab_archive")})
+FROM ({patients_of("lab_archive")})
 UNION ALL BY NAME
 SELECT 'test_type' AS summary, test_type AS group_key, * EXCLUDE (test_type)
 FROM ({_volume("lab_archive", "test_type")})

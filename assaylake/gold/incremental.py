@@ -9,12 +9,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions import times, turnaround
+from assaylake.functions import times
 from assaylake.gold.fact import FACT_COLUMNS, with_turnaround
 from assaylake.operators.dedup import keep_last
 from assaylake.schemas import SOURCE_ORDER
 from assaylake.session import materialize
-from assaylake.silver.lab import usable_lab_rows
+from assaylake.silver.lab import usable_lab_rows, validly_timed
 from assaylake.sources.stored import Marks, StoredTable
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ _PRECEDENCE = ("completed_time", "origin", *SOURCE_ORDER)
 
 def fact_versions(rows: DataFrame, origin: str, *also: str) -> DataFrame:
     """The valid ones of typed `rows` in the layout of the stored fact, plus the columns `also`."""
-    valid = with_turnaround(rows.where(turnaround.is_valid()))
+    valid = with_turnaround(validly_timed(rows))
     return valid.select(*FACT_COLUMNS, F.lit(origin).alias("origin"), *SOURCE_ORDER, *also)
 
 
@@ -43,9 +43,10 @@ def merge_facts(table: StoredTable, winners: DataFrame, marks: Marks | None = No
 
 
 def start_fact(silver: DataFrame, target: str) -> None:
-    """Merge the results of stored Silver into the fact at `target`, which is created if need be."""
-    winners = materialize(winning_versions(fact_versions(silver, ARCHIVE)))
-    merge_facts(StoredTable(silver.sparkSession, target), winners)
+    """Create the fact at `target` from stored Silver, unless it exists."""
+    table = StoredTable(silver.sparkSession, target)
+    if not table.exists():
+        merge_facts(table, winning_versions(fact_versions(silver, ARCHIVE)))
 
 
 def merge_feed_by_month(feed: DataFrame, target: str) -> list[str]:

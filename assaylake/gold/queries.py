@@ -1,7 +1,6 @@
 """The Gold jobs, run on the tables of a data folder and into the scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assaylake.gold import incremental, summaries
 from assaylake.gold.dimensions import build_dimension

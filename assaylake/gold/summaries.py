@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from assaylake.functions import turnaround
 from assaylake.functions.cells import without_nan
 from assaylake.operators.skew import lookup
-from assaylake.schemas import MissingColumnsError
+from assaylake.schemas import LAB_TIMES, MissingColumnsError
 from assaylake.session import materialize
 from assaylake.sources.stored import StoredTable
 
-_TIMES = ("collected_time", "completed_time")
-_MEASURED = ("lab_result_id", "patient_id", "result_value", "result_date", *_TIMES)
+_MEASURED = ("lab_result_id", "patient_id", "result_value", "result_date", *LAB_TIMES)
 
 
 def _measurable(silver: DataFrame, key: str) -> DataFrame:
@@ -26,7 +25,7 @@ def _measurable(silver: DataFrame, key: str) -> DataFrame:
             raise MissingColumnsError(["result_date", "collected_time"])
         silver = silver.withColumn("result_date", F.col("collected_time").cast("date"))
     unknown = F.lit(None).cast("timestamp_ntz")
-    columns = {name: unknown for name in _TIMES if name not in silver.columns}
+    columns = {name: unknown for name in LAB_TIMES if name not in silver.columns}
     columns["result_value"] = without_nan(F.col("result_value"))
     return silver.withColumns(columns).where(F.col(key).isNotNull())
 

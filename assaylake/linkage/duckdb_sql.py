@@ -3,6 +3,7 @@
 The two reports on edit distance have none, because DuckDB counts edits in bytes.
 """
 
+from assaylake.gold.duckdb_sql import patients_of
 from assaylake.silver.duckdb_sql import SILVER, TYPED_FEED
 
 MERGE_SURVIVORS = """
@@ -18,6 +19,11 @@ SELECT patient_id, survivor_id, hops, survivor_id IS NULL AS in_cycle
 FROM patients LEFT JOIN resolved USING (patient_id)
 """
 
+PERSON_SUMMARY = patients_of(f"""(
+SELECT * REPLACE (coalesce(survivor_id, patient_id) AS patient_id)
+FROM ({SILVER}) LEFT JOIN ({MERGE_SURVIVORS}) USING (patient_id))
+""")
+
 IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE named AS (
     SELECT DISTINCT patient_id, unnest(['result ' || lab_result_id, 'stay ' || admission_id]) AS id

@@ -19,7 +19,8 @@ def duplicate_candidates(patients: DataFrame) -> DataFrame:
     Case and word order are ignored. Distinct names are matched first, and only then expanded to
     the people who bear them, so repeating a name adds no comparisons.
     """
-    named = patients.select("patient_id", "birth_date", folded_person(F.col("full_name")).alias("name"))
+    folded = folded_person(F.col("full_name"))
+    named = patients.select("patient_id", "birth_date", folded.alias("name"))
     people = materialize(named.where(F.col("birth_date").isNotNull() & (F.col("name") != "")))
     names = people.groupBy("birth_date", "name").count()
     namesakes = names.where(F.col("count") > 1).select(
@@ -39,11 +40,8 @@ def duplicate_candidates(patients: DataFrame) -> DataFrame:
     )
 
 
-def resolve_merges(patients: DataFrame) -> DataFrame:
-    """The surviving record of every registration, or `in_cycle` if its merges never end.
-
-    A merge into the record itself or into an unknown id is no merge.
-    """
+def _followed_merges(patients: DataFrame) -> DataFrame:
+    """`follow_links` of the merges. One into the record itself or an unknown id is no merge."""
     merges = patients.where(F.col("merged_into") != F.col("patient_id"))
     links = lookup(
         merges.select(F.col("patient_id").alias("node"), F.col("merged_into").alias("target")),
@@ -52,8 +50,14 @@ def resolve_merges(patients: DataFrame) -> DataFrame:
         "left_semi",
         spread_by=["node"],
     )
+    return follow_links(links)
+
+
+def resolve_merges(patients: DataFrame) -> DataFrame:
+    """The surviving record of every registration, or `in_cycle` if its merges never end."""
+    followed = _followed_merges(patients)
     is_final = F.col("node").isNull()
-    return patients.join(follow_links(links), F.col("patient_id") == F.col("node"), "left").select(
+    return patients.join(followed, F.col("patient_id") == F.col("node"), "left").select(
         "patient_id",
         F.when(is_final, F.col("patient_id")).otherwise(F.col("root")).alias("survivor_id"),
         F.when(is_final, 0).otherwise(F.col("hops")).cast("int").alias("hops"),
@@ -61,6 +65,21 @@ def resolve_merges(patients: DataFrame) -> DataFrame:
     )
 
 
+def under_surviving_ids(
+    silver: DataFrame, patients: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """`silver` with each merged `patient_id` replaced by that of the surviving record.
+
+    Unknown ids and those in a cycle of merges stay as they are. Hot ids are sampled from
+    `sample_from` if `silver` is costly to compute.
+    """
+    survivors = _followed_merges(patients).select(F.col("node").alias("patient_id"), "root")
+    matched = lookup(
+        silver, survivors, ["patient_id"], spread_by=["lab_result_id"], sample_from=sample_from
+    )
+    return matched.withColumn("patient_id", F.coalesce("root", "patient_id")).drop("root")
+
+
 def identity_clusters(typed: DataFrame) -> DataFrame:
     """Patient ids grouped by the result and admission ids that they share in the `typed` feed.
 
@@ -69,7 +88,9 @@ def identity_clusters(typed: DataFrame) -> DataFrame:
     """
     named = typed.where(F.col("patient_id").isNotNull())
     link = ["id_kind", "id"]
-    mentions = named.unpivot(["patient_id", *SOURCE_ORDER], ["lab_result_id", "admission_id"], *link)
+    mentions = named.unpivot(
+        ["patient_id", *SOURCE_ORDER], ["lab_result_id", "admission_id"], *link
+    )
     mentions = mentions.where(F.col("id").isNotNull())
     shared = materialize(
         mentions.groupBy(*link)
@@ -77,7 +98,8 @@ def identity_clusters(typed: DataFrame) -> DataFrame:
         .where(F.col("least") != F.col("greatest"))
     )
     ties = lookup(mentions, shared, link, "inner", spread_by=SOURCE_ORDER)
-    roots = connected_components(ties.select("patient_id", "least")).toDF("patient_id", "cluster_id")
+    components = connected_components(ties.select("patient_id", "least"))
+    roots = components.toDF("patient_id", "cluster_id")
 
     everyone = named.select("patient_id").distinct().join(roots, "patient_id", "left")
     members = everyone.withColumn("cluster_id", F.coalesce("cluster_id", "patient_id"))

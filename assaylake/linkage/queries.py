@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylake.gold.summaries import by_patient
 from assaylake.linkage import patients, spellings, stays
 from assaylake.silver.lab import clean_lab, coerce_lab
 from assaylake.sources.tables import read_table
@@ -17,6 +18,12 @@ def patient_merge_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.resolve_merges(read_table(spark, data_dir, "patients"))
 
 
+def person_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient summary with each person's merged registrations counted as one."""
+    raw, registry = (read_table(spark, data_dir, name) for name in ("lab_feed", "patients"))
+    return by_patient(patients.under_surviving_ids(clean_lab(raw), registry, sample_from=raw))
+
+
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids that the raw feed ties together through shared result or admission ids."""
     return patients.identity_clusters(coerce_lab(read_table(spark, data_dir, "lab_feed")))

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from assaylake.functions import times, turnaround
 from assaylake.operators.frames import repeat_rows
 from assaylake.operators.skew import lookup
-from assaylake.schemas import LAB_KEYS
+from assaylake.schemas import LAB_KEYS, LAB_TIMES
 from assaylake.session import materialize
+from assaylake.silver.lab import validly_timed
 
 # Robust standard deviations beyond which a day is flagged.
 THRESHOLD = 3.5
 
 _IQR_IN_DEVIATIONS = 1.349
-_ESSENTIAL = (*LAB_KEYS, "result_value", "collected_time", "completed_time")
+_ESSENTIAL = (*LAB_KEYS, "result_value", *LAB_TIMES)
 _SITE_DAY = ["lab_site", "day"]
 
 
@@ -58,7 +59,7 @@ def _turnarounds(typed: DataFrame) -> DataFrame:
     """Turnaround, and `slowness`: its ratio to what the day's tests and priorities usually take."""
     kind = ["test_type", "priority"]
     cells = materialize(
-        typed.where(turnaround.is_valid())
+        validly_timed(typed)
         .groupBy("lab_site", F.col("collected_time").cast("date").alias("day"), *kind)
         .agg(F.count("*").alias("rows"), F.sum(F.log1p(turnaround.minutes())).alias("total"))
     )

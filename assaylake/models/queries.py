@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assaylake.analytics.turnaround import with_targets
 from assaylake.functions.turnaround import misses_target
-from assaylake.gold.fact import archive_facts
+from assaylake.gold.fact import archive_facts, latest_valid
 from assaylake.models import anomalies, segments, site_effects, turnaround, volume
 from assaylake.silver.lab import coerce_lab
 from assaylake.sources.tables import read_table
@@ -39,7 +39,8 @@ def predict_target_breach(
     spark: SparkSession, data_dir: str, start: datetime.date = HOLDOUT_START
 ) -> DataFrame:
     """The risk of a missed target, and the outcome, of the results collected from `start` on."""
-    facts = with_targets(archive_facts(spark, data_dir), read_table(spark, data_dir, "test_catalog"))
+    silver = read_table(spark, data_dir, "lab_archive")
+    facts = with_targets(latest_valid(silver), read_table(spark, data_dir, "test_catalog"), silver)
     scored = turnaround.predict_breach(*_past_and_future(facts, start))
     return scored.select("lab_result_id", misses_target().alias("breached"), "probability")
 

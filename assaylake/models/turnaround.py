@@ -50,7 +50,9 @@ def _fit_duration(cells: DataFrame) -> PipelineModel:
     """A model that turns `traits` into `log_minutes`. With nothing to learn from, that is 0."""
     facts = cells.agg(F.sum("facts")).first()[0]
     if not facts:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS log_minutes FROM __THIS__")])
+        return PipelineModel(
+            [SQLTransformer(statement="SELECT *, 0D AS log_minutes FROM __THIS__")]
+        )
     encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
     ridge = LinearRegression(
         weightCol="facts",

@@ -21,13 +21,28 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters will read several times.
+def normalize_columns(rows: DataFrame) -> DataFrame:
+    """`rows` under names that are trimmed, in lower case and have an underscore for each space."""
+    names = [name.strip().lower().replace(" ", "_") for name in rows.columns]
+    if len(set(names)) < len(names):
+        raise ValueError(f"Column names collide once they are normalized: {rows.columns}")
+    return rows.toDF(*names)
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Set costly `columns` that a later filter reads, without their being evaluated again for it.
 
     Spark pushes a filter below a plain projection by pasting the expression into every place
     that uses it. A filter cannot pass a generator that produces its input.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
+
+
+def where_computed(rows: DataFrame, condition: Column, costly: Iterable[str]) -> DataFrame:
+    """Filter on the `costly` columns of `rows`, such as parsed times, evaluating each only once."""
+    return compute_once(rows, **{name: F.col(name) for name in costly}).where(condition)
 
 
 def repeat_rows(rows: DataFrame, times: Column, counter: str) -> DataFrame:

@@ -47,7 +47,9 @@ def values_at_ranks(
         .where(F.array_contains(F.array(*map(holds, ranks.values())), True))
         .select(*bin_key, "size", (F.col("_through") - F.col("_rows")).alias("_before"))
     )
-    found = [F.max(F.when(holds(rank), F.col("_value"))).alias(name) for name, rank in ranks.items()]
+    found = [
+        F.max(F.when(holds(rank), F.col("_value"))).alias(name) for name, rank in ranks.items()
+    ]
     return (
         join_null_safe(tally, wanted_bins, bin_key)
         .withColumn("_through", F.col("_before") + rows_through(bin_key, "_value"))

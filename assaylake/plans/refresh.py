@@ -61,7 +61,8 @@ def refresh_lakehouse(files: CsvFiles, root: str, quarantine: bool = False) -> O
     cleaned = clean_lab(land_replacing(files, f"{root}/{BRONZE}"))
     if quarantine:
         cleaned = materialize(cleaned)
-        StoredTable(spark, f"{root}/{QUARANTINE}").overwrite(cleaned.where(turnaround.is_negative()))
+        impossible = cleaned.where(turnaround.is_negative())
+        StoredTable(spark, f"{root}/{QUARANTINE}").overwrite(impossible)
         cleaned = cleaned.where(~turnaround.is_negative())
     silver, failure = publish_if_valid(cleaned, f"{root}/{SILVER}")
     if not failure:
@@ -87,13 +88,20 @@ def refresh_silver(lab_bronze: DataFrame, api_bronze: DataFrame, root: str) -> O
     stages = [("silver_lab", "done", silver.count())]
     first_rows = None
     if failure:
-        stages.append(("gate", "failed", failure.violations))
-        stages += [("api_parquet", "skipped", None), ("api_preview", "skipped", None)]
+        stages += [
+            ("gate", "failed", failure.violations),
+            ("api_parquet", "skipped", None),
+            ("api_preview", "skipped", None),
+        ]
     else:
-        typed = api.convert_to_parquet(materialize(api.clean_feed(api_bronze)), f"{root}/{SILVER_API}")
+        cleaned = materialize(api.clean_feed(api_bronze))
+        typed = api.convert_to_parquet(cleaned, f"{root}/{SILVER_API}")
         first_rows = api.preview(typed)
-        stages.append(("gate", "done", 0))
-        stages += [("api_parquet", "done", typed.count()), ("api_preview", "done", first_rows.count())]
+        stages += [
+            ("gate", "done", 0),
+            ("api_parquet", "done", typed.count()),
+            ("api_preview", "done", first_rows.count()),
+        ]
     report = [(number, *stage) for number, stage in enumerate(stages, start=1)]
     layout = "stage_no int, stage string, status string, row_count bigint"
     return Outcome(small_frame(silver.sparkSession, report, layout), failure, first_rows)

@@ -2,7 +2,7 @@
 
 from assaylake.functions.duckdb_sql import MINUTES, lab_time, number, text, texts
 from assaylake.schemas import LAB_CELLS, LAB_REQUIRED
-from assaylake.silver.duckdb_sql import HAS_KEYS, SILVER, TYPED_FEED, USABLE_FEED
+from assaylake.silver.duckdb_sql import HAS_KEYS, SILVER, TYPED_FEED, USABLE_FEED, one_per_result
 from assaylake.sources.duckdb_sql import CSV_FILES
 
 _CELLS = ", ".join(LAB_CELLS)
@@ -33,8 +33,8 @@ FROM ({TYPED_FEED}) WHERE completed_time < collected_time
 HEADER_CHECKS = f"""
 SELECT drop_id, file_name, len(header)::INT AS column_count,
        coalesce(array_to_string(
-           list_filter({list(LAB_REQUIRED)}, lambda name: NOT list_contains(header, name)), ','), '')
-           AS missing_columns,
+           list_filter({list(LAB_REQUIRED)}, lambda name: NOT list_contains(header, name)),
+           ','), '') AS missing_columns,
        len(records) AS record_count,
        len(list_filter(records, lambda cells: len(cells) > len(header))) AS long_records,
        CASE WHEN column_count = 0 THEN 'empty' WHEN collide THEN 'name_collision'
@@ -147,3 +147,42 @@ SELECT * FROM (
     FROM ({SILVER}) silver LEFT JOIN admissions stay ON stay.admission_id = silver.admission_id)
 WHERE unknown_patient OR unknown_test OR unknown_admission OR other_patient
 """
+
+WRONG_UNITS = f"""
+SELECT lab_site, test_type, silver.unit, catalog.unit AS catalog_unit, normal_low, normal_high,
+       lower(silver.unit) = lower(catalog.unit) AS case_only, count(*) AS results,
+       avg(result_value) AS avg_result_value
+FROM ({SILVER}) silver JOIN test_catalog catalog USING (test_type)
+WHERE silver.unit <> catalog.unit GROUP BY ALL
+"""
+
+COLUMN_SETS = f"""
+SELECT feed, coalesce(array_to_string(list_sort(header), ','), '') AS column_names,
+       count(*) AS files, min(dropped_at) AS first_seen, max(dropped_at) AS last_seen,
+       first(drop_id ORDER BY dropped_at, drop_id) AS first_drop_id
+FROM ({CSV_FILES}) GROUP BY ALL
+"""
+
+MONTHLY_CORRECTIONS = f"""
+WITH completed AS (SELECT * FROM ({USABLE_FEED}) WHERE completed_time IS NOT NULL),
+waits AS (
+    SELECT lab_site, date_trunc('month', result_date)::DATE AS month_start, (
+        SELECT date_diff('microsecond', original.landed_at, min(later.landed_at)) / 3.6e9
+        FROM completed later
+        WHERE later.lab_result_id = original.lab_result_id
+          AND (later.patient_id, later.result_value, later.unit) IS DISTINCT FROM
+              (original.patient_id, original.result_value, original.unit)) AS wait
+    FROM ({one_per_result("FROM completed", "landed_at, src_file, src_row")}) original)
+SELECT lab_site, month_start, count(*) AS results, count(wait) AS corrected,
+       corrected / results AS correction_rate, avg(wait) AS avg_hours_to_correction
+FROM waits GROUP BY lab_site, month_start
+"""
+
+DELAY_BY_STAGE = f"""
+SELECT lab_site, priority, count(*) AS results, avg(lab) AS avg_lab_minutes,
+       avg(delivery) AS avg_delivery_minutes, avg((delivery > lab)::INT) AS delivery_slower_share
+FROM (SELECT *, {MINUTES} AS lab,
+             date_diff('microsecond', completed_time, landed_at) / 6e7 AS delivery
+      FROM ({SILVER}))
+WHERE lab >= 0 AND delivery >= 0 GROUP BY ALL
+"""

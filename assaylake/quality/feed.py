@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.functions import cells, times
+from assaylake.functions import cells, times, turnaround
 from assaylake.operators.profile import value_counts
 from assaylake.operators.quantiles import percentiles
 from assaylake.operators.skew import join_null_safe
@@ -68,6 +68,25 @@ def lag_by_week(silver: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_stage(silver: DataFrame) -> DataFrame:
+    """Per site and priority, whether results wait longer in the lab or on their way to Bronze.
+
+    Only results whose collection, completion and landing are in order count.
+    """
+    in_lab = turnaround.minutes()
+    on_the_way = times.minutes_between(F.col("completed_time"), F.col("landed_at"))
+    return (
+        silver.where(turnaround.is_valid() & (F.col("landed_at") >= F.col("completed_time")))
+        .groupBy("lab_site", "priority")
+        .agg(
+            F.count("*").alias("results"),
+            F.avg(in_lab).alias("avg_lab_minutes"),
+            F.avg(on_the_way).alias("avg_delivery_minutes"),
+            F.avg((on_the_way > in_lab).cast("int")).alias("delivery_slower_share"),
+        )
+    )
+
+
 def silences(typed: DataFrame) -> DataFrame:
     """Periods of over 36 hours between a site's deliveries, and the rows that ended each.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.functions import csv_text
 from assaylake.operators.skew import lookup
 from assaylake.schemas import DELIVERY_ORDER, LAB_REQUIRED
 from assaylake.session import materialize
@@ -49,6 +50,24 @@ def check_headers(files: CsvFiles, required: Sequence[str] = LAB_REQUIRED) -> Da
     )
 
 
+def column_sets(deliveries: DataFrame) -> DataFrame:
+    """Each set of normalized columns that a feed's CSV files came with, and from when to when.
+
+    A set that appears late or stays rare is a sender changing its export.
+    """
+    names = F.array_join(F.sort_array(csv_text.header(F.col("body"))), ",")
+    return (
+        deliveries.where(is_csv())
+        .groupBy("feed", names.alias("column_names"))
+        .agg(
+            F.count("*").alias("files"),
+            F.min("dropped_at").alias("first_seen"),
+            F.max("dropped_at").alias("last_seen"),
+            F.min_by("drop_id", F.struct(*DELIVERY_ORDER)).alias("first_drop_id"),
+        )
+    )
+
+
 def classify_redeliveries(deliveries: DataFrame) -> DataFrame:
     """Label each CSV delivery as resent, changed, renamed or new, with the earlier one it echoes.
 

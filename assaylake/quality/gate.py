@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import turnaround
-from assaylake.schemas import SILVER_COLUMNS, SOURCE_ORDER
+from assaylake.schemas import LAB_TIMES, SILVER_COLUMNS, SOURCE_ORDER
 
 GATE_COLUMNS = tuple(name for name in SILVER_COLUMNS if name != "unit")
 
@@ -36,7 +36,7 @@ def gate_report(silver: DataFrame) -> DataFrame:
         "not_empty": F.count("*") == 0,
         "required_columns": F.lit(len(absent)),
         "patient_id_not_null": rows_where(lacks_patient(), "patient_id"),
-        "time_order": rows_where(turnaround.is_negative(), "collected_time", "completed_time"),
+        "time_order": rows_where(turnaround.is_negative(), *LAB_TIMES),
     }
     counted = silver.agg(F.array(*(count.cast("bigint") for count in checks.values())).alias("all"))
     first_failed = F.array_position(F.transform("all", lambda count: count > 0), True)

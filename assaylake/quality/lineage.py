@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions import cells, turnaround
+from assaylake.functions import cells, times, turnaround
+from assaylake.operators.dedup import keep_first, top_per_key
 from assaylake.operators.sequences import Sequences
 from assaylake.schemas import ARRIVAL_ORDER, LAB_CELLS, LAB_KEYS, SOURCE_ORDER
 from assaylake.silver.lab import clean_lab, coerce_lab, has_keys, usable_lab_rows
@@ -91,3 +92,33 @@ def version_history(raw: DataFrame) -> DataFrame:
         F.when(is_superseded, F.max("next.landed_at")).alias("valid_to"),
     )
     return versions.withColumn("version_no", F.col("version_no").cast("int"))
+
+
+def corrections_by_month(raw: DataFrame) -> DataFrame:
+    """How often completed results were corrected, and how soon, per site and month.
+
+    A correction is a later completed delivery with another patient, value or unit. Silver keeps
+    first deliveries by default, so this is also the share of it that has been superseded. Site
+    and month are those of the first completed delivery.
+    """
+    completed = usable_lab_rows(raw).where(F.col("completed_time").isNotNull())
+    content = ["lab_result_id", "patient_id", "result_value", "unit"]
+    versions = keep_first(completed, content, ARRIVAL_ORDER)
+    place = F.col("place")
+    results = (
+        top_per_key(versions, ["lab_result_id"], ARRIVAL_ORDER, 2, "place")
+        .groupBy("lab_result_id")
+        .agg(
+            F.min_by("lab_site", place).alias("lab_site"),
+            times.month_start(F.min_by("result_date", place)).alias("month_start"),
+            F.min("landed_at").alias("reported_at"),
+            F.max(F.when(place == 2, F.col("landed_at"))).alias("corrected_at"),
+        )
+    )
+    wait = times.hours_between(F.col("reported_at"), F.col("corrected_at"))
+    return results.groupBy("lab_site", "month_start").agg(
+        F.count("*").alias("results"),
+        F.count("corrected_at").alias("corrected"),
+        (F.count("corrected_at") / F.count("*")).alias("correction_rate"),
+        F.avg(wait).alias("avg_hours_to_correction"),
+    )

@@ -1,4 +1,4 @@
-"""Results that point at something the source database does not know."""
+"""Results that disagree with the source database."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +37,22 @@ def find_orphans(
     }
     flagged = rows.withColumns(flags).select(*_IDS, *flags)
     return flagged.where(F.greatest(*flags))
+
+
+def wrong_units(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per site, test and unit, the results whose unit is not the catalog's.
+
+    The summaries average values whatever their unit, so these rows bend them. `case_only` tells a
+    harmless spelling from another unit, and the normal range shows which unit the values are in.
+    """
+    used = silver.groupBy("lab_site", "test_type", "unit").agg(
+        F.count("*").alias("results"), F.avg("result_value").alias("avg_result_value")
+    )
+    expected = catalog.select(
+        "test_type", F.col("unit").alias("catalog_unit"), "normal_low", "normal_high"
+    )
+    return (
+        lookup(used, expected, ["test_type"], "inner", spread_by=["lab_site", "unit"])
+        .where(F.col("unit") != F.col("catalog_unit"))
+        .withColumn("case_only", F.lower("unit") == F.lower("catalog_unit"))
+    )

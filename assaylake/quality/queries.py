@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.quality import feed, files, gate, lineage, orphans
+from assaylake.quality import feed, files, gate, lineage, mismatches
 from assaylake.schemas import LAB_FEED_NAME
 from assaylake.silver.lab import clean_lab, coerce_lab
 from assaylake.sources.deliveries import CsvFiles, is_csv
@@ -68,4 +68,25 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, name)
         for name in ("lab_feed", "patients", "admissions", "test_catalog")
     )
-    return orphans.find_orphans(clean_lab(raw), patients, admissions, catalog, coerce_lab(raw))
+    return mismatches.find_orphans(clean_lab(raw), patients, admissions, catalog, coerce_lab(raw))
+
+
+def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites report which tests in a unit other than the catalog's."""
+    silver = clean_lab(read_table(spark, data_dir, "lab_feed"))
+    return mismatches.wrong_units(silver, read_table(spark, data_dir, "test_catalog"))
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of columns that each feed's files came with, and when."""
+    return files.column_sets(read_table(spark, data_dir, "file_drops"))
+
+
+def correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of completed results that each site corrected, per month."""
+    return lineage.corrections_by_month(read_table(spark, data_dir, "lab_feed"))
+
+
+def delay_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from collection to Bronze, split into lab time and delivery time."""
+    return feed.delay_by_stage(clean_lab(read_table(spark, data_dir, "lab_feed")))

@@ -21,6 +21,8 @@ LAB_CELLS = LAB_REQUIRED + LAB_OPTIONAL
 # A lab row that lacks one of these cannot be attributed and never reaches Silver.
 LAB_KEYS = ("lab_result_id", "patient_id", "test_type")
 
+LAB_TIMES = ("collected_time", "completed_time")
+
 SILVER_COLUMNS = (*LAB_REQUIRED, "result_date")
 
 STOCK_CELLS = (

@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from assaylake.functions import cells, csv_text
 from assaylake.operators.dedup import keep_first
 from assaylake.operators.inference import NUMERIC_TYPES, comparable_number, inferred_type
-from assaylake.schemas import LAB_CELLS, LAB_KEYS, LAB_REQUIRED, LINEAGE, RECORD_ORDER, require_columns
+from assaylake.schemas import (
+    LAB_CELLS,
+    LAB_KEYS,
+    LAB_REQUIRED,
+    LINEAGE,
+    RECORD_ORDER,
+    require_columns,
+)
 from assaylake.session import materialize, run_together, shuffle_partitions
 from assaylake.silver.lab import clean_lab
 from assaylake.sources.deliveries import OTHER_CELLS, CsvFiles, filled_cells
 from assaylake.sources.stored import StoredTable
 
 # A per-file output is cut into pieces of this many input records, each with the header.
-RECORDS_PER_OUTPUT = 1_000_000
+RECORDS_PER_OUTPUT = 250_000
 
 _RESERVED_NAMES = LINEAGE | {"result_date", OTHER_CELLS}
 
@@ -50,7 +57,7 @@ def strict_records(files: CsvFiles) -> DataFrame:
     Cells stay text and are judged by the file's own header only.
     """
     is_full = F.size("cells") == F.size("header")
-    has_gap = F.arrays_overlap("cells", cells.missing_tokens())
+    has_gap = F.arrays_overlap("cells", F.lit(list(cells.MISSING_TOKENS)))
     return (
         files.accepted()
         .where(is_full & ~has_gap)
@@ -115,7 +122,9 @@ def clean_any_schema(files: CsvFiles) -> DataFrame:
     )
     numeric = [row.name for row in types.where(F.col("kind").isin(*NUMERIC_TYPES)).collect()]
     comparable = F.transform_values(
-        "cells", lambda name, cell: F.when(name.isin(numeric), comparable_number(cell)).otherwise(cell)
+        "cells", lambda name, cell: F.when(
+            name.isin(numeric), comparable_number(cell)
+        ).otherwise(cell)
     )
     content = F.sort_array(F.map_entries(comparable))
     return keep_first(records.where(F.size("cells") > 0), [content], RECORD_ORDER)

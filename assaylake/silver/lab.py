@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions import cells
+from assaylake.functions import cells, turnaround
 from assaylake.functions.names import column
 from assaylake.operators.dedup import keep_first, keep_last
+from assaylake.operators.frames import where_computed
 from assaylake.schemas import (
     LAB_KEYS,
     LAB_OPTIONAL,
     LAB_REQUIRED,
+    LAB_TIMES,
     SILVER_COLUMNS,
     SOURCE_ORDER,
     data_columns,
@@ -60,6 +62,11 @@ def usable_lab_rows(raw: DataFrame) -> DataFrame:
     return coerce_lab(raw).where(has_keys())
 
 
+def validly_timed(typed: DataFrame) -> DataFrame:
+    """The freshly typed rows whose times are both known and in order."""
+    return where_computed(typed, turnaround.is_valid(), LAB_TIMES)
+
+
 def clean_lab(raw: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
     """Each result's first usable delivery. Rows with bad values or times stay."""
     return keep_first(usable_lab_rows(raw), ["lab_result_id"], order)
@@ -92,7 +99,9 @@ def build_silver_lab(
     The table always starts with the same fourteen columns, so that it can be loaded by position.
     """
     silver = corrected_lab(bronze) if corrections_win else clean_lab(bronze)
-    absent = {name: F.lit(None).cast("string") for name in LAB_OPTIONAL if name not in silver.columns}
+    absent = {
+        name: F.lit(None).cast("string") for name in LAB_OPTIONAL if name not in silver.columns
+    }
     names = dict.fromkeys((*SILVER_COLUMNS, *LAB_OPTIONAL, *SOURCE_ORDER, *silver.columns))
     laid_out = silver.withColumns(absent).select(*map(column, names))
     return StoredTable(bronze.sparkSession, target, file_format).overwrite(laid_out)

@@ -30,7 +30,8 @@ def upsert_silver(changes: DataFrame, target: str) -> DataFrame:
     """
     table = StoredTable(changes.sparkSession, target)
     before = table.current()
-    changes = materialize(changes).withColumn("merge_no", F.lit(before.number if before else 0))
+    changes = materialize(changes) if before else changes
+    changes = changes.withColumn("merge_no", F.lit(before.number if before else 0))
     table.upsert(changes, _KEY, lambda rows: keep_last(rows, _KEY, ["completed_time", "merge_no"]))
 
     stored = table.read(before) if before else changes.limit(0)

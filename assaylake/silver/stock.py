@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import cells
+from assaylake.operators.frames import where_computed
 from assaylake.schemas import SOURCE_ORDER, STOCK_CELLS, require_columns
 
 STOCK_KEY = ("store_id", "drug_code")
@@ -39,7 +40,9 @@ def coerce_stock(raw: DataFrame) -> DataFrame:
 
 def stock_reports(raw: DataFrame) -> DataFrame:
     """The typed rows that say how much of which drug a store had, and when."""
-    return coerce_stock(raw).dropna(subset=[*STOCK_KEY, "quantity", "updated_at"])
+    keyed = coerce_stock(raw).dropna(subset=list(STOCK_KEY))
+    is_count = F.col("quantity").isNotNull() & F.col("updated_at").isNotNull()
+    return where_computed(keyed, is_count, ["quantity", "updated_at"])
 
 
 def needs_reorder() -> Column:

@@ -5,11 +5,10 @@ Spark's defaults trim white space, escape with backslashes and cut times to mill
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from assaylake.functions.cells import without_nan
 from assaylake.functions.names import column
 
 _DIALECT = {
@@ -71,27 +70,3 @@ def read_csv(
         schema = reader.csv(paths, multiLine=is_plain, lineSep=line_end).schema
     null_marker = _UNUSED_NULL_MARKER if len(schema) > 1 else ""
     return reader.csv(paths, schema, multiLine=True, lineSep=line_end, nullValue=null_marker)
-
-
-def _empty_as_null(field: StructField) -> Column:
-    value = column(field.name)
-    if isinstance(field.dataType, StringType):
-        return F.when(value != "", value).alias(field.name)
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        return without_nan(value).alias(field.name)
-    return value
-
-
-def with_empty_as_null(rows: DataFrame) -> DataFrame:
-    """`rows` with NaN and empty text as null, which other systems all see as an empty field."""
-    return rows.select(*map(_empty_as_null, rows.schema))
-
-
-def export_csv(rows: DataFrame, target: str) -> DataFrame:
-    """Write `rows` as a plain folder of CSV files for other systems; returns them as read back.
-
-    This is Spark's own overwrite of `target`, so no file of an earlier export remains.
-    """
-    exported = flatten(with_empty_as_null(rows))
-    csv_writer(exported).mode("overwrite").csv(target)
-    return read_csv(rows.sparkSession, target, exported.schema)

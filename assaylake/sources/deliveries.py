@@ -58,7 +58,7 @@ class CsvFiles:
         files = deliveries.select(*FILE_COLUMNS, body)
 
         def split(some: DataFrame) -> DataFrame:
-            headed = with_collisions(compute_once(some, "header", csv_text.header(body)))
+            headed = with_collisions(compute_once(some, header=csv_text.header(body)))
             records = F.posexplode(csv_text.records(body)).alias("record_no", "record")
             return headed.select("*", records).drop("body")
 
@@ -70,7 +70,9 @@ class CsvFiles:
         )
 
     def union(self, other: CsvFiles) -> CsvFiles:
-        return CsvFiles(self.files.unionByName(other.files), self.records.unionByName(other.records))
+        return CsvFiles(
+            self.files.unionByName(other.files), self.records.unionByName(other.records)
+        )
 
     def accepted(self) -> DataFrame:
         """The records whose cells can be matched to column names."""
@@ -124,7 +126,7 @@ def with_collisions(files: DataFrame) -> DataFrame:
 def with_cells(records: DataFrame) -> DataFrame:
     """Drop the header records, which have the number 0, and add the `cells` of the others."""
     numbered = records.withColumn("record_no", F.col("record_no").cast("bigint"))
-    return compute_once(numbered.where("record_no > 0"), "cells", csv_text.cells(F.col("record")))
+    return compute_once(numbered.where("record_no > 0"), cells=csv_text.cells(F.col("record")))
 
 
 def is_long_record() -> Column:

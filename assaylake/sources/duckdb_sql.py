@@ -40,7 +40,9 @@ WHERE len(cells) <= len(header)
 
 
 def named_cells(names: Iterable[str]) -> str:
-    return ", ".join(f"{text(f'cells[list_position(header, {name!r})]')} AS {name}" for name in names)
+    return ", ".join(
+        f"{text(f'cells[list_position(header, {name!r})]')} AS {name}" for name in names
+    )
 
 
 LAB_RECORDS = f"""
@@ -48,10 +50,8 @@ SELECT drop_id, record_no, file_name, {named_cells(LAB_CELLS)}
 FROM ({ACCEPTED_RECORDS}) WHERE feed = 'lab_results'
 """
 
-_TEXT_COLUMNS = "lab_result_id|patient_id|admission_id|test_type|unit|lab_site|priority|remark|src_file"
-
-EXPORTED_ARCHIVE = f"""
-SELECT nullif(COLUMNS('^({_TEXT_COLUMNS})$'), ''),
+EXPORTED_ARCHIVE = """
+SELECT nullif(COLUMNS('_id$|test_type|unit|lab_site|priority|remark|src_file'), ''),
        CASE WHEN NOT isnan(result_value) THEN result_value END AS result_value,
        collected_time, completed_time, result_date, src_row
 FROM lab_archive

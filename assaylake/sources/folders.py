@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from assaylake.operators.frames import normalize_columns
 from assaylake.schemas import SOURCE_ORDER
 from assaylake.sources.csv_format import read_csv
 from assaylake.sources.filesystem import Location
@@ -65,17 +66,23 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """`read_dataset` with `src_file` and `src_row`: the stored ones, or else the files' own."""
+    """`read_dataset` under normalized names and with `src_file` and `src_row`.
+
+    Rows that do not carry these two get their own file and their place in it.
+    """
     rows = read_dataset(spark, path)
     if set(SOURCE_ORDER) <= set(rows.columns):
-        return rows.withColumn("src_row", F.col("src_row").cast("bigint"))
+        return normalize_columns(rows.withColumn("src_row", F.col("src_row").cast("bigint")))
     has_row_index = "row_index" in rows.select("_metadata.*").columns
     # A CSV file is read by one task from start to end, so increasing ids follow its lines.
     place = F.col("_metadata.row_index") if has_row_index else F.monotonically_increasing_id()
-    return rows.withColumns({"src_file": F.col("_metadata.file_path"), "src_row": place + 1})
+    lineage = {"src_file": F.col("_metadata.file_path"), "src_row": place + 1}
+    return normalize_columns(rows.withColumns(lineage))
 
 
-def read_csv_dataset(spark: SparkSession, path: str, leading: StructType | None = None) -> DataFrame:
+def read_csv_dataset(
+    spark: SparkSession, path: str, leading: StructType | None = None
+) -> DataFrame:
     """The CSV table or folder at `path` as text under its header.
 
     With `leading`, just the first columns instead, by position under these names and types.

@@ -45,7 +45,9 @@ def read_deliveries(
     listed = small_frame(spark, [(path,) for path in paths], "uri string")
     scanned = files.select(_plain_path(F.col("_metadata.file_path")).alias("path"))
     unscanned = listed.join(scanned, _plain_path(F.col("uri")) == F.col("path"), "left_anti")
-    modified = [(uri, Location(spark, unquote(uri)).modified_micros()) for (uri,) in unscanned.collect()]
+    modified = [
+        (uri, Location(spark, unquote(uri)).modified_micros()) for (uri,) in unscanned.collect()
+    ]
     empty = small_frame(spark, modified, "uri string, micros bigint").select(
         *_identity(F.col("uri"), F.col("micros")), F.lit("").alias("body")
     )
@@ -124,7 +126,9 @@ def _number_records(scan: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "opens": line.contains('"') & csv_text.ends_inside_quotes(line),
-            "stays_open": ~line.contains('"') | csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)),
+            "stays_open": ~line.contains('"') | csv_text.ends_inside_quotes(
+                F.concat(F.lit('"'), line)
+            ),
             "is_blank": line.isin("", "\r"),
         }
     )

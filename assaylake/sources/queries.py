@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.schemas import LAB_CELLS, LAB_FEED_NAME
 from assaylake.session import scratch_folder
-from assaylake.sources.csv_format import export_csv
+from assaylake.sources.export import export_csv
 from assaylake.sources.stored import StoredTable
 from assaylake.sources.tables import delivered_files, read_table
 

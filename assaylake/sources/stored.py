@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -122,8 +123,8 @@ class StoredTable:
         """Merge `changes` into a table with one row per key, rewriting only the files they hit.
 
         `combine` gets stored and changed rows together and reduces them to one per key. Files
-        hold ranges of keys, so changes to recent ids leave old files alone. `changes` is read
-        more than once and should be stored or cached.
+        hold ranges of keys, so changes to recent ids leave old files alone. Unless the table is
+        new, `changes` is read more than once and should be stored or cached.
         """
         base = self.current()
         if base and base.carries(marks):
@@ -149,11 +150,24 @@ class StoredTable:
             rows = _match(hit, outdated, "left_anti").unionByName(rows)
         self._change(base, rows, kept, marks)
 
+    def merge_small_files(self) -> None:
+        """Rewrite the same rows, with the same marks, into files of even size."""
+        base = self._required()
+        same_format = StoredTable(self.spark, self.path, base.file_format)
+        same_format._change(base, self.read(base).hint("rebalance"), [], None)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the published version does not use, for the storage's retention."""
-        used = {part.split("/")[0] for part in self._required().parts}
+        version = self._required()
+        used = set(map(posixpath.dirname, version.parts)).union(version.parts)
         folders = Location(self.spark, f"{self.path}/_data/*").matches()
-        return [folder for folder in folders if folder.rsplit("/", 1)[1] not in used]
+        names = {folder: posixpath.basename(folder) for folder in folders}
+        # A folder with a higher number may belong to a write that is still under way.
+        return [
+            folder
+            for folder, name in names.items()
+            if name not in used and int(name.split("-")[0]) <= version.number
+        ]
 
     def _required(self) -> Version:
         if version := self.current():
@@ -192,11 +206,9 @@ class StoredTable:
         """The rows of the files that hold a `wanted` key, and the parts that hold none."""
         found = _match(keys_by_file, wanted, "left_semi").select("_part").distinct()
         hit = {row[0] for row in found.collect()}
-        if not hit:
-            return self.read(version).limit(0), list(version.parts)
-        opened = {part.split("/")[0] for part in hit}.intersection(version.parts)
-        files = ["/".join(path.split("/")[-2:]) for path in self.read(version).inputFiles()]
-        parts = {*version.parts, *(file for file in files if file.split("/")[0] in opened)}
+        opened = set(map(posixpath.dirname, hit)).intersection(version.parts)
+        neighbours = self.read(dataclasses.replace(version, parts=sorted(opened))).inputFiles()
+        parts = {*version.parts, *("/".join(path.split("/")[-2:]) for path in neighbours)}
         hit_rows = self.read(dataclasses.replace(version, parts=sorted(hit)))
         return hit_rows, sorted(parts - opened - hit)
 

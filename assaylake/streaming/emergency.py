@@ -34,7 +34,8 @@ def first_day_results(feed: DataFrame, admissions: DataFrame, target: str) -> St
         known = stays.read()
 
         candidates = new_results.unionByName(waiting.read()) if waiting.exists() else new_results
-        found = _on_first_day(lookup(candidates, known, ["admission_id"], "inner", spread_by=_RESULT))
+        placed = lookup(candidates, known, ["admission_id"], "inner", spread_by=_RESULT)
+        found = _on_first_day(placed)
         if matches.exists():
             found = found.join(matches.read(), _RESULT, "left_anti")
         matches.append(found, marks)

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import times, turnaround
 from assaylake.quality.gate import lacks_patient
+from assaylake.schemas import LAB_TIMES
 from assaylake.session import run_together
-from assaylake.silver.lab import coerce_lab
+from assaylake.silver.lab import coerce_lab, validly_timed
 from assaylake.sources.stored import Marks, StoredTable
 from assaylake.streaming.job import StreamJob, first_sightings
 
 OVERDUE_AFTER_HOURS = 72
 ALERTED_PRIORITIES = ("stat", "urgent")
 
-_TIMES = ("collected_time", "completed_time")
 _FEED_CLOCK = "latest landing"
 
 
@@ -26,8 +26,8 @@ def hourly_turnaround(feed: DataFrame, target: str) -> StreamJob:
     """
     hours = StoredTable(feed.sparkSession, target)
     keys = ["lab_site", "window_start"]
-    timed = coerce_lab(feed).where(F.col("lab_result_id").isNotNull() & turnaround.is_valid())
-    completions = first_sightings(timed, ["lab_result_id", "lab_site", *_TIMES]).select(
+    timed = validly_timed(coerce_lab(feed).where(F.col("lab_result_id").isNotNull()))
+    completions = first_sightings(timed, ["lab_result_id", "lab_site", *LAB_TIMES]).select(
         "lab_site",
         times.hour_floor(F.col("completed_time")).alias("window_start"),
         F.lit(1).alias("completions"),
@@ -65,7 +65,8 @@ def check_rows(feed: DataFrame, target: str, accepted: str, quarantine: str) ->
         return counts.withColumn("passed", F.col("quarantined_rows") == 0)
 
     def add_up(counts: DataFrame) -> DataFrame:
-        return with_verdict(counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters)))
+        totals = [F.sum(name).alias(name) for name in counters]
+        return with_verdict(counts.groupBy(*keys).agg(*totals))
 
     def store(rows: DataFrame, marks: Marks) -> None:
         counts = rows.groupBy(*keys).agg(*(count.alias(name) for name, count in counters.items()))
@@ -137,7 +138,7 @@ def alert_on_breaches(
         .join(catalog.select("test_type", "target_minutes"), "test_type")
         .where(turnaround.misses_target())
     )
-    alert = ["lab_result_id", "test_type", *_TIMES]
+    alert = ["lab_result_id", "test_type", *LAB_TIMES]
     alerts = first_sightings(breaches, [*alert, "target_minutes"]).select(
         *alert, turnaround.minutes().alias("turnaround_minutes"), "target_minutes"
     )

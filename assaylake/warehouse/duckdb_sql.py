@@ -26,7 +26,8 @@ FROM ({DATE_DIMENSION})
 APPENDED_PATIENTS = f"""
 SELECT patient_id, patient_key AS old_key, false AS is_new FROM warehouse_patients
 UNION ALL
-SELECT DISTINCT patient_id, NULL, true FROM ({SILVER}) ANTI JOIN warehouse_patients USING (patient_id)
+SELECT DISTINCT patient_id, NULL, true
+FROM ({SILVER}) ANTI JOIN warehouse_patients USING (patient_id)
 WHERE strlen(patient_id) <= 64
 """
 

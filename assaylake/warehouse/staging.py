@@ -26,7 +26,9 @@ _STOCK_COLUMNS = (
     "updated_at timestamp_ntz, src_file string, src_row bigint"
 )
 
-LAB_TABLES = (Layout("warehouse_lab_results", _LAB_COLUMNS), Layout("lab_results_clean", _LAB_COLUMNS))
+LAB_TABLES = (
+    Layout("warehouse_lab_results", _LAB_COLUMNS), Layout("lab_results_clean", _LAB_COLUMNS)
+)
 DRUG_INVENTORY = Layout("drug_inventory", _STOCK_COLUMNS)
 STOCK_TABLES = (Layout("warehouse_api_data", _STOCK_COLUMNS), DRUG_INVENTORY)
 

@@ -14,7 +14,8 @@ import pyarrow.parquet as pq
 
 from assaylake.schemas import LAB_CELLS, STOCK_CELLS
 
-TEXT, TIME, DATE, LONG, REAL = pa.string(), pa.timestamp("us"), pa.date32(), pa.int64(), pa.float64()
+TEXT, LONG, REAL = pa.string(), pa.int64(), pa.float64()
+TIME, DATE = pa.timestamp("us"), pa.date32()
 _LINEAGE = {"src_file": TEXT, "src_row": LONG}
 LAYOUTS = {
     "lab_feed": {**dict.fromkeys(LAB_CELLS, TEXT), **_LINEAGE, "landed_at": TIME},
@@ -29,7 +30,13 @@ LAYOUTS = {
         **dict.fromkeys(LAB_CELLS[8:], TEXT),
         **_LINEAGE,
     },
-    "file_drops": {"drop_id": LONG, "feed": TEXT, "file_name": TEXT, "dropped_at": TIME, "body": TEXT},
+    "file_drops": {
+        "drop_id": LONG,
+        "feed": TEXT,
+        "file_name": TEXT,
+        "dropped_at": TIME,
+        "body": TEXT,
+    },
     "patients": {
         "patient_id": TEXT,
         "full_name": TEXT,
@@ -61,7 +68,17 @@ LAYOUTS = {
 NAN = float("nan")
 MISSING = [None, "", "NA", "null", "#N/A N/A"]
 # The last two sort differently by code point than by UTF-16 unit.
-ODD_TEXT = [" ", " NA", 'a "b", c', "two\r\nlines", "back\\slash", "#1", "é" * 33, "\uff21", "\U0001f9ea"]
+ODD_TEXT = [
+    " ",
+    " NA",
+    'a "b", c',
+    "two\r\nlines",
+    "back\\slash",
+    "#1",
+    "é" * 33,
+    "\uff21",
+    "\U0001f9ea",
+]
 RESULTS = [f"L{number}" for number in range(150)] + ["L1"] * 60 + ["l1", "L1 "] + ODD_TEXT
 PATIENTS = [f"P{number}" for number in range(30)] + ["P0"] * 20 + ["007", "7"] + ODD_TEXT
 STAYS = [f"A{number}" for number in range(60)] + ["L1", "é" * 33]
@@ -196,7 +213,9 @@ class _Dice(random.Random):
         ]
 
     def body(self, make) -> str:
-        extras = self.sample(["Batch  No.", "temp (°C)", "drop_id", "a`b", "x,y", ""], self.randrange(3))
+        extras = self.sample(
+            ["Batch  No.", "temp (°C)", "drop_id", "a`b", "x,y", ""], self.randrange(3)
+        )
         names = [name for name in make() if self.random() > 0.03] + extras
         self.shuffle(names)
         spell = self.choice([str, str.upper, lambda name: f"\t{name.replace('_', ' ').title()} "])
@@ -206,7 +225,9 @@ class _Dice(random.Random):
             lines.append(self.choice([cells] * 12 + [cells[:-2], [*cells, ""], [], [""]]))
         text = io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator=self.choice(["\n", "\r\n"])).writerows(lines)
+        csv.writer(
+            text, quoting=quoting, lineterminator=self.choice(["\n", "\r\n"])
+        ).writerows(lines)
         body = self.choice(["", "", "\ufeff", "\r\n\n", "\ufeff\n"]) + text.getvalue()
         return self.choice([body] * 8 + [body.rstrip("\r\n"), "", "\n", "a;b\n1;2\n"])
 
@@ -227,7 +248,9 @@ class _Dice(random.Random):
         return {
             "patient_id": patient_id,
             "full_name": self.maybe(self.choice([" ", ", "]).join(words)),
-            "birth_date": self.maybe(self.choice([dt.date(1900, 1, 1)] * 3 + [dt.date(2000, 2, 29)])),
+            "birth_date": self.maybe(
+                self.choice([dt.date(1900, 1, 1)] * 3 + [dt.date(2000, 2, 29)])
+            ),
             "sex": self.cell(["F", "M", "F "]),
             "registered_at": self.maybe(self.time()),
             "merged_into": self.maybe(self.choice(PATIENTS), missing=0.3),
@@ -260,7 +283,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "patients": [dice.patient(patient_id) for patient_id in registered],
         "admissions": [dice.stay(admission_id) for admission_id in [*STAYS[3:], "NA"]],
         "wards": [
-            {"ward_id": ward_id, "ward_name": dice.cell(ODD_TEXT), "specialty": dice.cell(["a"], 0.5)}
+            {
+                "ward_id": ward_id,
+                "ward_name": dice.cell(ODD_TEXT),
+                "specialty": dice.cell(["a"], 0.5),
+            }
             for ward_id in range(4)
         ],
         "test_catalog": [
@@ -274,7 +301,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for name in CATALOG
         ],
         "warehouse_patients": [
-            {"patient_key": key, "patient_id": dice.choice(PATIENTS)} for key in (-5, 3, 4, 9, 2**40)
+            {
+                "patient_key": key,
+                "patient_id": dice.choice(PATIENTS),
+            } for key in (-5, 3, 4, 9, 2**40)
         ],
     }
 

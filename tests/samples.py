@@ -63,7 +63,9 @@ def stored_result(result_id: str | None, minutes: float = 60, row: int = 1, **ch
 
 def raw_result(result_id: str | None, minutes: float = 60, row: int = 1, **changes) -> dict:
     """The same as a row of `lab_feed`."""
-    cells = {name: value and str(value) for name, value in stored_result(result_id, minutes).items()}
+    cells = {
+        name: value and str(value) for name, value in stored_result(result_id, minutes).items()
+    }
     return cells | {"src_file": "feed.csv", "src_row": row, "landed_at": at(days=1)} | changes
 
 

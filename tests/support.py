@@ -59,7 +59,9 @@ def assert_rows(actual: DataFrame | list[tuple], expected) -> None:
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as DuckDB gives for `sql`."""
     actual, expected = rows.toArrow(), run_sql(sql, data_dir)
-    types = [{field.name: str(field.type) for field in table.schema} for table in (actual, expected)]
+    types = [
+        {field.name: str(field.type) for field in table.schema} for table in (actual, expected)
+    ]
     assert types[0] == types[1], f"{types[0]} != {types[1]}"
     assert_rows(tuples(actual), tuples(expected, *actual.column_names))
 

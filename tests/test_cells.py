@@ -15,7 +15,9 @@ READINGS = {
     cells.text: {**dict.fromkeys(cells.MISSING_TOKENS), " NA": " NA", "na": "na", " ": " "},
     cells.number: {
         **{"1e3": 1000.0, " -2.5 ": -2.5, ".5": 0.5, "8.": 8.0, "+7E-1": 0.7, "007": 7.0},
-        **dict.fromkeys(["1d", "1f", "<5", "1,000", "1e999", "inf", "NaN", "0x1p3", "１２", "1\n", "."]),
+        **dict.fromkeys(
+            ["1d", "1f", "<5", "1,000", "1e999", "inf", "NaN", "0x1p3", "１２", "1\n", "."]
+        ),
     },
     cells.whole_number: {
         **{" +12 ": 12, str(2**63 - 1): 2**63 - 1},

@@ -28,7 +28,9 @@ def run(spark):
 
 def contents(spark, root) -> dict:
     lineage = ("drop_id", "landed_at")
-    return {name: tuples(StoredTable(spark, root / name).read().drop(*lineage)) for name in PUBLISHED}
+    return {
+        name: tuples(StoredTable(spark, root / name).read().drop(*lineage)) for name in PUBLISHED
+    }
 
 
 def test_a_failed_gate_leaves_silver_and_gold_untouched(spark, run, tmp_path, capsys):
@@ -74,16 +76,22 @@ def test_the_gate_reads_every_file_and_names_the_first_failure(run, tmp_path, ca
         exit_code, errors = verdict(**files)
         assert exit_code == code and message in errors
 
-    assert run("check-silver", write_files(tmp_path / "_csv", {"a.csv": "unit\ng\n"}) + "/a.csv") == 1
+    assert run(
+        "check-silver", write_files(tmp_path / "_csv", {"a.csv": "unit\ng\n"}) + "/a.csv"
+    ) == 1
     assert "required_columns with 8" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(("minutes", "exit_code"), [(5, 0), (-5, 1)])
-def test_the_api_feed_is_converted_only_behind_a_passed_gate(spark, run, tmp_path, capsys, minutes, exit_code):
+def test_the_api_feed_is_converted_only_behind_a_passed_gate(
+    spark, run, tmp_path, capsys, minutes, exit_code
+):
     reports = [stock_report(row, drug_name=f"drug {row}") for row in range(1, 12)]
     data = write_tables(tmp_path, {"lab_feed": [raw_result("L1", minutes)], "drug_feed": reports})
     root = tmp_path / "lake"
-    assert run("refresh-silver", f"{data}/lab_feed.parquet", f"{data}/drug_feed.parquet", root) == exit_code
+    assert run(
+        "refresh-silver", f"{data}/lab_feed.parquet", f"{data}/drug_feed.parquet", root
+    ) == exit_code
     passed, shown = exit_code == 0, capsys.readouterr().out
     assert StoredTable(spark, root / refresh.SILVER).exists() == passed
     assert (root / refresh.SILVER_API).exists() == passed
@@ -119,11 +127,19 @@ def test_single_jobs_chain_from_files_to_the_warehouse(spark, run, tmp_path):
         replace-reporting @export @silver_api {database.url} public
         snapshot-database {database.url} public @snapshot
         stream-bronze {lab_files} @streamed
+        merge-small-files @streamed
+        table-files @streamed --unused
+        silver-lab {lab_files} @direct
     """
     for job in jobs.strip().splitlines():
         assert run(*job.replace("@", f"{tmp_path}/").split()) == 0, job
     rows = {"typed_api": 1, "silver": 6, "from_files": 6, "merged": 6, "current_fact": 3, "days": 2}
-    rows |= {"gold/patient_summary": 3, "snapshot/lab_results_silver": 6, "streamed": 10}
+    rows |= {
+        "gold/patient_summary": 3,
+        "snapshot/lab_results_silver": 6,
+        "streamed": 10,
+        "direct": 6,
+    }
     assert {name: StoredTable(spark, tmp_path / name).count() for name in rows} == rows
     loaded = {"fact_lab_turnaround": 3, "lab_results_clean": 6, "drug_inventory": 2}
     assert {name: spark.table(f"{schema}.{name}").count() for name in loaded} == loaded
@@ -144,7 +160,9 @@ def test_single_jobs_chain_from_files_to_the_warehouse(spark, run, tmp_path):
 )
 def test_streams_catch_up_and_stop(spark, run, awkward, tmp_path, job):
     words = job.replace("@", f"{tmp_path}/").split()
-    assert run(*(f"{awkward}/{word[1:]}.parquet" if word[0] == "#" else word for word in words)) == 0
+    assert run(
+        *(f"{awkward}/{word[1:]}.parquet" if word[0] == "#" else word for word in words)
+    ) == 0
     assert StoredTable(spark, tmp_path / "out").count() > 0
 
 

@@ -11,7 +11,20 @@ from assaylake.sources.deliveries import CsvFiles, require_csv
 from tests.samples import delivery
 from tests.support import assert_rows, settings, tuples, write_files
 
-CELLS = ["", "plain", " padded ", "a,b", '"', '""', "\n", "\r\n\r\n", '",\n"', "\\", '\\"', "é\U0001f9ea"]
+CELLS = [
+    "",
+    "plain",
+    " padded ",
+    "a,b",
+    '"',
+    '""',
+    "\n",
+    "\r\n\r\n",
+    '",\n"',
+    "\\",
+    '\\"',
+    "é\U0001f9ea",
+]
 
 
 def random_file(dice: random.Random, records: int) -> str:
@@ -42,7 +55,9 @@ def files() -> dict[str, str]:
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 500, 10**6])
 def test_a_folder_splits_alike_whole_or_in_pieces(as_if_large, tmp_path, files, whole_file_bytes):
-    folder = write_files(tmp_path, files | {"empty.csv": "", "other.CSV": "x\n1", "a.csv.tmp": "x\n1"})
+    folder = write_files(
+        tmp_path, files | {"empty.csv": "", "other.CSV": "x\n1", "a.csv.tmp": "x\n1"}
+    )
     with settings(as_if_large, {"spark.sql.files.maxPartitionBytes": "1000"}):
         split = incoming.read_csv_files(as_if_large, folder, whole_file_bytes)
         found = tuples(split.records, "file_name", "record_no", "header", "cells")
@@ -72,7 +87,9 @@ def test_a_quote_that_never_closes_is_reported_in_a_large_file(spark, tmp_path,
 
 def test_records_are_aligned_by_name_or_set_aside(table):
     bodies = ["A,b\n1,NA\n1,2,3\n4\n", "B, a ,Note\n5,6,kept\n", "a,A\n7,8\n"]
-    split = CsvFiles.of(table("file_drops", [delivery(no, "f.csv", body) for no, body in enumerate(bodies)]))
+    split = CsvFiles.of(
+        table("file_drops", [delivery(no, "f.csv", body) for no, body in enumerate(bodies)])
+    )
     assert_rows(
         tuples(split.aligned(["a", "b"]), "drop_id", "record_no", "a", "b", "other_cells"),
         [(0, 1, "1", None, None), (0, 3, "4", None, None), (1, 1, "6", "5", [("note", "kept")])],

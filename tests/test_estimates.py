@@ -50,11 +50,15 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, any_size):
 
 
 def test_dominant_ids_are_all_found_and_no_rare_one(spark, any_size):
-    named = f"SELECT patient_id, count(*) FROM ({TYPED_FEED}) WHERE patient_id IS NOT NULL GROUP BY 1"
+    named = f"""
+        SELECT patient_id, count(*) FROM ({TYPED_FEED}) WHERE patient_id IS NOT NULL GROUP BY 1
+    """
     counts = dict(tuples(run_sql(named, any_size)))
     total = sum(counts.values())
     found = tuples(queries.approx_frequent_patients(spark, any_size))
-    assert {name for name, rows in counts.items() if rows >= 0.002 * total} <= {row[0] for row in found}
+    assert {
+        name for name, rows in counts.items() if rows >= 0.002 * total
+    } <= {row[0] for row in found}
     for patient_id, estimate, total_rows in found:
         assert total_rows == total and counts[patient_id] >= 0.001 * total
         assert abs(estimate - counts[patient_id]) <= 0.001 * total
@@ -65,17 +69,23 @@ def test_the_audit_sample_is_exact_in_size_and_like_the_whole(spark, any_size):
     facts = tuples(run_sql(f"SELECT {columns} FROM ({FACTS})", any_size))
     sample = tuples(queries.audit_sample(spark, any_size))
     sizes = collections.Counter(fact[1] for fact in facts)
-    assert len(set(sample)) == len(sample) and set(sample) <= {(*fact, sizes[fact[1]]) for fact in facts}
+    assert len(set(sample)) == len(sample) and set(sample) <= {
+        (*fact, sizes[fact[1]]) for fact in facts
+    }
     drawn = collections.Counter(fact[1] for fact in sample)
     assert drawn == {site: math.ceil(size / 50) for site, size in sizes.items()}
 
     all_times, drawn_times = (sorted(fact[3] for fact in rows) for rows in (facts, sample))
     for time in drawn_times:
-        shares = [bisect.bisect_left(times, time) / len(times) for times in (all_times, drawn_times)]
+        shares = [
+            bisect.bisect_left(times, time) / len(times) for times in (all_times, drawn_times)
+        ]
         assert abs(shares[0] - shares[1]) <= 2.5 / math.sqrt(len(sample))
 
 
 def test_the_audit_sample_does_not_depend_on_the_layout_of_the_input(spark, hospital, tmp_path):
-    read_table(spark, hospital, "lab_archive").repartition(5).write.parquet(f"{tmp_path}/lab_archive.parquet")
+    read_table(spark, hospital, "lab_archive").repartition(5).write.parquet(
+        f"{tmp_path}/lab_archive.parquet"
+    )
     samples = [tuples(queries.audit_sample(spark, folder)) for folder in (hospital, str(tmp_path))]
     assert samples[0] == samples[1]

@@ -1,6 +1,7 @@
 """Reading untidy folders, and exporting CSV for other systems."""
 
 import csv
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,8 +10,9 @@ import pytest
 from assaylake.schemas import MissingColumnsError
 from assaylake.session import small_frame
 from assaylake.silver.reading import read_evolving_silver, read_silver
-from assaylake.sources.csv_format import export_csv
+from assaylake.sources.export import export_csv
 from assaylake.sources.folders import read_folder
+from assaylake.sources.stored import StoredTable
 from tests.samples import NOON, at, march
 from tests.support import assert_rows, tuples, write_files
 
@@ -35,7 +37,9 @@ def test_a_folder_without_data_is_an_error(spark, tmp_path):
 
 
 def test_csv_files_with_swapped_columns_are_not_read_by_position(spark, tmp_path):
-    _, rows = read_folder(spark, write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n3,4\n"}))
+    _, rows = read_folder(
+        spark, write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n3,4\n"})
+    )
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         rows.collect()
 
@@ -43,11 +47,21 @@ def test_csv_files_with_swapped_columns_are_not_read_by_position(spark, tmp_path
 def test_result_date_is_derived_only_where_the_column_is_absent(as_if_large, tmp_path):
     dated = {"n": [1, 2], "result_date": [march(9), None], "collected_time": [NOON, NOON]}
     pq.write_table(pa.table(dated), tmp_path / "dated.parquet")
-    pq.write_table(pa.table({"collected_time": [NOON, None], "n": [3, 4]}), tmp_path / "timed.parquet")
+    pq.write_table(
+        pa.table({"collected_time": [NOON, None], "n": [3, 4]}), tmp_path / "timed.parquet"
+    )
     pq.write_table(pa.table({"n": [5], "result_date": [march(1)]}), tmp_path / "untimed.parquet")
     assert_rows(
-        read_evolving_silver(as_if_large, str(tmp_path)).select("n", "result_date", "collected_time"),
-        [(1, march(9), NOON), (2, None, NOON), (3, NOON.date(), NOON), (4, None, None), (5, march(1), None)],
+        read_evolving_silver(as_if_large, str(tmp_path)).select(
+            "n", "result_date", "collected_time"
+        ),
+        [
+            (1, march(9), NOON),
+            (2, None, NOON),
+            (3, NOON.date(), NOON),
+            (4, None, None),
+            (5, march(1), None),
+        ],
     )
 
     pq.write_table(pa.table({"n": [6]}), tmp_path / "neither.parquet")
@@ -67,12 +81,19 @@ def test_foreign_silver_gets_utc_times_and_source_order(as_if_large, tmp_path):
 def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
     target = tmp_path / "export"
     export_csv(spark.range(100), str(target))
-    rows = [(' a "b",\r\n\\ ', 0.1 + 0.2, at(microseconds=1)), ("", float("nan"), None), ("NA", 1.0, NOON)]
-    read_back = export_csv(small_frame(spark, rows, "s string, x double, t timestamp_ntz"), str(target))
+    rows = [
+        (' a "b",\r\n\\ ', 0.1 + 0.2, at(microseconds=1)),
+        ("", float("nan"), None),
+        ("NA", 1.0, NOON),
+    ]
+    read_back = export_csv(
+        small_frame(spark, rows, "s string, x double, t timestamp_ntz"), str(target)
+    )
     assert_rows(read_back, [rows[0], (None, None, None), rows[2]])
 
     records = []
-    for part in target.glob("*.csv"):
+    (folder,) = StoredTable(spark, target).data_paths()
+    for part in Path(folder).glob("*.csv"):
         with part.open(newline="") as lines:
             header, *rest = csv.reader(lines)
         assert header == ["s", "x", "t"]

@@ -47,7 +47,9 @@ def test_gold_equals_the_tables_worked_out_by_hand(bronze, tmp_path):
 
 
 def test_the_fact_takes_a_correction_that_silver_let_through(bronze):
-    minutes = fact.turnaround_fact(usable_lab_rows(bronze)).select("lab_result_id", "turnaround_minutes")
+    minutes = fact.turnaround_fact(usable_lab_rows(bronze)).select(
+        "lab_result_id", "turnaround_minutes"
+    )
     assert tuples(minutes) == [("L1", 120), ("L2", 45), ("L4", 0)]
 
 
@@ -85,7 +87,9 @@ def test_older_silver_without_some_columns_is_still_summarized(table):
 def test_empty_silver_leaves_the_summaries_as_they_were(spark, table, tmp_path):
     for rows in ([stored_result("L1")], []):
         build_gold(table("lab_archive", rows), str(tmp_path), list(summaries.SUMMARIES))
-        assert [StoredTable(spark, tmp_path / name).count() for name in summaries.SUMMARIES] == [1] * 3
+        assert [
+            StoredTable(spark, tmp_path / name).count() for name in summaries.SUMMARIES
+        ] == [1] * 3
 
 
 def test_monthly_merges_resume_and_notice_a_month_that_grew(spark, table, tmp_path):
@@ -102,7 +106,12 @@ def test_monthly_merges_resume_and_notice_a_month_that_grew(spark, table, tmp_pa
     assert merge([*feed, raw_result("late", 70)]) == ["2025-03-01"]
     assert_rows(
         StoredTable(spark, tmp_path).read().select("lab_result_id", "turnaround_minutes", "origin"),
-        [("tie", 60.0, "feed"), ("kept", 90.0, "archive"), (None, 60.0, "archive"), ("late", 70.0, "feed")],
+        [
+            ("tie", 60.0, "feed"),
+            ("kept", 90.0, "archive"),
+            (None, 60.0, "archive"),
+            ("late", 70.0, "feed"),
+        ],
     )
 
 
@@ -110,7 +119,9 @@ def test_a_backfill_replaces_only_the_touched_dates(spark, table, tmp_path):
     history = table("lab_archive", [stored_result("L1"), stored_result("L2", result_date=march(1))])
     stored = StoredTable(spark, tmp_path)
     stored.append(summaries.by_day(history).where("year(result_date) = 2025"))
-    untouched = set(stored.append(summaries.by_day(history).where("year(result_date) = 2024")).inputFiles())
+    untouched = set(
+        stored.append(summaries.by_day(history).where("year(result_date) = 2024")).inputFiles()
+    )
     feed = [raw_result("L2"), raw_result("L3"), raw_result("L4", collected_time="2025-02-01")]
     for _ in range(2):
         summaries.refresh_days(history, clean_lab(table("lab_feed", feed)), stored.path)

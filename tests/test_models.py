@@ -20,7 +20,9 @@ START = pd.Timestamp(queries.HOLDOUT_START)
 
 
 def load_facts(data_dir: str) -> pd.DataFrame:
-    sql = f"SELECT fact.*, target_minutes FROM ({FACTS}) fact LEFT JOIN test_catalog USING (test_type)"
+    sql = f"""
+        SELECT fact.*, target_minutes FROM ({FACTS}) fact LEFT JOIN test_catalog USING (test_type)
+    """
     facts = run_sql(sql, data_dir).to_pandas()
     return facts.assign(log_minutes=np.log1p(facts.turnaround_minutes))
 
@@ -46,7 +48,12 @@ def test_site_effects_equal_a_dense_fit(spark, request, data):
 def test_site_effects_are_centred_within_each_connected_set(as_if_large, tmp_path):
     dice = random.Random(5)
     chain = [(f"chain {site}", f"test {site + step}") for site in range(5) for step in (0, 1)]
-    cells = [*chain, ("pair a", "x"), ("pair b", "x"), ("alone", "y")] + [("chain 0", "test 0")] * 50
+    cells = [
+        *chain,
+        ("pair a", "x"),
+        ("pair b", "x"),
+        ("alone", "y"),
+    ] + [("chain 0", "test 0")] * 50
     rows = [
         stored_result(f"L{number}", dice.uniform(1, 900), lab_site=site, test_type=test)
         for number, (site, test) in enumerate(cells + dice.choices(cells, k=200))
@@ -68,7 +75,9 @@ def test_predicted_turnaround_beats_the_mean_per_test(spark, realistic):
 
 
 def test_breach_risk_ranks_well_and_is_calibrated(spark, realistic):
-    training = load_facts(realistic).query("collected_time < @START").dropna(subset="target_minutes")
+    training = load_facts(realistic).query(
+        "collected_time < @START"
+    ).dropna(subset="target_minutes")
     rate = (training.turnaround_minutes > training.target_minutes).mean()
     scored = queries.predict_target_breach(spark, realistic).toPandas()
     breaches, others = scored.breached.sum(), (~scored.breached).sum()
@@ -86,7 +95,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, realistic):
     for site, day, actual, expected in forecast:
         assert actual == volume.get((site, day), 0)
         error += abs(expected - actual)
-        naive_error += abs(volume.get((site, day - dt.timedelta(7 if day.day <= 7 else 14)), 0) - actual)
+        naive_error += abs(
+            volume.get((site, day - dt.timedelta(7 if day.day <= 7 else 14)), 0) - actual
+        )
     assert error < naive_error
 
 
@@ -112,7 +123,9 @@ def test_held_out_outcomes_do_not_influence_predictions(spark, hospital, tmp_pat
 
 def test_segments_are_compact(spark, realistic):
     patients = queries.patient_segments(spark, realistic).toPandas()
-    features = np.c_[np.log1p(patients[["tests", "test_types"]]), patients[["log_turnaround", "stat_share"]]]
+    features = np.c_[
+        np.log1p(patients[["tests", "test_types"]]), patients[["log_turnaround", "stat_share"]]
+    ]
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(patients.segment) == set(range(5))
     means = np.array([features[patients.segment == segment].mean(axis=0) for segment in range(5)])
@@ -127,7 +140,9 @@ def one_past_result(tmp_path_factory) -> str:
     past = stored_result("past", collected_time=day, completed_time=day, result_date=day.date())
     rows = [past, stored_result("future", lab_site=None), stored_result("unseen", test_type=None)]
     catalog = [{"test_type": "glucose", "target_minutes": 30}]
-    return write_tables(tmp_path_factory.mktemp("one"), {"lab_archive": rows, "test_catalog": catalog})
+    return write_tables(
+        tmp_path_factory.mktemp("one"), {"lab_archive": rows, "test_catalog": catalog}
+    )
 
 
 @pytest.mark.parametrize("data", ["awkward", "vacant", "one_past_result"])
@@ -137,7 +152,8 @@ def test_models_score_every_row_of_scanty_and_odd_data(as_if_large, request, dat
     checks = {
         queries.predict_turnaround: (
             "predicted_minutes BETWEEN 0 AND 1e12",
-            f"SELECT lab_result_id, test_type, turnaround_minutes AS actual_minutes FROM {held_out}",
+            f"""SELECT lab_result_id, test_type, turnaround_minutes AS actual_minutes
+                FROM {held_out}""",
         ),
         queries.predict_target_breach: (
             "probability BETWEEN 0 AND 1",
@@ -182,10 +198,14 @@ def test_planted_incidents_are_flagged_and_ordinary_days_are_not(spark, tmp_path
                 "collected_time": str(at(days=day, hours=-11)),
                 "completed_time": str(at(days=day, hours=-11, minutes=minutes)),
                 "landed_at": at(days=day, hours=2 if day == 38 else -10, minutes=minutes),
-                "result_value": "NA" if dice.random() < (0.6 if incident == "missing_data" else 0.05) else "1",
+                "result_value": "NA" if dice.random() < (
+                    0.6 if incident == "missing_data" else 0.05
+                ) else "1",
             }
             rows.append(raw_result(f"L{len(rows)}", row=len(rows), **cells))
     days = queries.detect_feed_anomalies(spark, write_tables(tmp_path, {"lab_feed": rows}))
-    expected = {at(days=day).date(): name for day, name in (planted | {38: "late_delivery"}).items()}
+    expected = {
+        at(days=day).date(): name for day, name in (planted | {38: "late_delivery"}).items()
+    }
     assert days.count() == 70
     assert dict(tuples(days.where("is_anomaly"), "day", "reasons")) == expected

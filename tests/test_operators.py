@@ -52,8 +52,12 @@ def largest_partition(frame) -> int:
 
 def test_first_and_last_row_per_key(spark, rows):
     frame, groups = small_frame(spark, rows, LAYOUT), by_key(rows).items()
-    assert_rows(dedup.keep_first(frame, ["key"], ["place"]), [(key, *got[0]) for key, got in groups])
-    assert_rows(dedup.keep_last(frame, ["key"], ["place"]), [(key, *got[-1]) for key, got in groups])
+    assert_rows(
+        dedup.keep_first(frame, ["key"], ["place"]), [(key, *got[0]) for key, got in groups]
+    )
+    assert_rows(
+        dedup.keep_last(frame, ["key"], ["place"]), [(key, *got[-1]) for key, got in groups]
+    )
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
@@ -62,7 +66,9 @@ def test_salted_lookup_equals_a_plain_join(as_if_large, rows, how, null_safe):
     frame = small_frame(as_if_large, rows, LAYOUT)
     labels = [("hot", 1), ("hot", 2), (None, 3), ("key 1", 4), ("unused", 5)]
     table = small_frame(as_if_large, labels, "key string, label int")
-    plain = skew.join_null_safe(frame, table, ["key"], how) if null_safe else frame.join(table, "key", how)
+    plain = skew.join_null_safe(
+        frame, table, ["key"], how
+    ) if null_safe else frame.join(table, "key", how)
     salted = skew.lookup(frame, table, ["key"], how, spread_by=["place"], null_safe=null_safe)
     assert_rows(salted, tuples(plain))
 
@@ -70,7 +76,9 @@ def test_salted_lookup_equals_a_plain_join(as_if_large, rows, how, null_safe):
 def test_only_heavy_keys_are_hot(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     frame = spark.range(300_000).withColumn("key", key)
-    assert tuples(frame.where(skew.hot_key_filter(frame, ["key"])).select("key").distinct()) == [(-1,)]
+    assert tuples(
+        frame.where(skew.hot_key_filter(frame, ["key"])).select("key").distinct()
+    ) == [(-1,)]
     assert skew.hot_key_filter(frame, ["id"]) is None
 
 
@@ -114,7 +122,11 @@ def test_percentiles_equal_numpy(as_if_large, rows):
     shares = {"least": 0.0, "median": 0.5, "tail": 0.95, "greatest": 1.0}
     frame = small_frame(as_if_large, rows, LAYOUT)
     expected = [
-        (key, len(group), *map(float, np.quantile([row[1] for row in group], list(shares.values()))))
+        (
+            key,
+            len(group),
+            *map(float, np.quantile([row[1] for row in group], list(shares.values()))),
+        )
         for key, group in by_key(rows).items()
     ]
     assert_rows(quantiles.percentiles(frame, ["key"], F.col("value"), shares), expected)
@@ -137,7 +149,9 @@ def test_covering_intervals_equal_comparing_all_pairs(as_if_large, dice, point_c
     intervals = [("hot", -1, None, 5)]
     for number in range(300):
         start = dice.randrange(0, 900, 5)
-        end = dice.choice([None, start, start - 1, *(start + dice.randrange(n) for n in (9, 90, 900))])
+        end = dice.choice(
+            [None, start, start - 1, *(start + dice.randrange(n) for n in (9, 90, 900))]
+        )
         intervals.append((dice.choice(KEYS), number, start, end))
     usable = by_key([interval for interval in intervals if None not in interval[:3]])
     expected = []
@@ -162,7 +176,9 @@ def random_words(dice, count: int, longest: int) -> set[str]:
 @pytest.mark.parametrize("segments", [3, 7, 12])
 def test_near_pairs_equal_comparing_all_pairs(as_if_large, dice, monkeypatch, segments):
     monkeypatch.setattr(fuzzy, "_FEWEST_SEGMENTS", segments)
-    long_names = {f"{word[:2]}a long shared{word[2:4]} stem{word[4:]}" for word in random_words(dice, 90, 6)}
+    long_names = {
+        f"{word[:2]}a long shared{word[2:4]} stem{word[4:]}" for word in random_words(dice, 90, 6)
+    }
     blocks = {1: random_words(dice, 300, 9), 2: long_names, 3: {"a"}}
     names = [(block, name) for block, words in blocks.items() for name in words]
     expected = [
@@ -171,7 +187,9 @@ def test_near_pairs_equal_comparing_all_pairs(as_if_large, dice, monkeypatch, se
         for pair in itertools.combinations(sorted(words), 2)
         if (distance := edit_distance(*pair)) <= 2
     ]
-    pairs = fuzzy.near_pairs(small_frame(as_if_large, names, "block int, name string"), ["block"], 2)
+    pairs = fuzzy.near_pairs(
+        small_frame(as_if_large, names, "block int, name string"), ["block"], 2
+    )
     assert_rows([(block, *sorted(pair), edits) for block, *pair, edits in tuples(pairs)], expected)
 
 
@@ -202,7 +220,9 @@ def test_components_equal_merging_sets(as_if_large, dice):
         merged = set(edge).union(*(components.get(node, ()) for node in edge))
         components.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in components.items() if node != min(group)]
-    assert_rows(graph.connected_components(small_frame(as_if_large, edges, "a int, b int")), expected)
+    assert_rows(
+        graph.connected_components(small_frame(as_if_large, edges, "a int, b int")), expected
+    )
 
 
 def test_rows_repeat_across_chunk_edges(spark):

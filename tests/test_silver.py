@@ -40,7 +40,9 @@ def test_silver_from_files_keeps_extra_columns_and_sets_rejects_aside(spark, del
     }
     rejects = f"{tmp_path}/rejects"
     silver = files.build_silver_lab_from_files(delivered(bodies), f"{tmp_path}/silver", rejects)
-    assert tuples(silver, "lab_result_id", "patient_id", "temp_(°c)", "delivered file_name", "no.") == [
+    assert tuples(
+        silver, "lab_result_id", "patient_id", "temp_(°c)", "delivered file_name", "no."
+    ) == [
         ("L1", "P1", "4", "mine", None),
         ("L2", "P2", None, None, "7"),
     ]
@@ -76,7 +78,11 @@ def test_each_file_gets_an_output_with_its_own_columns(delivered, tmp_path, monk
 
 
 def test_files_of_any_schema_become_one_wide_table(spark, delivered, tmp_path):
-    bodies = {"a.csv": "Code,Qty\nx,12\n,\n", "b.csv": "qty,code,New.One\n12.0,x,\n3,y,z\n", "c.csv": "spare"}
+    bodies = {
+        "a.csv": "Code,Qty\nx,12\n,\n",
+        "b.csv": "qty,code,New.One\n12.0,x,\n3,y,z\n",
+        "c.csv": "spare",
+    }
     files.build_silver_any_schema(delivered(bodies), f"{tmp_path}/wide")
     wide = StoredTable(spark, tmp_path / "wide").read()
     assert tuples(wide, *sorted(wide.columns)) == [("x", None, "12", None), ("y", "z", "3", None)]
@@ -111,7 +117,9 @@ def test_an_upsert_can_be_stopped_and_repeated(spark, table, tmp_path):
     assert values() == {"tie": 9, "newer": 5, "alone": 5, "new": 9}
 
 
-def test_compaction_of_a_plain_folder_is_safe_and_leaves_the_fact_unchanged(spark, awkward, tmp_path):
+def test_compaction_of_a_plain_folder_is_safe_and_leaves_the_fact_unchanged(
+    spark, awkward, tmp_path
+):
     path, piled_up = f"{tmp_path}/silver", read_table(spark, awkward, "lab_archive")
     piled_up.repartition(3).write.parquet(path)
     with stop_before_publishing():

@@ -51,6 +51,10 @@ SQL_OF_QUERY = {
     quality.ingestion_lag: quality_sql.WEEKLY_LAG,
     quality.delivery_gaps: quality_sql.SILENCES,
     quality.orphan_references: quality_sql.ORPHANS,
+    quality.unit_mismatches: quality_sql.WRONG_UNITS,
+    quality.header_drift: quality_sql.COLUMN_SETS,
+    quality.correction_rates: quality_sql.MONTHLY_CORRECTIONS,
+    quality.delay_breakdown: quality_sql.DELAY_BY_STAGE,
     gold.fact_lab_turnaround: gold_sql.TURNAROUND_FACT,
     gold.fact_clustered_write: gold_sql.FACT_RUNS,
     gold.fact_incremental_merge: gold_sql.MERGED_FACT,
@@ -82,7 +86,10 @@ SQL_OF_QUERY = {
     analytics.frequent_test_panels: analytics_sql.FREQUENT_PANELS,
     analytics.patient_latest_results: analytics_sql.LATEST_VALUES,
     analytics.drug_stock_daily: analytics_sql.DAILY_STOCK,
+    analytics.reorder_episodes: analytics_sql.LOW_STOCK_EPISODES,
+    analytics.ward_daily_load: analytics_sql.WARD_LOAD,
     linkage.patient_merge_resolution: linkage_sql.MERGE_SURVIVORS,
+    linkage.person_summary: linkage_sql.PERSON_SUMMARY,
     linkage.patient_identity_clusters: linkage_sql.IDENTITY_CLUSTERS,
     linkage.admission_backfill: linkage_sql.BACKFILLED_STAYS,
     streaming.stream_bronze_ingest: streaming_sql.LANDED_RECORDS,

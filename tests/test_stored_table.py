@@ -76,6 +76,15 @@ def test_a_replayed_change_is_skipped(spark, tmp_path, counts):
     assert_rows(table.read(), [("a", 2), ("b", 1)])
 
 
+def test_merging_small_files_keeps_rows_and_marks(spark, tmp_path, counts):
+    table = StoredTable(spark, tmp_path)
+    for batch in range(3):
+        table.append(counts(("a", batch)), {"stream": batch})
+    table.merge_small_files()
+    assert len(table.read().inputFiles()) == 1 and table.marks() == {"stream": 2}
+    assert tuples(table.read()) == [("a", 0), ("a", 1), ("a", 2)]
+
+
 def test_rows_with_other_columns_are_refused(spark, tmp_path, counts):
     table = StoredTable(spark, tmp_path)
     table.append(counts(("a", 1)))

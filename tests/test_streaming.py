@@ -58,7 +58,9 @@ def in_arrival_order(rows: list[dict]) -> list[dict]:
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
-def test_batches_stops_and_replays_do_not_change_the_result(spark_for_streams, awkward, tmp_path, case):
+def test_batches_stops_and_replays_do_not_change_the_result(
+    spark_for_streams, awkward, tmp_path, case
+):
     spark, target, checkpoint = spark_for_streams, f"{tmp_path}/table", tmp_path / "checkpoint"
     arguments = {
         monitors.check_rows: [target, f"{tmp_path}/accepted", f"{tmp_path}/quarantine"],
@@ -70,7 +72,9 @@ def test_batches_stops_and_replays_do_not_change_the_result(spark_for_streams, a
         for name in case.streams:
             rows = in_arrival_order(tables[name])
             start, stop = (len(rows) * edge // INSTALMENTS for edge in (instalment, instalment + 1))
-            write_table(tmp_path / f"{name}.parquet" / f"{instalment}.parquet", name, rows[start:stop])
+            write_table(
+                tmp_path / f"{name}.parquet" / f"{instalment}.parquet", name, rows[start:stop]
+            )
 
     def run() -> None:
         streams = [stream_table(spark, str(tmp_path), name, SCHEMAS[name]) for name in case.streams]

@@ -84,11 +84,15 @@ def test_a_load_with_the_wrong_count_is_not_published(spark, warehouse):
 def test_csv_is_copied_by_position_and_parquet_by_name(spark, warehouse, tmp_path):
     layout = Layout("pairs", "id bigint, label string")
     warehouse.create(layout)
-    staging.copy_csv(warehouse, layout, write_files(tmp_path / "csv", {"a.csv": "label,id\r\n1,a\r\n"}))
+    staging.copy_csv(
+        warehouse, layout, write_files(tmp_path / "csv", {"a.csv": "label,id\r\n1,a\r\n"})
+    )
     spark.sql("SELECT 'b' AS label, 2 AS id").write.parquet(f"{tmp_path}/parquet")
     staging.copy_parquet(warehouse, layout, f"{tmp_path}/parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        staging.copy_csv(warehouse, layout, write_files(tmp_path / "bad", {"a.csv": "a,b\n3,c\nx,d"}))
+        staging.copy_csv(
+            warehouse, layout, write_files(tmp_path / "bad", {"a.csv": "a,b\n3,c\nx,d"})
+        )
     assert tuples(warehouse.read(layout)) == [(1, "a"), (2, "b")]
 
 
@@ -97,7 +101,9 @@ def test_staging_loads_append(warehouse, table, tmp_path):
     build_silver_lab(table("lab_feed", [raw_result("L1")]), lab, "csv")
     build_silver_api(table("drug_feed", [stock_report(1, updated_at="soon")]), api)
     staging.load_staging(warehouse, lab, api)
-    assert tuples(staging.load_staging(warehouse, lab, api), "table_name", "row_count", "timed_rows") == [
+    assert tuples(
+        staging.load_staging(warehouse, lab, api), "table_name", "row_count", "timed_rows"
+    ) == [
         ("drug_inventory", 2, 0),
         ("lab_results_clean", 2, 2),
         ("warehouse_api_data", 2, 0),
@@ -110,4 +116,6 @@ def test_unreadable_stock_reports_are_set_aside_as_written(warehouse, table):
     staging.load_stock_reports(warehouse, table("drug_feed", reports))
     assert tuples(warehouse.read(staging.DRUG_INVENTORY), "src_row", "quantity") == [(1, 1)]
     unfit = warehouse.rejects(staging.DRUG_INVENTORY).read()
-    assert tuples(unfit, "quantity", "expiry_date", "bad_column") == [("NA", "31.02.2025", "expiry_date")]
+    assert tuples(
+        unfit, "quantity", "expiry_date", "bad_column"
+    ) == [("NA", "31.02.2025", "expiry_date")]
