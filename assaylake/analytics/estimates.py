@@ -1,8 +1,10 @@
-"""Estimates from sketches of fixed size, in one scan of the `typed` feed and without its rows
-being shuffled. Subtotals merge the sketches instead of reading the rows again.
+"""Estimates from sketches of fixed size.
+
+Each takes one scan of the `typed` feed and shuffles none of its rows. Subtotals merge the sketches
+instead of reading the rows again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import times, turnaround
@@ -11,13 +13,18 @@ from assaylake.silver.lab import validly_timed
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 8 KB.
 _HLL_BITS = 14
 
-# KLL sketches of this size miss a rank by well under 0.1%.
-_KLL_SIZE = 4_000
+# KLL sketches of this size miss a rank by less than 0.2%.
+_KLL_SIZE = 2_000
 
 # A frequent-items sketch of this size overcounts by at most 0.022% of all rows.
 _TRACKED_IDS = 10_000
 
 
+def _shard() -> Column:
+    """A group of scan tasks. Merging by shard first, no task gets a sketch from all the others."""
+    return (F.spark_partition_id() % 64).alias("shard")
+
+
 def patient_sketches(typed: DataFrame) -> DataFrame:
     """Per site and day, the number of rows and a sketch of their distinct patients."""
     return (
@@ -47,7 +54,8 @@ def turnaround_quantiles(typed: DataFrame) -> DataFrame:
     keys = ["lab_site", "priority"]
     sketches = (
         validly_timed(typed.dropna(subset=keys))
-        .groupBy(*keys)
+        .select("*", _shard())
+        .groupBy(*keys, "shard")
         .agg(
             F.count("*").alias("row_count"),
             F.kll_sketch_agg_double(turnaround.minutes(), _KLL_SIZE).alias("sketch"),
@@ -68,12 +76,18 @@ def turnaround_quantiles(typed: DataFrame) -> DataFrame:
 
 def dominant_patients(typed: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The patient ids estimated to hold at least `min_share` of the rows that name a patient."""
-    top = F.call_function(
-        "approx_top_k", F.col("patient_id"), F.lit(int(2 / min_share)), F.lit(_TRACKED_IDS)
-    )
+    tracked = F.lit(_TRACKED_IDS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("patient_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))
     return (
         typed.where(F.col("patient_id").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .select("patient_id", _shard())
+        .groupBy("shard")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a group, an empty partition would yield a sketch that Spark cannot merge.
+        .groupBy(F.lit("all").alias("scope"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("patient_id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= min_share * F.col("total_rows"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import cells
 from assaylake.operators.dedup import keep_first, keep_last
-from assaylake.operators.frames import union_by_name
 from assaylake.operators.skew import lookup
 from assaylake.schemas import DELIVERY_ORDER, LAB_CELLS
 from assaylake.session import materialize
@@ -17,14 +16,6 @@ from assaylake.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 
-def first_deliveries(offered: DataFrame, held_names: list[DataFrame]) -> DataFrame:
-    """The earliest delivery of each name that is in none of the `file_name` frames given."""
-    first = keep_first(offered, ["file_name"], DELIVERY_ORDER)
-    if not held_names:
-        return first
-    return first.join(union_by_name(held_names), "file_name", "left_anti")
-
-
 def land_new_files(
     deliveries: DataFrame, target: str, feed: str, landed_records: DataFrame | None = None
 ) -> DataFrame:
@@ -39,11 +30,14 @@ def land_new_files(
     """
     offered = require_csv(deliveries, feed)
     bronze = StoredTable(deliveries.sparkSession, f"{target}/{feed}")
-    held = [bronze.read().select("file_name")] if bronze.exists() else []
+    new = keep_first(offered, ["file_name"], DELIVERY_ORDER)
+    if bronze.exists():
+        new = new.join(bronze.read(), "file_name", "left_anti")
     if landed_records is not None:
-        held.append(landed_records.select(F.col("src_file").alias("file_name")).distinct())
+        names = landed_records.select(F.col("src_file").alias("file_name")).distinct()
+        new = new.join(names, "file_name", "left_anti")
 
-    landed = bronze.append(first_deliveries(offered, held))
+    landed = bronze.append(new)
     uploaded = landed.count()
     log.info("%s: %d uploaded, %d skipped", feed, uploaded, offered.count() - uploaded)
 

@@ -7,6 +7,7 @@ shape. None of them depends on the session's time zone or ANSI mode.
 
 import functools
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,14 +57,15 @@ def _has_shape(cell: Column, shape: str) -> Column:
     return cell.rlike(rf"\A *+(?:{shape}) *+\z")
 
 
-@functools.cache
-def _missing_literals() -> list[Column]:
+@functools.lru_cache(maxsize=1)
+def _missing_literals(context: SparkContext) -> list[Column]:
+    """The tokens as literals, which are slow to make and valid as long as the `context` is."""
     return [F.lit(token) for token in MISSING_TOKENS]
 
 
 def text(cell: Column) -> Column:
     """The cell exactly as written, or null if it stands for a missing value."""
-    return F.when(~cell.isin(*_missing_literals()), cell)
+    return F.when(~cell.isin(*_missing_literals(SparkContext.getOrCreate())), cell)
 
 
 def number(cell: Column) -> Column:

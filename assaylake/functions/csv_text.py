@@ -1,4 +1,4 @@
-"""Splitting and joining CSV text that is held in a column.
+"""Splitting CSV text that is held in a column.
 
 Spark's CSV reader aligns all files of a scan by position and does not number records. Deliveries
 each have a header of their own and need exact lineage, so they are split with these expressions.
@@ -47,13 +47,3 @@ def header(body: Column) -> Column:
     first = F.regexp_extract(body, _NEXT_RECORD, 1)
     names = F.transform(cells(first), normal_header)
     return F.when(first != "", names).otherwise(F.array())
-
-
-def _quote(cell: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
-
-
-def join_cells(values: Column) -> Column:
-    """One record from an array of values, with quotes only where they are needed."""
-    return F.array_join(F.transform(values, _quote), ",", "")

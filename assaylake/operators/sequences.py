@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assaylake.operators.skew import hot_key_filter, join_null_safe
+from assaylake.operators.skew import find_hot_keys, join_null_safe
 from assaylake.session import materialize, shuffle_partitions
 
 _SLICE = "_slice"
@@ -46,13 +46,13 @@ class Sequences:
 
         `sample_from` is a frame with the same hot keys that is cheaper to scan.
         """
-        is_hot = hot_key_filter(rows if sample_from is None else sample_from, keys)
-        if is_hot is None:
+        hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+        if hot is None:
             return cls(rows, keys, order)
         ranges = 2 * shuffle_partitions(rows.sparkSession)
-        hot = rows.where(is_hot).repartitionByRange(ranges, *keys, *order)
-        slices = materialize(hot.withColumn(_SLICE, F.spark_partition_id() + 1))
-        ordinary = rows.where(~is_hot).withColumn(_SLICE, F.lit(0))
+        ranged = rows.where(hot.is_hot).repartitionByRange(ranges, *keys, *order)
+        slices = materialize(ranged.withColumn(_SLICE, F.spark_partition_id() + 1))
+        ordinary = rows.where(~hot.is_hot).withColumn(_SLICE, F.lit(0))
         return cls(ordinary.unionByName(slices), keys, order, sliced=True)
 
     @property

@@ -1,5 +1,6 @@
 """Finding hot keys, and joining on them without sending all their rows to one task."""
 
+import dataclasses
 import functools
 import operator
 from collections.abc import Sequence
@@ -15,27 +16,43 @@ DEFAULT_HOT_KEY_ROWS = 25_000
 # A key outside the thousand heaviest holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_ROWS_PER_SALT = 5
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the heaviest keys of `rows`, or None if no key is hot.
+@dataclasses.dataclass(frozen=True)
+class HotKeys:
+    """Expressions over the key columns: whether a key `is_hot`, and how many `salts` it needs."""
+
+    is_hot: Column
+    salts: Column
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The heaviest keys of `rows`, or None if no key is hot.
 
     Keys are counted on a sample. The answer decides only how work is spread, never its result,
     so a key that is misjudged either way is still handled exactly.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     fingerprint = F.xxhash64(*keys)
-    heaviest = (
+    heaviest = dict(
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .groupBy(fingerprint)
         .count()
         .where(F.col("count") >= hot_rows * fraction)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    return fingerprint.isin([key.fingerprint for key in heaviest]) if heaviest else None
+    if not heaviest:
+        return None
+    most = 4 * shuffle_partitions(spark)
+    needed = [min(most, sampled // _SAMPLED_ROWS_PER_SALT + 1) for sampled in heaviest.values()]
+    salts = F.map_from_arrays(F.lit(list(heaviest)).cast("array<bigint>"), F.lit(needed))
+    is_hot = fingerprint.isin(*heaviest)
+    return HotKeys(is_hot, F.when(is_hot, salts[fingerprint]).otherwise(1))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -69,9 +86,9 @@ def lookup(
     """Join `rows`, whose keys may be badly skewed, to a `table` with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of each hot key are salted
-    over all partitions by the hash of `spread_by`, and only the table's rows for those keys are
-    replicated. The salt is computed from the data, so a retried task sends its rows to the same
-    places.
+    by the hash of `spread_by`, more widely the heavier the key is, and only the table's rows for
+    those keys are replicated. The salt is computed from the data, so a retried task sends its rows
+    to the same places.
 
     `how` is inner, left, left_semi or left_anti. `sample_from` is a frame with the same hot keys
     as `rows` that is cheaper to scan.
@@ -79,10 +96,9 @@ def lookup(
     join = join_null_safe if null_safe else lambda left, *rest: left.join(*rest)
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), list(keys), how)
-    is_hot = hot_key_filter(rows if sample_from is None else sample_from, keys)
-    if is_hot is None:
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    if hot is None:
         return join(rows, table, list(keys), how)
-    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), hot.salts))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
     return join(salted, replicated, [*keys, "_salt"], how).drop("_salt")

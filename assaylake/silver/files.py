@@ -1,10 +1,14 @@
 """Building Silver straight from delivered files whose headers differ."""
 
-from pyspark.sql import Column, DataFrame
+import functools
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions import cells, csv_text
+from assaylake.functions import cells
 from assaylake.operators.dedup import keep_first
+from assaylake.operators.frames import union_by_name
 from assaylake.operators.inference import NUMERIC_TYPES, comparable_number, inferred_type
 from assaylake.schemas import (
     LAB_CELLS,
@@ -16,6 +20,7 @@ from assaylake.schemas import (
 )
 from assaylake.session import materialize, run_together, shuffle_partitions
 from assaylake.silver.lab import clean_lab
+from assaylake.sources.csv_format import csv_writer
 from assaylake.sources.deliveries import OTHER_CELLS, CsvFiles, filled_cells
 from assaylake.sources.stored import StoredTable
 
@@ -66,46 +71,51 @@ def strict_records(files: CsvFiles) -> DataFrame:
     )
 
 
-def write_per_file(files: CsvFiles, records: DataFrame, target: str) -> DataFrame:
-    """Write `records` back as one CSV output per input file, under its normalized header.
+def clean_per_file(files: CsvFiles, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write the `strict_records` of each file as a CSV output with its own normalized header.
+
+    An output is a folder that carries the file's name and delivery id, inside a new folder of
+    `target` for every run. A file that lost all its records keeps its header. Headers are written
+    as ordinary rows, so one Spark write serves all files with the same number of columns.
 
-    All outputs are written by one job, each into a folder of `target` that carries the file's
-    name and delivery id. A file that lost all its records keeps its header. `target` must not
-    exist yet. Returns `drop_id`, `file_name` and the `path` of every output.
+    Returns the kept records, and `drop_id`, `file_name` and `path` of every output.
     """
+    spark = files.files.sparkSession
+    lines = materialize(_output_lines(files), partition_by=["columns"])
+    run = f"{target}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+
+    def write(width: int) -> None:
+        in_order = (
+            lines.where(F.col("columns") == width)
+            .repartition(shuffle_partitions(spark), "file")
+            .sortWithinPartitions("file", "record_no")
+            .select("file", *(F.col("cells")[place] for place in range(width)))
+        )
+        csv_writer(in_order).partitionBy("file").csv(f"{run}/columns={width}", header=False)
+
+    widths = [width for (width,) in lines.select("columns").distinct().collect()]
+    run_together(spark, {str(width): functools.partial(write, width) for width in widths})
+
+    is_header = F.col("record_no") == 0
+    path = F.concat(F.lit(f"{run}/columns="), "columns", F.lit("/file="), "file").alias("path")
+    return lines.where(~is_header), lines.where(is_header).select("drop_id", "file_name", path)
+
+
+def _output_lines(files: CsvFiles) -> DataFrame:
+    """The kept records and, with the number 0, a header for each output `file`."""
     piece = F.floor((F.col("record_no") - 1) / RECORDS_PER_OUTPUT)
-    records = records.withColumn("file", _output_name(piece))
+    records = strict_records(files).withColumn("piece", piece)
     readable = files.files.where((F.size("header") > 0) & ~F.col("collide"))
-    outputs = materialize(
-        readable.withColumn("file", _output_name(F.lit(0)))
-        .unionByName(records.where(piece > 0), allowMissingColumns=True)
-        .select("drop_id", "file_name", "file", "header")
+    headers = (
+        union_by_name([readable.withColumn("piece", F.lit(0)), records.where("piece > 0")])
+        .select("drop_id", "file_name", "piece", F.col("header").alias("cells"))
         .distinct()
+        .withColumn("record_no", F.lit(0))
     )
-    headers = outputs.select("file", F.lit(0).alias("record_no"), F.col("header").alias("cells"))
-    lines = headers.unionByName(records.select(*headers.columns))
-    (
-        lines.select("file", "record_no", csv_text.join_cells(F.col("cells")).alias("line"))
-        .repartition(shuffle_partitions(lines.sparkSession), "file")
-        .sortWithinPartitions("file", "record_no")
-        .drop("record_no")
-        .write.partitionBy("file")
-        .text(target)
-    )
-    path = F.concat(F.lit(f"{target}/file="), "file")
-    return outputs.select("drop_id", "file_name", path.alias("path"))
-
-
-def _output_name(piece: Column) -> Column:
     stem = F.regexp_replace(F.regexp_replace("file_name", r"\.csv\z", ""), r"[^\w.-]", "_")
-    suffix = F.concat_ws(".", "drop_id", F.when(piece > 0, piece), F.lit("csv"))
-    return F.concat_ws(".", F.substring(stem, 1, 180), suffix)
-
-
-def clean_per_file(files: CsvFiles, target: str) -> tuple[DataFrame, DataFrame]:
-    """Clean each file strictly and on its own. Returns the kept records and the output paths."""
-    kept = materialize(strict_records(files))
-    return kept, write_per_file(files, kept, target)
+    name = [F.substring(stem, 1, 180), "drop_id", F.nullif("piece", F.lit(0)), F.lit("csv")]
+    placed = {"file": F.concat_ws(".", *name), "columns": F.size("cells")}
+    return union_by_name([records, headers]).withColumns(placed)
 
 
 def clean_any_schema(files: CsvFiles) -> DataFrame:

@@ -81,7 +81,9 @@ class CsvFiles:
     def rejected(self) -> DataFrame:
         """The other records as written, each with its `reason`."""
         reason = F.when(F.col("collide"), "name_collision").when(is_long_record(), "long_record")
-        labelled = self.records.select(
+        # Counting commas first spares nearly all records from being split into cells.
+        commas = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(",")))
+        labelled = self.records.where(F.col("collide") | (commas >= F.size("header"))).select(
             *FILE_COLUMNS, "record_no", reason.alias("reason"), "header", "record"
         )
         return labelled.where(F.col("reason").isNotNull())
@@ -93,7 +95,7 @@ class CsvFiles:
         """
         known = F.lit(list(names))
         others = F.map_filter(filled_cells(), lambda name, _: ~F.array_contains(known, name))
-        has_others = F.size(F.array_except("header", known)) > 0
+        has_others = F.size("header") > sum((_place(name) >= 0).cast("int") for name in names)
         return self.accepted().select(
             *FILE_COLUMNS,
             "record_no",
@@ -134,9 +136,13 @@ def is_long_record() -> Column:
     return F.size("cells") > F.size("header")
 
 
+def _place(name: str) -> Column:
+    return (F.array_position("header", name) - 1).cast("int")
+
+
 def cell(name: str) -> Column:
     """A record's cell under the header `name`; null if the header or the record lacks it."""
-    return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
+    return F.get("cells", _place(name))
 
 
 def filled_cells() -> Column:

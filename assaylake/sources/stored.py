@@ -91,6 +91,17 @@ class StoredTable:
         version = self.current()
         return self.read(version).count() if version else 0
 
+    def without_stored_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of the `rows`, one per key, whose `keys` the table does not hold yet.
+
+        The table is first narrowed to the keys in question. For a batch that Spark can broadcast,
+        that is a scan of the key columns and not a shuffle of the whole history.
+        """
+        if not (version := self.current()):
+            return rows
+        held = _match(self.read(version).select(*keys), rows.select(*keys), "left_semi")
+        return _match(rows, held, "left_anti")
+
     def stage(self, rows: DataFrame) -> Version:
         """Write a replacement that can be read and checked, but stays unseen until published."""
         return self._write(rows, self.current())

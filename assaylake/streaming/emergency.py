@@ -31,14 +31,12 @@ def first_day_results(feed: DataFrame, admissions: DataFrame, target: str) -> St
         new_stays = arrivals.where(is_stay).select("admission_id", "stay")
         new_results = arrivals.where(~is_stay).select(*_RESULT)
         stays.append(new_stays, marks)
-        known = stays.read()
 
         candidates = new_results.unionByName(waiting.read()) if waiting.exists() else new_results
+        asked_for = candidates.select("admission_id").distinct()
+        known = stays.read().join(asked_for, "admission_id", "left_semi")
         placed = lookup(candidates, known, ["admission_id"], "inner", spread_by=_RESULT)
-        found = _on_first_day(placed)
-        if matches.exists():
-            found = found.join(matches.read(), _RESULT, "left_anti")
-        matches.append(found, marks)
+        matches.append(matches.without_stored_keys(_on_first_day(placed), _RESULT), marks)
 
         # The waiting results go last, so that a replayed batch still finds them.
         early = lookup(new_results, known, ["admission_id"], "left_anti", spread_by=_RESULT)

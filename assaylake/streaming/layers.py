@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.bronze.landing import bronze_records, first_deliveries
+from assaylake.bronze.landing import bronze_records
 from assaylake.gold import incremental
 from assaylake.operators.dedup import keep_first, keep_last
-from assaylake.schemas import ARRIVAL_ORDER, LAB_FEED_NAME
+from assaylake.schemas import ARRIVAL_ORDER, DELIVERY_ORDER, LAB_FEED_NAME
 from assaylake.silver.lab import usable_lab_rows
 from assaylake.silver.stock import REPORT_ORDER, STOCK_KEY, needs_reorder, stock_reports
 from assaylake.sources.deliveries import FILE_COLUMNS, CsvFiles, is_csv
@@ -22,26 +22,28 @@ def land_files(deliveries: DataFrame, target: str) -> StreamJob:
     spark = deliveries.sparkSession
     bronze, names = StoredTable(spark, target), StoredTable(spark, f"{target}/_landed_names")
 
-    def new_files(batch: DataFrame) -> DataFrame:
-        return first_deliveries(batch, [names.read().select("file_name")] if names.exists() else [])
-
-    def store(files: DataFrame, marks: Marks) -> None:
+    def store(first: DataFrame, marks: Marks) -> None:
+        files = names.without_stored_keys(first, ["file_name"])
         # The names go last, so that a replayed batch still takes its files for new.
         bronze.append(bronze_records(CsvFiles.of(files)), marks)
         names.append(files.select(*FILE_COLUMNS), marks)
 
-    return StreamJob(deliveries.where(is_csv(LAB_FEED_NAME)), store, new_files)
+    return StreamJob(
+        deliveries.where(is_csv(LAB_FEED_NAME)),
+        store,
+        reduce=lambda batch: keep_first(batch, ["file_name"], DELIVERY_ORDER),
+    )
 
 
 def first_arrivals(feed: DataFrame, target: str) -> StreamJob:
     """Append each result to the Silver table at `target` once, as it first arrived usable."""
     silver = StoredTable(feed.sparkSession, target)
-
-    def new_results(batch: DataFrame) -> DataFrame:
-        first = keep_first(batch, ["lab_result_id"], ARRIVAL_ORDER)
-        return first.join(silver.read(), "lab_result_id", "left_anti") if silver.exists() else first
-
-    return StreamJob(usable_lab_rows(feed), silver.append, new_results)
+    key = ["lab_result_id"]
+    return StreamJob(
+        usable_lab_rows(feed),
+        store=lambda first, marks: silver.append(silver.without_stored_keys(first, key), marks),
+        reduce=lambda batch: keep_first(batch, key, ARRIVAL_ORDER),
+    )
 
 
 def upsert_fact(feed: DataFrame, target: str) -> StreamJob:

@@ -16,7 +16,7 @@ def by_group(rows) -> dict:
     return {row[:2]: row[2:] for row in tuples(rows)}
 
 
-def test_distinct_patients_are_within_five_percent(spark, any_size):
+def test_distinct_patients_are_within_five_percent(as_if_large, any_size):
     exact = f"""
         SELECT lab_site, date_trunc('month', result_date)::DATE AS month_start, count(*),
                count(DISTINCT patient_id)
@@ -24,21 +24,21 @@ def test_distinct_patients_are_within_five_percent(spark, any_size):
         GROUP BY CUBE (1, 2) HAVING count(*) > 0
     """
     expected = by_group(run_sql(exact, any_size))
-    found = by_group(queries.approx_unique_patients(spark, any_size))
+    found = by_group(queries.approx_unique_patients(as_if_large, any_size))
     assert found.keys() == expected.keys()
     for group, (rows, patients) in expected.items():
         assert found[group][0] == rows
         assert found[group][1] >= 1 and abs(found[group][1] - patients) <= max(2, 0.05 * patients)
 
 
-def test_quantiles_are_within_half_a_percent_of_their_rank(spark, any_size):
+def test_quantiles_are_within_half_a_percent_of_their_rank(as_if_large, any_size):
     exact = f"""
         SELECT lab_site, priority, list({MINUTES} ORDER BY {MINUTES}) FROM ({TYPED_FEED})
         WHERE lab_site IS NOT NULL AND priority IS NOT NULL AND {MINUTES} >= 0
         GROUP BY CUBE (1, 2) HAVING count(*) > 0
     """
     expected = by_group(run_sql(exact, any_size))
-    found = by_group(queries.approx_turnaround_quantiles(spark, any_size))
+    found = by_group(queries.approx_turnaround_quantiles(as_if_large, any_size))
     assert found.keys() == expected.keys()
     for group, (values,) in expected.items():
         size, *estimates = found[group]
@@ -49,13 +49,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, any_size):
             assert bisect.bisect_right(values, estimate) >= (share - 0.005) * size - 1
 
 
-def test_dominant_ids_are_all_found_and_no_rare_one(spark, any_size):
+def test_dominant_ids_are_all_found_and_no_rare_one(as_if_large, any_size):
     named = f"""
         SELECT patient_id, count(*) FROM ({TYPED_FEED}) WHERE patient_id IS NOT NULL GROUP BY 1
     """
     counts = dict(tuples(run_sql(named, any_size)))
     total = sum(counts.values())
-    found = tuples(queries.approx_frequent_patients(spark, any_size))
+    found = tuples(queries.approx_frequent_patients(as_if_large, any_size))
     assert {
         name for name, rows in counts.items() if rows >= 0.002 * total
     } <= {row[0] for row in found}
@@ -64,10 +64,10 @@ def test_dominant_ids_are_all_found_and_no_rare_one(spark, any_size):
         assert abs(estimate - counts[patient_id]) <= 0.001 * total
 
 
-def test_the_audit_sample_is_exact_in_size_and_like_the_whole(spark, any_size):
+def test_the_audit_sample_is_exact_in_size_and_like_the_whole(as_if_large, any_size):
     columns = "lab_result_id, lab_site, test_type, collected_time, completed_time"
     facts = tuples(run_sql(f"SELECT {columns} FROM ({FACTS})", any_size))
-    sample = tuples(queries.audit_sample(spark, any_size))
+    sample = tuples(queries.audit_sample(as_if_large, any_size))
     sizes = collections.Counter(fact[1] for fact in facts)
     assert len(set(sample)) == len(sample) and set(sample) <= {
         (*fact, sizes[fact[1]]) for fact in facts

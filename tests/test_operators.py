@@ -76,10 +76,9 @@ def test_salted_lookup_equals_a_plain_join(as_if_large, rows, how, null_safe):
 def test_only_heavy_keys_are_hot(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     frame = spark.range(300_000).withColumn("key", key)
-    assert tuples(
-        frame.where(skew.hot_key_filter(frame, ["key"])).select("key").distinct()
-    ) == [(-1,)]
-    assert skew.hot_key_filter(frame, ["id"]) is None
+    hot = skew.find_hot_keys(frame, ["key"])
+    assert tuples(frame.where(hot.is_hot | (hot.salts > 1)).select("key").distinct()) == [(-1,)]
+    assert skew.find_hot_keys(frame, ["id"]) is None
 
 
 @pytest.mark.parametrize("session", ["spark", "as_if_large"])

@@ -66,7 +66,7 @@ def test_each_file_gets_an_output_with_its_own_columns(delivered, tmp_path, monk
     _, outputs = files.clean_per_file(delivered(bodies), f"{tmp_path}/out")
     written = []
     for _, name, path in tuples(outputs):
-        (part,) = Path(path).glob("part-*")
+        (part,) = Path(path).glob("*.csv")
         assert Path(path).name.startswith(f"file={name[0]}.")
         written.append((name, part.read_text()))
     assert sorted(written) == [
