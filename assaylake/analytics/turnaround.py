@@ -77,29 +77,42 @@ def star_cube(facts: DataFrame, dates: DataFrame, tests: DataFrame) -> DataFrame
     """Turnaround by month, weekend and test type with all subtotals; null means all values.
 
     `dates` and `tests` are the stored warehouse date and Gold test type dimensions. The patient
-    dimension adds no attribute and holds every patient of the facts, so it is not joined. Facts
-    are reduced to one row per cell and patient before the cube multiplies them by eight.
+    dimension adds no attribute and holds every patient of the facts, so it is not joined.
+
+    `cube` with a distinct count would shuffle every row eight times. Here each patient's cells
+    are brought together once, and are multiplied and merged where they then lie.
     """
     axes = ["month_start", "is_weekend", "test_type"]
     calendar = _with_month(dates.select(F.col("full_date").alias("result_date"), "is_weekend"))
     known = facts.dropna(subset=["result_date", "patient_id", "test_type"])
-    per_patient = (
+    minutes = F.col("turnaround_minutes")
+    totals = [F.sum("tests").alias("tests"), F.sum("sum").alias("sum"), F.max("max").alias("max")]
+    rolled_up = {
+        axis: F.when(
+            F.getbit("level", F.lit(bit)) == 0, F.col(axis)
+        ) for bit, axis in enumerate(axes)
+    }
+    cube = (
         lookup(known, calendar, ["result_date"], "inner", spread_by=_RESULT)
-        .groupBy(*axes, "patient_id")
-        .agg(
-            F.count("*").alias("tests"),
-            F.sum("turnaround_minutes").alias("total"),
-            F.max("turnaround_minutes").alias("longest"),
-        )
+        .withColumns({"tests": F.lit(1), "sum": minutes, "max": minutes})
+        .groupBy("patient_id", *axes)
+        .agg(*totals)
+        .repartition("patient_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1))))
+        .withColumns(rolled_up)
+        .groupBy("patient_id", *axes)
+        .agg(*totals)
+        .groupBy(*axes)
+        .agg(*totals, F.count("*").alias("unique_patients"))
     )
-    cube = per_patient.cube(*axes).agg(
-        F.sum("tests").alias("tests"),
-        F.count_distinct("patient_id").alias("unique_patients"),
-        (F.sum("total") / F.sum("tests")).alias("avg_turnaround_minutes"),
-        F.max("longest").alias("max_turnaround_minutes"),
+    return cube.join(tests, "test_type", "left").select(
+        *axes,
+        "test_type_key",
+        "tests",
+        "unique_patients",
+        (F.col("sum") / F.col("tests")).alias("avg_turnaround_minutes"),
+        F.col("max").alias("max_turnaround_minutes"),
     )
-    measures = cube.columns[len(axes) :]
-    return cube.join(tests, "test_type", "left").select(*axes, "test_type_key", *measures)
 
 
 def rolling_week(facts: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be badly skewed, to a `table` with few rows per key.
 
-    A table that passes the size check is broadcast. Otherwise the rows of each hot key are salted
+    Spark broadcasts a table that passes the size check. Otherwise each hot key's rows are salted
     by the hash of `spread_by`, more widely the heavier the key is, and only the table's rows for
     those keys are replicated. The salt is computed from the data, so a retried task sends its rows
     to the same places.
@@ -94,9 +94,8 @@ def lookup(
     as `rows` that is cheaper to scan.
     """
     join = join_null_safe if null_safe else lambda left, *rest: left.join(*rest)
-    if fits_broadcast(table):
-        return join(rows, F.broadcast(table), list(keys), how)
-    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    sampled = rows if sample_from is None else sample_from
+    hot = None if fits_broadcast(table) else find_hot_keys(sampled, keys)
     if hot is None:
         return join(rows, table, list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), hot.salts))

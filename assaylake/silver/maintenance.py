@@ -25,14 +25,16 @@ def upsert_silver(changes: DataFrame, target: str) -> DataFrame:
     """Merge `changes`, one row per result, into the Silver table at `target`.
 
     A change replaces the stored row unless it was completed earlier; an unknown completion is
-    earlier than any. Rows carry the `merge_no` that brought them, which settles ties in favour of
-    the change. Returns each change's `action`: inserted, updated or stale.
+    earlier than any. Returns each change's `action`: inserted, updated or stale.
     """
     table = StoredTable(changes.sparkSession, target)
     before = table.current()
     changes = materialize(changes) if before else changes
-    changes = changes.withColumn("merge_no", F.lit(before.number if before else 0))
-    table.upsert(changes, _KEY, lambda rows: keep_last(rows, _KEY, ["completed_time", "merge_no"]))
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return keep_last(rows, _KEY, ["completed_time", "_is_change"]).drop("_is_change")
+
+    table.upsert(changes.withColumn("_is_change", F.lit(True)), _KEY, latest)
 
     stored = table.read(before) if before else changes.limit(0)
     stored = stored.select(*_KEY, F.struct("completed_time").alias("stored"))

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assaylake.operators.skew import join_null_safe
+from assaylake.operators.frames import union_by_name
+from assaylake.operators.skew import fits_broadcast, join_null_safe
 from assaylake.session import scratch_folder
 from assaylake.sources.csv_format import csv_writer, flatten, read_csv
 from assaylake.sources.filesystem import Location
@@ -133,18 +134,29 @@ class StoredTable:
     ) -> None:
         """Merge `changes` into a table with one row per key, rewriting only the files they hit.
 
-        `combine` gets stored and changed rows together and reduces them to one per key. Files
-        hold ranges of keys, so changes to recent ids leave old files alone. Unless the table is
-        new, `changes` is read more than once and should be stored or cached.
+        `combine` gets stored and changed rows together and reduces them to one per key. New files
+        hold ranges of keys, so changes to recent ids leave old files alone. If the changed keys
+        are few enough to broadcast, the other rows of the files hit are copied without a shuffle.
+        Unless the table is new, `changes` is read more than once and should be stored or cached.
         """
         base = self.current()
         if base and base.carries(marks):
             return
-        rows, kept = changes, []
-        if base:
-            hit, kept = self._split(base, self._keys_by_file(base, keys), changes.select(*keys))
-            rows = hit.unionByName(changes)
-        self._change(base, combine(rows.repartitionByRange(*keys)), kept, marks)
+
+        def combined(*sides: DataFrame) -> DataFrame:
+            return combine(union_by_name(sides).repartitionByRange(*keys))
+
+        if not base:
+            self._change(base, combined(changes), [], marks)
+            return
+        changed = changes.select(*keys)
+        hit, kept = self._split(base, self._keys_by_file(base, keys), changed)
+        if fits_broadcast(changed):
+            merged = combined(_match(hit, changed, "left_semi"), changes)
+            rows = _match(hit, changed, "left_anti").unionByName(merged)
+        else:
+            rows = combined(hit, changes)
+        self._change(base, rows, kept, marks)
 
     def replace(self, outdated: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
         """Drop the rows that match `outdated` in its columns and add `rows`, as one change.

@@ -111,6 +111,7 @@ def test_single_jobs_chain_from_files_to_the_warehouse(spark, run, tmp_path):
         silver-lab @bronze @silver --file-format csv
         silver-lab-from-files {lab_files} @from_files @rejects
         silver-per-file {lab_files} @per_file
+        silver-lab @bronze @merged --corrections-win
         upsert-silver @bronze @merged
         compact-silver @merged
         upsert-silver @bronze @merged
