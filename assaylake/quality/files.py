@@ -10,7 +10,7 @@ from assaylake.operators.skew import lookup
 from assaylake.schemas import DELIVERY_ORDER, LAB_REQUIRED
 from assaylake.session import materialize
 from assaylake.silver.reading import typed_silver
-from assaylake.sources.deliveries import CsvFiles, is_csv, is_long_record
+from assaylake.sources.deliveries import CsvFiles, is_csv, is_long_record, names_collide
 from assaylake.sources.folders import read_folder
 
 # What a delivery must share with an earlier one of its feed to be of each kind, strongest first.
@@ -23,13 +23,13 @@ _SHARED_BY_KIND = {
 
 def check_headers(files: CsvFiles, required: Sequence[str] = LAB_REQUIRED) -> DataFrame:
     """One row per file with its shape, and a `status` that names its first problem."""
-    counts = files.records.groupBy("drop_id").agg(
+    counts = files.records().groupBy("drop_id").agg(
         F.count("*").alias("record_count"), F.count_if(is_long_record()).alias("long_records")
     )
     missing = F.array_except(F.lit(list(required)), "header")
     status = (
         F.when(F.size("header") == 0, "empty")
-        .when(F.col("collide"), "name_collision")
+        .when(names_collide(), "name_collision")
         .when(F.size(missing) > 0, "missing_columns")
         .when(F.col("record_count") == 0, "no_rows")
         .when(F.col("long_records") > 0, "long_records")

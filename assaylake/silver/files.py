@@ -3,7 +3,7 @@
 import functools
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import cells
@@ -21,7 +21,7 @@ from assaylake.schemas import (
 from assaylake.session import materialize, run_together, shuffle_partitions
 from assaylake.silver.lab import clean_lab
 from assaylake.sources.csv_format import csv_writer
-from assaylake.sources.deliveries import OTHER_CELLS, CsvFiles, filled_cells
+from assaylake.sources.deliveries import OTHER_CELLS, CsvFiles, filled_cells, names_collide
 from assaylake.sources.stored import StoredTable
 
 # A per-file output is cut into pieces of this many input records, each with the header.
@@ -61,7 +61,7 @@ def strict_records(files: CsvFiles) -> DataFrame:
 
     Cells stay text and are judged by the file's own header only.
     """
-    is_full = F.size("cells") == F.size("header")
+    is_full = F.size("cells") == F.col("width")
     has_gap = F.arrays_overlap("cells", F.lit(list(cells.MISSING_TOKENS)))
     return (
         files.accepted()
@@ -105,7 +105,7 @@ def _output_lines(files: CsvFiles) -> DataFrame:
     """The kept records and, with the number 0, a header for each output `file`."""
     piece = F.floor((F.col("record_no") - 1) / RECORDS_PER_OUTPUT)
     records = strict_records(files).withColumn("piece", piece)
-    readable = files.files.where((F.size("header") > 0) & ~F.col("collide"))
+    readable = files.files.where((F.size("header") > 0) & ~names_collide())
     headers = (
         union_by_name([readable.withColumn("piece", F.lit(0)), records.where("piece > 0")])
         .select("drop_id", "file_name", "piece", F.col("header").alias("cells"))
@@ -131,12 +131,11 @@ def clean_any_schema(files: CsvFiles) -> DataFrame:
         .agg(inferred_type(F.col("cell")).alias("kind"))
     )
     numeric = [row.name for row in types.where(F.col("kind").isin(*NUMERIC_TYPES)).collect()]
-    comparable = F.transform_values(
-        "cells", lambda name, cell: F.when(
-            name.isin(numeric), comparable_number(cell)
-        ).otherwise(cell)
-    )
-    content = F.sort_array(F.map_entries(comparable))
+
+    def comparable(name: Column, cell: Column) -> Column:
+        return F.when(name.isin(numeric), comparable_number(cell)).otherwise(cell)
+
+    content = F.sort_array(F.map_entries(F.transform_values("cells", comparable)))
     return keep_first(records.where(F.size("cells") > 0), [content], RECORD_ORDER)
 
 

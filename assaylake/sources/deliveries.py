@@ -20,6 +20,7 @@ OTHER_CELLS = "other_cells"
 
 # The records of a larger delivery are spread over the cluster before their cells are read.
 LARGE_BODY_BYTES = 4 * 2**20
+RECORDS_PER_PIECE = 5_000
 
 # Beyond this the headers are surely data, and Spark's CSV reader could not read the result.
 MAX_COLUMNS = 20_000
@@ -43,50 +44,61 @@ def require_csv(deliveries: DataFrame, feed: str) -> DataFrame:
 class CsvFiles:
     """Delivered files, split into records.
 
-    `files` has a row per file, with its normalized `header` and whether names `collide` in it.
-    `records` has a row per record after the header, with those columns, `record_no` from 1, the
-    `record` as written and its `cells`.
+    `files` has a row per file with `FILE_COLUMNS` and its normalized `header`. `pieces` has the
+    same columns for each run of a file's `records`, which are numbered on from `first_no`. The
+    header is record 0.
     """
 
     files: DataFrame
-    records: DataFrame
+    pieces: DataFrame
 
     @classmethod
     def of(cls, deliveries: DataFrame) -> CsvFiles:
         """Split every row of `deliveries`. Only the records of very large ones are shuffled."""
-        body = F.col("body")
-        files = deliveries.select(*FILE_COLUMNS, body)
+        body, first_no = F.col("body"), F.col("first_no")
 
-        def split(some: DataFrame) -> DataFrame:
-            headed = with_collisions(compute_once(some, header=csv_text.header(body)))
-            records = F.posexplode(csv_text.records(body)).alias("record_no", "record")
-            return headed.select("*", records).drop("body")
+        def whole(some: DataFrame) -> DataFrame:
+            split = compute_once(some, header=csv_text.header(body), records=csv_text.records(body))
+            return split.select(*FILE_COLUMNS, "header", F.lit(0).alias("first_no"), "records")
 
         is_large = F.octet_length(body) > LARGE_BODY_BYTES
-        spread = split(files.where(is_large)).repartition("drop_id", "record_no")
-        return cls(
-            with_collisions(files.withColumn("header", csv_text.header(body)).drop("body")),
-            with_cells(split(files.where(~is_large)).unionByName(spread)),
+        starts = F.sequence(F.lit(0), F.size("records"), F.lit(RECORDS_PER_PIECE))
+        spread = (
+            whole(deliveries.where(is_large))
+            .withColumn("first_no", F.explode(starts))
+            .withColumn("records", F.slice("records", first_no + 1, RECORDS_PER_PIECE))
+            .repartition("drop_id", "first_no")
         )
+        files = deliveries.select(*FILE_COLUMNS, csv_text.header(body).alias("header"))
+        return cls(files, whole(deliveries.where(~is_large)).unionByName(spread))
 
     def union(self, other: CsvFiles) -> CsvFiles:
-        return CsvFiles(
-            self.files.unionByName(other.files), self.records.unionByName(other.records)
-        )
+        return CsvFiles(self.files.unionByName(other.files), self.pieces.unionByName(other.pieces))
+
+    def records(self) -> DataFrame:
+        """Every record after the header, with its `record_no`, the `record` and its `cells`."""
+        return _records(self.pieces)
+
+    def accepted(self, **per_file: Column) -> DataFrame:
+        """The records whose cells can be matched to column names.
 
-    def accepted(self) -> DataFrame:
-        """The records whose cells can be matched to column names."""
-        return self.records.where(~F.col("collide") & ~is_long_record())
+        The columns `per_file` are derived from the header before it is repeated for each record.
+        """
+        readable = self.pieces.where(~names_collide()).withColumns(per_file)
+        return _records(readable).where(~is_long_record())
 
     def rejected(self) -> DataFrame:
         """The other records as written, each with its `reason`."""
-        reason = F.when(F.col("collide"), "name_collision").when(is_long_record(), "long_record")
+        collide = F.col("collide")
+        reason = F.when(collide, "name_collision").when(is_long_record(), "long_record")
         # Counting commas first spares nearly all records from being split into cells.
         commas = F.octet_length("record") - F.octet_length(F.replace("record", F.lit(",")))
-        labelled = self.records.where(F.col("collide") | (commas >= F.size("header"))).select(
-            *FILE_COLUMNS, "record_no", reason.alias("reason"), "header", "record"
+        return (
+            _records(self.pieces.withColumn("collide", names_collide()))
+            .where(collide | (commas >= F.col("width")))
+            .select(*FILE_COLUMNS, "record_no", reason.alias("reason"), "header", "record")
+            .where(F.col("reason").isNotNull())
         )
-        return labelled.where(F.col("reason").isNotNull())
 
     def aligned(self, names: Sequence[str]) -> DataFrame:
         """The accepted records with a text column per name, missing cells being null.
@@ -94,18 +106,19 @@ class CsvFiles:
         Filled cells under any other header name are kept in the map `other_cells`.
         """
         known = F.lit(list(names))
+        places = {f"place_{number}": _place(name) for number, name in enumerate(names)}
+        has_others = F.size(F.array_except("header", known)) > 0
         others = F.map_filter(filled_cells(), lambda name, _: ~F.array_contains(known, name))
-        has_others = F.size("header") > sum((_place(name) >= 0).cast("int") for name in names)
-        return self.accepted().select(
+        return self.accepted(**places, has_others=has_others).select(
             *FILE_COLUMNS,
             "record_no",
-            *(cells.text(cell(name)).alias(name) for name in names),
-            F.when(has_others, others).alias(OTHER_CELLS),
+            *(cells.text(F.get("cells", place)).alias(name) for place, name in zip(places, names)),
+            F.when(F.col("has_others"), others).alias(OTHER_CELLS),
         )
 
     def column_names(self, having: Sequence[str] = ()) -> list[str]:
         """The header names of the usable files, or only of those `having` certain columns."""
-        usable = self.files.where(~F.col("collide"))
+        usable = compute_once(self.files, header=F.col("header")).where(~names_collide())
         for name in having:
             usable = usable.where(F.array_contains("header", name))
         names = (
@@ -120,20 +133,24 @@ class CsvFiles:
         return [row.name for row in names]
 
 
-def with_collisions(files: DataFrame) -> DataFrame:
-    """Add whether two names of the `header` `collide`."""
-    return files.withColumn("collide", F.size(F.array_distinct("header")) < F.size("header"))
+def _records(pieces: DataFrame) -> DataFrame:
+    numbered = (
+        pieces.withColumn("width", F.size("header"))
+        .select("*", F.posexplode("records").alias("offset", "record"))
+        .withColumn("record_no", (F.col("first_no") + F.col("offset")).cast("bigint"))
+        .drop("records", "first_no", "offset")
+    )
+    return compute_once(numbered.where("record_no > 0"), cells=csv_text.cells(F.col("record")))
 
 
-def with_cells(records: DataFrame) -> DataFrame:
-    """Drop the header records, which have the number 0, and add the `cells` of the others."""
-    numbered = records.withColumn("record_no", F.col("record_no").cast("bigint"))
-    return compute_once(numbered.where("record_no > 0"), cells=csv_text.cells(F.col("record")))
+def names_collide() -> Column:
+    """Whether a file's header has a name twice, which leaves the meaning of its cells open."""
+    return F.size(F.array_distinct("header")) < F.size("header")
 
 
 def is_long_record() -> Column:
     """Whether a record has more cells than its header."""
-    return F.size("cells") > F.size("header")
+    return F.size("cells") > F.col("width")
 
 
 def _place(name: str) -> Column:

@@ -15,7 +15,7 @@ from assaylake.functions.times import from_epoch_micros
 from assaylake.operators.sequences import Sequences
 from assaylake.operators.skew import lookup
 from assaylake.session import materialize, small_frame
-from assaylake.sources.deliveries import FILE_COLUMNS, CsvFiles, with_cells, with_collisions
+from assaylake.sources.deliveries import CsvFiles
 from assaylake.sources.filesystem import Location
 from assaylake.sources.stored import StoredTable
 
@@ -169,9 +169,9 @@ def _from_lines(scan: DataFrame) -> CsvFiles:
         *_identity(F.col("uri"), F.col("micros")),
         csv_text.header(F.col("record")).alias("header"),
     )
-    files = materialize(with_collisions(headers))
-    headed = lookup(records, files, ["uri"], "inner", spread_by=["record_no"])
-    described = (*FILE_COLUMNS, "header", "collide")
-    return CsvFiles(
-        files.select(*described), with_cells(headed.select(*described, "record_no", "record"))
+    files = materialize(headers)
+    pieces = records.select(
+        "uri", F.col("record_no").alias("first_no"), F.array("record").alias("records")
     )
+    headed = lookup(pieces, files, ["uri"], "inner", spread_by=["first_no"])
+    return CsvFiles(files.drop("uri"), headed.drop("uri"))

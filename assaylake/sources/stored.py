@@ -214,6 +214,8 @@ class StoredTable:
             if base.file_format != self.file_format or set(rows.columns) != set(schema.names):
                 raise ValueError(f"{self.path} holds {base.file_format} rows of {schema.names}")
             rows = rows.to(schema)
+        elif Location(self.spark, f"{self.path}/[^_.]*").last_match():
+            raise ValueError(f"{self.path} is a plain folder, whose rows a first change would hide")
         added = self._write(rows, base)
         all_marks = {**(base.marks if base else {}), **(marks or {})}
         self.publish(dataclasses.replace(added, parts=[*kept, *added.parts], marks=all_marks))

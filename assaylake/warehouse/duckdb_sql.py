@@ -93,3 +93,5 @@ REPORTING_COLUMNS = (
 )
 
 LOADED_STOCK_REPORTS = TYPED_STOCK
+
+STAGED_ARCHIVE = "SELECT * FROM lab_archive"

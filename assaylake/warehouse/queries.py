@@ -11,7 +11,7 @@ from assaylake.session import run_together, scratch_folder
 from assaylake.silver.api import build_silver_api
 from assaylake.silver.lab import build_silver_lab, clean_lab
 from assaylake.sources.jdbc import Database
-from assaylake.sources.tables import read_table
+from assaylake.sources.tables import read_table, table_path
 from assaylake.warehouse import reporting, staging, star
 from assaylake.warehouse.catalog import Warehouse
 
@@ -79,6 +79,14 @@ def warehouse_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.load_staging(Warehouse.scratch(spark), *_silver_exports(spark, data_dir, "csv"))
 
 
+def copy_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A staging table after the Parquet files of stored Silver were appended to it."""
+    warehouse, layout = Warehouse.scratch(spark), staging.LAB_TABLES[0]
+    warehouse.create(layout)
+    staging.copy_parquet(warehouse, layout, table_path(data_dir, "lab_archive"))
+    return warehouse.read(layout)
+
+
 def copy_csv_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock report as typed for the inventory table, with its first unreadable column."""
     raw = read_table(spark, data_dir, "drug_feed").select(*SOURCE_ORDER, *STOCK_CELLS)

@@ -60,22 +60,23 @@ def test_a_folder_splits_alike_whole_or_in_pieces(as_if_large, tmp_path, files,
     )
     with settings(as_if_large, {"spark.sql.files.maxPartitionBytes": "1000"}):
         split = incoming.read_csv_files(as_if_large, folder, whole_file_bytes)
-        found = tuples(split.records, "file_name", "record_no", "header", "cells")
+        found = tuples(split.records(), "file_name", "record_no", "header", "cells")
         assert_rows(split.files.select("file_name"), zip([*files, "empty.csv"]))
     assert_rows(found, expected_records(files))
 
 
 def test_large_bodies_split_like_small_ones(table, files, monkeypatch):
     monkeypatch.setattr(deliveries, "LARGE_BODY_BYTES", 500)
+    monkeypatch.setattr(deliveries, "RECORDS_PER_PIECE", 7)
     drops = table("file_drops", [delivery(no, *file) for no, file in enumerate(files.items())])
-    found = tuples(CsvFiles.of(drops).records, "file_name", "record_no", "header", "cells")
+    found = tuples(CsvFiles.of(drops).records(), "file_name", "record_no", "header", "cells")
     assert_rows(found, expected_records(files))
 
 
 def test_a_huge_cell_does_not_exhaust_the_stack(table):
     cell = 'x,""\n' * 200_000
     split = CsvFiles.of(table("file_drops", [delivery(1, "a.csv", f'a,b\n"{cell}",2')]))
-    assert tuples(split.records, "cells") == [([cell.replace('""', '"'), "2"],)]
+    assert tuples(split.records(), "cells") == [([cell.replace('""', '"'), "2"],)]
 
 
 def test_a_quote_that_never_closes_is_reported_in_a_large_file(spark, tmp_path, monkeypatch):

@@ -69,6 +69,7 @@ SQL_OF_QUERY = {
     warehouse.warehouse_dim_date: warehouse_sql.WAREHOUSE_DATES,
     warehouse.check_warehouse_constraints: warehouse_sql.CONSTRAINT_VIOLATIONS,
     warehouse.warehouse_staging_load: warehouse_sql.STAGING_CONTENTS,
+    warehouse.copy_parquet: warehouse_sql.STAGED_ARCHIVE,
     warehouse.copy_csv_mixed_dates: warehouse_sql.LOADED_STOCK_REPORTS,
     warehouse.database_replace_tables: warehouse_sql.REPORTING_COLUMNS,
     plans.lakehouse_refresh: plans_sql.REFRESHED_TABLES,

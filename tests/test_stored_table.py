@@ -92,6 +92,12 @@ def test_rows_with_other_columns_are_refused(spark, tmp_path, counts):
         table.append(counts(("b", 1)).withColumn("extra", F.lit(1)))
 
 
+def test_appending_to_a_plain_folder_is_refused(spark, tmp_path, counts):
+    counts(("a", 1)).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="plain folder"):
+        StoredTable(spark, tmp_path / "plain").append(counts(("b", 1)))
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     cluster = mock.Mock(conf={"spark.checkpoint.dir": "hdfs://lake/shared/"})
     assert scratch_folder(cluster, "step").startswith("hdfs://lake/shared/")
