@@ -1,10 +1,13 @@
 """Exact joins on edit distance, up to two edits, without comparing all pairs.
 
-A name is cut into even segments. Two edits damage at most two of them, so two close names agree
+A name is cut into four segments. Two edits damage at most two of them, so two close names agree
 in everything outside some pair of segments. Each way to blank out a pair gives one signature, and
 only names that share a signature are compared. This extends the partition filter of Li, Deng,
-Wang and Feng, "Pass-Join" (VLDB 2011), which is the case of three segments. More segments cost
-more signatures and leave fewer false candidates; no match is lost either way.
+Wang and Feng, "Pass-Join" (VLDB 2011).
+
+Many names can share a signature, for instance through a common first name. They can then differ
+only in their blanked halves, so those halves are cut and signed in turn, until every signature is
+rare. No match is lost at any step.
 """
 
 import itertools
@@ -13,13 +16,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.operators.frames import union_by_name
 from assaylake.operators.skew import lookup
 from assaylake.session import materialize, shuffle_partitions
 
-_FEWEST_SEGMENTS, _MOST_SEGMENTS = 3, 12
+# A signature that more names than this share is refined instead of joined on.
+CROWDED_ABOVE = 32
+
+_SEGMENTS = 4
 
 # By how many characters each of the two blanked segments has grown.
 Growth = tuple[int, int]
+_UNCHANGED = [(0, 0)]
 
 
 def near_matches(names: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
@@ -27,29 +35,23 @@ def near_matches(names: DataFrame, known: DataFrame, max_edits: int) -> DataFram
 
     Both frames hold distinct values in a column `name`. The result also has the `distance`.
     """
-    segments = F.lit(_FEWEST_SEGMENTS)
-    names, known = (frame.select("name", segments.alias("_segments")) for frame in (names, known))
-    return _verified(_candidates(names, known, [], _growths(max_edits)), [], max_edits)
+    growths = _growths(max_edits)
+    names, known = _signed(_unsigned(names, []), growths), _signed(_unsigned(known, []), _UNCHANGED)
+    return _verified(_candidates(names, known, [], growths), [], max_edits)
 
 
 def near_pairs(names: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """Each pair of different names of one `block` within `max_edits`, once.
 
-    `names` holds distinct rows of the non-null `block` columns and `name`, and should be stored.
-    The result has the block, `name`, `other` and `distance`. The larger a block is, the finer its
-    names are cut, so that a crowded block does not degenerate into all its pairs.
+    `names` holds distinct rows of the non-null `block` columns and `name`. The result has the
+    block, `name`, `other` and `distance`. The block itself is the first signature.
     """
-    by_size = F.ceil(F.log(4.0, "count")).cast("int")
-    segments = F.least(F.greatest(by_size, F.lit(_FEWEST_SEGMENTS)), F.lit(_MOST_SEGMENTS))
-    crowded = names.groupBy(*block).count().where(F.col("count") > 1)
-    crowded = materialize(crowded.select(*block, segments.alias("_segments")))
-    names = lookup(names.select(*block, "name"), crowded, block, "inner", spread_by=["name"])
-    names = names.repartition(shuffle_partitions(names.sparkSession), *block, "name")
 
     def length_then_text(name: str) -> Column:
         return F.struct(F.length(name).alias("length"), F.col(name).alias("text"))
 
     not_shorter = [growth for growth in _growths(max_edits) if sum(growth) >= 0]
+    names = _unsigned(names, block)
     candidates = _candidates(names, names, block, not_shorter)
     once = candidates.where(length_then_text("name") > length_then_text("other"))
     return _verified(once, block, max_edits)
@@ -62,40 +64,73 @@ def _growths(max_edits: int) -> list[Growth]:
     return [(first, second) for first, second in every if abs(first) + abs(second) <= max_edits]
 
 
-def _signatures(names: DataFrame, block: Sequence[str], growths: Sequence[Growth]) -> DataFrame:
-    """The signatures of all originals from which a name can have come by one of `growths`."""
-    segments, first, second = F.col("_segments"), F.col("_first"), F.col("_second")
-    shift, growth = F.col("_shift"), F.col("_growth")
-    length = F.length("name") - growth
-
-    def piece(start: Column, stop: Column, moved: Column) -> Column:
-        begin, end = (F.floor(edge * length / segments).cast("int") for edge in (start, stop))
-        return F.substring("name", begin + moved + 1, end - begin)
-
-    variants = [
-        F.struct(F.lit(one).alias("_shift"), F.lit(one + two).alias("_growth"))
-        for one, two in growths
-    ]
-    kept = (
-        piece(F.lit(0), first, F.lit(0)),
-        piece(first + 1, second, shift),
-        piece(second + 1, segments, growth),
-    )
-    return (
-        names.withColumn("_first", F.explode(F.sequence(F.lit(0), segments - 2)))
-        .withColumn("_second", F.explode(F.sequence(first + 1, segments - 1)))
-        .select("*", F.inline(F.array(*variants)))
-        .where(length >= 0)
-        .select(*block, "name", F.xxhash64(*block, length, first, second, *kept).alias("_mark"))
-    )
-
-
 def _candidates(
     names: DataFrame, originals: DataFrame, block: Sequence[str], growths: Sequence[Growth]
 ) -> DataFrame:
-    unchanged = _signatures(originals, block, [(0, 0)]).withColumnRenamed("name", "other")
+    """Each `name` with the `other` originals from which it may have come, some more than once."""
+    found = []
+    while True:
+        # Names that agree in all but two characters are matches, however many they are.
+        refinable = originals.where(F.length("_rest") > 2).groupBy("_mark").count()
+        crowded = materialize(refinable.where(F.col("count") > CROWDED_ABOVE).select("_mark"))
+        if crowded.isEmpty():
+            return union_by_name([*found, _sharing_a_mark(names, originals, block)])
+        found.append(_sharing_a_mark(*_narrowed([names, originals], crowded, "left_anti"), block))
+        names, originals = map(materialize, _narrowed([names, originals], crowded, "left_semi"))
+        names, originals = _signed(names, growths), _signed(originals, _UNCHANGED)
+
+
+def _unsigned(names: DataFrame, block: Sequence[str]) -> DataFrame:
+    mark = F.xxhash64(F.lit(0), *block)
+    return names.select(*block, "name", mark.alias("_mark"), F.col("name").alias("_rest"))
+
+
+def _narrowed(sides: Sequence[DataFrame], marks: DataFrame, how: str) -> list[DataFrame]:
+    return [lookup(side, marks, ["_mark"], how, spread_by=["name"]) for side in sides]
+
+
+def _sharing_a_mark(names: DataFrame, originals: DataFrame, block: Sequence[str]) -> DataFrame:
+    others = originals.select("_mark", *block, F.col("name").alias("other"))
     # Size estimates ignore that names were multiplied, so Spark must not choose a broadcast.
-    return _signatures(names, block, growths).join(unchanged.hint("merge"), ["_mark", *block])
+    return names.drop("_rest").join(others.hint("merge"), ["_mark", *block])
+
+
+def _signed(names: DataFrame, growths: Sequence[Growth]) -> DataFrame:
+    """One row for each original and pair of segments from which `_rest` may have grown.
+
+    What lies outside the pair goes into the signature `_mark`, and the pair is the new `_rest`.
+    """
+    first, second, shift, growth = map(F.col, ("_first", "_second", "_shift", "_growth"))
+    # Between neighbouring segments nothing can shift, so only their total growth matters.
+    by_total = {sum(pair): pair for pair in growths}.values()
+    ways = ", ".join(
+        f"({one}, {other}, {pair[0]}, {sum(pair)})"
+        for one, other in itertools.combinations(range(_SEGMENTS), 2)
+        for pair in (by_total if other == one + 1 else growths)
+    )
+    length = F.length("_rest") - growth
+
+    def start(segment: Column) -> Column:
+        return F.floor(segment * length / _SEGMENTS).cast("int")
+
+    def between(begin: Column, end: Column) -> Column:
+        return F.substring("_rest", begin + 1, end - begin)
+
+    span_start, span_end = start(first), start(second + 1) + growth
+    middle_start = start(first + 1) + shift
+    middle = between(middle_start, start(second) + shift)
+    kept = (between(F.lit(0), span_start), middle, between(span_end, F.length("_rest")))
+    blanked = F.overlay(
+        between(span_start, span_end), F.lit(""), middle_start - span_start + 1, F.length(middle)
+    )
+    each_way = F.inline(F.expr(f"array({ways})")).alias("_first", "_second", "_shift", "_growth")
+    return (
+        names.repartition(shuffle_partitions(names.sparkSession), "name")
+        .select("*", each_way)
+        .where(length >= 0)
+        .withColumns({"_mark": F.xxhash64("_mark", length, first, second, *kept), "_rest": blanked})
+        .select(*names.columns)
+    )
 
 
 def _verified(candidates: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:

@@ -172,9 +172,9 @@ def random_words(dice, count: int, longest: int) -> set[str]:
     return {"".join(dice.choices("aé\U0001f9ea", k=dice.randint(0, longest))) for _ in range(count)}
 
 
-@pytest.mark.parametrize("segments", [3, 7, 12])
-def test_near_pairs_equal_comparing_all_pairs(as_if_large, dice, monkeypatch, segments):
-    monkeypatch.setattr(fuzzy, "_FEWEST_SEGMENTS", segments)
+@pytest.mark.parametrize("crowded_above", [0, 3, 32, 1_000])
+def test_near_pairs_equal_comparing_all_pairs(as_if_large, dice, monkeypatch, crowded_above):
+    monkeypatch.setattr(fuzzy, "CROWDED_ABOVE", crowded_above)
     long_names = {
         f"{word[:2]}a long shared{word[2:4]} stem{word[4:]}" for word in random_words(dice, 90, 6)
     }
@@ -193,7 +193,8 @@ def test_near_pairs_equal_comparing_all_pairs(as_if_large, dice, monkeypatch, se
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2])
-def test_near_matches_equal_comparing_all_pairs(spark, dice, max_edits):
+def test_near_matches_equal_comparing_all_pairs(spark, dice, monkeypatch, max_edits):
+    monkeypatch.setattr(fuzzy, "CROWDED_ABOVE", 1)
     sides = random_words(dice, 120, 8), random_words(dice, 60, 8)
     frames = [small_frame(spark, list(zip(words)), "name string") for words in sides]
     measured = [(*pair, edit_distance(*pair)) for pair in itertools.product(*sides)]
@@ -201,6 +202,12 @@ def test_near_matches_equal_comparing_all_pairs(spark, dice, max_edits):
     assert_rows(fuzzy.near_matches(*frames, max_edits), expected)
 
 
+def test_names_with_a_common_stem_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "_verified", lambda candidates, *_: candidates)
+    names = spark.range(3_000).selectExpr("'anonymous specimen ' || left(md5(string(id)), 8) name")
+    assert fuzzy.near_pairs(names, [], 2).count() < 50 * 3_000
+
+
 def test_links_are_followed_through_long_chains_and_not_around_cycles(as_if_large):
     chain = {node: node - 1 for node in range(1, 131)}
     cycle = {200: 201, 201: 202, 202: 200, 203: 200, 204: 203, 300: 301, 301: 300}
