@@ -26,6 +26,7 @@ from assaylake.sources.stored import StoredTable
 
 # A per-file output is cut into pieces of this many input records, each with the header.
 RECORDS_PER_OUTPUT = 250_000
+_OUTPUTS_PER_TASK = 8
 
 _RESERVED_NAMES = LINEAGE | {"result_date", OTHER_CELLS}
 
@@ -84,19 +85,19 @@ def clean_per_file(files: CsvFiles, target: str) -> tuple[DataFrame, DataFrame]:
     lines = materialize(_output_lines(files), partition_by=["columns"])
     run = f"{target}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
 
-    def write(width: int) -> None:
+    def write(width: int, outputs: int) -> None:
         in_order = (
             lines.where(F.col("columns") == width)
-            .repartition(shuffle_partitions(spark), "file")
+            .repartition(min(shuffle_partitions(spark), outputs // _OUTPUTS_PER_TASK + 1), "file")
             .sortWithinPartitions("file", "record_no")
             .select("file", *(F.col("cells")[place] for place in range(width)))
         )
         csv_writer(in_order).partitionBy("file").csv(f"{run}/columns={width}", header=False)
 
-    widths = [width for (width,) in lines.select("columns").distinct().collect()]
-    run_together(spark, {str(width): functools.partial(write, width) for width in widths})
-
     is_header = F.col("record_no") == 0
+    widths = lines.where(is_header).groupBy("columns").count().collect()
+    run_together(spark, {str(width): functools.partial(write, *width) for width in widths})
+
     path = F.concat(F.lit(f"{run}/columns="), "columns", F.lit("/file="), "file").alias("path")
     return lines.where(~is_header), lines.where(is_header).select("drop_id", "file_name", path)
 

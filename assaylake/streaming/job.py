@@ -10,15 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaylake.sources.stored import Marks
 
-# State has an entry per result and outgrows the heap, so it lives in RocksDB unless told otherwise.
-STATE_SETTINGS = {
+# What a stream runs with, unless the session says otherwise.
+STREAM_SETTINGS = {
+    # State has an entry per result and would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets Spark merge the partitions of a small batch although the batch is cached.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# A small batch is stored by few tasks, so that it does not leave a tiny file per partition.
+_MIN_ROWS_PER_TASK = 20_000
+
 
 @dataclasses.dataclass(frozen=True)
 class StreamJob:
@@ -37,7 +43,7 @@ class StreamJob:
         """Process new input at the interval `every`, or else what is there now and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self._process)
-        with _unless_set(self.rows.sparkSession, STATE_SETTINGS):
+        with _unless_set(self.rows.sparkSession, STREAM_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:
@@ -50,8 +56,8 @@ class StreamJob:
         reduced = self.reduce(batch).persist()
         try:
             # Filling the cache commits the stream's state, even if every table skips the batch.
-            reduced.count()
-            self.store(reduced, {f"stream {stream_id}": batch_no})
+            tasks = reduced.count() // _MIN_ROWS_PER_TASK + 1
+            self.store(reduced.coalesce(tasks), {f"stream {stream_id}": batch_no})
         finally:
             reduced.unpersist()
 

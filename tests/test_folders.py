@@ -1,4 +1,4 @@
-"""Reading untidy folders, and exporting CSV for other systems."""
+"""Reading untidy folders, and exporting CSV for other systems. The odd text is made up."""
 
 import csv
 from pathlib import Path
