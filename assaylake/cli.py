@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from assaylake.commands import COMMANDS
 from assaylake.quality.gate import GateFailure
 from assaylake.schemas import MissingColumnsError
-from assaylake.session import build_session
+from assaylake.session import build_session, discarding_intermediates
 from assaylake.sources.jdbc import LoadMismatchError
 
 # Faults of the input, which get a one-line message instead of a stack trace.
@@ -48,8 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("assaylake").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        options.pop("command")(build_session(), **options)
+        with discarding_intermediates(spark):
+            options.pop("command")(spark, **options)
     except _REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1

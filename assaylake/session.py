@@ -1,11 +1,12 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import atexit
+import contextlib
 import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -28,6 +29,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that `materialize` has created in this process.
+_materialized: list[str] = []
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. Master and sizing are left to spark-submit."""
@@ -81,9 +85,25 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    _materialized.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that `materialize` created inside it, and no others.
+
+    DataFrames that were built inside the block cannot be read afterwards; stored tables can.
+    """
+    earlier = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > earlier:
+            own = spark._jvm.org.apache.hadoop.fs.Path(_materialized.pop())
+            own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few Python rows, such as a run report, as a DataFrame that needs no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from assaylake.session import materialize, scratch_folder, small_frame
+from assaylake.session import discarding_intermediates, materialize, scratch_folder, small_frame
+from assaylake.sources.filesystem import Location
 from assaylake.sources.stored import StoredTable
 from tests.support import assert_rows, stop_before_publishing, tuples
 
@@ -105,6 +106,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(f"/{own_folder}/" in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_intermediates_of_a_block_are_discarded(spark):
+    earlier = materialize(spark.range(1))
+    with discarding_intermediates(spark):
+        inside = materialize(spark.range(2))
+        stored = StoredTable.scratch(spark, "kept").overwrite(inside)
+    assert not any(Location(spark, file).exists() for file in inside.inputFiles())
+    assert (earlier.count(), stored.count()) == (1, 2)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = mock.Mock(conf={})
     cluster.sparkContext.master = "yarn"
