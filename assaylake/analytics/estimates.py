@@ -65,13 +65,11 @@ def turnaround_quantiles(typed: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
     )
-    quantiles = [
-        F.kll_sketch_get_quantile_double(
-            "sketch", F.lit(percent / 100)
-        ).alias(f"p{percent}_minutes")
+    quantiles = {
+        f"p{percent}_minutes": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))
         for percent in (50, 90, 99)
-    ]
-    return merged.select(*keys, "row_count", *quantiles)
+    }
+    return merged.withColumns(quantiles).drop("sketch")
 
 
 def dominant_patients(typed: DataFrame, min_share: float = 0.0015) -> DataFrame:

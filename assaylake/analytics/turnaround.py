@@ -88,9 +88,8 @@ def star_cube(facts: DataFrame, dates: DataFrame, tests: DataFrame) -> DataFrame
     minutes = F.col("turnaround_minutes")
     totals = [F.sum("tests").alias("tests"), F.sum("sum").alias("sum"), F.max("max").alias("max")]
     rolled_up = {
-        axis: F.when(
-            F.getbit("level", F.lit(bit)) == 0, F.col(axis)
-        ) for bit, axis in enumerate(axes)
+        axis: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(axis))
+        for bit, axis in enumerate(axes)
     }
     cube = (
         lookup(known, calendar, ["result_date"], "inner", spread_by=_RESULT)

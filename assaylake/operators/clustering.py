@@ -33,9 +33,9 @@ def stored_runs(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     starts = zip(sizes, itertools.accumulate(sizes.values(), initial=1))
     file_starts = small_frame(scan.sparkSession, list(starts), "file_name string, start bigint")
     per_file = placed.groupBy("file_name", *keys).agg(
-        F.count("*").alias("rows"), F.min(
-            "row_index"
-        ).alias("first"), F.max("row_index").alias("last")
+        F.count("*").alias("rows"),
+        F.min("row_index").alias("first"),
+        F.max("row_index").alias("last"),
     )
     return (
         per_file.join(file_starts, "file_name")

@@ -225,9 +225,8 @@ class _Dice(random.Random):
             lines.append(self.choice([cells] * 12 + [cells[:-2], [*cells, ""], [], [""]]))
         text = io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL] * 3 + [csv.QUOTE_ALL])
-        csv.writer(
-            text, quoting=quoting, lineterminator=self.choice(["\n", "\r\n"])
-        ).writerows(lines)
+        line_end = self.choice(["\n", "\r\n"])
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(lines)
         body = self.choice(["", "", "\ufeff", "\r\n\n", "\ufeff\n"]) + text.getvalue()
         return self.choice([body] * 8 + [body.rstrip("\r\n"), "", "\n", "a;b\n1;2\n"])
 
@@ -301,10 +300,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for name in CATALOG
         ],
         "warehouse_patients": [
-            {
-                "patient_key": key,
-                "patient_id": dice.choice(PATIENTS),
-            } for key in (-5, 3, 4, 9, 2**40)
+            {"patient_key": key, "patient_id": dice.choice(PATIENTS)}
+            for key in (-5, 3, 4, 9, 2**40)
         ],
     }
 

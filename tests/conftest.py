@@ -19,6 +19,10 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny jobs, whose fixed costs these settings lower.
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.retainedJobs": "20",
             "spark.ui.retainedStages": "20",
             "spark.sql.ui.retainedExecutions": "5",

@@ -76,9 +76,7 @@ def test_the_gate_reads_every_file_and_names_the_first_failure(run, tmp_path, ca
         exit_code, errors = verdict(**files)
         assert exit_code == code and message in errors
 
-    assert run(
-        "check-silver", write_files(tmp_path / "_csv", {"a.csv": "unit\ng\n"}) + "/a.csv"
-    ) == 1
+    assert run("check-silver", write_files(tmp_path / "csv", {"a.csv": "unit\ng\n"})) == 1
     assert "required_columns with 8" in capsys.readouterr().err
 
 
@@ -89,9 +87,8 @@ def test_the_api_feed_is_converted_only_behind_a_passed_gate(
     reports = [stock_report(row, drug_name=f"drug {row}") for row in range(1, 12)]
     data = write_tables(tmp_path, {"lab_feed": [raw_result("L1", minutes)], "drug_feed": reports})
     root = tmp_path / "lake"
-    assert run(
-        "refresh-silver", f"{data}/lab_feed.parquet", f"{data}/drug_feed.parquet", root
-    ) == exit_code
+    feeds = f"{data}/lab_feed.parquet", f"{data}/drug_feed.parquet"
+    assert run("refresh-silver", *feeds, root) == exit_code
     passed, shown = exit_code == 0, capsys.readouterr().out
     assert StoredTable(spark, root / refresh.SILVER).exists() == passed
     assert (root / refresh.SILVER_API).exists() == passed
@@ -161,9 +158,8 @@ def test_single_jobs_chain_from_files_to_the_warehouse(spark, run, tmp_path):
 )
 def test_streams_catch_up_and_stop(spark, run, awkward, tmp_path, job):
     words = job.replace("@", f"{tmp_path}/").split()
-    assert run(
-        *(f"{awkward}/{word[1:]}.parquet" if word[0] == "#" else word for word in words)
-    ) == 0
+    arguments = [f"{awkward}/{word[1:]}.parquet" if word[0] == "#" else word for word in words]
+    assert run(*arguments) == 0
     assert StoredTable(spark, tmp_path / "out").count() > 0
 
 

@@ -56,9 +56,8 @@ def test_dominant_ids_are_all_found_and_no_rare_one(as_if_large, any_size):
     counts = dict(tuples(run_sql(named, any_size)))
     total = sum(counts.values())
     found = tuples(queries.approx_frequent_patients(as_if_large, any_size))
-    assert {
-        name for name, rows in counts.items() if rows >= 0.002 * total
-    } <= {row[0] for row in found}
+    dominant = {name for name, rows in counts.items() if rows >= 0.002 * total}
+    assert dominant <= {row[0] for row in found}
     for patient_id, estimate, total_rows in found:
         assert total_rows == total and counts[patient_id] >= 0.001 * total
         assert abs(estimate - counts[patient_id]) <= 0.001 * total

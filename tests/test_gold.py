@@ -87,9 +87,8 @@ def test_older_silver_without_some_columns_is_still_summarized(table):
 def test_empty_silver_leaves_the_summaries_as_they_were(spark, table, tmp_path):
     for rows in ([stored_result("L1")], []):
         build_gold(table("lab_archive", rows), str(tmp_path), list(summaries.SUMMARIES))
-        assert [
-            StoredTable(spark, tmp_path / name).count() for name in summaries.SUMMARIES
-        ] == [1] * 3
+        for name in summaries.SUMMARIES:
+            assert StoredTable(spark, tmp_path / name).count() == 1
 
 
 def test_monthly_merges_resume_and_notice_a_month_that_grew(spark, table, tmp_path):

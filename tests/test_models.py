@@ -48,12 +48,8 @@ def test_site_effects_equal_a_dense_fit(spark, request, data):
 def test_site_effects_are_centred_within_each_connected_set(as_if_large, tmp_path):
     dice = random.Random(5)
     chain = [(f"chain {site}", f"test {site + step}") for site in range(5) for step in (0, 1)]
-    cells = [
-        *chain,
-        ("pair a", "x"),
-        ("pair b", "x"),
-        ("alone", "y"),
-    ] + [("chain 0", "test 0")] * 50
+    cells = [*chain, ("pair a", "x"), ("pair b", "x"), ("alone", "y")]
+    cells += [("chain 0", "test 0")] * 50
     rows = [
         stored_result(f"L{number}", dice.uniform(1, 900), lab_site=site, test_type=test)
         for number, (site, test) in enumerate(cells + dice.choices(cells, k=200))
@@ -75,9 +71,7 @@ def test_predicted_turnaround_beats_the_mean_per_test(spark, realistic):
 
 
 def test_breach_risk_ranks_well_and_is_calibrated(spark, realistic):
-    training = load_facts(realistic).query(
-        "collected_time < @START"
-    ).dropna(subset="target_minutes")
+    training = load_facts(realistic).query("collected_time < @START and target_minutes.notna()")
     rate = (training.turnaround_minutes > training.target_minutes).mean()
     scored = queries.predict_target_breach(spark, realistic).toPandas()
     breaches, others = scored.breached.sum(), (~scored.breached).sum()
@@ -188,6 +182,7 @@ def test_planted_incidents_are_flagged_and_ordinary_days_are_not(spark, tmp_path
     for day in range(70):
         incident, usual = planted.get(day), 60 if at(days=day).weekday() >= 5 else 100
         volume = {"low_volume": 0, "high_volume": 300}.get(incident, usual + dice.randrange(-8, 9))
+        missing_rate = 0.6 if incident == "missing_data" else 0.05
         for _ in range(volume):
             # One day is given over to a test that always takes long, which is no incident.
             is_culture = dice.random() < (0.9 if day == 45 else 0.1)
@@ -198,9 +193,7 @@ def test_planted_incidents_are_flagged_and_ordinary_days_are_not(spark, tmp_path
                 "collected_time": str(at(days=day, hours=-11)),
                 "completed_time": str(at(days=day, hours=-11, minutes=minutes)),
                 "landed_at": at(days=day, hours=2 if day == 38 else -10, minutes=minutes),
-                "result_value": "NA" if dice.random() < (
-                    0.6 if incident == "missing_data" else 0.05
-                ) else "1",
+                "result_value": "NA" if dice.random() < missing_rate else "1",
             }
             rows.append(raw_result(f"L{len(rows)}", row=len(rows), **cells))
     days = queries.detect_feed_anomalies(spark, write_tables(tmp_path, {"lab_feed": rows}))

@@ -40,9 +40,8 @@ def test_silver_from_files_keeps_extra_columns_and_sets_rejects_aside(spark, del
     }
     rejects = f"{tmp_path}/rejects"
     silver = files.build_silver_lab_from_files(delivered(bodies), f"{tmp_path}/silver", rejects)
-    assert tuples(
-        silver, "lab_result_id", "patient_id", "temp_(°c)", "delivered file_name", "no."
-    ) == [
+    extras = ["temp_(°c)", "delivered file_name", "no."]
+    assert tuples(silver, "lab_result_id", "patient_id", *extras) == [
         ("L1", "P1", "4", "mine", None),
         ("L2", "P2", None, None, "7"),
     ]

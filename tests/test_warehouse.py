@@ -101,9 +101,8 @@ def test_staging_loads_append(warehouse, table, tmp_path):
     build_silver_lab(table("lab_feed", [raw_result("L1")]), lab, "csv")
     build_silver_api(table("drug_feed", [stock_report(1, updated_at="soon")]), api)
     staging.load_staging(warehouse, lab, api)
-    assert tuples(
-        staging.load_staging(warehouse, lab, api), "table_name", "row_count", "timed_rows"
-    ) == [
+    report = staging.load_staging(warehouse, lab, api)
+    assert tuples(report, "table_name", "row_count", "timed_rows") == [
         ("drug_inventory", 2, 0),
         ("lab_results_clean", 2, 2),
         ("warehouse_api_data", 2, 0),
@@ -116,6 +115,5 @@ def test_unreadable_stock_reports_are_set_aside_as_written(warehouse, table):
     staging.load_stock_reports(warehouse, table("drug_feed", reports))
     assert tuples(warehouse.read(staging.DRUG_INVENTORY), "src_row", "quantity") == [(1, 1)]
     unfit = warehouse.rejects(staging.DRUG_INVENTORY).read()
-    assert tuples(
-        unfit, "quantity", "expiry_date", "bad_column"
-    ) == [("NA", "31.02.2025", "expiry_date")]
+    as_written = tuples(unfit, "quantity", "expiry_date", "bad_column")
+    assert as_written == [("NA", "31.02.2025", "expiry_date")]
