@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import turnaround
 from assaylake.functions.cells import without_nan
-from assaylake.operators.skew import lookup
 from assaylake.schemas import LAB_TIMES, MissingColumnsError
 from assaylake.session import materialize
 from assaylake.sources.stored import StoredTable
@@ -101,16 +100,13 @@ def refresh_days(history: DataFrame, arrivals: DataFrame, target: str) -> DataFr
     new = arrivals.join(known, "lab_result_id", "left_anti").select(*_MEASURED)
     new = materialize(new.where(F.col("result_date").isNotNull()))
     touched = materialize(new.select("result_date").distinct())
-    earlier = lookup(
-        history.select(*_MEASURED, "src_row"),
-        touched,
-        ["result_date"],
-        "left_semi",
-        spread_by=["lab_result_id", "src_row"],
-    )
+    # The calendar bounds this list. As a filter it lets the scan skip the other dates' row groups.
+    dates = [day for (day,) in touched.select(F.col("result_date").cast("string")).collect()]
+    earlier = history.where(F.col("result_date").isin(dates)).select(*_MEASURED)
+
     table = StoredTable(history.sparkSession, target)
     if not table.exists():
         table.overwrite(by_day(history))
     stored = table.read().select("result_date", F.lit("refreshed").alias("state"))
-    table.replace(touched, by_day(earlier.drop("src_row").unionByName(new)))
+    table.replace(touched, by_day(earlier.unionByName(new)))
     return touched.join(stored, "result_date", "left").fillna({"state": "added"})

@@ -17,6 +17,7 @@ DEFAULT_HOT_KEY_ROWS = 25_000
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _SAMPLED_ROWS_PER_SALT = 5
+_STREAM_SALTS = 256
 
 
 @dataclasses.dataclass(frozen=True)
@@ -31,8 +32,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The heaviest keys of `rows`, or None if no key is hot.
 
     Keys are counted on a sample. The answer decides only how work is spread, never its result,
-    so a key that is misjudged either way is still handled exactly.
+    so a key that is misjudged either way is still handled exactly. A stream cannot be sampled,
+    so all its keys count as hot.
     """
+    if rows.isStreaming:
+        return HotKeys(F.lit(True), F.lit(_STREAM_SALTS))
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)

@@ -116,6 +116,7 @@ def _number_records(scan: DataFrame) -> DataFrame:
     state at any line thus follows from the last line that settled it and the flips since.
     """
     line = F.col("line")
+    as_continuation = F.concat(F.lit('"'), line)
     uri, modified = _scanned_file()
     lines = scan.select(
         uri.alias("uri"),
@@ -126,9 +127,7 @@ def _number_records(scan: DataFrame) -> DataFrame:
     ).withColumns(
         {
             "opens": line.contains('"') & csv_text.ends_inside_quotes(line),
-            "stays_open": ~line.contains('"') | csv_text.ends_inside_quotes(
-                F.concat(F.lit('"'), line)
-            ),
+            "stays_open": ~line.contains('"') | csv_text.ends_inside_quotes(as_continuation),
             "is_blank": line.isin("", "\r"),
         }
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assaylake.operators.frames import union_by_name
-from assaylake.operators.skew import fits_broadcast, join_null_safe
+from assaylake.operators.skew import fits_broadcast, join_null_safe, lookup
 from assaylake.session import scratch_folder
 from assaylake.sources.csv_format import csv_writer, flatten, read_csv
 from assaylake.sources.filesystem import Location
@@ -170,7 +170,11 @@ class StoredTable:
         if base:
             keys_by_file = self._keys_by_file(base, outdated.columns).distinct()
             hit, kept = self._split(base, keys_by_file, outdated)
-            rows = _match(hit, outdated, "left_anti").unionByName(rows)
+            hashable = [name for name, kind in hit.dtypes if "map<" not in kind]
+            staying = lookup(
+                hit, outdated, outdated.columns, "left_anti", spread_by=hashable, null_safe=True
+            )
+            rows = staying.unionByName(rows)
         self._change(base, rows, kept, marks)
 
     def merge_small_files(self) -> None:

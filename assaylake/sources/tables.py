@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.sources.deliveries import CsvFiles, require_csv
 
+BATCH_BYTES = 64 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies."""
@@ -21,11 +23,11 @@ def delivered_files(spark: SparkSession, data_dir: str, feed: str) -> CsvFiles:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = None
+    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet file or folder at `path` as a stream, which also picks up files added later.
 
-    With `batch_bytes`, a backlog is taken in batches of about that size, oldest files first.
+    A backlog is taken in batches of about `batch_bytes`, oldest files first; with None, whole.
     """
     reader = spark.readStream.schema(schema)
     if batch_bytes:
@@ -36,7 +38,7 @@ def stream_parquet(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int | None = None
+    spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """The table `name` as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), schema, batch_bytes)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylake.analytics.turnaround import with_targets
 from assaylake.functions import times, turnaround
 from assaylake.quality.gate import lacks_patient
 from assaylake.schemas import LAB_TIMES
@@ -132,12 +133,8 @@ def alert_on_breaches(
     Only breaches are remembered, so the state is a small part of the feed.
     """
     pressing = F.col("lab_result_id").isNotNull() & F.col("priority").isin(*priorities)
-    breaches = (
-        coerce_lab(feed)
-        .where(pressing)
-        .join(catalog.select("test_type", "target_minutes"), "test_type")
-        .where(turnaround.misses_target())
-    )
+    targeted = with_targets(coerce_lab(feed).where(pressing), catalog)
+    breaches = targeted.where(turnaround.misses_target())
     alert = ["lab_result_id", "test_type", *LAB_TIMES]
     alerts = first_sightings(breaches, [*alert, "target_minutes"]).select(
         *alert, turnaround.minutes().alias("turnaround_minutes"), "target_minutes"

@@ -11,13 +11,14 @@ from assaylake.sources.tables import read_table, stream_table
 from assaylake.streaming import emergency, layers, monitors
 from assaylake.streaming.job import StreamJob
 
-# Jobs that do not depend on arrival order take a backlog in batches of this size. The others take
-# it whole, because the files of a table need not be stored in the order in which rows arrived.
-BATCH_BYTES = 64 * 2**30
-
 
 def _lab_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "lab_feed", schemas.LAB_FEED, BATCH_BYTES)
+    return stream_table(spark, data_dir, "lab_feed", schemas.LAB_FEED)
+
+
+def _in_arrival_order(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """A table's files need not be stored in arrival order, so its backlog is taken as one batch."""
+    return stream_table(spark, data_dir, name, schema, batch_bytes=None)
 
 
 def _caught_up(spark: SparkSession, job_into: Callable[[str], StreamJob]) -> DataFrame:
@@ -28,7 +29,7 @@ def _caught_up(spark: SparkSession, job_into: Callable[[str], StreamJob]) -> Dat
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after each delivered lab file name was landed once."""
-    deliveries = stream_table(spark, data_dir, "file_drops", schemas.DELIVERIES)
+    deliveries = _in_arrival_order(spark, data_dir, "file_drops", schemas.DELIVERIES)
     bronze = _caught_up(spark, lambda target: layers.land_files(deliveries, target))
     return bronze.withColumnsRenamed({"src_file": "file_name", "src_row": "record_no"}).select(
         "file_name", "record_no", "drop_id", "landed_at", *schemas.LAB_REQUIRED
@@ -37,7 +38,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with each result as it first arrived usable."""
-    feed = stream_table(spark, data_dir, "lab_feed", schemas.LAB_FEED)
+    feed = _in_arrival_order(spark, data_dir, "lab_feed", schemas.LAB_FEED)
     silver = _caught_up(spark, lambda target: layers.first_arrivals(feed, target))
     return silver.select(*schemas.SILVER_COLUMNS, *schemas.SOURCE_ORDER, "landed_at")
 
@@ -51,7 +52,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drug_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current drug inventory per store, with reorder and expiry flags."""
-    feed = stream_table(spark, data_dir, "drug_feed", schemas.STOCK_FEED, BATCH_BYTES)
+    feed = stream_table(spark, data_dir, "drug_feed", schemas.STOCK_FEED)
     inventory = _caught_up(spark, lambda target: layers.upsert_inventory(feed, target))
     return inventory.drop(*schemas.SOURCE_ORDER)
 
@@ -85,5 +86,5 @@ def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_emergency_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results completed on the first day of an emergency admission."""
     feed = _lab_feed(spark, data_dir)
-    stays = stream_table(spark, data_dir, "admissions", schemas.ADMISSIONS, BATCH_BYTES)
+    stays = stream_table(spark, data_dir, "admissions", schemas.ADMISSIONS)
     return _caught_up(spark, lambda target: emergency.first_day_results(feed, stays, target))
