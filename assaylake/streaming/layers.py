@@ -36,7 +36,11 @@ def land_files(deliveries: DataFrame, target: str) -> StreamJob:
 
 
 def first_arrivals(feed: DataFrame, target: str) -> StreamJob:
-    """Append each result to the Silver table at `target` once, as it first arrived usable."""
+    """Append each result to the Silver table at `target` once, as it first arrived usable.
+
+    Within a batch `landed_at` decides. Across batches the earlier batch wins, because a row that
+    was appended is never taken back.
+    """
     silver = StoredTable(feed.sparkSession, target)
     key = ["lab_result_id"]
     return StreamJob(
