@@ -2,6 +2,7 @@
 
 import dataclasses
 import functools
+import math
 import operator
 from collections.abc import Sequence
 
@@ -13,10 +14,9 @@ from assaylake.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.assaylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
-# A key outside the thousand heaviest holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_SAMPLED_ROWS_PER_SALT = 5
+_SHARES_PER_PARTITION = 4
+_SALTS_PER_SHARE = 4
 _STREAM_SALTS = 256
 
 
@@ -29,10 +29,13 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The heaviest keys of `rows`, or None if no key is hot.
+    """The keys of `rows` that must be split, or None if there is none.
+
+    A key is hot if it has at least `spark.assaylake.hotKeyRows` rows and would fill a quarter of
+    an average shuffle partition. There are thus at most four hot keys per partition.
 
     Keys are counted on a sample. The answer decides only how work is spread, never its result,
-    so a key that is misjudged either way is still handled exactly. A stream cannot be sampled,
+    so a key that the sample gets wrong is still handled exactly. A stream cannot be sampled,
     so all its keys count as hot.
     """
     if rows.isStreaming:
@@ -40,20 +43,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(spark)
     fingerprint = F.xxhash64(*keys)
-    heaviest = dict(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(fingerprint)
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
+    sample = rows.select(*keys).sample(fraction, seed=0).select(fingerprint.alias("key"))
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(shares + 1))
+    one_share = counts.pop(None, 0) / shares
+    least = max(one_share, hot_rows * fraction)
+    heaviest = {key: count for key, count in counts.items() if count >= least}
     if not heaviest:
         return None
-    most = 4 * shuffle_partitions(spark)
-    needed = [min(most, sampled // _SAMPLED_ROWS_PER_SALT + 1) for sampled in heaviest.values()]
+    needed = [math.ceil(_SALTS_PER_SHARE * count / one_share) for count in heaviest.values()]
     salts = F.map_from_arrays(F.lit(list(heaviest)).cast("array<bigint>"), F.lit(needed))
     is_hot = fingerprint.isin(*heaviest)
     return HotKeys(is_hot, F.when(is_hot, salts[fingerprint]).otherwise(1))

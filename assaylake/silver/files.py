@@ -60,7 +60,7 @@ def build_silver_lab_from_files(files: CsvFiles, target: str, rejects: str) -> D
 def strict_records(files: CsvFiles) -> DataFrame:
     """Each file's complete records, without those that repeat an earlier one of the same file.
 
-    Cells stay text and are judged by the file's own header only.
+    Cells stay text, and only the columns of the file's own header count.
     """
     is_full = F.size("cells") == F.col("width")
     has_gap = F.arrays_overlap("cells", F.lit(list(cells.MISSING_TOKENS)))

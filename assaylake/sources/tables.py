@@ -38,7 +38,11 @@ def stream_parquet(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
     """The table `name` as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), schema, batch_bytes)

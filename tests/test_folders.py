@@ -44,6 +44,13 @@ def test_csv_files_with_swapped_columns_are_not_read_by_position(spark, tmp_path
         rows.collect()
 
 
+def test_names_are_normalized_and_must_stay_distinct(spark, tmp_path):
+    write_files(tmp_path, {"good.csv": " Batch  No. ,UNIT\n1,g\n", "bad.csv": "A B,a_b\n1,2\n"})
+    assert read_silver(spark, f"{tmp_path}/good.csv").columns[:2] == ["batch__no.", "unit"]
+    with pytest.raises(ValueError, match="collide"):
+        read_silver(spark, f"{tmp_path}/bad.csv")
+
+
 def test_result_date_is_derived_only_where_the_column_is_absent(as_if_large, tmp_path):
     dated = {"n": [1, 2], "result_date": [march(9), None], "collected_time": [NOON, NOON]}
     pq.write_table(pa.table(dated), tmp_path / "dated.parquet")

@@ -92,6 +92,11 @@ def test_cleaning_a_feed_again_changes_nothing(spark, awkward):
     assert_rows(api.clean_feed(once), tuples(once))
 
 
+def test_the_preview_does_not_depend_on_how_the_feed_is_split(spark, awkward):
+    feed = read_table(spark, awkward, "drug_feed")
+    assert_rows(api.preview(feed.repartition(11)), tuples(api.preview(feed)))
+
+
 def test_long_codes_that_share_a_double_are_not_duplicates(table):
     codes = [str(10**19), str(10**19 + 1), "1e19"]
     reports = [stock_report(row, drug_code=code, quantity="1") for row, code in enumerate(codes)]

@@ -119,3 +119,30 @@ def test_a_pending_result_falls_overdue_as_the_feed_moves_on(spark_for_streams,
         feed = stream_table(spark_for_streams, str(tmp_path), "lab_feed", schemas.LAB_FEED)
         monitors.track_pending(feed, pending.path).catch_up(f"{tmp_path}/checkpoint")
         assert tuples(pending.read(), "lab_result_id", "status") == [("L1", status)]
+
+
+def test_two_streams_into_one_table_do_not_take_each_other_for_replays(spark_for_streams, tmp_path):
+    silver = StoredTable(spark_for_streams, tmp_path / "silver")
+    for name in ("north", "south"):
+        write_table(tmp_path / name / "lab_feed.parquet", "lab_feed", [raw_result(name)])
+        feed = stream_table(spark_for_streams, f"{tmp_path}/{name}", "lab_feed", schemas.LAB_FEED)
+        layers.first_arrivals(feed, silver.path).catch_up(f"{tmp_path}/{name}/checkpoint")
+    assert tuples(silver.read(), "lab_result_id") == [("north",), ("south",)]
+
+
+def test_a_running_stream_counts_a_redelivery_once(spark_for_streams, tmp_path):
+    (tmp_path / "lab_feed.parquet").mkdir()
+    feed = stream_table(spark_for_streams, str(tmp_path), "lab_feed", schemas.LAB_FEED)
+    hours = StoredTable(spark_for_streams, tmp_path / "hours")
+    job = monitors.hourly_turnaround(feed, hours.path)
+    running = job.start(f"{tmp_path}/checkpoint", every="100 milliseconds")
+    try:
+        for number, (result_id, completions) in enumerate([("L1", 1), ("L1", 1), ("L2", 2)]):
+            write_table(tmp_path / "upload", "lab_feed", [raw_result(result_id, row=number)])
+            (tmp_path / "upload").rename(tmp_path / "lab_feed.parquet" / f"{number}.parquet")
+            # The first wait can be ended by a trigger that listed the folder just before.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert tuples(hours.read(), "completions") == [(completions,)]
+    finally:
+        running.stop()
