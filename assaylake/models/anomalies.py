@@ -13,7 +13,6 @@ from assaylake.operators.frames import repeat_rows
 from assaylake.operators.skew import lookup
 from assaylake.schemas import LAB_KEYS, LAB_TIMES
 from assaylake.session import materialize
-from assaylake.silver.lab import validly_timed
 
 # Robust standard deviations beyond which a day is flagged.
 THRESHOLD = 3.5
@@ -21,6 +20,7 @@ THRESHOLD = 3.5
 _IQR_IN_DEVIATIONS = 1.349
 _ESSENTIAL = (*LAB_KEYS, "result_value", *LAB_TIMES)
 _SITE_DAY = ["lab_site", "day"]
+_KIND = ["test_type", "priority"]
 
 
 def site_days(typed: DataFrame) -> DataFrame:
@@ -30,20 +30,40 @@ def site_days(typed: DataFrame) -> DataFrame:
     specimens collected that day, whenever their results came. Durations are geometric means, which
     a single wrong year hardly moves.
     """
-    sited = typed.where(F.col("lab_site").isNotNull())
-    days = _landings(sited).join(_turnarounds(sited), _SITE_DAY, "left")
+    cells = materialize(_cells(typed))
+    days = _landings(cells).join(_turnarounds(cells), _SITE_DAY, "left")
     return days.fillna(0, ["row_count", "timed_rows"])
 
 
-def _landings(typed: DataFrame) -> DataFrame:
+def _cells(typed: DataFrame) -> DataFrame:
+    """The counts and log sums that all signals are made of, so that the feed is read once."""
     lag = times.minutes_between(F.col("completed_time"), F.col("landed_at"))
+    log_lag = F.when(lag >= 0, F.log1p(lag))
+    log_turnaround = F.when(turnaround.is_valid(), F.log1p(turnaround.minutes()))
     is_incomplete = F.greatest(*(F.col(name).isNull() for name in _ESSENTIAL))
+    landed_on = F.col("landed_at").cast("date").alias("landed_on")
+    collected_on = F.col("collected_time").cast("date").alias("collected_on")
+    return (
+        typed.where(F.col("lab_site").isNotNull())
+        .groupBy("lab_site", *_KIND, landed_on, collected_on)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_incomplete).alias("incomplete"),
+            F.count(log_lag).alias("lagged"),
+            F.sum(log_lag).alias("log_lag"),
+            F.count(log_turnaround).alias("timed"),
+            F.sum(log_turnaround).alias("log_turnaround"),
+        )
+    )
+
+
+def _landings(cells: DataFrame) -> DataFrame:
     measures = {
-        "row_count": F.count("*"),
-        "missing_rate": F.avg(is_incomplete.cast("int")),
-        "lag_minutes": F.expm1(F.avg(F.when(lag >= 0, F.log1p(lag)))),
+        "row_count": F.sum("rows"),
+        "missing_rate": F.sum("incomplete") / F.sum("rows"),
+        "lag_minutes": F.expm1(F.try_divide(F.sum("log_lag"), F.sum("lagged"))),
     }
-    active = typed.groupBy("lab_site", F.col("landed_at").cast("date").alias("day")).agg(
+    active = cells.groupBy("lab_site", F.col("landed_on").alias("day")).agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
     next_day = F.lead("day").over(Window.partitionBy("lab_site").orderBy("day"))
@@ -55,22 +75,17 @@ def _landings(typed: DataFrame) -> DataFrame:
     )
 
 
-def _turnarounds(typed: DataFrame) -> DataFrame:
+def _turnarounds(cells: DataFrame) -> DataFrame:
     """Turnaround, and `slowness`: its ratio to what the day's tests and priorities usually take."""
-    kind = ["test_type", "priority"]
-    cells = materialize(
-        validly_timed(typed)
-        .groupBy("lab_site", F.col("collected_time").cast("date").alias("day"), *kind)
-        .agg(F.count("*").alias("rows"), F.sum(F.log1p(turnaround.minutes())).alias("total"))
-    )
-    mean = F.sum("total") / F.sum("rows")
-    expected = F.sum(F.col("rows") * F.col("usual")) / F.sum("rows")
-    usual = cells.groupBy(*kind).agg(mean.alias("usual"))
+    timed = cells.where(F.col("timed") > 0).withColumnRenamed("collected_on", "day")
+    mean = F.sum("log_turnaround") / F.sum("timed")
+    expected = F.sum(F.col("timed") * F.col("usual")) / F.sum("timed")
+    usual = timed.groupBy(*_KIND).agg(mean.alias("usual"))
     return (
-        lookup(cells, usual, kind, spread_by=_SITE_DAY, null_safe=True)
+        lookup(timed, usual, _KIND, spread_by=_SITE_DAY, null_safe=True)
         .groupBy(*_SITE_DAY)
         .agg(
-            F.sum("rows").alias("timed_rows"),
+            F.sum("timed").alias("timed_rows"),
             F.expm1(mean).alias("turnaround_minutes"),
             F.exp(mean - expected).alias("slowness"),
         )

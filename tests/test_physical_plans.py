@@ -4,7 +4,7 @@ import re
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from assaylake.analytics.queries import turnaround_percentiles
@@ -35,6 +35,17 @@ def largest_share(rows: DataFrame, needed: str) -> float:
     return max(sizes) / sum(sizes)
 
 
+def test_the_pattern_recognises_what_it_forbids(spark):
+    rows = spark.range(9)
+    for unscalable in (
+        rows.crossJoin(rows),
+        rows.select(F.udf(str)("id")),
+        rows.select(F.row_number().over(Window.orderBy("id"))),
+        rows.select(F.sum("id").over(Window.partitionBy())),
+    ):
+        assert FORBIDDEN.search(plan_of(unscalable))
+
+
 @pytest.mark.parametrize("name", named_queries())
 def test_no_step_of_a_query_has_an_unscalable_operator(spark, awkward, name):
     plans, new_writer = [], DataFrameWriter.__init__
