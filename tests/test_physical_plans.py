@@ -39,7 +39,7 @@ def test_the_pattern_recognises_what_it_forbids(spark):
     rows = spark.range(9)
     for unscalable in (
         rows.crossJoin(rows),
-        rows.select(F.udf(str)("id")),
+        rows.select(F.udf(lambda value: value)("id")),
         rows.select(F.row_number().over(Window.orderBy("id"))),
         rows.select(F.sum("id").over(Window.partitionBy())),
     ):
