@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.session import shuffle_partitions
+from assaylake.session import materialize, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.assaylake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
@@ -104,3 +104,30 @@ def lookup(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), hot.salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
     return join(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
+) -> DataFrame:
+    """The inner join of two sides that may both have many rows per key.
+
+    Such a key is heavy by its pairs long before it is heavy by its rows. Each side's rows are
+    hashed into bands of about `tile_rows`, and each tile of two bands is a join key of its own.
+    Both sides are read twice, and should share no column name but the keys.
+    """
+    sides = left.select(*keys, F.lit(True).alias("_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
+        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
+    )
+    grids = materialize(grids.where(F.col("_rows") * F.col("_columns") > 1))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(side, grids, keys, spread_by=side.columns).fillna(1, [own, other])
+        banded = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
+        return banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    tiles = [*keys, "_rows", "_columns"]
+    joined = tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tiles)
+    return joined.drop("_rows", "_columns")
