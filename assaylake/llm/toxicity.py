@@ -1,6 +1,6 @@
 """A toxicity classifier that is penalised for reacting to which group a text mentions.
 
-It is a sparse logistic regression on the words and word stems that a text contains. Every labelled
+It is a sparse logistic regression on the counts of a text's words and word stems. Every labelled
 text that names a group is paired with copies that name other groups, and the difference between
 their scores is part of the loss (counterfactual logit pairing; Garg et al., AIES 2019). A group
 that is mostly attacked in the labels therefore does not make a neutral mention of it toxic.
@@ -10,6 +10,7 @@ import dataclasses
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,6 +24,7 @@ from assaylake.llm.arrays import (
     expand,
     list_array,
     list_sizes,
+    run_starts,
     sorted_distinct,
     text_slices,
 )
@@ -43,7 +45,9 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf", "autistic", "elderly", "young"),
 )
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 7)
+# A term counts this many times at most, so that sheer length does not make a text toxic.
+_MOST_COUNTED = 3
 # A term needs a chi-square of at least this, and must be this many times likelier in one class.
 _LEAST_CHI_SQUARE = 6.6
 _LEAST_RATIO = 2.0
@@ -140,13 +144,15 @@ class _TermFinder:
         self._occupied[terms & (self._CELLS - 1)] = True
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a row and the number of a term, in order."""
+        """A row and the number of a term for each occurrence that counts, in order."""
         hashes, bounds = _terms(texts)
         places = np.flatnonzero(self._occupied[hashes & (self._CELLS - 1)])
         numbers = np.searchsorted(self._terms, hashes[places], "right") - 1
         known = self._terms[numbers] == hashes[places]
         rows = np.searchsorted(bounds, places[known], "right") - 1
-        return np.divmod(sorted_distinct(rows << 32 | numbers[known]), 1 << 32)
+        pairs = np.sort(rows << 32 | numbers[known])
+        _, repeats = expand(np.diff(run_starts(pairs), append=len(pairs)))
+        return np.divmod(pairs[repeats < _MOST_COUNTED], 1 << 32)
 
     def lists(self, texts: pa.Array) -> pa.Array:
         rows, numbers = self.find(texts)
@@ -195,7 +201,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 def _training_rows(
     examples: DataFrame, terms: np.ndarray, groups: Sequence[Sequence[str]], swaps: int
 ) -> DataFrame:
-    """The distinct sets of term numbers, those of their counterfactuals, and their label counts."""
+    """The distinct lists of term numbers, those of their counterfactuals, and their label counts."""
     mention = r"(?i)\b(" + "|".join(re.escape(term) for group in groups for term in group) + r")\b"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +229,8 @@ def _training_rows(
     return rows.orderBy("terms", "swapped")
 
 
-class _TermSets:
-    """Lists of term numbers as a matrix of zeros and ones."""
+class _TermCounts:
+    """Lists of term numbers as a matrix of counts."""
 
     def __init__(self, lists: pa.Array, width: int):
         self.sizes, self._width = list_sizes(lists), width
@@ -241,16 +247,15 @@ def _minimise(table: pa.Table, n_terms: int, pairing: float) -> np.ndarray:
     """The weights, with the intercept last, by accelerated proximal gradient descent."""
     terms, swapped = (table[name].combine_chunks() for name in ("terms", "swapped"))
     toxic, texts = (table[name].to_numpy() for name in ("toxic", "texts"))
-    present = _TermSets(terms, n_terms + 1)
+    present = _TermCounts(terms, n_terms + 1)
     source = expand(list_sizes(swapped))[0]
-    pairs = list(zip(terms.take(source).to_pylist(), swapped.flatten().to_pylist()))
-    lost, gained = (
-        _TermSets(pa.array(lists, terms.type), n_terms + 1)
-        for lists in (
-            [sorted(set(real) - set(other)) for real, other in pairs],
-            [sorted(set(other) - set(real)) for real, other in pairs],
-        )
-    )
+    real, other = (list(map(Counter, lists.to_pylist())) for lists in (terms.take(source), swapped.flatten()))
+
+    def surplus(ones: list[Counter], others: list[Counter]) -> _TermCounts:
+        lists = [list((one - other).elements()) for one, other in zip(ones, others)]
+        return _TermCounts(pa.array(lists, terms.type), n_terms + 1)
+
+    lost, gained = surplus(real, other), surplus(other, real)
     stiffness = 2 * pairing * texts[source]
 
     def gradient(weights: np.ndarray) -> np.ndarray:
