@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.llm.arrays import batch_slices, expand, run_starts
+from assaylake.llm.hash_filter import HashFilter
 from assaylake.llm.hashing import NOT_ALPHANUMERIC, Words, ngram_hashes, split_words, winnow
 from assaylake.llm.steps import KEY_TYPE, document_key, finish_step, keyed_texts, whole_text
 from assaylake.operators.skew import lookup
@@ -31,8 +32,6 @@ _SEED = pa.schema(
 )
 _SEED_COLUMNS = "window int, fingerprint long, place long, before binary, gram binary, after binary"
 _SEEDS_AT_ONCE = 10_000
-_FILTER_BITS_PER_SEED = 512
-_MOST_FILTER_BITS = 1 << 27
 
 
 def find_contamination(
@@ -144,27 +143,12 @@ def _item_seeds(benchmark: DataFrame, window: int) -> DataFrame:
     return items.mapInArrow(find, f"item_id string, {_SEED_COLUMNS}").drop("place").distinct()
 
 
-def _fingerprint_filter(items: DataFrame, seeds: int) -> np.ndarray:
-    """A bit per residue that a benchmark fingerprint has, in at most `_MOST_FILTER_BITS`.
-
-    It keeps most document fingerprints out of the join. A larger benchmark lets more through.
-    """
-    cells = np.zeros(min(max(seeds, 1) * _FILTER_BITS_PER_SEED, _MOST_FILTER_BITS) // 64, np.int64)
-    cell = F.pmod(F.shiftright("fingerprint", 6), F.lit(len(cells)))
-    filled = items.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(fingerprint & 63)))"))
-    numbers, bits = (column.to_numpy() for column in filled.toArrow().columns)
-    cells[numbers] = bits
-    return cells
-
-
 def _document_seeds(texts: DataFrame, items: DataFrame) -> DataFrame:
     """From one reading of the texts: a row with `n_words` for each, and a row for each seed."""
-    seeds_by_window = dict(items.groupBy("window").count().collect())
-    bits = _fingerprint_filter(items, sum(seeds_by_window.values()))
-    shared_bits = texts.sparkSession.sparkContext.broadcast(bits)
+    windows = [row.window for row in items.select("window").distinct().collect()]
+    in_benchmark = HashFilter(items.select("fingerprint"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = shared_bits.value
         for batch in batch_slices(batches):
             words = split_words(batch["text"], NOT_ALPHANUMERIC)
             hashes, keys = words.hashes(), batch.select(["key"])
@@ -173,9 +157,9 @@ def _document_seeds(texts: DataFrame, items: DataFrame) -> DataFrame:
                 counts = counts.append_column(field, pa.nulls(len(batch), field.type))
             yield counts
             owners = keys.append_column("n_words", pa.nulls(len(batch), pa.int64()))
-            for window in seeds_by_window:
+            for window in windows:
                 rows, places, values = _fingerprints(hashes, words.bounds, window)
-                known = cells[(values >> 6) % len(cells)] >> (values & 63) & 1 == 1
+                known = in_benchmark.admits(values)
                 yield from _seeds(owners, words, window, rows[known], places[known], values[known])
 
     return texts.mapInArrow(find, f"key {KEY_TYPE}, n_words bigint, {_SEED_COLUMNS}")
