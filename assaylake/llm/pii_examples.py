@@ -63,7 +63,8 @@ _LOOK_ALIKES = (
     *("20##-0!-1#", "1#.0!.19##", "20##-0!-2# 1#:3#:0#", "20##0!1#", "19##-20##", "1#:2#:3#"),
     *("!######", "!############", "!##############", "!###############", "!#################"),
     *("! ### ### ###", "!#.###.###", "!.#########", "!##.## !##.##", "!#.###### !#.######"),
-    *("! ! ! ! ! ! ! ! ! !", "!# !# !# !# !# !# !# !#", "!## !# !### ! !## !####", "19## 19## 20## 20##"),
+    *("! ! ! ! ! ! ! ! ! !", "!# !# !# !# !# !# !# !#", "!## !# !### ! !## !####"),
+    "19## 19## 20## 20##",
     *("978-#-###-#####-#", "!####-####", "!### #### #### ####", "!.#.!###.!##", "!##.4##.7##.!#"),
     "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~",
     "{word}-{word}-{word}-{word}-20##",
@@ -112,13 +113,18 @@ def _sentence(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
 
 def _value(chance: random.Random, kind: str | None, layout: str) -> str:
     value = _fill(chance, layout)
-    while kind == "card" and not passes_luhn("".join(filter(str.isdigit, value))):
+    while kind in ("card", None) and _reads_as_card(value) != (kind == "card"):
         value = _fill(chance, layout)
     if kind == "iban":
         return f"{value[:2]}{98 - iban_remainder(value.replace(' ', '')):02}{value[4:]}"
     return value
 
 
+def _reads_as_card(value: str) -> bool:
+    digits = "".join(filter(str.isdigit, value))
+    return 15 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def _fill(chance: random.Random, layout: str) -> str:
     while "{word}" in layout or "{octet}" in layout:
         layout = layout.replace("{word}", _word(chance), 1)
