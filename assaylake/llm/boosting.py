@@ -21,12 +21,19 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.4
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.4,
     ) -> "BoostedTrees":
         """Newton boosting of the logistic loss, with splits at the quantiles of each feature."""
         cuts = [_cut_points(column) for column in rows.T]
         bins = [np.searchsorted(points, column) for points, column in zip(cuts, rows.T)]
-        model = cls(np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 2**depth)))
+        model = cls(
+            np.zeros((trees, depth), int), np.zeros((trees, depth)), np.zeros((trees, 2**depth))
+        )
         log_odds = np.zeros(len(rows))
         for tree in range(trees):
             chance = 1 / (1 + np.exp(-log_odds))
@@ -61,7 +68,12 @@ def _cut_points(column: np.ndarray) -> np.ndarray:
 
 
 def _split_gains(
-    leaf: np.ndarray, leaves: int, bins: np.ndarray, width: int, slopes: np.ndarray, bends: np.ndarray
+    leaf: np.ndarray,
+    leaves: int,
+    bins: np.ndarray,
+    width: int,
+    slopes: np.ndarray,
+    bends: np.ndarray,
 ) -> np.ndarray:
     """How well each cut of one feature would serve all current leaves together."""
     slope, bend = (

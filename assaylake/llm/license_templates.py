@@ -62,7 +62,10 @@ _WORDINGS = {
         " permission notice appear in all copies.",
     ),
     ("CC-BY-4.0", "permissive"): _creative_commons("BY", "Attribution"),
-    ("MPL-2.0", "copyleft"): ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "copyleft"): (
+        "Mozilla Public License, v. 2.0",
+        "Mozilla Public License Version 2.0",
+    ),
     ("GPL-2.0", "copyleft"): _gnu("General", "2"),
     ("GPL-3.0", "copyleft"): _gnu("General", "3"),
     ("LGPL-2.1", "copyleft"): _gnu("Lesser General", "2.1"),

@@ -122,13 +122,15 @@ def _shingled(rows: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
     shingles = F.zip_with(
-        F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda one, two: F.xxhash64(one, two)
+        F.slice(
+            "words", 1, pairs
+        ), F.slice("words", 2, pairs), lambda one, two: F.xxhash64(one, two)
     )
     return rows.withColumn("words", words).withColumn("shingles", shingles).drop("text", "words")
 
 
 def _clauses(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """Each template's shingles, cut evenly into clauses, with the `total` of their distinct ones."""
+    """Each template's shingles, cut evenly into clauses, with the clauses' `total` size."""
     listed = F.lit(json.dumps([template._asdict() for template in templates]))
     layout = "array<struct<license: string, terms: string, text: string>>"
     rows = spark.range(1).select(F.posexplode(F.from_json(listed, layout)).alias("template", "own"))
@@ -187,5 +189,5 @@ def _matches(texts: DataFrame, clauses: DataFrame, bands: Bands, least: float) -
 
 def _beats(other: Column, one: Column) -> Column:
     common = F.least(one.last_word, other.last_word) - F.greatest(one.first_word, other.first_word)
-    is_better = F.struct(other.containment, other.shingles) > F.struct(one.containment, one.shingles)
-    return is_better & (2 * common > one.last_word - one.first_word)
+    theirs, own = (F.struct(match.containment, match.shingles) for match in (other, one))
+    return (theirs > own) & (2 * common > one.last_word - one.first_word)

@@ -104,7 +104,8 @@ class VectorIndex:
         if projections < 2 or projections % 2:
             raise ValueError("projections must be a positive even number")
         usable = finish_step(_usable(embeddings))
-        count, width, norm = usable.agg(F.count("*"), F.max(F.size("vector")), F.max("norm")).first()
+        extent = usable.agg(F.count("*"), F.max(F.size("vector")), F.max("norm"))
+        count, width, norm = extent.first()
         matrix = np.random.default_rng(seed).standard_normal(((width or 0) + 1, projections))
         projection = _Projection(matrix, norm or 1.0)
         sample = usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
@@ -147,7 +148,8 @@ class VectorIndex:
         floors = near.groupBy(F.col("query_id").alias("id")).agg(
             F.when(F.count("*") == k, F.min("score")).alias("floor")
         )
-        floors = asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", unbounded))
+        floors = asked.join(floors, "id", "left")
+        floors = floors.withColumn("floor", F.coalesce("floor", unbounded))
         away = finish_step(self._route(floors, stretch)).withColumn("cell", F.explode("cells"))
         away = away.withColumn("part", F.explode(F.sequence(F.lit(0), _of_cell(self.parts) - 1)))
         away = away.where((F.col("cell") != F.col("home")) | (F.col("part") != self._own_part()))

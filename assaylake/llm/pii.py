@@ -33,7 +33,12 @@ _FINDING = pa.struct(
     }
 )
 _TRAINING_ROW = pa.schema(
-    {"draw": pa.int64(), "kind": pa.string(), "features": pa.list_(pa.float64()), "real": pa.bool_()}
+    {
+        "draw": pa.int64(),
+        "kind": pa.string(),
+        "features": pa.list_(pa.float64()),
+        "real": pa.bool_(),
+    }
 )
 _SCORED_AT_ONCE = 4_096
 
@@ -63,7 +68,8 @@ class PersonalDataModel:
         the texts is held out, to find for each kind the lowest threshold that has `precision`. A
         kind that never has it is left to the certain formats.
         """
-        table = _training_rows(labelled).orderBy(*_TRAINING_ROW.names).limit(max_candidates).toArrow()
+        drawn = _training_rows(labelled).orderBy(*_TRAINING_ROW.names)
+        table = drawn.limit(max_candidates).toArrow()
         held_out = table["draw"].to_numpy() % 4 == 0
         if held_out.all():
             raise ValueError("The labelled texts hold too few candidates to learn from")
@@ -105,7 +111,9 @@ class PersonalDataModel:
         def redacted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_slices(columns):
                 chosen = _worth_a_look(texts)
-                masked = [_mask(one, self._findings(one)) for one in texts.filter(chosen).to_pylist()]
+                masked = [
+                    _mask(one, self._findings(one)) for one in texts.filter(chosen).to_pylist()
+                ]
                 yield pc.replace_with_mask(texts, chosen, pa.array(masked, texts.type))
 
         return redacted(text)

@@ -26,8 +26,9 @@ _CERTAIN = {
 }
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | @ )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+_DOMAIN = rf"(?:[\w-]++{_DOT}){{1,4}}[a-z]{{2,6}}\b"
 _PROPOSED = (
-    ("email", regex.compile(rf"(?a)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}(?:[\w-]++{_DOT}){{1,4}}[a-z]{{2,6}}\b")),
+    ("email", regex.compile(rf"(?a)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}{_DOMAIN}")),
     ("ip", regex.compile(r"(?<![0-9.])(?:[0-9]{1,3}(?:\[\.\]|\.)){3}[0-9]{1,3}(?![0-9])")),
     ("ip", regex.compile(r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}(?![\w:])")),
     ("iban", regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")),
@@ -57,7 +58,9 @@ OTHER_CUES = (
 _CONTEXT_CHARS, _CONTEXT_WORDS = 40, 3
 _WORD, _DIGITS = regex.compile(r"\p{L}+"), regex.compile(r"[0-9]+")
 _CHARACTER_RUN = regex.compile(r"[0-9]+|[a-z]+|[A-Z]+|.")
-_DATE = regex.compile(r"(?:19|20)\d\d[-.]?[01]\d[-.]?[0-3]\d\b|[0-3]?\d[-.][0-3]?\d[-.](?:19|20)\d\d\b")
+_DATE = regex.compile(
+    r"(?:19|20)\d\d[-.]?[01]\d[-.]?[0-3]\d\b|[0-3]?\d[-.][0-3]?\d[-.](?:19|20)\d\d\b"
+)
 
 
 class Span(NamedTuple):

@@ -222,7 +222,8 @@ def _cut_out(texts: DataFrame, spans: DataFrame) -> DataFrame:
                 }
             )
 
-    marked = texts.join(spans.groupBy("key").agg(F.collect_set("span").alias("spans")), "key", "left")
+    per_text = spans.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    marked = texts.join(per_text, "key", "left")
     return marked.select("key.doc_id", "text", "spans").mapInArrow(
         cut, f"doc_id bigint, n_bytes bigint, removed {_SPANS}, kept binary"
     )

@@ -98,7 +98,8 @@ class ToxicityModel:
             finder = _TermFinder(terms)
             for texts in text_slices(columns):
                 rows, numbers = finder.find(texts)
-                yield pa.array(_sigmoid(intercept + np.bincount(rows, weights[numbers], len(texts))))
+                log_odds = intercept + np.bincount(rows, weights[numbers], len(texts))
+                yield pa.array(_sigmoid(log_odds))
 
         return toxicity(text)
 
@@ -201,7 +202,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 def _training_rows(
     examples: DataFrame, terms: np.ndarray, groups: Sequence[Sequence[str]], swaps: int
 ) -> DataFrame:
-    """The distinct lists of term numbers, those of their counterfactuals, and their label counts."""
+    """The distinct lists of term numbers, those of their counterfactuals, and label counts."""
     mention = r"(?i)\b(" + "|".join(re.escape(term) for group in groups for term in group) + r")\b"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +250,9 @@ def _minimise(table: pa.Table, n_terms: int, pairing: float) -> np.ndarray:
     toxic, texts = (table[name].to_numpy() for name in ("toxic", "texts"))
     present = _TermCounts(terms, n_terms + 1)
     source = expand(list_sizes(swapped))[0]
-    real, other = (list(map(Counter, lists.to_pylist())) for lists in (terms.take(source), swapped.flatten()))
+    real, other = (
+        list(map(Counter, lists.to_pylist())) for lists in (terms.take(source), swapped.flatten())
+    )
 
     def surplus(ones: list[Counter], others: list[Counter]) -> _TermCounts:
         lists = [list((one - other).elements()) for one, other in zip(ones, others)]

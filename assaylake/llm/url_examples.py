@@ -26,7 +26,14 @@ _LETTERS = "aaabccddeeeeefghhiiijkllmnnnooopqrrrssstttuuvwxyz"
 _JOINS = ("", "-", "-", ".")
 _SUBDOMAINS = ("", "", "www.", "www.", "m.", "blog.", "shop.")
 _ENDINGS = (".com", ".net", ".org", ".info", ".io", ".de", ".fr", ".es")
-_PATHS = ("", "/", "/{number}", "/{language}/{number}/", "/{language}/{word}.html", "/{word}/{number}")
+_PATHS = (
+    "",
+    "/",
+    "/{number}",
+    "/{language}/{number}/",
+    "/{language}/{word}.html",
+    "/{word}/{number}",
+)
 
 
 def starter_labels(spark: SparkSession, rows: int = 3_000, seed: int = 0) -> DataFrame:
@@ -42,7 +49,9 @@ def _url(chance: random.Random, topics: list[str]) -> str:
 
     def filling() -> str:
         invented = "".join(chance.choices(_LETTERS, k=chance.randint(3, 10)))
-        return chance.choice((invented, invented, chance.choice(_NEUTRAL), chance.choice(_ORDINARY)))
+        return chance.choice(
+            (invented, invented, chance.choice(_NEUTRAL), chance.choice(_ORDINARY))
+        )
 
     name, word = [filling() for _ in range(chance.randint(1, 3))], filling()
     shape = chance.choice(_PATHS)

@@ -31,7 +31,9 @@ class UrlFilter:
     threshold: float = 0.5
 
     @classmethod
-    def fit(cls, labelled: DataFrame, buckets: int = 1 << 16, penalty: float = 0.005) -> "UrlFilter":
+    def fit(
+        cls, labelled: DataFrame, buckets: int = 1 << 16, penalty: float = 0.005
+    ) -> "UrlFilter":
         """Learn from all rows with a `url` and a `blocked` of 0 or 1. Both must occur."""
         usable = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
         usable = usable.where("label IN (0, 1)")
@@ -40,7 +42,9 @@ class UrlFilter:
             raise ValueError("The labelled URLs must include blocked and allowed ones")
         # Every task returns a whole gradient in every iteration, so a small table gets few tasks.
         dealt = usable.repartition(math.ceil(sum(counts.values()) / _URLS_PER_TASK))
-        hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets, binary=True)
+        hashing = HashingTF(
+            inputCol="grams", outputCol="features", numFeatures=buckets, binary=True
+        )
         regression = LogisticRegression(regParam=penalty, elasticNetParam=0.5, maxIter=25)
         return cls(Pipeline(stages=[hashing, regression]).fit(_with_grams(_parsed(dealt))))
 
@@ -104,7 +108,9 @@ def _rules_of_hosts(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     usable = usable.select(domain.alias("domain"), rule.alias("rule"))
     deepest = usable.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     depths = F.sequence(F.lit(1), F.lit(deepest))
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
+    domains = F.transform(
+        depths, lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels)
+    )
     covering = hosts.select("host", F.explode(F.array_distinct(domains)).alias("domain"))
     fitting = lookup(covering, usable, ["domain"], "inner", spread_by=["host"])
     return finish_step(fitting.groupBy("host").agg(F.collect_set("rule").alias("rules")))

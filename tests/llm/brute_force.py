@@ -19,7 +19,9 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def whole_text_tokenizer() -> tiktoken.Encoding:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def components(texts: dict, words: int, percent: int) -> list[tuple]:
