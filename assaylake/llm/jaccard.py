@@ -14,6 +14,7 @@ Big Data Analytics", ICDE 2017). Four filters keep the pairs few, and none loses
 
 import dataclasses
 import itertools
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.llm.arrays import batch_slices, list_array, sorted_distinct
+from assaylake.llm.hash_filter import HashFilter
 from assaylake.llm.hashing import WHITE_SPACE, mix, ngram_hashes, split_words
 from assaylake.llm.steps import KEY_TYPE, document_key, finish_step, keyed_texts
 from assaylake.operators.graph import connected_components
@@ -32,6 +34,7 @@ from assaylake.operators.skew import lookup, tiled_join
 # Pairs are listed outright once there are no more than this many per prefix entry.
 _PAIRS_PER_ENTRY = 8
 _PROPOSALS_PER_SET = 3
+_BATCHES_CONTRACTED_TOGETHER = 100
 
 
 @dataclasses.dataclass(frozen=True)
@@ -120,27 +123,30 @@ class JaccardJoin:
         return finish_step(suspects.where(self._links(shared, shared, F.col("size"))).select("key"))
 
     def _segments(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The `shingles` of each suspect in each `fragment` in which it has any."""
+        """The `shingles` of each suspect in each `fragment`. No text is shuffled to find them."""
         words, fragments = self.words, self.fragments
+        suspected = HashFilter(suspects.select(F.xxhash64("key")))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batch_slices(batches):
+            admitted = (some.filter(suspected.admits(some["hash"].to_numpy())) for some in batches)
+            for batch in batch_slices(admitted):
                 sets = _shingle_sets(batch["text"], words)
                 counts = np.array([np.diff(_fragment_bounds(one, fragments)) for one in sets])
                 row, fragment = np.nonzero(counts)
                 yield pa.record_batch(
                     {
-                        "set_id": batch["doc_id"].take(row),
+                        "key": batch["key"].take(row),
                         "size": counts.sum(axis=1)[row],
                         "fragment": fragment.astype(np.int32),
                         "shingles": _shingle_lists(sets, counts[row, fragment]),
                     }
                 )
 
-        chosen = texts.join(suspects, "key", "left_semi").distinct().select("key.doc_id", "text")
-        return chosen.mapInArrow(
-            cut, "set_id bigint, size bigint, fragment int, shingles array<bigint>"
+        segments = texts.withColumn("hash", F.xxhash64("key")).mapInArrow(
+            cut, f"key {KEY_TYPE}, size bigint, fragment int, shingles array<bigint>"
         )
+        once = segments.join(suspects, "key", "left_semi").distinct()
+        return once.select(F.col("key.doc_id").alias("set_id"), "size", "fragment", "shingles")
 
     def _prefixes(self, segments: DataFrame) -> DataFrame:
         """Each set's rarest shared shingles, of which any partner must have one.
@@ -163,21 +169,23 @@ class JaccardJoin:
     def _connect(self, prefixes: DataFrame, segments: DataFrame) -> DataFrame:
         """The least set, `root`, in the component of every other linked `node`.
 
-        While listing the open pairs would be costly, each set is only compared with a few anchors,
-        which closes most pairs of a family at once. A last pass compares all that are still open.
+        At first each set is only compared with a few anchors, which closes most pairs of a family
+        at once. That is repeated while it pays, and a last pass compares all pairs still open.
         """
-        roots = prefixes.select(F.col("set_id").alias("node"), F.col("set_id").alias("root"))
-        roots, costs = roots.limit(0), []
-        for attempt in itertools.count():
-            entries = finish_step(_open_entries(prefixes, roots, attempt))
-            cost, allowed = _listing_cost(entries)
-            costs.append(cost)
+        placed = prefixes.withColumn("root", F.col("set_id"))
+        entries = finish_step(_open_entries(placed, 0, sample_from=prefixes))
+        roots = _merged(self._verify(self._proposals(entries), segments))
+        cost = math.inf
+        for attempt in itertools.count(1):
+            still_open = entries.select("shingle", "anchor", "entry.*").drop("root")
+            placed = still_open.join(roots, F.col("set_id") == F.col("node"), "left")
+            entries = finish_step(_open_entries(placed, attempt, sample_from=entries))
+            earlier, (cost, allowed) = cost, _listing_cost(entries)
             if not cost:
                 return roots
-            is_last = cost <= allowed or (len(costs) > 2 and 2 * cost > costs[-3])
+            is_last = cost <= allowed or 2 * cost > earlier
             pairs = self._open_pairs(entries) if is_last else self._proposals(entries)
-            links = self._verify(finish_step(pairs), segments)
-            roots = connected_components(finish_step(links).union(roots))
+            roots = _merged(self._verify(pairs, segments).union(roots))
             if is_last:
                 return roots
 
@@ -201,18 +209,13 @@ class JaccardJoin:
 
     def _verify(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
         """The pairs that link: their overlap is counted per fragment and summed."""
-        ones = segments.toDF("one", "one_size", "fragment", "one_shingles")
-        others = segments.toDF("other", "other_size", "fragment", "other_shingles")
-        halves = lookup(pairs, ones, ["one"], "inner", spread_by=["other"])
-        fragments = F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1)))
-        both = lookup(
-            halves,
-            others,
-            ["other", "fragment"],
-            "inner",
-            spread_by=["one"],
-            sample_from=pairs.withColumn("fragment", fragments),
-        )
+        pairs = finish_step(pairs)
+
+        def segments_of(side: str) -> DataFrame:
+            own = segments.toDF(side, f"{side}_size", "fragment", f"{side}_shingles")
+            return lookup(pairs, own, [side], "inner", spread_by=["one", "other"])
+
+        both = segments_of("one").join(segments_of("other"), ["one", "other", "fragment"])
         partial_overlap = F.size(F.array_intersect("one_shingles", "other_shingles"))
         summed = both.groupBy("one", "other", "one_size", "other_size").agg(
             F.sum(partial_overlap).alias("overlap")
@@ -258,18 +261,36 @@ def _with_representatives(profiles: DataFrame) -> DataFrame:
     chosen = F.min(F.struct("key", "size", "fingerprint")).alias("chosen")
     documents = profiles.groupBy("key.doc_id").agg(chosen).select("chosen.*")
     firsts = documents.where(F.col("size") > 0).groupBy("fingerprint")
-    firsts = firsts.agg(F.min("key.doc_id").alias("first"))
+    firsts = firsts.agg(F.min("key.doc_id").alias("first"), F.count("*").alias("copies"))
+    firsts = finish_step(firsts.where(F.col("copies") > 1))
     found = lookup(documents, firsts, ["fingerprint"], spread_by=["key"], sample_from=profiles)
     return found.select("key", "size", F.coalesce("first", "key.doc_id").alias("set_id"))
 
 
-def _open_entries(prefixes: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
+def _merged(links: DataFrame) -> DataFrame:
+    """The components of the links, which each task first reduces to stars as far as it can."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(itertools.islice(batches, _BATCHES_CONTRACTED_TOGETHER)):
+            columns = pa.Table.from_batches(some).columns
+            nodes, ends = np.unique([end.to_numpy() for end in columns], return_inverse=True)
+            roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield pa.record_batch([nodes, nodes[roots]], ["node", "root"])
+
+    dealt = links.hint("rebalance", "other")
+    return connected_components(finish_step(dealt.mapInArrow(contract, "node long, root long")))
+
+
+def _open_entries(placed: DataFrame, attempt: int, sample_from: DataFrame) -> DataFrame:
     """The entries of the shingles that have an anchor and span several components.
 
     Each comes with its shingle's `leader`: at first the anchor with the fewest rarer shingles,
     which is the likeliest original of a family, and in later attempts a random one.
     """
-    placed = prefixes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     entry = F.struct("size", "set_id", "rest", F.coalesce("root", "set_id").alias("root"))
     entries = placed.select("shingle", "anchor", entry.alias("entry"))
     rarer = F.col("entry.size") - F.col("entry.rest") if attempt == 0 else F.lit(0)
@@ -281,7 +302,7 @@ def _open_entries(prefixes: DataFrame, roots: DataFrame, attempt: int) -> DataFr
     )
     shingles = shingles.where(F.col("is_open") & F.isnotnull("leader")).drop("is_open")
     found = lookup(
-        entries, shingles, ["shingle"], "inner", spread_by=["entry"], sample_from=prefixes
+        entries, shingles, ["shingle"], "inner", spread_by=["entry"], sample_from=sample_from
     )
     return found.withColumn("with_leader", F.col("entry.root") == F.col("leader.root"))
 
