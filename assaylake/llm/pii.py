@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from assaylake.llm.arrays import batch_slices, text_slices
 from assaylake.llm.boosting import BoostedTrees
 from assaylake.llm.pii_candidates import KINDS, WORTH_A_LOOK, candidates, certain_spans, describe
-from assaylake.llm.steps import whole_text
+from assaylake.llm.steps import use_small_batches, whole_text
 
 _FINDINGS = "array<struct<kind: string, start: int, end: int, score: double, certain: boolean>>"
 _FINDING = pa.struct(
@@ -68,6 +68,7 @@ class PersonalDataModel:
         the texts is held out, to find for each kind the lowest threshold that has `precision`. A
         kind that never has it is left to the certain formats.
         """
+        use_small_batches(labelled.sparkSession)
         drawn = _training_rows(labelled).orderBy(*_TRAINING_ROW.names)
         table = drawn.limit(max_candidates).toArrow()
         held_out = table["draw"].to_numpy() % 4 == 0

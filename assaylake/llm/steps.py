@@ -1,6 +1,6 @@
 """What the corpus jobs share on the Spark side: document keys and restartable steps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.session import materialize
@@ -8,6 +8,16 @@ from assaylake.session import materialize
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Every Python step of a task holds several copies of a batch, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def whole_text() -> Column:
@@ -24,6 +34,7 @@ def document_key() -> Column:
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Only the `key` and the `text` of every row, so that no other column can get in the way."""
+    use_small_batches(documents.sparkSession)
     return documents.select(document_key().alias("key"), whole_text().alias("text"))
 
 

@@ -29,7 +29,7 @@ from assaylake.llm.arrays import (
     text_slices,
 )
 from assaylake.llm.hashing import NOT_ALPHANUMERIC, mix, span_hashes, split_words
-from assaylake.llm.steps import finish_step, whole_text
+from assaylake.llm.steps import finish_step, use_small_batches, whole_text
 
 # Terms for groups of people; those in one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -82,6 +82,7 @@ class ToxicityModel:
         Rows with a null id or label are ignored. Equal texts count once, as toxic if any label
         says so. With no labels, or those of one class, every text gets the same score.
         """
+        use_small_batches(documents.sparkSession)
         examples = finish_step(_examples(documents, labels, max_examples))
         terms = _telling_terms(examples, max_terms)
         table = _training_rows(examples, terms, identity_terms, swaps).toArrow()
