@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assaylake.functions.names import folded_person
 from assaylake.operators.fuzzy import near_pairs
 from assaylake.operators.graph import connected_components, follow_links
-from assaylake.operators.skew import lookup
+from assaylake.operators.skew import lookup, tiled_join
 from assaylake.schemas import SOURCE_ORDER
 from assaylake.session import materialize
 
@@ -17,7 +17,8 @@ def duplicate_candidates(patients: DataFrame) -> DataFrame:
     """Pairs of registrations with one birth date and names at most two edits apart.
 
     Case and word order are ignored. Distinct names are matched first, and only then expanded to
-    the people who bear them, so repeating a name adds no comparisons.
+    the people who bear them, so repeating a name adds no comparisons. The pairs of a common name
+    are made in tiles.
     """
     folded = folded_person(F.col("full_name"))
     named = patients.select("patient_id", "birth_date", folded.alias("name"))
@@ -30,7 +31,7 @@ def duplicate_candidates(patients: DataFrame) -> DataFrame:
 
     one_side = lookup(people, close, ["birth_date", "name"], "inner", spread_by=["patient_id"])
     others = people.toDF("other_id", "birth_date", "other")
-    pairs = lookup(others, one_side, ["birth_date", "other"], "inner", spread_by=["other_id"])
+    pairs = tiled_join(others, materialize(one_side), ["birth_date", "other"])
     ids = (F.col("patient_id"), F.col("other_id"))
     return pairs.where((F.col("distance") > 0) | (ids[0] < ids[1])).select(
         F.least(*ids).alias("patient_a"),

@@ -122,12 +122,16 @@ def tiled_join(
         F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
     )
     grids = materialize(grids.where(F.col("_rows") * F.col("_columns") > 1))
+    if grids.isEmpty():
+        return left.join(right, list(keys))
+    tiles = [*keys, "_rows", "_columns"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         sized = lookup(side, grids, keys, spread_by=side.columns).fillna(1, [own, other])
         banded = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)))
-        return banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        copied = banded.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # Tiles are small but costly, so Spark must not merge them into one task by their bytes.
+        return copied.repartition(shuffle_partitions(side.sparkSession), *tiles)
 
-    tiles = [*keys, "_rows", "_columns"]
     joined = tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tiles)
     return joined.drop("_rows", "_columns")

@@ -4,8 +4,10 @@ import collections
 import itertools
 import re
 
+from pyspark.sql import functions as F
+
 from assaylake.functions.cells import MISSING_TOKENS
-from assaylake.linkage import queries
+from assaylake.linkage import patients, queries
 from tests.support import assert_rows, edit_distance, run_sql, tuples
 
 
@@ -25,6 +27,15 @@ def test_duplicate_candidates(as_if_large, any_data):
     assert_rows(queries.patient_duplicate_candidates(as_if_large, any_data), expected)
 
 
+def test_the_pairs_of_a_common_name_are_made_by_many_tasks(as_if_large):
+    namesakes = as_if_large.range(3_000).selectExpr(
+        "string(id) AS patient_id", "DATE '1970-01-01' AS birth_date", "'Made Up' AS full_name"
+    )
+    per_task = patients.duplicate_candidates(namesakes).groupBy(F.spark_partition_id()).count()
+    pairs = [count for _, count in per_task.collect()]
+    assert sum(pairs) == 3_000 * 2_999 // 2 and max(pairs) < sum(pairs) / 4
+
+
 def test_standardized_names(as_if_large, any_data):
     def fold(name: str) -> str:
         return re.sub(" +", " ", name.lower().strip(" "))
