@@ -2,70 +2,82 @@
 
 Delays multiply, so ln(1 + minutes) is a sum of effects of the test, site, priority, hour and
 weekend. Facts that agree in all of these are merged into one weighted row before training, so the
-fit costs one scan however many facts there are.
+fit costs one scan however many facts there are. Effects are tables that are aggregated and joined,
+so every value of a circumstance gets its own, and one that was never seen counts as average.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+import dataclasses
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import times, turnaround
 from assaylake.functions.names import folded_label
+from assaylake.operators.skew import lookup
 from assaylake.session import materialize
 
-# The most widespread traits get an effect each; rare and unseen ones count as average.
-_MAX_TRAITS = 1_000
-
 # Every effect is pulled towards zero with the weight of about this many facts.
 _PRIOR_FACTS = 1.0
 
-_CIRCUMSTANCES = ["test_type", "lab_site", "priority", "hour", "weekend"]
+# The circumstances are nearly independent, so fitting each in turn settles quickly.
+_SWEEPS = 2
 
+_CIRCUMSTANCES = ("_test", "_priority", "_site", "_shift")
 
-def _with_circumstances(facts: DataFrame) -> DataFrame:
-    collected = F.col("collected_time")
-    return facts.withColumns({"hour": F.hour(collected), "weekend": times.is_weekend(collected)})
 
+@dataclasses.dataclass(frozen=True)
+class _Durations:
+    """The `mean` of ln(1 + minutes), and per circumstance a table of what each value adds."""
+
+    mean: float
+    effects: dict[str, DataFrame]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the predicted `log_minutes` to rows that have their circumstances."""
+        scored = rows.withColumn("log_minutes", F.lit(self.mean))
+        spread_by = [name for name, kind in rows.dtypes if "map<" not in kind]
+        for name, effects in self.effects.items():
+            scored = lookup(
+                scored, effects, [name], spread_by=spread_by, null_safe=True, sample_from=rows
+            )
+            added = F.col("log_minutes") + F.coalesce("_effect", F.lit(0.0))
+            scored = scored.withColumn("log_minutes", added).drop("_effect")
+        return scored
 
-def _traits() -> Column:
-    values = {name: F.col(name).cast("string") for name in _CIRCUMSTANCES}
-    values["test_type"] = folded_label(F.col("test_type"))
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
+
+def _with_circumstances(facts: DataFrame) -> DataFrame:
+    collected = F.col("collected_time")
+    shift = F.hour(collected) + 24 * times.is_weekend(collected).cast("int")
+    values = folded_label(F.col("test_type")), F.col("priority"), F.col("lab_site"), shift
+    return facts.withColumns(dict(zip(_CIRCUMSTANCES, values)))
 
 
 def _training_cells(facts: DataFrame, *also_by: str) -> DataFrame:
-    cells = (
+    return materialize(
         _with_circumstances(facts)
         .groupBy(*_CIRCUMSTANCES, *also_by)
         .agg(F.count("*").alias("facts"), F.avg(F.log1p("turnaround_minutes")).alias("label"))
     )
-    return materialize(cells.withColumn("traits", _traits()))
-
-
-def _fit_duration(cells: DataFrame) -> PipelineModel:
-    """A model that turns `traits` into `log_minutes`. With nothing to learn from, that is 0."""
-    facts = cells.agg(F.sum("facts")).first()[0]
-    if not facts:
-        return PipelineModel(
-            [SQLTransformer(statement="SELECT *, 0D AS log_minutes FROM __THIS__")]
-        )
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    ridge = LinearRegression(
-        weightCol="facts",
-        predictionCol="log_minutes",
-        solver="normal",
-        regParam=_PRIOR_FACTS / facts,
-        standardization=False,
-    )
-    return Pipeline(stages=[encoder, ridge]).fit(cells)
 
 
-def _apply(model: PipelineModel, facts: DataFrame) -> DataFrame:
-    return model.transform(_with_circumstances(facts).withColumn("traits", _traits()))
+def _fit_duration(cells: DataFrame) -> _Durations:
+    """Ridge regression by backfitting. With nothing to learn from, every prediction is 0."""
+    facts = F.col("facts")
+    mean = cells.agg(F.sum(facts * F.col("label")) / F.sum(facts)).first()[0] or 0.0
+    unexplained = F.sum(facts * (F.col("label") - F.col("log_minutes")))
+    effect = (unexplained / (F.sum(facts) + _PRIOR_FACTS)).alias("_effect")
+    effects = {}
+    for name in _CIRCUMSTANCES * _SWEEPS:
+        effects.pop(name, None)
+        by_the_others = _Durations(mean, effects).apply(cells)
+        effects[name] = materialize(by_the_others.groupBy(name).agg(effect))
+    return _Durations(mean, effects)
+
+
+def _apply(model: _Durations, facts: DataFrame) -> DataFrame:
+    return model.apply(_with_circumstances(facts))
 
 
 def predict_minutes(training: DataFrame, scored: DataFrame) -> DataFrame:
@@ -90,7 +102,7 @@ def predict_breach(training: DataFrame, scored: DataFrame) -> DataFrame:
     if len(seen) < 2:
         probability = F.lit(seen[0] if seen else 0.5)
     else:
-        margins = duration.transform(cells).withColumn("margin", array_to_vector(F.array(margin)))
+        margins = duration.apply(cells).withColumn("margin", array_to_vector(F.array(margin)))
         curve = LogisticRegression(
             featuresCol="margin", labelCol="missed", weightCol="facts", regParam=1e-4, tol=1e-4
         ).fit(margins)

@@ -18,9 +18,6 @@ _WEEKLY_DECAY = 0.89
 # The profile of all sites counts as much as this many full weeks of a site's own.
 _PRIOR_WEEKS = 12.0
 
-# A site's history starts where this share of its tests is newer, which ignores stray wrong years.
-_HISTORY_SHARE = 0.99
-
 
 def forecast_volume(facts: DataFrame, start: datetime.date, days: int = 14) -> DataFrame:
     """`forecast_tests` per site for `days` days from `start`, beside the `actual_tests`.
@@ -49,24 +46,25 @@ def forecast_volume(facts: DataFrame, start: datetime.date, days: int = 14) -> D
 def _weekday_forecasts(history: DataFrame) -> DataFrame:
     """Expected tests per site and `weekday`, which counts from 0 on the first forecast day."""
     day, site = F.col("day"), Window.partitionBy("lab_site")
-    newer = F.sum("tests").over(site.orderBy(day.desc())) - F.col("tests")
-    is_history = newer < _HISTORY_SHARE * F.sum("tests").over(site)
-    weighted = F.col("tests") * F.pow(_WEEKLY_DECAY, F.floor((-day - 1) / 7))
     per_weekday = [
-        F.sum(F.when(F.pmod(day, 7) == weekday, weighted).otherwise(0)) for weekday in range(7)
+        F.sum(
+            F.when(F.pmod(day, 7) == weekday, F.col("tests")).otherwise(0)
+        ) for weekday in range(7)
     ]
-    weekdays = (
-        history.withColumn("is_history", is_history)
-        .where("is_history")
-        .groupBy("lab_site")
-        .agg(F.min(day).alias("first_day"), F.array(*per_weekday).alias("totals"))
-        .select("lab_site", "first_day", F.posexplode("totals").alias("weekday", "total"))
+    # A day without tests counts as none if its week had any. A site that reported nothing for a
+    # whole week, or had a stray wrong year long before it opened, is not taken for idle meanwhile.
+    days = (
+        history.groupBy("lab_site", F.floor((-day - 1) / 7).alias("weeks_ago"))
+        .agg(F.min(F.min(day)).over(site).alias("first_day"), F.array(*per_weekday).alias("week"))
+        .select("*", F.posexplode("week").alias("weekday", "tests"))
+    )
+    is_open = F.col("weekday") - 7 * (F.col("weeks_ago") + 1) >= F.col("first_day")
+    weight = F.when(is_open, F.pow(_WEEKLY_DECAY, F.col("weeks_ago"))).otherwise(0.0)
+    weekdays = days.groupBy("lab_site", "weekday").agg(
+        F.sum(weight * F.col("tests")).alias("total"), F.sum(weight).alias("weeks")
     )
-    # Days without tests have no row but count: their weights form a geometric series.
-    occurrences = F.floor((F.col("weekday") - F.col("first_day")) / 7)
-    weeks = (1 - F.pow(_WEEKLY_DECAY, occurrences)) / (1 - _WEEKLY_DECAY)
-    level = F.sum("total").over(site) / F.sum("weeks").over(site)
-    weekdays = weekdays.withColumn("weeks", weeks).withColumn("level", level)
+    level = F.sum("total").over(site) / F.greatest(F.sum("weeks").over(site), F.lit(1.0))
+    weekdays = weekdays.withColumn("level", level)
 
     factor = F.try_divide(F.sum("total"), F.sum(F.col("level") * F.col("weeks")))
     seven_factors = weekdays.groupBy("weekday").agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))

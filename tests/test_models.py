@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaylake.gold.duckdb_sql import FACTS
-from assaylake.models import queries
+from assaylake.models import queries, turnaround, volume
 from assaylake.sources.tables import read_table
 from tests.awkward import write_tables
 from tests.samples import at, raw_result, stored_result
@@ -202,3 +202,26 @@ def test_planted_incidents_are_flagged_and_ordinary_days_are_not(spark, tmp_path
     }
     assert days.count() == 70
     assert dict(tuples(days.where("is_anomaly"), "day", "reasons")) == expected
+
+
+def test_each_of_many_tests_gets_its_own_effect(spark):
+    facts = spark.range(60_000).selectExpr(
+        "string(id % 1500) AS test_type",
+        "'core' AS lab_site",
+        "'routine' AS priority",
+        "TIMESTAMP_NTZ '2025-03-01 12:00:00' AS collected_time",
+        "exp(2 + id % 1500 % 7) AS turnaround_minutes",
+    )
+    error = F.abs(F.log(F.col("predicted_minutes") / F.col("turnaround_minutes")))
+    assert turnaround.predict_minutes(facts, facts).agg(F.max(error)).first()[0] < 0.15
+
+
+def test_a_forecast_uses_the_oldest_facts_and_is_not_misled_by_a_wrong_year(spark):
+    def forecast(*days_ago: int) -> float:
+        ages = F.explode(F.lit([*list(range(1, 29)) * 20, *days_ago]))
+        facts = spark.range(1).select(F.lit("core").alias("lab_site"), ages.alias("age"))
+        facts = facts.withColumn("result_date", F.date_sub(F.lit(START.date()), "age"))
+        return volume.forecast_volume(facts, START.date()).agg(F.avg("forecast_tests")).first()[0]
+
+    assert forecast() == pytest.approx(20) and forecast(36_500) == pytest.approx(20)
+    assert forecast(29, 29) > forecast(29)
