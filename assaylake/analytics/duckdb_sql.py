@@ -165,7 +165,32 @@ SELECT *, tests / nullif(stays, 0) AS tests_per_stay FROM (
         WHERE stay.ward_id = busy.ward_id AND admitted_at::DATE <= result_date
           AND (discharged_at IS NULL
                OR discharged_at >= admitted_at AND discharged_at::DATE >= result_date)) AS stays
-    FROM (SELECT ward_id, result_date, count(*) AS tests
-          FROM ({FACTS}) JOIN admissions USING (admission_id)
+    FROM (SELECT ward_id, result_date, sum(test)::BIGINT AS tests FROM (
+              SELECT ward_id, result_date, 1 AS test
+              FROM ({FACTS}) JOIN admissions USING (admission_id)
+              UNION ALL SELECT *, 0 FROM (SELECT DISTINCT ward_id FROM admissions),
+                                         (SELECT DISTINCT result_date FROM ({FACTS})))
           WHERE ward_id IS NOT NULL AND result_date IS NOT NULL GROUP BY ALL) busy)
+WHERE tests > 0 OR stays > 0
+"""
+
+COMPLETION_CURVE = f"""
+WITH facts AS (SELECT * FROM ({FACTS}) WHERE lab_result_id IS NOT NULL),
+waits AS (
+    SELECT test_type, priority, micros AS wait, 1 AS done FROM facts
+    UNION ALL
+    SELECT test_type, priority, date_diff('microsecond', collected_time, TIMESTAMP '2025-02-01'), 0
+    FROM lab_archive ANTI JOIN facts USING (lab_result_id)
+    WHERE lab_result_id IS NOT NULL AND completed_time IS NULL AND collected_time < '2025-02-01'
+    QUALIFY row_number() OVER (PARTITION BY lab_result_id ORDER BY src_file DESC, src_row DESC) = 1
+),
+steps AS (
+    SELECT test_type, priority, wait, count(*) AS ids, sum(done) AS completed,
+           sum(count(*)) OVER (PARTITION BY test_type, priority ORDER BY wait DESC) AS at_risk
+    FROM waits GROUP BY test_type, priority, wait)
+SELECT test_type, priority, within_minutes, sum(ids)::BIGINT AS tests,
+       sum(ids - completed)::BIGINT AS pending_tests,
+       1 - product(if(wait <= within_minutes * 6e7, 1 - completed / at_risk, 1)) AS completed_share
+FROM steps, unnest([15, 30, 60, 120, 240, 480, 1440, 10080]) limits(within_minutes)
+GROUP BY ALL
 """

@@ -1,8 +1,10 @@
 """The dashboard reports, run on the tables of a data folder."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.analytics import estimates, patients, stock, turnaround, workload
+from assaylake.analytics import completion, estimates, patients, stock, turnaround, workload
 from assaylake.gold.dimensions import date_dimension, lab_test_dimension
 from assaylake.gold.fact import archive_facts, latest_valid
 from assaylake.operators.sampling import stratified_sample
@@ -14,6 +16,7 @@ from assaylake.sources.tables import read_table
 from assaylake.warehouse.star import conform_dates
 
 AUDIT_ONE_IN = 50
+ARCHIVE_END = datetime.datetime(2025, 2, 1)
 
 
 def turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,11 @@ def turnaround_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnaround.monthly_percentiles(archive_facts(spark, data_dir))
 
 
+def turnaround_completion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of results ready within given times, allowing for those still pending."""
+    return completion.completion_curve(read_table(spark, data_dir, "lab_archive"), ARCHIVE_END)
+
+
 def turnaround_target_by_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed turnaround targets per ward, priority and month."""
     silver, catalog, admissions, wards = (

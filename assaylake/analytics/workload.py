@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions import times
-from assaylake.operators.frames import repeat_rows
+from assaylake.operators.frames import repeat_rows, union_by_name
 from assaylake.operators.sequences import Sequences
 from assaylake.operators.skew import lookup
 from assaylake.schemas import LAB_KEYS, LAB_TIMES
@@ -92,8 +92,9 @@ def stay_summaries(
 def ward_load(
     facts: DataFrame, admissions: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Per ward and result date with tests: the tests, the stays present, and their ratio.
+    """Per ward and day with tests or stays: the tests, the stays present, and their ratio.
 
+    The days are those on which `facts` has any result, so an occupied ward can have 0 tests.
     A stay is present from its day of admission to its day of discharge. Only arrivals and
     departures are summed, so stays are never expanded into days. Hot keys are sampled from
     `sample_from` if `facts` are costly to compute.
@@ -115,13 +116,21 @@ def ward_load(
     moves = on_wards.where(F.coalesce(discharged, admitted) >= admitted).select(
         "ward_id", edges.alias("result_date", "change")
     )
+    # The calendar bounds this list.
+    (dates,) = facts.agg(F.to_json(F.collect_set(F.unix_date("result_date")))).first()
+    calendar = (
+        on_wards.select("ward_id")
+        .distinct()
+        .withColumn("day", F.explode(F.from_json(F.lit(dates), "array<int>")))
+        .select("ward_id", F.date_from_unix_date("day").alias("result_date"))
+    )
     present = F.sum(F.sum("change")).over(Window.partitionBy("ward_id").orderBy("result_date"))
     return (
-        tests.unionByName(moves, allowMissingColumns=True)
+        union_by_name([tests, calendar.withColumn("test", F.lit(0)), moves])
         .where(F.col("result_date").isNotNull())
         .groupBy("ward_id", "result_date")
-        .agg(F.count("test").alias("tests"), F.coalesce(present, F.lit(0)).alias("stays"))
-        .where(F.col("tests") > 0)
+        .agg(F.sum("test").alias("tests"), F.coalesce(present, F.lit(0)).alias("stays"))
+        .where(F.col("tests") + F.col("stays") > 0)
         .withColumn("tests_per_stay", F.try_divide("tests", "stays"))
     )
 

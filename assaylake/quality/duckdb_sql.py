@@ -1,6 +1,7 @@
 """What the quality reports return, as DuckDB SQL for the tests to compare with."""
 
 from assaylake.functions.duckdb_sql import MINUTES, lab_time, number, text, texts
+from assaylake.gold.duckdb_sql import FACTS
 from assaylake.schemas import LAB_CELLS, LAB_REQUIRED
 from assaylake.silver.duckdb_sql import HAS_KEYS, SILVER, TYPED_FEED, USABLE_FEED, one_per_result
 from assaylake.sources.duckdb_sql import CSV_FILES
@@ -164,14 +165,14 @@ FROM ({CSV_FILES}) GROUP BY ALL
 """
 
 MONTHLY_CORRECTIONS = f"""
-WITH completed AS (SELECT * FROM ({USABLE_FEED}) WHERE completed_time IS NOT NULL),
+WITH completed AS (
+    SELECT *, ({_VERSIONED}) AS content FROM ({USABLE_FEED}) WHERE completed_time IS NOT NULL),
 waits AS (
     SELECT lab_site, date_trunc('month', result_date)::DATE AS month_start, (
         SELECT date_diff('microsecond', original.landed_at, min(later.landed_at)) / 3.6e9
         FROM completed later
         WHERE later.lab_result_id = original.lab_result_id
-          AND (later.patient_id, later.result_value, later.unit) IS DISTINCT FROM
-              (original.patient_id, original.result_value, original.unit)) AS wait
+          AND later.content IS DISTINCT FROM original.content) AS wait
     FROM ({one_per_result("FROM completed", "landed_at, src_file, src_row")}) original)
 SELECT lab_site, month_start, count(*) AS results, count(wait) AS corrected,
        corrected / results AS correction_rate, avg(wait) AS avg_hours_to_correction
@@ -186,3 +187,28 @@ FROM (SELECT *, {MINUTES} AS lab,
       FROM ({SILVER}))
 WHERE lab >= 0 AND delivery >= 0 GROUP BY ALL
 """
+
+VALUE_DRIFT = f"""
+WITH observed AS (
+    SELECT lab_site, test_type, unit, date_trunc('month', result_date)::DATE AS month_start,
+           result_value
+    FROM ({SILVER}) WHERE isfinite(result_value)),
+pooled AS (
+    SELECT *, 1 AS is_current FROM observed
+    UNION ALL
+    SELECT own.*, past.result_value, 0
+    FROM (SELECT DISTINCT * EXCLUDE (result_value) FROM observed) own JOIN ({FACTS}) past
+      ON own.test_type = past.test_type AND own.unit IS NOT DISTINCT FROM past.unit
+    WHERE isfinite(past.result_value)),
+gaps AS (
+    SELECT *, abs(sum(is_current) OVER up_to / sum(is_current) OVER whole
+                  - sum(1 - is_current) OVER up_to / nullif(sum(1 - is_current) OVER whole, 0))
+           AS gap
+    FROM pooled
+    WINDOW whole AS (PARTITION BY lab_site, test_type, unit, month_start),
+           up_to AS (PARTITION BY lab_site, test_type, unit, month_start ORDER BY result_value))
+SELECT lab_site, test_type, unit, month_start, sum(is_current)::BIGINT AS tests,
+       sum(1 - is_current)::BIGINT AS baseline_tests, max(gap) AS distance,
+       (distance > 1.95 * sqrt(1 / tests + 1 / baseline_tests)) IS TRUE AS drifted
+FROM gaps GROUP BY lab_site, test_type, unit, month_start
+"""

@@ -97,13 +97,12 @@ def version_history(raw: DataFrame) -> DataFrame:
 def corrections_by_month(raw: DataFrame) -> DataFrame:
     """How often completed results were corrected, and how soon, per site and month.
 
-    A correction is a later completed delivery with another patient, value or unit. Silver keeps
-    first deliveries by default, so this is also the share of it that has been superseded. Site
-    and month are those of the first completed delivery.
+    A correction is a later completed delivery that differs in any of `VERSIONED`: the patient,
+    test, value, unit or either time. Completing a pending result is none. Site and month are those
+    of the first completed delivery.
     """
     completed = usable_lab_rows(raw).where(F.col("completed_time").isNotNull())
-    content = ["lab_result_id", "patient_id", "result_value", "unit"]
-    versions = keep_first(completed, content, ARRIVAL_ORDER)
+    versions = keep_first(completed, ["lab_result_id", *VERSIONED], ARRIVAL_ORDER)
     place = F.col("place")
     results = (
         top_per_key(versions, ["lab_result_id"], ARRIVAL_ORDER, 2, "place")

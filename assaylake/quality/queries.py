@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.quality import feed, files, gate, lineage, mismatches
+from assaylake.gold.fact import archive_facts
+from assaylake.quality import drift, feed, files, gate, lineage, mismatches
 from assaylake.schemas import LAB_FEED_NAME
 from assaylake.silver.lab import clean_lab, coerce_lab
 from assaylake.sources.deliveries import CsvFiles, is_csv
@@ -90,3 +91,9 @@ def correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from collection to Bronze, split into lab time and delivery time."""
     return feed.delay_by_stage(clean_lab(read_table(spark, data_dir, "lab_feed")))
+
+
+def result_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each site's monthly values of a test lie from the test's stored history."""
+    silver = clean_lab(read_table(spark, data_dir, "lab_feed"))
+    return drift.value_drift(silver, archive_facts(spark, data_dir))
