@@ -1,16 +1,23 @@
-"""Landing delivered files, with either answer to a name that comes again: skip or replace."""
+"""Landing delivered files, with either answer to a name that comes again: skip or replace.
+
+Deliveries are rows with a `body`, or the listing of a folder from `sources.incoming`. Names are
+always settled first, so a run costs what is new in it.
+"""
 
 import logging
+import operator
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.functions import cells
 from assaylake.operators.dedup import keep_first, keep_last
-from assaylake.operators.skew import lookup
 from assaylake.schemas import DELIVERY_ORDER, LAB_CELLS
 from assaylake.session import materialize
-from assaylake.sources.deliveries import FILE_COLUMNS, OTHER_CELLS, CsvFiles, require_csv
+from assaylake.sources.deliveries import FILE_COLUMNS, require_csv
+from assaylake.sources.filesystem import place_files
+from assaylake.sources.incoming import find_deliveries
+from assaylake.sources.landed import LandedRecords
 from assaylake.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -19,65 +26,55 @@ log = logging.getLogger(__name__)
 def land_new_files(
     deliveries: DataFrame, target: str, feed: str, landed_records: DataFrame | None = None
 ) -> DataFrame:
-    """Store each CSV file of `feed` whose name is new, unchanged, in the table `target/feed`.
+    """Store each CSV file of `feed` whose name is new, unchanged, at `target/feed`.
 
-    Files are rows of that table and not objects of their own, so that millions of small
-    deliveries stay cheap to list and scan. `landed_records` are rows that reached Bronze some
-    other way; their `src_file` names are taken as well. The files of a run land all at once, so a
-    rerun finds either all of them or none.
+    Files from a folder are copied as files, of any size. Deliveries that are rows stay rows of a
+    table, so that millions of small ones are cheap to list and scan. Either way a file is there
+    whole or not at all. `landed_records` are rows that reached Bronze some other way; their
+    `src_file` names are taken as well.
 
     Returns one row per offered file with its `status` and the `landed_bytes` read back.
     """
+    spark, bronze = deliveries.sparkSession, f"{target}/{feed}"
     offered = require_csv(deliveries, feed)
-    bronze = StoredTable(deliveries.sparkSession, f"{target}/{feed}")
-    new = keep_first(offered, ["file_name"], DELIVERY_ORDER)
-    if bronze.exists():
-        new = new.join(bronze.read(), "file_name", "left_anti")
+    new = keep_first(offered.select(*FILE_COLUMNS), ["file_name"], DELIVERY_ORDER)
+    try:
+        new = new.join(find_deliveries(spark, bronze, feed), "file_name", "left_anti")
+    except FileNotFoundError:
+        log.info("%s holds no files yet", bronze)
     if landed_records is not None:
         names = landed_records.select(F.col("src_file").alias("file_name")).distinct()
         new = new.join(names, "file_name", "left_anti")
-
-    landed = bronze.append(new)
-    uploaded = landed.count()
+    new = materialize(new)
+    chosen = offered.join(new, "drop_id", "left_semi")
+
+    if "body" in offered.columns:
+        landed = StoredTable(spark, bronze).append(chosen)
+        landed = landed.withColumn("bytes", F.octet_length("body").cast("bigint"))
+    else:
+        place_files(chosen.select("path", "file_name"), bronze)
+        stored = find_deliveries(spark, bronze, feed).select("file_name", "bytes")
+        landed = new.join(stored, "file_name")
+    uploaded = new.count()
     log.info("%s: %d uploaded, %d skipped", feed, uploaded, offered.count() - uploaded)
 
-    sizes = landed.select("drop_id", F.octet_length("body").cast("bigint").alias("landed_bytes"))
+    sizes = landed.select("drop_id", F.col("bytes").alias("landed_bytes"))
     status = F.when(F.col("landed_bytes").isNull(), "skipped").otherwise("uploaded")
     return offered.join(sizes, "drop_id", "left").select(
         "drop_id", "feed", "file_name", status.alias("status"), "landed_bytes"
     )
 
 
-def bronze_records(files: CsvFiles) -> DataFrame:
-    """The accepted records of lab files in the layout of the Bronze lab table."""
-    lineage = {"file_name": "src_file", "record_no": "src_row", "dropped_at": "landed_at"}
-    return files.aligned(LAB_CELLS).withColumnsRenamed(lineage)
-
-
-def adopt_lab_feed(feed: DataFrame, target: str) -> None:
-    """Start the Bronze lab table at `target` from records that were landed earlier."""
-    records = feed.withColumns(
-        {
-            **{name: cells.text(F.col(name)) for name in LAB_CELLS},
-            "drop_id": F.lit(None).cast("bigint"),
-            OTHER_CELLS: F.lit(None).cast("map<string,string>"),
-        }
-    )
-    StoredTable(feed.sparkSession, target).overwrite(records)
-
-
-def land_replacing(files: CsvFiles, target: str) -> DataFrame:
-    """Land lab files in the Bronze lab table so that each name holds only its last delivery.
+def land_replacing(
+    deliveries: DataFrame, target: str, columns: Sequence[str] = LAB_CELLS
+) -> DataFrame:
+    """Land CSV files in the Bronze table at `target`, so that each name holds its last delivery.
 
-    A delivery without usable records still removes the name's earlier rows. Removal and addition
-    are one change, and stored files without a delivered name are left alone. Returns all of
-    Bronze.
+    `columns` are the feed's usual ones; cells under any other header go to `other_cells`. A
+    delivery that Bronze already holds is not read again. One without usable records still removes
+    the name's earlier rows. No stored file is rewritten. Returns all of Bronze.
     """
-    offered = files.files.select(*FILE_COLUMNS)
-    latest = materialize(keep_last(offered, ["file_name"], DELIVERY_ORDER))
-    superseded = materialize(offered.select("drop_id").join(latest, "drop_id", "left_anti"))
-    records = bronze_records(files)
-    current = lookup(records, superseded, ["drop_id"], "left_anti", spread_by=["src_row"])
-    bronze = StoredTable(records.sparkSession, target)
-    bronze.replace(latest.select(F.col("file_name").alias("src_file")), current)
+    bronze = LandedRecords(deliveries.sparkSession, target)
+    landed = bronze.land(deliveries, columns, keep_last, displaces=operator.ne)
+    log.info("Landed %d new or changed files in %s", landed, target)
     return bronze.read()

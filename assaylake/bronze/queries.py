@@ -5,12 +5,13 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylake.bronze.landing import adopt_lab_feed, land_new_files, land_replacing
+from assaylake.bronze.landing import land_new_files, land_replacing
 from assaylake.operators.frames import union_by_name
-from assaylake.schemas import API_FEED_NAME, LAB_FEED_NAME, LAB_REQUIRED, SOURCE_ORDER
+from assaylake.schemas import API_FEED_NAME, LAB_CELLS, LAB_FEED_NAME, LAB_REQUIRED, SOURCE_ORDER
 from assaylake.session import run_together, scratch_folder
 from assaylake.sources.deliveries import is_csv
-from assaylake.sources.tables import delivered_files, read_table
+from assaylake.sources.landed import LandedRecords
+from assaylake.sources.tables import offered_files, read_table
 
 _LANDED_RECORDS = {LAB_FEED_NAME: "lab_feed", API_FEED_NAME: "drug_feed"}
 
@@ -35,6 +36,6 @@ def bronze_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze lab records after redelivered files have replaced their earlier versions."""
     target = scratch_folder(spark, "bronze")
-    adopt_lab_feed(read_table(spark, data_dir, "lab_feed"), target)
-    bronze = land_replacing(delivered_files(spark, data_dir, LAB_FEED_NAME), target)
+    LandedRecords(spark, target).adopt(read_table(spark, data_dir, "lab_feed"), LAB_CELLS)
+    bronze = land_replacing(offered_files(spark, data_dir, LAB_FEED_NAME), target)
     return bronze.select(*SOURCE_ORDER, "drop_id", *LAB_REQUIRED)

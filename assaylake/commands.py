@@ -16,12 +16,15 @@ from assaylake.bronze import landing, snapshot
 from assaylake.gold import fact, incremental, layer, summaries
 from assaylake.gold.dimensions import DIMENSIONS
 from assaylake.plans import refresh as runs
+from assaylake.plans.publish import describe_publications, publish_lakehouse
 from assaylake.quality import gate
-from assaylake.silver import api, files, lab, maintenance
-from assaylake.silver.reading import read_silver
+from assaylake.silver import api, changes, files, lab, maintenance
+from assaylake.silver.reading import read_evolving_silver, read_silver
 from assaylake.sources import export, incoming
+from assaylake.sources.filesystem import Location
 from assaylake.sources.folders import read_csv_dataset, read_dataset, read_records
 from assaylake.sources.jdbc import Database
+from assaylake.sources.landed import LandedRecords
 from assaylake.sources.stored import StoredTable
 from assaylake.sources.tables import stream_parquet
 from assaylake.streaming import emergency, layers, monitors
@@ -67,6 +70,10 @@ def _database(spark: SparkSession, url: str, properties_file: str | None) -> Dat
     return Database(spark, url, properties)
 
 
+def _api_files(spark: SparkSession, root: str) -> DataFrame:
+    return incoming.find_deliveries(spark, f"{root}/{runs.INCOMING_API}", schemas.API_FEED_NAME)
+
+
 def _finish(outcome: runs.Outcome) -> None:
     outcome.report.show(truncate=False)
     if outcome.preview is not None:
@@ -81,9 +88,23 @@ def _follow(job: StreamJob, target: str, every: str | None) -> None:
 
 @command
 def refresh(spark: SparkSession, root: str, quarantine: bool = False) -> None:
-    """Land ROOT/incoming/lab_results, rebuild Silver and, if the gate passes, all of Gold."""
-    delivered = incoming.read_csv_files(spark, f"{root}/{runs.INCOMING}")
-    _finish(runs.refresh_lakehouse(delivered, root, quarantine))
+    """Land ROOT/incoming, rebuild Silver and, if the gate passes, Gold and the API feed."""
+    lab_files = incoming.find_deliveries(spark, f"{root}/{runs.INCOMING}", schemas.LAB_FEED_NAME)
+    has_api = Location(spark, f"{root}/{runs.INCOMING_API}").exists()
+    api_files = _api_files(spark, root) if has_api else None
+    _finish(runs.refresh_lakehouse(lab_files, root, quarantine, api_files))
+
+
+@command
+def refresh_api(spark: SparkSession, root: str) -> None:
+    """Land ROOT/incoming/api, and rebuild the feed's Silver as CSV and as typed Parquet."""
+    runs.refresh_api(_api_files(spark, root), root)
+
+
+@command
+def publish(spark: SparkSession, root: str, target: str) -> None:
+    """Export Silver and Gold to plain folders whose paths are the same on every run."""
+    describe_publications(spark, publish_lakehouse(spark, root, target)).show(100, truncate=False)
 
 
 @command
@@ -96,13 +117,28 @@ def refresh_silver(spark: SparkSession, lab_source: str, api_source: str, root:
 @command
 def land_new_files(spark: SparkSession, folder: str, target: str, feed: str) -> None:
     """Store the CSV files of a folder unchanged, skipping the names that the feed already has."""
-    landing.land_new_files(incoming.read_deliveries(spark, folder, feed), target, feed)
+    landing.land_new_files(incoming.list_deliveries(spark, folder, feed), target, feed)
+
+
+@command
+def land_replacing(
+    spark: SparkSession, folder: str, target: str, feed: str = schemas.LAB_FEED_NAME
+) -> None:
+    """Land the records of a folder's new and changed CSV files, replacing those of their names."""
+    columns = schemas.FEED_CELLS.get(feed, ())
+    landing.land_replacing(incoming.find_deliveries(spark, folder, feed), target, columns)
 
 
 @command
-def land_replacing(spark: SparkSession, folder: str, target: str) -> None:
-    """Land the records of a folder's lab files, replacing those of the same file names."""
-    landing.land_replacing(incoming.read_csv_files(spark, folder), target)
+def land_parquet(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder's Parquet files into the Silver folder, replacing those of the same names."""
+    maintenance.land_parquet(spark, source, target).groupBy("status").count().show()
+
+
+@command
+def compact_bronze(spark: SparkSession, path: str) -> None:
+    """Rewrite a Bronze table without the deliveries that later ones have replaced."""
+    LandedRecords(spark, path).compact()
 
 
 @command
@@ -167,8 +203,14 @@ def preview(spark: SparkSession, source: str) -> None:
 @command
 def upsert_silver(spark: SparkSession, source: str, target: str) -> None:
     """Merge raw lab records into Silver, and show how many were inserted, updated and stale."""
-    changes = lab.corrected_lab(read_records(spark, source))
-    maintenance.upsert_silver(changes, target).groupBy("action").count().show()
+    latest = lab.corrected_lab(read_records(spark, source))
+    maintenance.upsert_silver(latest, target).groupBy("action").count().show()
+
+
+@command
+def carry_changes(spark: SparkSession, bronze: str, silver: str, log: str) -> None:
+    """Apply newly landed files to Silver as inserts, updates and deletes, and log them."""
+    changes.carry_changes(spark, bronze, silver, log).groupBy("change_type").count().show()
 
 
 @command
@@ -180,7 +222,7 @@ def compact_silver(spark: SparkSession, path: str) -> None:
 @command
 def check_silver(spark: SparkSession, source: str) -> None:
     """Run the quality gate on every file of Silver, and exit with 1 if a check fails."""
-    if failure := gate.first_failure(read_silver(spark, source)):
+    if failure := gate.first_failure(read_silver(spark, source, gate.GATE_COLUMNS)):
         raise failure
 
 
@@ -199,7 +241,7 @@ def gold_dimensions(spark: SparkSession, source: str, folder: str) -> None:
 @command
 def gold_summaries(spark: SparkSession, source: str, folder: str) -> None:
     """Rebuild the daily, patient and test type summaries from Silver."""
-    layer.build_gold(read_silver(spark, source), folder, list(summaries.SUMMARIES))
+    layer.build_gold(read_evolving_silver(spark, source), folder, list(summaries.SUMMARIES))
 
 
 @command
@@ -219,9 +261,8 @@ def backfill_days(spark: SparkSession, archive: str, source: str, target: str) -
 
 @command
 def export_csv(spark: SparkSession, source: str, target: str) -> None:
-    """Replace a lossless CSV export, and print the folder that holds its files."""
+    """Replace a lossless CSV export, a plain folder that any CSV reader can open."""
     export.export_csv(read_dataset(spark, source), target)
-    table_files(spark, target)
 
 
 @command
@@ -264,11 +305,13 @@ def replace_reporting(
     api_source: str,
     url: str,
     schema: str,
+    rejects: str,
     properties_file: str | None = None,
 ) -> None:
     """Replace the two reporting tables of a database with current Silver."""
     exports = {reporting.LAB_TABLE: lab_source, reporting.API_TABLE: api_source}
-    reporting.replace_reporting_tables(_database(spark, url, properties_file), schema, exports)
+    database = _database(spark, url, properties_file)
+    reporting.replace_reporting_tables(database, schema, exports, rejects)
 
 
 @command

@@ -30,14 +30,14 @@ def dates_of(rows: str) -> str:
     """
 
 
-def _members(name: str, key: str) -> str:
+def members_of(rows: str, name: str, key: str) -> str:
     return f"""
     SELECT {name}, row_number() OVER (ORDER BY {name}) AS {key}
-    FROM (SELECT DISTINCT {name} FROM lab_archive WHERE {name} IS NOT NULL)
+    FROM (SELECT DISTINCT {name} FROM {rows} WHERE {name} IS NOT NULL)
     """
 
 
-def _volume(rows: str, key: str, also: str = "") -> str:
+def volume_of(rows: str, key: str, also: str = "") -> str:
     return f"""
     SELECT {key}, count(lab_result_id) AS total_tests,
            count(DISTINCT patient_id) AS unique_patients, avg({_VALUE}) AS avg_result_value,
@@ -61,22 +61,22 @@ FACTS = facts_of("lab_archive")
 TURNAROUND_FACT = f"SELECT {FACT_LIST} FROM ({FACTS})"
 
 DATE_DIMENSION = dates_of("lab_archive")
-PATIENT_DIMENSION = _members("patient_id", "patient_key")
-LAB_TEST_DIMENSION = _members("test_type", "test_type_key")
+PATIENT_DIMENSION = members_of("lab_archive", "patient_id", "patient_key")
+LAB_TEST_DIMENSION = members_of("lab_archive", "test_type", "test_type_key")
 
-DAILY_SUMMARY = _volume(f"({SILVER})", "result_date")
+DAILY_SUMMARY = volume_of(f"({SILVER})", "result_date")
 PATIENT_SUMMARY = patients_of(f"({SILVER})")
-LAB_TEST_SUMMARY = _volume(f"({SILVER})", "test_type")
+LAB_TEST_SUMMARY = volume_of(f"({SILVER})", "test_type")
 
 ARCHIVE_SUMMARIES = f"""
 SELECT 'daily' AS summary, result_date::VARCHAR AS group_key, * EXCLUDE (result_date)
-FROM ({_volume("lab_archive", "result_date")})
+FROM ({volume_of("lab_archive", "result_date")})
 UNION ALL BY NAME
 SELECT 'patient' AS summary, patient_id AS group_key, * EXCLUDE (patient_id)
 FROM ({patients_of("lab_archive")})
 UNION ALL BY NAME
 SELECT 'test_type' AS summary, test_type AS group_key, * EXCLUDE (test_type)
-FROM ({_volume("lab_archive", "test_type")})
+FROM ({volume_of("lab_archive", "test_type")})
 """
 
 FACT_RUNS = f"""
@@ -101,7 +101,7 @@ UNION ALL BY NAME
 SELECT *, true AS is_new FROM ({SILVER}) ANTI JOIN lab_archive USING (lab_result_id))
 """
 
-BACKFILLED_DAYS = _volume(
+BACKFILLED_DAYS = volume_of(
     _OLD_AND_NEW,
     "result_date",
     also="""CASE WHEN bool_and(is_new) THEN 'added' WHEN bool_or(is_new) THEN 'refreshed'

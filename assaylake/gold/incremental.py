@@ -1,16 +1,18 @@
 """Keeping the stored fact current without rebuilding it.
 
 The stored rows keep the columns that rank a result's versions. A merge is then a maximum over
-versions, which gives the same table however the input is batched, ordered or repeated.
+versions, which gives the same table however the input is batched, ordered or repeated. A fact that
+was built from Silver is merged into as it is: its rows count as the archive.
 """
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField
 
 from assaylake.functions import times
-from assaylake.gold.fact import FACT_COLUMNS, with_turnaround
+from assaylake.gold.fact import FACT_COLUMNS, build_fact, with_turnaround
 from assaylake.operators.dedup import keep_last
 from assaylake.schemas import SOURCE_ORDER
 from assaylake.session import materialize
@@ -24,6 +26,11 @@ ARCHIVE, FEED = "archive", "feed"
 
 _KEY = ["lab_result_id"]
 _PRECEDENCE = ("completed_time", "origin", *SOURCE_ORDER)
+_RANKING_FIELDS = (
+    StructField("origin", StringType(), metadata={"EXISTS_DEFAULT": f"'{ARCHIVE}'"}),
+    StructField("src_file", StringType()),
+    StructField("src_row", LongType()),
+)
 
 
 def fact_versions(rows: DataFrame, origin: str, *also: str) -> DataFrame:
@@ -39,6 +46,8 @@ def winning_versions(versions: DataFrame, *per: str) -> DataFrame:
 
 def merge_facts(table: StoredTable, winners: DataFrame, marks: Marks | None = None) -> None:
     """Merge stored or cached `winning_versions` into the fact."""
+    if table.exists():
+        table.add_columns(_RANKING_FIELDS)
     table.upsert(winners, _KEY, winning_versions, marks)
 
 
@@ -46,7 +55,8 @@ def start_fact(silver: DataFrame, target: str) -> None:
     """Create the fact at `target` from stored Silver, unless it exists."""
     table = StoredTable(silver.sparkSession, target)
     if not table.exists():
-        merge_facts(table, winning_versions(fact_versions(silver, ARCHIVE)))
+        build_fact(silver, target)
+        table.add_columns(_RANKING_FIELDS)
 
 
 def merge_feed_by_month(feed: DataFrame, target: str) -> list[str]:

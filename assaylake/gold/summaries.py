@@ -14,6 +14,9 @@ from assaylake.schemas import LAB_TIMES, MissingColumnsError
 from assaylake.session import materialize
 from assaylake.sources.stored import StoredTable
 
+# The daily summary is stored in runs of consecutive dates, so that a backfill rewrites few others.
+DAYS_PER_FILE = 16
+
 _MEASURED = ("lab_result_id", "patient_id", "result_value", "result_date", *LAB_TIMES)
 
 
@@ -85,8 +88,10 @@ def store_summary(summary: DataFrame, target: str, of_rows: DataFrame) -> DataFr
     """
     if of_rows.isEmpty():
         return summary
-    table = StoredTable(summary.sparkSession, target, "csv")
-    return table.overwrite(summary.orderBy(summary.columns[0]))
+    key = summary.columns[0]
+    rows_per_file = DAYS_PER_FILE if key == "result_date" else None
+    table = StoredTable(summary.sparkSession, target, "csv", rows_per_file)
+    return table.overwrite(summary.orderBy(key))
 
 
 def refresh_days(history: DataFrame, arrivals: DataFrame, target: str) -> DataFrame:
@@ -104,9 +109,9 @@ def refresh_days(history: DataFrame, arrivals: DataFrame, target: str) -> DataFr
     dates = [day for (day,) in touched.select(F.col("result_date").cast("string")).collect()]
     earlier = history.where(F.col("result_date").isin(dates)).select(*_MEASURED)
 
-    table = StoredTable(history.sparkSession, target)
+    table = StoredTable(history.sparkSession, target, "csv", DAYS_PER_FILE)
     if not table.exists():
-        table.overwrite(by_day(history))
+        table.overwrite(by_day(history).orderBy("result_date"))
     stored = table.read().select("result_date", F.lit("refreshed").alias("state"))
-    table.replace(touched, by_day(earlier.unionByName(new)))
+    table.replace(touched, materialize(by_day(earlier.unionByName(new)).orderBy("result_date")))
     return touched.join(stored, "result_date", "left").fillna({"state": "added"})

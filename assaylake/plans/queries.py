@@ -2,22 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaylake.bronze.landing import adopt_lab_feed
-from assaylake.plans.refresh import BRONZE, refresh_lakehouse, refresh_silver
-from assaylake.schemas import LAB_FEED_NAME
+from assaylake.gold.layer import build_gold
+from assaylake.plans import refresh
+from assaylake.plans.publish import describe_publications, publish_lakehouse
+from assaylake.schemas import API_FEED_NAME, LAB_CELLS, LAB_FEED_NAME, STOCK_CELLS
 from assaylake.session import scratch_folder
-from assaylake.sources.tables import delivered_files, read_table
+from assaylake.silver.api import typed_cells
+from assaylake.silver.lab import clean_lab
+from assaylake.sources.landed import LandedRecords
+from assaylake.sources.stored import StoredTable
+from assaylake.sources.tables import offered_files, read_table
 
 
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every table after a full refresh with quarantine, and the gate's verdict."""
     root = scratch_folder(spark, "lakehouse")
-    adopt_lab_feed(read_table(spark, data_dir, "lab_feed"), f"{root}/{BRONZE}")
-    files = delivered_files(spark, data_dir, LAB_FEED_NAME)
-    return refresh_lakehouse(files, root, quarantine=True).report
+    feed = read_table(spark, data_dir, "lab_feed")
+    LandedRecords(spark, f"{root}/{refresh.BRONZE}").adopt(feed, LAB_CELLS)
+    files = offered_files(spark, data_dir, LAB_FEED_NAME)
+    return refresh.refresh_lakehouse(files, root, quarantine=True).report
+
+
+def api_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every filled cell of the typed API feed, after its files were landed and cleaned."""
+    root = scratch_folder(spark, "lakehouse")
+    feed = read_table(spark, data_dir, "drug_feed")
+    LandedRecords(spark, f"{root}/{refresh.BRONZE_API}").adopt(feed, STOCK_CELLS)
+    return typed_cells(refresh.refresh_api(offered_files(spark, data_dir, API_FEED_NAME), root))
+
+
+def lakehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns at each published path, after the archive and then the feed were published."""
+    root, target = scratch_folder(spark, "lakehouse"), scratch_folder(spark, "published")
+    archive, feed = (read_table(spark, data_dir, name) for name in ("lab_archive", "lab_feed"))
+    for rows in (archive, clean_lab(feed)):
+        silver = StoredTable(spark, f"{root}/{refresh.SILVER}").overwrite(rows)
+        build_gold(silver, f"{root}/{refresh.GOLD}")
+        published = publish_lakehouse(spark, root, target)
+    return describe_publications(spark, published)
 
 
 def silver_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stage of a Silver refresh under the strict gate ended."""
     lab, api = (read_table(spark, data_dir, name) for name in ("lab_feed", "drug_feed"))
-    return refresh_silver(lab, api, scratch_folder(spark, "lakehouse")).report
+    return refresh.refresh_silver(lab, api, scratch_folder(spark, "lakehouse")).report

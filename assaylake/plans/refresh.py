@@ -13,20 +13,21 @@ from assaylake.bronze.landing import land_replacing
 from assaylake.functions import turnaround
 from assaylake.gold.layer import GOLD_TABLES, build_gold
 from assaylake.quality.gate import GateFailure, first_failure
+from assaylake.schemas import STOCK_CELLS
 from assaylake.session import materialize, run_together, small_frame
 from assaylake.silver import api
 from assaylake.silver.lab import clean_lab
-from assaylake.sources.deliveries import CsvFiles
+from assaylake.sources.landed import LandedRecords
 from assaylake.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
 # The layout of a lakehouse, relative to its root.
-INCOMING = "incoming/lab_results"
-BRONZE = "bronze/lab_results"
+INCOMING, INCOMING_API = "incoming/lab_results", "incoming/api"
+BRONZE, BRONZE_API = "bronze/lab_results", "bronze/api"
 QUARANTINE = "quarantine/lab_results"
 SILVER = "silver/lab_results"
-SILVER_API = "silver/api"
+SILVER_API_CSV, SILVER_API = "silver/api_csv", "silver/api"
 GOLD = "gold"
 
 
@@ -51,14 +52,29 @@ def publish_if_valid(rows: DataFrame, target: str) -> tuple[DataFrame, GateFailu
     return staged, failure
 
 
-def refresh_lakehouse(files: CsvFiles, root: str, quarantine: bool = False) -> Outcome:
-    """Land the lab `files`, rebuild Silver and, if it passes the gate, all of Gold.
+def refresh_api(deliveries: DataFrame, root: str) -> DataFrame:
+    """Land API files of any columns, and rebuild the feed's Silver. Returns the typed table."""
+    return _rebuild_api(land_replacing(deliveries, f"{root}/{BRONZE_API}", STOCK_CELLS), root)
+
+
+def _rebuild_api(bronze: DataFrame, root: str) -> DataFrame:
+    as_csv = api.build_silver_api(bronze, f"{root}/{SILVER_API_CSV}")
+    return api.convert_to_parquet(as_csv, f"{root}/{SILVER_API}")
+
+
+def refresh_lakehouse(
+    deliveries: DataFrame,
+    root: str,
+    quarantine: bool = False,
+    api_deliveries: DataFrame | None = None,
+) -> Outcome:
+    """Land the deliveries, rebuild Silver and, if it passes the gate, Gold and the API's Silver.
 
     With `quarantine`, results completed before collection move to a table of their own instead
     of failing the gate. The report has every table's rows after the run.
     """
-    spark = files.files.sparkSession
-    cleaned = clean_lab(land_replacing(files, f"{root}/{BRONZE}"))
+    spark = deliveries.sparkSession
+    cleaned = clean_lab(land_replacing(deliveries, f"{root}/{BRONZE}"))
     if quarantine:
         cleaned = materialize(cleaned)
         impossible = cleaned.where(turnaround.is_negative())
@@ -68,11 +84,17 @@ def refresh_lakehouse(files: CsvFiles, root: str, quarantine: bool = False) -> O
     if not failure:
         build_gold(silver, f"{root}/{GOLD}")
 
-    places = {"bronze": BRONZE, "quarantine": QUARANTINE, "silver": SILVER}
+    tables = {"bronze": LandedRecords(spark, f"{root}/{BRONZE}")}
+    places = {"quarantine": QUARANTINE, "silver": SILVER}
     places |= {name: f"{GOLD}/{name}" for name in GOLD_TABLES}
-    counts = run_together(
-        spark, {name: StoredTable(spark, f"{root}/{place}").count for name, place in places.items()}
-    )
+    if api_deliveries is not None:
+        api_bronze = land_replacing(api_deliveries, f"{root}/{BRONZE_API}", STOCK_CELLS)
+        if not failure:
+            _rebuild_api(api_bronze, root)
+        tables["bronze_api"] = LandedRecords(spark, f"{root}/{BRONZE_API}")
+        places["silver_api"] = SILVER_API
+    tables |= {name: StoredTable(spark, f"{root}/{place}") for name, place in places.items()}
+    counts = run_together(spark, {name: table.count for name, table in tables.items()})
     report = [(name, count, failure is None) for name, count in counts.items()]
     layout = "table_name string, row_count bigint, gate_passed boolean"
     return Outcome(small_frame(spark, report, layout), failure)
@@ -94,8 +116,7 @@ def refresh_silver(lab_bronze: DataFrame, api_bronze: DataFrame, root: str) -> O
             ("api_preview", "skipped", None),
         ]
     else:
-        cleaned = materialize(api.clean_feed(api_bronze))
-        typed = api.convert_to_parquet(cleaned, f"{root}/{SILVER_API}")
+        typed = _rebuild_api(api_bronze, root)
         first_rows = api.preview(typed)
         stages += [
             ("gate", "done", 0),

@@ -1,10 +1,13 @@
 """The checks that Silver must pass before anything is built on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylake.functions import turnaround
 from assaylake.schemas import LAB_TIMES, SILVER_COLUMNS, SOURCE_ORDER
+from assaylake.sources.folders import ABSENT_COLUMNS
 
 GATE_COLUMNS = tuple(name for name in SILVER_COLUMNS if name != "unit")
 
@@ -12,9 +15,12 @@ GATE_COLUMNS = tuple(name for name in SILVER_COLUMNS if name != "unit")
 class GateFailure(RuntimeError):
     """The first check that Silver failed."""
 
-    def __init__(self, check_name: str, violations: int):
+    def __init__(self, check_name: str, violations: int, columns: Sequence[str] = ()):
         self.check_name, self.violations = check_name, violations
-        super().__init__(f"Silver failed the check {check_name} with {violations} violation(s)")
+        named = f": {', '.join(columns)}" if columns else ""
+        super().__init__(
+            f"Silver failed the check {check_name} with {violations} violation(s){named}"
+        )
 
 
 def lacks_patient() -> Column:
@@ -22,9 +28,21 @@ def lacks_patient() -> Column:
     return F.col("patient_id").isNull()
 
 
+def _lacking(silver: DataFrame) -> Column:
+    """The aggregate list of required columns that the table, or any row's own file, lacks."""
+
+    def is_lacking(name: str) -> Column:
+        if name in silver.columns and ABSENT_COLUMNS in silver.columns:
+            return F.bool_or(F.array_contains(ABSENT_COLUMNS, name))
+        return F.lit(name not in silver.columns)
+
+    return F.array_compact(F.array(*(F.when(is_lacking(name), name) for name in GATE_COLUMNS)))
+
+
 def gate_report(silver: DataFrame) -> DataFrame:
     """All four checks, counted in one scan. The first one that fails is `blocking`.
 
+    A folder that was read with `GATE_COLUMNS` watched has the columns of each file checked.
     A row check whose column is absent counts nothing; the column check has failed before it.
     """
     absent = set(GATE_COLUMNS) - set(silver.columns)
@@ -34,7 +52,7 @@ def gate_report(silver: DataFrame) -> DataFrame:
 
     checks = {
         "not_empty": F.count("*") == 0,
-        "required_columns": F.lit(len(absent)),
+        "required_columns": F.size(_lacking(silver)),
         "patient_id_not_null": rows_where(lacks_patient(), "patient_id"),
         "time_order": rows_where(turnaround.is_negative(), *LAB_TIMES),
     }
@@ -53,7 +71,11 @@ def gate_report(silver: DataFrame) -> DataFrame:
 def first_failure(silver: DataFrame) -> GateFailure | None:
     """Run the gate, and return the failure that blocks later stages, if there is one."""
     blocking = gate_report(silver).where("blocking").first()
-    return GateFailure(blocking.check_name, blocking.violations) if blocking else None
+    if not blocking:
+        return None
+    lacks_columns = blocking.check_name == "required_columns"
+    columns = silver.agg(_lacking(silver)).first()[0] if lacks_columns else ()
+    return GateFailure(blocking.check_name, blocking.violations, columns)
 
 
 def completed_before_collection(typed: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ STOCK_CELLS = (
     "updated_at",
 )
 
+FEED_CELLS = {LAB_FEED_NAME: LAB_CELLS, API_FEED_NAME: STOCK_CELLS}
+
 # A DataFrame has no row order, so "first" and "last" are always decided by columns.
 SOURCE_ORDER = ("src_file", "src_row")
 ARRIVAL_ORDER = ("landed_at", *SOURCE_ORDER)

@@ -1,5 +1,6 @@
 """What the Silver jobs return, as DuckDB SQL for the tests to compare with."""
 
+from assaylake.bronze.duckdb_sql import REPLACED_BRONZE
 from assaylake.functions.duckdb_sql import (
     lab_date,
     lab_time,
@@ -10,6 +11,7 @@ from assaylake.functions.duckdb_sql import (
     texts,
 )
 from assaylake.schemas import LAB_CELLS, LAB_KEYS, LAB_OPTIONAL, LAB_REQUIRED, STOCK_CELLS
+from assaylake.silver.changes import COMPARED
 from assaylake.sources.duckdb_sql import ACCEPTED_RECORDS, named_cells
 
 HAS_KEYS = "(" + " AND ".join(f"{name} IS NOT NULL" for name in LAB_KEYS) + ")"
@@ -179,3 +181,22 @@ SELECT * FROM (
 QUALIFY row_number() OVER (
     PARTITION BY {", ".join(LAB_CELLS)}, result_date ORDER BY src_file DESC, src_row DESC) = 1
 """
+
+_USABLE_BRONZE = f"SELECT * FROM ({typed_lab(f'({REPLACED_BRONZE})')}) WHERE {HAS_KEYS}"
+_DIFFERING = ", ".join(
+    f"CASE WHEN earlier.{name} IS DISTINCT FROM later.{name} THEN '{name}' END" for name in COMPARED
+)
+_SHOWN = ", ".join(
+    f"if(later.lab_result_id IS NULL, earlier.{name}, later.{name}) AS {name}" for name in COMPARED
+)
+
+SILVER_CHANGES = f"""
+SELECT lab_result_id,
+       CASE WHEN earlier.lab_result_id IS NULL THEN 'insert'
+            WHEN later.lab_result_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       CASE WHEN change_type = 'update' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns,
+       {_SHOWN}
+FROM ({SILVER}) earlier
+FULL JOIN ({one_per_result(_USABLE_BRONZE, "src_file, src_row")}) later USING (lab_result_id)
+WHERE changed_columns IS DISTINCT FROM ''
+"""

@@ -10,26 +10,25 @@ from assaylake.functions import cells
 from assaylake.operators.dedup import keep_first
 from assaylake.operators.frames import union_by_name
 from assaylake.operators.inference import NUMERIC_TYPES, comparable_number, inferred_type
-from assaylake.schemas import (
-    LAB_CELLS,
-    LAB_KEYS,
-    LAB_REQUIRED,
-    LINEAGE,
-    RECORD_ORDER,
-    require_columns,
-)
+from assaylake.operators.skew import lookup
+from assaylake.schemas import LAB_CELLS, LAB_REQUIRED, RECORD_ORDER, require_columns
 from assaylake.session import materialize, run_together, shuffle_partitions
 from assaylake.silver.lab import clean_lab
 from assaylake.sources.csv_format import csv_writer
-from assaylake.sources.deliveries import OTHER_CELLS, CsvFiles, filled_cells, names_collide
+from assaylake.sources.deliveries import (
+    OTHER_CELLS,
+    CsvFiles,
+    filled_cells,
+    names_collide,
+    spread_cells,
+    surplus_cells,
+)
 from assaylake.sources.stored import StoredTable
 
-# A per-file output is cut into pieces of this many input records, each with the header.
-RECORDS_PER_OUTPUT = 250_000
+# One task writes the part of an output that comes from this many input records.
+RECORDS_PER_PART = 250_000
 _OUTPUTS_PER_TASK = 8
 
-_RESERVED_NAMES = LINEAGE | {"result_date", OTHER_CELLS}
-
 
 def build_silver_lab_from_files(files: CsvFiles, target: str, rejects: str) -> DataFrame:
     """Replace Silver with each result's first usable record, and `rejects` with unusable ones.
@@ -37,14 +36,12 @@ def build_silver_lab_from_files(files: CsvFiles, target: str, rejects: str) -> D
     A required column may be absent from some files but not from all. Every further column is
     kept; one whose name the table uses for itself gets the prefix `delivered `.
     """
-    names = files.column_names(having=LAB_KEYS)
-    if not set(LAB_REQUIRED) <= set(names):
-        require_columns(files.column_names(), LAB_REQUIRED)
-    extras = [
-        F.col(OTHER_CELLS)[name].alias(f"delivered {name}" if name in _RESERVED_NAMES else name)
-        for name in names
-        if name not in LAB_CELLS
-    ]
+    names, others = files.column_names(), F.col(OTHER_CELLS)
+    require_columns(names, LAB_REQUIRED)
+    extras = spread_cells(
+        others, [name for name in names if name not in LAB_CELLS], ["result_date"]
+    )
+    extras += surplus_cells(others, names)
     records = files.aligned(LAB_CELLS).select(*LAB_CELLS, *extras, *RECORD_ORDER)
     spark = records.sparkSession
     written = run_together(
@@ -67,7 +64,7 @@ def strict_records(files: CsvFiles) -> DataFrame:
     return (
         files.accepted()
         .where(is_full & ~has_gap)
-        .groupBy("drop_id", "file_name", "header", "cells")
+        .groupBy("drop_id", "file_name", "cells")
         .agg(F.min("record_no").alias("record_no"))
     )
 
@@ -76,47 +73,52 @@ def clean_per_file(files: CsvFiles, target: str) -> tuple[DataFrame, DataFrame]:
     """Write the `strict_records` of each file as a CSV output with its own normalized header.
 
     An output is a folder that carries the file's name and delivery id, inside a new folder of
-    `target` for every run. A file that lost all its records keeps its header. Headers are written
-    as ordinary rows, so one Spark write serves all files with the same number of columns.
+    `target` for every run. It has one part, or several in order if the file is large, each with the
+    header. A file that lost all its records keeps its header. Headers are written as ordinary rows,
+    so one Spark write serves all files with the same number of columns.
 
     Returns the kept records, and `drop_id`, `file_name` and `path` of every output.
     """
     spark = files.files.sparkSession
-    lines = materialize(_output_lines(files), partition_by=["columns"])
+    headers = materialize(files.files.where((F.size("header") > 0) & ~names_collide()))
+    records = materialize(_placed(strict_records(files)), partition_by=["columns"])
     run = f"{target}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
-
-    def write(width: int, outputs: int) -> None:
+    last_parts = records.where("part > 0").groupBy("drop_id").agg(F.max("part").alias("last_part"))
+    tops = headers.withColumns({"cells": F.col("header"), "record_no": F.lit(0)})
+    outputs = materialize(_placed(tops).join(last_parts, "drop_id", "left").fillna(0, "last_part"))
+    tops = outputs.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+
+    def write(width: int, count: int, last_part: int) -> None:
+        first_tasks = min(shuffle_partitions(spark), count // _OUTPUTS_PER_TASK + 1)
+        task = (F.pmod(F.hash("drop_id"), F.lit(first_tasks)) + F.col("part")).cast("int")
         in_order = (
-            lines.where(F.col("columns") == width)
-            .repartition(min(shuffle_partitions(spark), outputs // _OUTPUTS_PER_TASK + 1), "file")
+            union_by_name([records, tops.select(*records.columns)])
+            .where(F.col("columns") == width)
+            .repartitionById(first_tasks + last_part, task)
+            .withColumn("file", _output_name())
             .sortWithinPartitions("file", "record_no")
             .select("file", *(F.col("cells")[place] for place in range(width)))
         )
         csv_writer(in_order).partitionBy("file").csv(f"{run}/columns={width}", header=False)
 
-    is_header = F.col("record_no") == 0
-    widths = lines.where(is_header).groupBy("columns").count().collect()
+    widths = outputs.groupBy("columns").agg(F.count("*"), F.max("last_part")).collect()
     run_together(spark, {str(width): functools.partial(write, *width) for width in widths})
 
-    path = F.concat(F.lit(f"{run}/columns="), "columns", F.lit("/file="), "file").alias("path")
-    return lines.where(~is_header), lines.where(is_header).select("drop_id", "file_name", path)
+    path = F.concat(F.lit(f"{run}/columns="), "columns", F.lit("/file="), _output_name())
+    kept = lookup(
+        records, headers.select("drop_id", "header"), ["drop_id"], spread_by=["record_no"]
+    )
+    return kept, outputs.select("drop_id", "file_name", path.alias("path"))
 
 
-def _output_lines(files: CsvFiles) -> DataFrame:
-    """The kept records and, with the number 0, a header for each output `file`."""
-    piece = F.floor((F.col("record_no") - 1) / RECORDS_PER_OUTPUT)
-    records = strict_records(files).withColumn("piece", piece)
-    readable = files.files.where((F.size("header") > 0) & ~names_collide())
-    headers = (
-        union_by_name([readable.withColumn("piece", F.lit(0)), records.where("piece > 0")])
-        .select("drop_id", "file_name", "piece", F.col("header").alias("cells"))
-        .distinct()
-        .withColumn("record_no", F.lit(0))
-    )
+def _placed(lines: DataFrame) -> DataFrame:
+    part = F.floor(F.greatest(F.col("record_no") - 1, F.lit(0)) / RECORDS_PER_PART)
+    return lines.withColumns({"part": part, "columns": F.size("cells")})
+
+
+def _output_name() -> Column:
     stem = F.regexp_replace(F.regexp_replace("file_name", r"\.csv\z", ""), r"[^\w.-]", "_")
-    name = [F.substring(stem, 1, 180), "drop_id", F.nullif("piece", F.lit(0)), F.lit("csv")]
-    placed = {"file": F.concat_ws(".", *name), "columns": F.size("cells")}
-    return union_by_name([records, headers]).withColumns(placed)
+    return F.concat_ws(".", F.substring(stem, 1, 180), "drop_id", F.lit("csv"))
 
 
 def clean_any_schema(files: CsvFiles) -> DataFrame:
@@ -148,6 +150,7 @@ def build_silver_any_schema(files: CsvFiles, target: str) -> DataFrame:
     names = files.column_names()
     records = materialize(clean_any_schema(files))
     if names:
-        wide = records.select(*(F.col("cells")[name].alias(name) for name in names))
+        named = (F.col("cells")[name].alias(name) for name in names)
+        wide = records.select(*named, *surplus_cells(F.col("cells"), names))
         StoredTable(records.sparkSession, target, "csv").overwrite(wide)
     return records

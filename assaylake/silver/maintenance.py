@@ -1,5 +1,7 @@
 """Keeping a stored Silver table current and compact."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
@@ -7,12 +9,16 @@ from pyspark.sql.types import MapType
 from assaylake.functions.cells import without_nan
 from assaylake.functions.names import column
 from assaylake.operators.dedup import keep_last
-from assaylake.schemas import SOURCE_ORDER, data_columns
+from assaylake.schemas import LAB_FEED_NAME, SOURCE_ORDER, data_columns
 from assaylake.session import materialize
 from assaylake.silver.lab import VERSION_ORDER, has_keys
 from assaylake.silver.reading import read_silver
+from assaylake.sources.filesystem import place_files
+from assaylake.sources.incoming import list_deliveries
 from assaylake.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 _KEY = ["lab_result_id"]
 
 
@@ -64,6 +70,32 @@ def without_copies(silver: DataFrame) -> DataFrame:
 def compact_silver(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite the Silver at `path`, under the same name, without exact copies.
 
-    A plain folder becomes a stored table; its own files stay where they are but are no longer read.
+    A plain folder becomes a stored table. Its files stay where they are, and the table notes that
+    it has taken over their rows. Files that are added later are read together with the table.
+    """
+    table = StoredTable(spark, path)
+    # Noted before the folder is read, so that a file that arrives meanwhile is never hidden.
+    absorbed = table.plain_files()
+    return table.overwrite(without_copies(read_silver(spark, path)), absorbed)
+
+
+def land_parquet(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy the Parquet files under `source`, byte for byte, to the same names under `target`.
+
+    A stored file of that name is replaced whole, and all others stay. Returns each landed
+    `file_name` with its `status`, added or replaced. Fails if no file is offered, or if one has a
+    name whose rows a compaction has mixed with others.
     """
-    return StoredTable(spark, path).overwrite(without_copies(read_silver(spark, path)))
+    offered = list_deliveries(spark, source, LAB_FEED_NAME, ".parquet").select("path", "file_name")
+    version = StoredTable(spark, target).current()
+    if version and (mixed := offered.where(F.col("file_name").isin(*version.absorbed)).first()):
+        raise FileExistsError(f"{mixed.file_name} was compacted into {target}; give it a new name")
+    try:
+        stored = list_deliveries(spark, target, LAB_FEED_NAME, ".parquet")
+    except FileNotFoundError:
+        stored = offered.limit(0)
+    held = stored.select("file_name", F.lit("replaced").alias("status"))
+    landed = materialize(offered.join(held, "file_name", "left").fillna({"status": "added"}))
+    place_files(landed, target)
+    log.info("Landed %d Parquet files in %s", landed.count(), target)
+    return landed.drop("path")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assaylake.bronze.landing import land_replacing
 from assaylake.functions.names import column
 from assaylake.schemas import (
     API_FEED_NAME,
+    LAB_CELLS,
     LAB_FEED_NAME,
     LAB_OPTIONAL,
     LAB_REQUIRED,
@@ -14,12 +16,13 @@ from assaylake.schemas import (
     SOURCE_ORDER,
     data_columns,
 )
-from assaylake.session import scratch_folder
-from assaylake.silver import api, files, lab, maintenance
-from assaylake.sources.deliveries import cell
+from assaylake.session import run_together, scratch_folder
+from assaylake.silver import api, changes, files, lab, maintenance
+from assaylake.sources.deliveries import OTHER_CELLS, cell
 from assaylake.sources.folders import read_csv_dataset
+from assaylake.sources.landed import LandedRecords
 from assaylake.sources.stored import StoredTable
-from assaylake.sources.tables import delivered_files, read_table
+from assaylake.sources.tables import delivered_files, offered_files, read_table
 
 
 def coerce_lab_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +49,10 @@ def silver_lab_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "silver-lab"),
         scratch_folder(spark, "rejected-records"),
     )
-    extras = [column(name) for name in data_columns(silver.columns) if name not in SILVER_COLUMNS]
-    extra_cells = F.size(F.array_compact(F.array(*extras)))
+    extras = set(data_columns(silver.columns)) - {*SILVER_COLUMNS, OTHER_CELLS}
+    extra_cells = F.size(F.array_compact(F.array(*map(column, sorted(extras)))))
+    if OTHER_CELLS in silver.columns:
+        extra_cells += F.greatest(F.size(OTHER_CELLS), F.lit(0))
     return silver.select(*SILVER_COLUMNS, extra_cells.alias("extra_cells"), *RECORD_ORDER)
 
 
@@ -102,3 +107,19 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     table = StoredTable.scratch(spark, "silver-lab")
     table.overwrite(read_table(spark, data_dir, "lab_archive"))
     return maintenance.compact_silver(spark, table.path)
+
+
+def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes that the delivered lab files bring to stored Silver."""
+    bronze, silver, log = (scratch_folder(spark, name) for name in ("bronze", "silver", "changes"))
+    feed = read_table(spark, data_dir, "lab_feed")
+    run_together(
+        spark,
+        {
+            bronze: lambda: LandedRecords(spark, bronze).adopt(feed, LAB_CELLS),
+            silver: lambda: lab.build_silver_lab(feed.drop("landed_at"), silver),
+        },
+    )
+    land_replacing(offered_files(spark, data_dir, LAB_FEED_NAME), bronze)
+    logged = changes.carry_changes(spark, bronze, silver, log)
+    return logged.select("lab_result_id", "change_type", "changed_columns", *changes.COMPARED)

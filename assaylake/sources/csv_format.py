@@ -3,6 +3,7 @@
 Spark's defaults trim white space, escape with backslashes and cut times to milliseconds.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,7 +23,7 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 # With a null marker that occurs nowhere, the reader tells a quoted empty text from a null.
-_UNUSED_NULL_MARKER = "\x00null\x00"
+_UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -50,23 +51,9 @@ def flatten(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(column(name)) for name in nested})
 
 
-def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    schema: StructType | None = None,
-    line_end: str | None = "\n",
-) -> DataFrame:
-    """Read CSV files of one layout. A record that does not fit fails the job.
-
-    With a `schema`, cells are taken by position and headers are skipped. Without one, all columns
-    are text and every file's header must be the same. `line_end=None` detects LF or CRLF, at the
-    price of turning the CRLF inside quoted cells into LF.
-    """
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType) -> DataFrame:
+    """Read files that `csv_writer` wrote, by position. A record that does not fit fails the job."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=schema is not None)
-    if schema is None:
-        # Spark's multi-line header reader cannot open a file whose name needed escaping.
-        is_plain = not any("\\" in path for path in paths)
-        schema = reader.csv(paths, multiLine=is_plain, lineSep=line_end).schema
     null_marker = _UNUSED_NULL_MARKER if len(schema) > 1 else ""
-    return reader.csv(paths, schema, multiLine=True, lineSep=line_end, nullValue=null_marker)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", nullValue=null_marker)
+    return reader.csv(paths, schema, multiLine=True, lineSep="\n")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylake.functions import cells, csv_text
 from assaylake.operators.frames import compute_once
+from assaylake.schemas import LINEAGE
 
 FILE_COLUMNS = ("drop_id", "file_name", "dropped_at")
 OTHER_CELLS = "other_cells"
@@ -22,8 +23,10 @@ OTHER_CELLS = "other_cells"
 LARGE_BODY_BYTES = 4 * 2**20
 RECORDS_PER_PIECE = 5_000
 
-# Beyond this the headers are surely data, and Spark's CSV reader could not read the result.
-MAX_COLUMNS = 20_000
+# A wide table has this many columns at most. Cells under rarer names share the map `other_cells`.
+MAX_COLUMNS = 1_000
+
+_RESERVED_NAMES = LINEAGE | {OTHER_CELLS}
 
 
 def is_csv(feed: str | None = None) -> Column:
@@ -72,9 +75,6 @@ class CsvFiles:
         files = deliveries.select(*FILE_COLUMNS, csv_text.header(body).alias("header"))
         return cls(files, whole(deliveries.where(~is_large)).unionByName(spread))
 
-    def union(self, other: CsvFiles) -> CsvFiles:
-        return CsvFiles(self.files.unionByName(other.files), self.pieces.unionByName(other.pieces))
-
     def records(self) -> DataFrame:
         """Every record after the header, with its `record_no`, the `record` and its `cells`."""
         return _records(self.pieces)
@@ -116,21 +116,40 @@ class CsvFiles:
             F.when(F.col("has_others"), others).alias(OTHER_CELLS),
         )
 
-    def column_names(self, having: Sequence[str] = ()) -> list[str]:
-        """The header names of the usable files, or only of those `having` certain columns."""
+    def column_names(self) -> list[str]:
+        """The `widespread_names` in the headers of the usable files."""
         usable = compute_once(self.files, header=F.col("header")).where(~names_collide())
-        for name in having:
-            usable = usable.where(F.array_contains("header", name))
-        names = (
-            usable.select(F.posexplode("header").alias("place", "name"))
-            .groupBy("name")
-            .agg(F.avg("place").alias("place"))
-            .orderBy("place", "name")
-            .take(MAX_COLUMNS + 1)
-        )
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The files have more than {MAX_COLUMNS} different column names")
-        return [row.name for row in names]
+        return widespread_names(usable, F.col("header"))
+
+
+def widespread_names(rows: DataFrame, names: Column) -> list[str]:
+    """The `MAX_COLUMNS` commonest entries of the lists `names`, in their usual order."""
+    counted = (
+        rows.select(F.posexplode(names).alias("place", "name"))
+        .groupBy("name")
+        .agg(F.avg("place").alias("place"), F.count("*").alias("uses"))
+        .orderBy(F.desc("uses"), "place", "name")
+        .take(MAX_COLUMNS)
+    )
+    return [name for _, name in sorted((row.place, row.name) for row in counted)]
+
+
+def surplus_cells(named_cells: Column, names: Sequence[str]) -> list[Column]:
+    """If `names` may not be all there are, `other_cells` with the cells that they leave out."""
+    if len(names) < MAX_COLUMNS:
+        return []
+    surplus = F.map_filter(named_cells, lambda name, _: ~name.isin(*names))
+    return [F.when(F.size(surplus) > 0, surplus).alias(OTHER_CELLS)]
+
+
+def spread_cells(
+    named_cells: Column, names: Sequence[str], taken: Sequence[str] = ()
+) -> list[Column]:
+    """A column for each of `names` in a map; `delivered ` goes before a reserved name."""
+    reserved = _RESERVED_NAMES.union(taken)
+    return [
+        named_cells[name].alias(f"delivered {name}" if name in reserved else name) for name in names
+    ]
 
 
 def _records(pieces: DataFrame) -> DataFrame:

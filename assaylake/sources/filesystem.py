@@ -1,29 +1,41 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import contextlib
+import re
+import shutil
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
-    """A path on whatever storage the session is configured for. Nothing here deletes."""
+    """A path on whatever storage the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = self._hadoop("Path")(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
-    def modified_micros(self) -> int:
-        """When the file was last changed, in microseconds since 1970."""
-        return self._storage.getFileStatus(self._path).getModificationTime() * 1_000
+    def absolute(self) -> str:
+        return self._storage.makeQualified(self._path).toString()
+
+    def time_and_size(self) -> tuple[int, int]:
+        """When the file was last changed, in microseconds since 1970, and its bytes."""
+        status = self._storage.getFileStatus(self._path)
+        return status.getModificationTime() * 1_000, status.getLen()
 
     def make_folder(self) -> str:
         """Create this folder if it is absent, and return its absolute path."""
         self._storage.mkdirs(self._path)
-        return self._storage.makeQualified(self._path).toString()
+        return self.absolute()
 
     def matches(self) -> list[str]:
         """The paths that match this one as a pattern, in name order."""
@@ -34,25 +46,104 @@ class Location:
         found = self._matching()
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._storage.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def create(self, content: str | bytes) -> None:
         """Write a small file that appears complete or not at all. Fails if it is there already."""
-        draft = self._spark._jvm.org.apache.hadoop.fs.Path(
-            self._path.getParent(), f".draft-{uuid.uuid4().hex}"
-        )
+        draft = self._hadoop("Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._storage.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.exists() or not self._storage.rename(draft, self._path):
             raise FileExistsError(f"Another writer has created {self._path.toString()}")
 
+    def put_at(self, path: str) -> None:
+        """Make this staged file the content of the file `path`, in one step."""
+        target = self._hadoop("Path")(path)
+        self._storage.mkdirs(target.getParent())
+        if self._storage.exists(target):
+            options = self._hadoop("Options$Rename")
+            overwrite = self._spark.sparkContext._gateway.new_array(options, 1)
+            overwrite[0] = options.OVERWRITE
+            files = self._hadoop("FileContext").getFileContext(
+                self._storage.getUri(), self._storage.getConf()
+            )
+            files.rename(self._path, target, overwrite)
+        elif not self._storage.rename(self._path, target):
+            raise OSError(f"Could not write {path}")
+
     def _matching(self):
         return self._storage.globStatus(self._path) or []
+
+    def _hadoop(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches only `path`, for readers that take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def files_below(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Spark's listing of `folder`, which leaves out the names that start with `_` or `.`."""
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=pattern
+    )
+    return reader.load(literal_path(folder))
+
+
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of `files_below`; none if there is no such folder."""
+    if not Location(spark, folder).exists():
+        return []
+    return sorted(unquote(path) for path in files_below(spark, folder).inputFiles())
+
+
+@contextlib.contextmanager
+def staging_folder(spark: SparkSession, target: str) -> Iterator[str]:
+    """A new hidden folder inside `target`. It alone is removed again when the block ends."""
+    own = Location(spark, f"{target}/_staging-{uuid.uuid4().hex}")
+    try:
+        yield own.make_folder()
+    finally:
+        own._storage.delete(own._path, True)
+
+
+def copy_files(pairs: DataFrame) -> None:
+    """Stream the file in each row's first column to the path in its second, on the executors."""
+
+    def opened(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", path), safe="/:@"))
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.to_pylist():
+                (here, source), (there, target) = map(opened, pair.values())
+                with here.open_input_stream(source, compression=None) as content:
+                    with there.open_output_stream(target, compression=None) as written:
+                        shutil.copyfileobj(content, written, 1 << 23)
+            yield batch
+
+    dealt = pairs.toDF("source", "target")
+    dealt = dealt.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "source")
+    dealt.mapInArrow(copy, dealt.schema).count()
+
+
+def place_files(files: DataFrame, target: str) -> None:
+    """Copy each `path` to its `file_name` below `target`, where it appears whole or not at all."""
+    spark = files.sparkSession
+    with staging_folder(spark, target) as staging:
+        staged = F.concat(F.lit(f"{staging}/"), F.sha2("file_name", 256))
+        copy_files(files.select("path", staged))
+        for copied, name in files.select(staged, "file_name").toLocalIterator():
+            Location(spark, copied).put_at(f"{target}/{name}")

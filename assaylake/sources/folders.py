@@ -1,83 +1,69 @@
 """Reading folders that other tools filled: mixed formats, marker files and drifting columns."""
 
-import re
+import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from assaylake.operators.frames import normalize_columns
+from assaylake.functions.names import column
+from assaylake.operators.frames import normalize_columns, union_by_name
 from assaylake.schemas import SOURCE_ORDER
 from assaylake.sources.csv_format import read_csv
-from assaylake.sources.filesystem import Location
+from assaylake.sources.deliveries import CsvFiles, cell, filled_cells, surplus_cells
+from assaylake.sources.filesystem import list_files, literal_path
+from assaylake.sources.incoming import read_csv_paths
+from assaylake.sources.landed import LandedRecords
 from assaylake.sources.stored import StoredTable
 
 ABSENT_COLUMNS = "absent_columns"
 
-# No real row holds this date, so it can stand for "this file has no such column".
-_ABSENT_DATE = "-9999-01-01"
+_OWN_FILE, _OWN_ROW = "_own_file", "_own_row"
+# No real row holds these values, so they can stand for "this file has no such column".
+_ABSENT_VALUES = {
+    "string": uuid.uuid4().hex,
+    "double": "-1.2345678901234e300",
+    "bigint": "-9223372036854775807",
+    "int": "-2147483647",
+    **dict.fromkeys(("date", "timestamp", "timestamp_ntz"), "-9999-01-01"),
+}
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """All files under `folder`, but for the hidden ones whose names start with `_` or `.`."""
-    if not Location(spark, folder).exists():
-        return []
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return sorted(unquote(path) for path in listing.inputFiles())
-
-
-def data_files(
-    spark: SparkSession, folder: str, formats: Sequence[str] = ("parquet", "csv")
-) -> tuple[str, list[str]]:
-    """The first of `formats` that `folder` has files of, and all those files, ready to be read.
+def read_folder(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """All Parquet files of `folder`, or else all its CSV files as text; and which it was.
 
-    Suffixes match in any case, and names that contain `_success` in any case are markers.
+    Suffixes match in any case, and names that contain `_success` in any case are markers. Files
+    are aligned by column name.
     """
-    names = {path: path.rsplit("/", 1)[1].lower() for path in list_files(spark, folder)}
-    for file_format in formats:
-        paths = [
-            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-            for path, name in names.items()
-            if name.endswith(f".{file_format}") and "_success" not in name
-        ]
-        if paths:
-            return file_format, paths
-    raise FileNotFoundError(f"No {' or '.join(formats)} files under {folder}")
-
-
-def read_folder(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
-    """All Parquet files of `folder`, or else all its CSV files as text; and which it was."""
-    file_format, paths = data_files(spark, folder)
-    if file_format == "parquet":
-        return file_format, spark.read.option("mergeSchema", True).parquet(*paths)
-    rows = read_csv(spark, paths, line_end=None)
-    if not rows.columns:
-        raise ValueError(f"The CSV files under {folder} have no header")
-    return file_format, rows
+    file_format, paths = _data_files(list_files(spark, folder), folder)
+    return file_format, _without_origin(_READERS[file_format](spark, folder, paths, ()))
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The rows at `path`, be it a stored table, a plain folder or a single file."""
-    table = StoredTable(spark, path)
-    version = table.current()
-    return table.read(version) if version else read_folder(spark, table.path)[1]
+    """The rows at `path`, be it Bronze, a stored table, a plain folder or a single file.
+
+    Files that were put into a stored table's folder since it was written are read with it.
+    """
+    return union_by_name(map(_without_origin, _parts(spark, path, ())))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, watched: Sequence[str] = ()) -> DataFrame:
     """`read_dataset` under normalized names and with `src_file` and `src_row`.
 
-    Rows that do not carry these two get their own file and their place in it.
+    Rows that do not carry these two get their own file and their place in it, from 1. A column
+    that a file lacks is null, which hides whether a null was stored. So if any columns are
+    `watched`, the added array `absent_columns` names those of them that the row's file lacks.
     """
-    rows = read_dataset(spark, path)
-    if set(SOURCE_ORDER) <= set(rows.columns):
-        return normalize_columns(rows.withColumn("src_row", F.col("src_row").cast("bigint")))
-    has_row_index = "row_index" in rows.select("_metadata.*").columns
-    # A CSV file is read by one task from start to end, so increasing ids follow its lines.
-    place = F.col("_metadata.row_index") if has_row_index else F.monotonically_increasing_id()
-    lineage = {"src_file": F.col("_metadata.file_path"), "src_row": place + 1}
-    return normalize_columns(rows.withColumns(lineage))
+
+    def with_lineage(rows: DataFrame) -> DataFrame:
+        if not set(SOURCE_ORDER) <= set(rows.columns):
+            rows = rows.withColumns({"src_file": F.col(_OWN_FILE), "src_row": F.col(_OWN_ROW)})
+        rows = rows.withColumn("src_row", F.col("src_row").cast("bigint"))
+        return normalize_columns(rows.drop(_OWN_FILE, _OWN_ROW))
+
+    rows = union_by_name(map(with_lineage, _parts(spark, path, watched)))
+    return rows if watched else rows.drop(ABSENT_COLUMNS)
 
 
 def read_csv_dataset(
@@ -88,44 +74,122 @@ def read_csv_dataset(
     With `leading`, just the first columns instead, by position under these names and types.
     """
     table = StoredTable(spark, path)
-    if table.exists():
-        paths, line_end = table.data_paths(), "\n"
-    else:
-        paths, line_end = data_files(spark, table.path, ["csv"])[1], None
-    as_text = read_csv(spark, paths, line_end=line_end)
+    if not table.exists():
+        _, paths = _data_files(list_files(spark, table.path), table.path, ["csv"])
+        if leading is None:
+            return _without_origin(_read_csv(spark, table.path, paths, ()))
+        records = _well_formed(spark, table.path, paths).accepted()
+        values = (F.nullif(F.get("cells", place), F.lit("")) for place in range(len(leading)))
+        return records.select(
+            *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, leading))
+        )
+    as_text = [StructField(name, StringType()) for name in table.read().columns]
     if leading is None:
-        return as_text
-    places = range(len(leading), len(as_text.columns))
-    schema = StructType([*leading, *(StructField(f"_{place}", StringType()) for place in places)])
-    return read_csv(spark, paths, schema, line_end).select(*leading.names)
+        return read_csv(spark, table.data_paths(), StructType(as_text))
+    rest = [StructField(f"_{place}", StringType()) for place in range(len(leading), len(as_text))]
+    return read_csv(spark, table.data_paths(), StructType([*leading, *rest])).select(*leading.names)
 
 
-def read_evolving_parquet(spark: SparkSession, folder: str, watched: Sequence[str]) -> DataFrame:
-    """All Parquet files of `folder`, aligned by column name.
+def _parts(spark: SparkSession, path: str, watched: Sequence[str]) -> list[DataFrame]:
+    """What is stored at `path` and what lies there as plain files, each row with its origin."""
+    bronze, table = LandedRecords(spark, path), StoredTable(spark, path)
+    if bronze.exists():
+        return [_with_absences(bronze.read(), watched)]
+    version = table.current()
+    parts, loose = [], table.loose_files(version)
+    if version:
+        is_parquet = version.file_format == "parquet"
+        # A CSV file is read by one task from start to end, so increasing ids follow its records.
+        place = F.col("_metadata.row_index") if is_parquet else F.monotonically_increasing_id()
+        origin = {_OWN_FILE: F.col("_metadata.file_path"), _OWN_ROW: place + 1}
+        parts.append(_with_absences(table.read(version).withColumns(origin), watched))
+    try:
+        file_format, paths = _data_files(loose, table.path)
+    except FileNotFoundError:
+        if version:
+            return parts
+        raise
+    return [*parts, _READERS[file_format](spark, table.path, paths, watched)]
 
-    A column that a file lacks is null, which hides whether a null was stored. The added array
-    `absent_columns` therefore names those of the `watched` date and time columns that the row's
-    file lacks. They are found in the same scan, through the column default that Spark's Parquet
-    reader fills in for older files.
-    """
-    _, paths = data_files(spark, folder, ["parquet"])
-    merged = spark.read.option("mergeSchema", True).parquet(*paths).schema
-    markers = {
-        field.name: f"CAST('{_ABSENT_DATE}' AS {field.dataType.simpleString()})"
-        for field in merged
-        if field.name in watched
-    }
-    with_defaults = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": markers[field.name]})
-        if field.name in markers
-        else field
-        for field in merged
-    ]
-    is_absent = {
-        name: F.col(name).eqNullSafe(F.expr(markers[name])) if name in markers else F.lit(True)
-        for name in watched
+
+def _with_absences(rows: DataFrame, watched: Sequence[str]) -> DataFrame:
+    absent = [name for name in watched if name not in rows.columns]
+    return rows.withColumn(ABSENT_COLUMNS, F.lit(absent).cast("array<string>"))
+
+
+def _without_origin(rows: DataFrame) -> DataFrame:
+    return rows.drop(_OWN_FILE, _OWN_ROW, ABSENT_COLUMNS)
+
+
+def _data_files(
+    paths: Sequence[str], folder: str, formats: Sequence[str] = ("parquet", "csv")
+) -> tuple[str, list[str]]:
+    names = {path: path.rsplit("/", 1)[1].lower() for path in paths}
+    for file_format in formats:
+        found = [
+            path
+            for path, name in names.items()
+            if name.endswith(f".{file_format}") and "_success" not in name
+        ]
+        if found:
+            return file_format, found
+    raise FileNotFoundError(f"No {' or '.join(formats)} files under {folder}")
+
+
+def _well_formed(spark: SparkSession, folder: str, paths: list[str]) -> CsvFiles:
+    """The files' records. With nowhere to set it aside, an unusable one is an error."""
+    files = read_csv_paths(spark, folder, paths)
+    if unusable := files.rejected().first():
+        problems = {
+            "long_record": "is longer than its header",
+            "name_collision": "has names that collide",
+        }
+        place = f"Record {unusable.record_no} of {unusable.file_name} under {folder}"
+        raise ValueError(f"{place} {problems[unusable.reason]}")
+    return files
+
+
+def _read_csv(
+    spark: SparkSession, folder: str, paths: list[str], watched: Sequence[str]
+) -> DataFrame:
+    files = _well_formed(spark, folder, paths)
+    if not (names := files.column_names()):
+        raise ValueError(f"The CSV files under {folder} have no header")
+    absent = F.array_except(F.lit(list(watched)).cast("array<string>"), "header")
+    return files.accepted(**{ABSENT_COLUMNS: absent}).select(
+        *(F.nullif(cell(name), F.lit("")).alias(name) for name in names),
+        *surplus_cells(filled_cells(), names),
+        F.col("file_name").alias(_OWN_FILE),
+        F.col("record_no").alias(_OWN_ROW),
+        ABSENT_COLUMNS,
+    )
+
+
+def _read_parquet(
+    spark: SparkSession, folder: str, paths: list[str], watched: Sequence[str]
+) -> DataFrame:
+    """Absent columns are found in the same scan, through the default that Spark fills in."""
+    paths = list(map(literal_path, paths))
+    merged = spark.read.option("mergeSchema", True).parquet(*paths)
+    normal_names = normalize_columns(merged).columns if watched else merged.columns
+    fields, is_absent, stored = [], dict.fromkeys(watched, F.lit(True)), {}
+    for name, field in zip(normal_names, merged.schema):
+        kind = field.dataType.simpleString()
+        if name in watched and kind in _ABSENT_VALUES:
+            marker = f"CAST('{_ABSENT_VALUES[kind]}' AS {kind})"
+            field = StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marker})
+            is_absent[name] = column(field.name).eqNullSafe(F.expr(marker))
+            stored[field.name] = F.when(~is_absent[name], column(field.name))
+        elif name in watched:
+            is_absent[name] = F.lit(False)
+        fields.append(field)
+    absent = F.array(*(F.when(is_absent[name], name) for name in watched)).cast("array<string>")
+    origin = {
+        _OWN_FILE: F.col("_metadata.file_path"),
+        _OWN_ROW: F.col("_metadata.row_index") + 1,
+        ABSENT_COLUMNS: F.array_compact(absent),
     }
-    absent = F.array_compact(F.array(*(F.when(is_absent[name], name) for name in watched)))
-    stored = {name: F.when(~is_absent[name], F.col(name)) for name in markers}
-    rows = spark.read.schema(StructType(with_defaults)).parquet(*paths)
-    return rows.withColumns({**stored, ABSENT_COLUMNS: absent})
+    return spark.read.schema(StructType(fields)).parquet(*paths).withColumns({**stored, **origin})
+
+
+_READERS = {"parquet": _read_parquet, "csv": _read_csv}

@@ -1,176 +1,182 @@
-"""CSV files that wait in a folder, from a few bytes to terabytes each.
+"""Files that wait in a folder, of any size.
 
-A file of ordinary size is read whole, by one task and without a shuffle. Spark cannot split a
-larger one as CSV, because a line break may be inside a quoted cell, so such a file is read as
-lines and its records are put together afterwards.
+A folder is first listed, so that a job can decide by name and time which files it wants. Only
+those are then read. Spark's CSV reader finds their records, streaming each file through one task:
+a line break may lie inside a quoted cell, so a file cannot be split.
 """
 
+import posixpath
+import re
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions import csv_text
 from assaylake.functions.times import from_epoch_micros
-from assaylake.operators.sequences import Sequences
 from assaylake.operators.skew import lookup
-from assaylake.session import materialize, small_frame
-from assaylake.sources.deliveries import CsvFiles
-from assaylake.sources.filesystem import Location
+from assaylake.session import materialize, scratch_folder, small_frame
+from assaylake.sources.deliveries import FILE_COLUMNS, CsvFiles
+from assaylake.sources.filesystem import Location, copy_files, files_below, literal_path
 from assaylake.sources.stored import StoredTable
 
-WHOLE_FILE_BYTES = 64 * 2**20
-
-# A record with more lines than this can only come from a quote that was never closed.
-MAX_RECORD_LINES = 100_000
-
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_FILES_PER_BATCH = 10_000
 
 
-def read_deliveries(
-    spark: SparkSession, folder: str, feed: str, max_bytes: int | None = None
-) -> DataFrame:
-    """The CSV files under `folder`, up to `max_bytes` each, as deliveries of `feed`.
+def list_deliveries(spark: SparkSession, folder: str, feed: str, suffix: str = ".csv") -> DataFrame:
+    """The files under `folder` that end in `suffix`, as deliveries with a `path` and no body.
 
-    Bodies are the files byte for byte. A file's id is the hash of its path, and its delivery time
-    is when it was last modified. Fails if the folder has no CSV file.
+    A file is named by its path below `folder`. Its delivery time is when it was last modified, and
+    its id changes with its name, time or size. Fails if there is no such file.
     """
-    files = _reader(spark, folder).format("binaryFile").load(folder)
-    paths = files.inputFiles()
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"No such folder: {folder}")
+    root = Location(spark, folder).absolute()
+    files = files_below(spark, root, f"*{suffix}")
+    paths = [unquote(uri) for uri in files.inputFiles()]
+    depth = max((_plain(path).count("/") for path in paths), default=0) - _plain(root).count("/")
+    for level in range(max(depth, 1) + 1):
+        paths += Location(spark, f"{literal_path(root)}{'/*' * level}/_*{suffix}").matches()
     if not paths:
-        raise FileNotFoundError(f"No CSV files under {folder}")
-
-    # Spark lists files of zero bytes but does not scan them.
-    listed = small_frame(spark, [(path,) for path in paths], "uri string")
-    scanned = files.select(_plain_path(F.col("_metadata.file_path")).alias("path"))
-    unscanned = listed.join(scanned, _plain_path(F.col("uri")) == F.col("path"), "left_anti")
-    modified = [
-        (uri, Location(spark, unquote(uri)).modified_micros()) for (uri,) in unscanned.collect()
+        raise FileNotFoundError(f"No {suffix} files under {folder}")
+
+    # Spark scans neither empty files nor those whose name starts with an underscore.
+    scanned = _scanned(files)
+    listed = small_frame(
+        spark, [(path, _plain(path)) for path in paths], "path string, plain string"
+    )
+    others = [
+        (path, plain, *Location(spark, path).time_and_size())
+        for plain, path in listed.join(scanned, "plain", "left_anti").collect()
     ]
-    empty = small_frame(spark, modified, "uri string, micros bigint").select(
-        *_identity(F.col("uri"), F.col("micros")), F.lit("").alias("body")
+    unscanned = small_frame(spark, others, "path string, plain string, micros bigint, bytes bigint")
+    return _as_deliveries(scanned.unionByName(unscanned), root, feed)
+
+
+def stream_deliveries(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """As `list_deliveries`, for the CSV files that appear under `folder` over time.
+
+    Spark's file source sees neither empty files nor names that start with `_` or `.`.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(
+        folder,
+        recursiveFileLookup=True,
+        pathGlobFilter="*.csv",
+        maxFilesPerTrigger=_FILES_PER_BATCH,
     )
+    return _as_deliveries(_scanned(files), Location(spark, folder).absolute(), feed)
+
+
+def open_deliveries(deliveries: DataFrame) -> CsvFiles:
+    """The records of deliveries that have either a `body` or the `path` of a file."""
+    if "body" in deliveries.columns:
+        return CsvFiles.of(deliveries)
+    deliveries = _with_readable_paths(materialize(deliveries.select(*FILE_COLUMNS, "path")))
+    paths = [literal_path(row.path) for row in deliveries.select("path").collect()]
+    records = materialize(_records(deliveries.sparkSession, paths))
+    firsts = records.groupBy("plain").agg(F.min(F.struct("place", "record")).alias("first"))
+    files = deliveries.withColumn("plain", _plain_column(F.col("path")))
+    files = files.join(firsts, "plain", "left").withColumn("top", F.col("first.place"))
+    header = csv_text.header(F.coalesce("first.record", F.lit(""))).alias("header")
+    files = materialize(files.select(*FILE_COLUMNS, header, "plain", "top"))
+    pieces = lookup(records, files, ["plain"], "inner", spread_by=["place"]).select(
+        *FILE_COLUMNS,
+        "header",
+        (F.col("place") - F.col("top")).alias("first_no"),
+        F.array("record").alias("records"),
+    )
+    return CsvFiles(files.select(*FILE_COLUMNS, "header"), pieces)
 
-    if max_bytes is not None:
-        files = files.where(F.col("length") <= max_bytes)
-    return _as_deliveries(files, feed).unionByName(empty.withColumn("feed", F.lit(feed)))
 
+def find_deliveries(spark: SparkSession, source: str, feed: str) -> DataFrame:
+    """The CSV deliveries at `source`, a folder of files or a stored table of deliveries."""
+    landed = StoredTable(spark, source)
+    return landed.read() if landed.exists() else list_deliveries(spark, source, feed)
 
-def stream_deliveries(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The non-empty CSV files that appear under `folder`, as a stream of deliveries of `feed`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_CSV_FILES)
-    return _as_deliveries(reader.load(folder), feed)
 
+def read_csv_files(spark: SparkSession, source: str) -> CsvFiles:
+    """The records of all CSV deliveries at `source`. Fails if there is none."""
+    return open_deliveries(find_deliveries(spark, source, ""))
 
-def read_csv_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> CsvFiles:
-    """The records of all CSV files under `folder`, of any size. Fails if there is no such file.
 
-    `folder` may also be a stored table of deliveries, such as the files landed in Bronze.
-    """
-    landed = StoredTable(spark, folder)
-    if landed.exists():
-        return CsvFiles.of(landed.read())
-    files = CsvFiles.of(read_deliveries(spark, folder, "", whole_file_bytes))
-    lines = _reader(spark, folder).text(folder, lineSep="\n")
-    lines = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
-    return files if lines.isEmpty() else files.union(_from_lines(lines))
+def read_csv_paths(spark: SparkSession, folder: str, paths: list[str]) -> CsvFiles:
+    """The records of the given files below `folder`, whatever their names end in."""
+    listed = [(path, _plain(path), 0, 0) for path in paths]
+    files = small_frame(spark, listed, "path string, plain string, micros bigint, bytes bigint")
+    return open_deliveries(_as_deliveries(files, Location(spark, folder).absolute(), ""))
 
 
-def _reader(spark: SparkSession, folder: str) -> DataFrameReader:
-    if not Location(spark, folder).exists():
-        raise FileNotFoundError(f"No such folder: {folder}")
-    return spark.read.options(**_CSV_FILES)
+def _plain(path: str) -> str:
+    """The path without its scheme, which Spark and Hadoop spell with different slashes."""
+    return re.sub(r"\A[^/]*/+", "/", path)
 
 
-def _plain_path(uri: Column) -> Column:
-    without_scheme = F.regexp_replace(uri, r"\A[^/]*/+", "/")
-    return F.url_decode(F.replace(without_scheme, F.lit("+"), F.lit("%2B")))
+def _plain_column(path: Column) -> Column:
+    return F.regexp_replace(path, r"\A[^/]*/+", "/")
 
 
-def _identity(uri: Column, modified_micros: Column) -> list[Column]:
-    path = _plain_path(uri)
-    return [
-        F.shiftrightunsigned(F.xxhash64(path), 1).alias("drop_id"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        from_epoch_micros(modified_micros).alias("dropped_at"),
-    ]
+def _scanned_path() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def _scanned_file() -> tuple[Column, Column]:
-    return F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+def _scanned(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
+        _scanned_path().alias("path"),
+        _plain_column(_scanned_path()).alias("plain"),
+        F.unix_micros("modificationTime").alias("micros"),
+        F.col("length").alias("bytes"),
+    )
+
+
+def _as_deliveries(files: DataFrame, root: str, feed: str) -> DataFrame:
+    below = F.nullif(F.substr("plain", F.lit(len(_plain(root).rstrip("/")) + 2)), F.lit(""))
+    name = F.coalesce(below, F.lit(posixpath.basename(root)))
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64(name, "micros", "bytes"), 1).alias("drop_id"),
+        F.lit(feed).alias("feed"),
+        name.alias("file_name"),
+        from_epoch_micros(F.col("micros")).alias("dropped_at"),
+        "path",
+        "bytes",
+    )
 
 
-def _as_deliveries(binary_files: DataFrame, feed: str) -> DataFrame:
-    body = F.col("content").cast("string").alias("body")
-    return binary_files.select(*_identity(*_scanned_file()), F.lit(feed).alias("feed"), body)
+def _with_readable_paths(deliveries: DataFrame) -> DataFrame:
+    """Spark's readers skip names that start with `_`, so such a file is read from a copy."""
+    is_hidden = F.substring_index("path", "/", -1).startswith("_")
+    folder = Location(deliveries.sparkSession, scratch_folder(deliveries.sparkSession, "unhidden"))
+    copy = F.concat(F.lit(f"{folder.absolute()}/"), F.col("drop_id").cast("string"))
+    if not deliveries.where(is_hidden).isEmpty():
+        folder.make_folder()
+        copy_files(deliveries.where(is_hidden).select("path", copy))
+    return deliveries.withColumn("path", F.when(is_hidden, copy).otherwise(F.col("path")))
 
 
-def _number_records(scan: DataFrame) -> DataFrame:
-    """Every line with the `record_no` it belongs to, and whether it is a `whole` record.
+def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every `record` as written, with its file and a `place` that counts up through the file.
 
-    Whether a line ends inside quotes can depend on whether it starts inside them, so both cases
-    are worked out. If they agree, the line settles the state. If not, it keeps or flips it. The
-    state at any line thus follows from the last line that settled it and the flips since.
+    The files have no common layout, so they are read as if they had one column. The reader then
+    hands over each record of several cells unparsed, and one of a single cell as its value.
     """
-    line = F.col("line")
-    as_continuation = F.concat(F.lit('"'), line)
-    uri, modified = _scanned_file()
-    lines = scan.select(
-        uri.alias("uri"),
-        modified.alias("micros"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    ).withColumns(
-        {
-            "opens": line.contains('"') & csv_text.ends_inside_quotes(line),
-            "stays_open": ~line.contains('"') | csv_text.ends_inside_quotes(as_continuation),
-            "is_blank": line.isin("", "\r"),
-        }
-    )
-    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
-    flip = (opens & ~stays_open).cast("int")
-    is_inside = F.pmod(F.coalesce("settled", F.lit(0)) + flips - flip, 2) == 1
-    starts_record = ~is_inside & ~F.col("is_blank")
-    numbered = (
-        Sequences.of(lines, ["uri"], ["block", "place"])
-        .with_running_total("flips", flip)
-        .with_last_before("settled", F.when(opens == stays_open, opens.cast("int") - flips))
-        .with_running_total("started", starts_record.cast("int"))
-    )
-    return numbered.rows.where(is_inside | starts_record).select(
-        "uri",
-        "micros",
-        (F.col("started") - 1).alias("record_no"),
-        (starts_record & ~opens).alias("whole"),
-        F.struct("block", "place", line).alias("part"),
+    rows = spark.read.csv(
+        paths,
+        "only_cell string, written string",
+        escape='"',
+        multiLine=True,
+        lineSep="\n",
+        columnNameOfCorruptRecord="written",
     )
 
+    def bare(text: str) -> Column:
+        return F.regexp_replace(text, r"\A\x{FEFF}|\r\z", "")
 
-def _from_lines(scan: DataFrame) -> CsvFiles:
-    lines = materialize(_number_records(scan))
-    record = ["uri", "micros", "record_no"]
-    parts = lines.where(~F.col("whole")).groupBy(*record)
-    if endless := parts.count().where(F.col("count") > MAX_RECORD_LINES).first():
-        raise ValueError(f"A quote in record {endless.record_no} of {endless.uri} is never closed")
-    joined = F.array_join(F.sort_array(F.collect_list("part")).getField("line"), "\n")
-    records = (
-        lines.where("whole")
-        .select(*record, F.col("part.line").alias("record"))
-        .unionByName(parts.agg(joined.alias("record")))
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-    )
-    headers = records.where(F.col("record_no") == 0).select(
-        "uri",
-        *_identity(F.col("uri"), F.col("micros")),
-        csv_text.header(F.col("record")).alias("header"),
-    )
-    files = materialize(headers)
-    pieces = records.select(
-        "uri", F.col("record_no").alias("first_no"), F.array("record").alias("records")
+    value = F.coalesce(bare("only_cell"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    is_blank_line = F.isnull("written") & F.isnotnull("only_cell") & (value == "")
+    return rows.where(~is_blank_line).select(
+        _plain_column(_scanned_path()).alias("plain"),
+        F.monotonically_increasing_id().alias("place"),
+        F.coalesce(F.ltrim(bare("written"), F.lit("\n")), quoted).alias("record"),
     )
-    headed = lookup(pieces, files, ["uri"], "inner", spread_by=["first_no"])
-    return CsvFiles(files.drop("uri"), headed.drop("uri"))

@@ -14,49 +14,65 @@ removes them; `StoredTable.unused_folders` lists them.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import json
+import operator
 import posixpath
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from assaylake.operators.frames import union_by_name
 from assaylake.operators.skew import fits_broadcast, join_null_safe, lookup
 from assaylake.session import scratch_folder
 from assaylake.sources.csv_format import csv_writer, flatten, read_csv
-from assaylake.sources.filesystem import Location
+from assaylake.sources.filesystem import Location, files_below, list_files
 
 # What has been applied to a table, such as a stream's last batch. Marks are published together
 # with the rows, and a change whose marks the table already carries is a replay and is skipped.
 Marks = Mapping[str, int]
 
+_KEY_RANGES = 16
+
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """A set of data folders and files, relative to `_data`, and how to read them."""
+    """A set of data folders and files, relative to `_data`, and how to read them.
+
+    `absorbed` are the plain files in the table's folder that it stands for, with their times.
+    """
 
     number: int
     file_format: str
     schema: dict
     parts: Sequence[str]
     marks: Marks
+    absorbed: Mapping[str, int] = dataclasses.field(default_factory=dict)
 
     def carries(self, marks: Marks | None) -> bool:
         return bool(marks) and marks.items() <= self.marks.items()
 
 
 class StoredTable:
-    """The table at `path`. `file_format`, parquet or csv, applies to what is written."""
+    """The table at `path`. `file_format`, parquet or csv, and `rows_per_file` apply to writes."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        rows_per_file: int | None = None,
+    ):
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"A table is stored as parquet or csv, not as {file_format}")
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.file_format = file_format
+        self.rows_per_file = rows_per_file
+        self._last_seen: Version | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str, file_format: str = "parquet") -> StoredTable:
@@ -65,8 +81,18 @@ class StoredTable:
 
     def current(self) -> Version | None:
         """The published version, if there is one."""
-        latest = Location(self.spark, f"{self.path}/_versions/*.json").last_match()
-        return Version(**json.loads(Location(self.spark, latest).read_text())) if latest else None
+        seen = self._last_seen
+        if not seen or self._version_file(seen.number + 1).exists():
+            latest = Location(self.spark, f"{self.path}/_versions/*.json").last_match()
+            seen = latest and Version(**json.loads(Location(self.spark, latest).read_text()))
+            self._last_seen = seen
+        return seen
+
+    def required(self) -> Version:
+        """The published version. Fails if there is none."""
+        if version := self.current():
+            return version
+        raise FileNotFoundError(f"No table has been published at {self.path}")
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -77,11 +103,11 @@ class StoredTable:
 
     def data_paths(self, version: Version | None = None) -> list[str]:
         """The folders and files that hold the rows, for readers outside this library."""
-        return [f"{self.path}/_data/{part}" for part in (version or self._required()).parts]
+        return [f"{self.path}/_data/{part}" for part in (version or self.required()).parts]
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The published rows, or those of `version`. Later changes do not affect the frame."""
-        version = version or self._required()
+        version = version or self.required()
         schema = StructType.fromJson(version.schema)
         if version.file_format == "csv":
             return read_csv(self.spark, self.data_paths(version), schema)
@@ -92,32 +118,62 @@ class StoredTable:
         version = self.current()
         return self.read(version).count() if version else 0
 
-    def without_stored_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of the `rows`, one per key, whose `keys` the table does not hold yet.
+    def plain_files(self) -> dict[str, int]:
+        """The files that other tools put into the table's folder, with their times."""
+        if not Location(self.spark, f"{self.path}/[^_.]*").last_match():
+            return {}
+        root = len(Location(self.spark, self.path).absolute())
+        files = files_below(self.spark, self.path).select("path", F.unix_micros("modificationTime"))
+        return {path[root + 1 :]: modified for path, modified in files.collect()}
+
+    def loose_files(self, version: Version | None) -> list[str]:
+        """The paths of the plain files whose rows `version` does not stand for."""
+        if not version:
+            return list_files(self.spark, self.path)
+        present = self.plain_files()
+        for name, modified in present.items():
+            if version.absorbed.get(name, modified) != modified:
+                raise ValueError(f"{name} has changed since {self.path} took over its rows")
+        root = Location(self.spark, self.path).absolute()
+        return [f"{root}/{name}" for name in sorted(present) if name not in version.absorbed]
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of the stored or cached `keys` in its columns."""
+        return _match(_near(self.read(), keys), keys, "left_semi")
 
-        The table is first narrowed to the keys in question. For a batch that Spark can broadcast,
-        that is a scan of the key columns and not a shuffle of the whole history.
-        """
-        if not (version := self.current()):
+    def without_stored_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of the `rows`, one per key, whose `keys` the table does not hold yet."""
+        if not self.exists():
             return rows
-        held = _match(self.read(version).select(*keys), rows.select(*keys), "left_semi")
-        return _match(rows, held, "left_anti")
+        return _match(rows, self.matching(rows.select(*keys)).select(*keys), "left_anti")
 
-    def stage(self, rows: DataFrame) -> Version:
-        """Write a replacement that can be read and checked, but stays unseen until published."""
-        return self._write(rows, self.current())
+    def stage(self, rows: DataFrame, absorbed: Mapping[str, int] | None = None) -> Version:
+        """Write a replacement that can be read and checked, but stays unseen until published.
+
+        It also replaces the `absorbed` plain files, by default all that are there now.
+        """
+        absorbed = self.plain_files() if absorbed is None else absorbed
+        return dataclasses.replace(self._write(rows, self.current()), absorbed=absorbed)
 
     def publish(self, version: Version) -> None:
         """Make `version` the table. Fails if another one was published since it was staged."""
-        location = Location(self.spark, f"{self.path}/_versions/{version.number:012d}.json")
-        location.create(json.dumps(dataclasses.asdict(version)))
+        self._version_file(version.number).create(json.dumps(dataclasses.asdict(version)))
+        self._last_seen = version
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
+    def overwrite(self, rows: DataFrame, absorbed: Mapping[str, int] | None = None) -> DataFrame:
         """Replace all rows, which may be derived from this table. Returns them as read back."""
-        version = self.stage(rows)
+        version = self.stage(rows, absorbed)
         self.publish(version)
         return self.read(version)
 
+    def add_columns(self, fields: Sequence[StructField]) -> None:
+        """Let a Parquet table have these columns too, without rewriting any row."""
+        base = self.required()
+        schema = StructType.fromJson(base.schema)
+        if added := [field for field in fields if field.name not in schema.names]:
+            widened = StructType([*schema, *added]).jsonValue()
+            self.publish(dataclasses.replace(base, number=base.number + 1, schema=widened))
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows. Returns the added ones as read back."""
         base = self.current()
@@ -150,8 +206,9 @@ class StoredTable:
             self._change(base, combined(changes), [], marks)
             return
         changed = changes.select(*keys)
-        hit, kept = self._split(base, self._keys_by_file(base, keys), changed)
-        if fits_broadcast(changed):
+        hit, kept = self._split(base, self._keys_by_file(base, changed), changed)
+        # A table of which every file is hit is sorted anew, so that later changes hit fewer.
+        if kept and fits_broadcast(changed):
             merged = combined(_match(hit, changed, "left_semi"), changes)
             rows = _match(hit, changed, "left_anti").unionByName(merged)
         else:
@@ -168,7 +225,7 @@ class StoredTable:
             return
         kept = []
         if base:
-            keys_by_file = self._keys_by_file(base, outdated.columns).distinct()
+            keys_by_file = self._keys_by_file(base, outdated).distinct()
             hit, kept = self._split(base, keys_by_file, outdated)
             hashable = [name for name, kind in hit.dtypes if "map<" not in kind]
             staying = lookup(
@@ -179,13 +236,13 @@ class StoredTable:
 
     def merge_small_files(self) -> None:
         """Rewrite the same rows, with the same marks, into files of even size."""
-        base = self._required()
+        base = self.required()
         same_format = StoredTable(self.spark, self.path, base.file_format)
         same_format._change(base, self.read(base).hint("rebalance"), [], None)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the published version does not use, for the storage's retention."""
-        version = self._required()
+        version = self.required()
         used = set(map(posixpath.dirname, version.parts)).union(version.parts)
         folders = Location(self.spark, f"{self.path}/_data/*").matches()
         names = {folder: posixpath.basename(folder) for folder in folders}
@@ -196,10 +253,8 @@ class StoredTable:
             if name not in used and int(name.split("-")[0]) <= version.number
         ]
 
-    def _required(self) -> Version:
-        if version := self.current():
-            return version
-        raise FileNotFoundError(f"No table has been published at {self.path}")
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:012d}.json")
 
     def _write(self, rows: DataFrame, base: Version | None) -> Version:
         number = base.number + 1 if base else 1
@@ -207,6 +262,8 @@ class StoredTable:
         if self.file_format == "csv":
             rows = flatten(rows)
         writer = csv_writer(rows) if self.file_format == "csv" else rows.write
+        if self.rows_per_file:
+            writer = writer.option("maxRecordsPerFile", self.rows_per_file)
         writer.format(self.file_format).save(f"{self.path}/_data/{folder}")
         return Version(number, self.file_format, rows.schema.jsonValue(), [folder], {})
 
@@ -218,16 +275,18 @@ class StoredTable:
             if base.file_format != self.file_format or set(rows.columns) != set(schema.names):
                 raise ValueError(f"{self.path} holds {base.file_format} rows of {schema.names}")
             rows = rows.to(schema)
-        elif Location(self.spark, f"{self.path}/[^_.]*").last_match():
-            raise ValueError(f"{self.path} is a plain folder, whose rows a first change would hide")
+        absorbed = base.absorbed if base else {}
+        if self.plain_files().keys() - absorbed.keys():
+            raise ValueError(f"{self.path} has rows in a plain folder; compact it first")
         added = self._write(rows, base)
         all_marks = {**(base.marks if base else {}), **(marks or {})}
-        self.publish(dataclasses.replace(added, parts=[*kept, *added.parts], marks=all_marks))
+        parts = [*kept, *added.parts]
+        self.publish(dataclasses.replace(added, parts=parts, marks=all_marks, absorbed=absorbed))
         return self.read(added)
 
-    def _keys_by_file(self, version: Version, keys: Sequence[str]) -> DataFrame:
+    def _keys_by_file(self, version: Version, wanted: DataFrame) -> DataFrame:
         part = F.substring_index("_metadata.file_path", "/", -2)
-        return self.read(version).select(*keys, part.alias("_part"))
+        return _near(self.read(version), wanted).select(*wanted.columns, part.alias("_part"))
 
     def _split(
         self, version: Version, keys_by_file: DataFrame, wanted: DataFrame
@@ -244,3 +303,17 @@ class StoredTable:
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, how)
+
+
+def _near(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """`stored` within a few ranges that hold all first keys, so that its scan skips row groups."""
+    if len(stored.inputFiles()) <= _KEY_RANGES:
+        return stored
+    name, kind = keys.dtypes[0]
+    ranged = keys.select(name).dropna().distinct().repartitionByRange(_KEY_RANGES, name)
+    ends = (end(name).cast("string") for end in (F.min, F.max))
+    ranges = (
+        F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        for _, low, high in ranged.groupBy(F.spark_partition_id()).agg(*ends).collect()
+    )
+    return stored.where(functools.reduce(operator.or_, ranges, F.col(name).isNull()))

@@ -17,21 +17,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def offered_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The CSV deliveries of `feed` in the table `file_drops`. Fails if there is none."""
+    return require_csv(read_table(spark, data_dir, "file_drops"), feed)
+
+
 def delivered_files(spark: SparkSession, data_dir: str, feed: str) -> CsvFiles:
-    """The CSV files of `feed` in the table `file_drops`. Fails if there is none."""
-    return CsvFiles.of(require_csv(read_table(spark, data_dir, "file_drops"), feed))
+    """The records of `offered_files`."""
+    return CsvFiles.of(offered_files(spark, data_dir, feed))
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet file or folder at `path` as a stream, which also picks up files added later.
 
-    A backlog is taken in batches of about `batch_bytes`, oldest files first; with None, whole.
+    A backlog is taken in batches of about `batch_bytes`, oldest files first.
     """
-    reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -42,7 +45,7 @@ def stream_table(
     data_dir: str,
     name: str,
     schema: str,
-    batch_bytes: int | None = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The table `name` as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), schema, batch_bytes)

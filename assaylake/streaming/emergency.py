@@ -3,7 +3,7 @@
 Without a watermark, Spark's stream-stream join would hold every result for ever, and all those of
 one stay in one task. A stay is admitted only once, so a result needs to wait only until its stay
 is known. The stays and the few waiting results are kept in stored tables, and each batch is
-joined to them with hot stays salted.
+joined to its own ranges of them, with hot stays salted.
 """
 
 from pyspark.sql import DataFrame
@@ -32,9 +32,11 @@ def first_day_results(feed: DataFrame, admissions: DataFrame, target: str) -> St
         new_results = arrivals.where(~is_stay).select(*_RESULT)
         stays.append(new_stays, marks)
 
-        candidates = new_results.unionByName(waiting.read()) if waiting.exists() else new_results
-        asked_for = candidates.select("admission_id").distinct()
-        known = stays.read().join(asked_for, "admission_id", "left_semi")
+        # Only a stay of this batch can end the wait of an earlier result.
+        candidates = new_results
+        if waiting.exists():
+            candidates = candidates.unionByName(waiting.matching(new_stays.select("admission_id")))
+        known = stays.matching(arrivals.select("admission_id").distinct())
         placed = lookup(candidates, known, ["admission_id"], "inner", spread_by=_RESULT)
         matches.append(matches.without_stored_keys(_on_first_day(placed), _RESULT), marks)
 

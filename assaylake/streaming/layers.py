@@ -1,15 +1,17 @@
 """Keeping Bronze, Silver, the fact and the drug inventory current from streams."""
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaylake.bronze.landing import bronze_records
 from assaylake.gold import incremental
 from assaylake.operators.dedup import keep_first, keep_last
-from assaylake.schemas import ARRIVAL_ORDER, DELIVERY_ORDER, LAB_FEED_NAME
+from assaylake.schemas import ARRIVAL_ORDER, LAB_CELLS, LAB_FEED_NAME
 from assaylake.silver.lab import usable_lab_rows
 from assaylake.silver.stock import REPORT_ORDER, STOCK_KEY, needs_reorder, stock_reports
-from assaylake.sources.deliveries import FILE_COLUMNS, CsvFiles, is_csv
+from assaylake.sources.deliveries import is_csv
+from assaylake.sources.landed import LandedRecords
 from assaylake.sources.stored import Marks, StoredTable
 from assaylake.streaming.job import StreamJob
 
@@ -17,36 +19,34 @@ from assaylake.streaming.job import StreamJob
 def land_files(deliveries: DataFrame, target: str) -> StreamJob:
     """Append the records of the first lab file of each name to the Bronze table at `target`.
 
-    The names are kept in a table of their own, because a file without records takes its name too.
+    First means by delivery time and id, even if the stream hands the files over in another order.
     """
-    spark = deliveries.sparkSession
-    bronze, names = StoredTable(spark, target), StoredTable(spark, f"{target}/_landed_names")
-
-    def store(first: DataFrame, marks: Marks) -> None:
-        files = names.without_stored_keys(first, ["file_name"])
-        # The names go last, so that a replayed batch still takes its files for new.
-        bronze.append(bronze_records(CsvFiles.of(files)), marks)
-        names.append(files.select(*FILE_COLUMNS), marks)
-
+    bronze = LandedRecords(deliveries.sparkSession, target)
     return StreamJob(
         deliveries.where(is_csv(LAB_FEED_NAME)),
-        store,
-        reduce=lambda batch: keep_first(batch, ["file_name"], DELIVERY_ORDER),
+        store=lambda batch, _: bronze.land(batch, LAB_CELLS, keep_first, displaces=operator.lt),
     )
 
 
 def first_arrivals(feed: DataFrame, target: str) -> StreamJob:
     """Append each result to the Silver table at `target` once, as it first arrived usable.
 
-    Within a batch `landed_at` decides. Across batches the earlier batch wins, because a row that
-    was appended is never taken back.
+    A backlog need not be stored in arrival order. So a row that arrived before the stored one, but
+    is read in a later batch, takes its place, and the size of the batches never shows.
     """
     silver = StoredTable(feed.sparkSession, target)
-    key = ["lab_result_id"]
+    key, arrival = ["lab_result_id"], F.struct(*ARRIVAL_ORDER)
+
+    def store(first: DataFrame, marks: Marks) -> None:
+        if not silver.exists():
+            silver.append(first, marks)
+            return
+        held = silver.matching(first.select(*key)).select(*key, arrival.alias("held"))
+        due = first.join(held, key, "left").where(F.isnull("held") | (arrival < F.col("held")))
+        silver.replace(due.where(F.isnotnull("held")).select(*key), due.drop("held"), marks)
+
     return StreamJob(
-        usable_lab_rows(feed),
-        store=lambda first, marks: silver.append(silver.without_stored_keys(first, key), marks),
-        reduce=lambda batch: keep_first(batch, key, ARRIVAL_ORDER),
+        usable_lab_rows(feed), store, reduce=lambda batch: keep_first(batch, key, ARRIVAL_ORDER)
     )
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import dataclasses
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,18 @@ class Warehouse:
     folder: str
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
+    @contextlib.contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Warehouse]:
+        """A new warehouse in the shared scratch folder, which leaves the catalog after the block.
+
+        Its tables' files lie outside the schema's own folder, so frames read from them stay valid.
+        """
+        schema = f"scratch_{uuid.uuid4().hex[:12]}"
+        cls(spark, schema, scratch_folder(spark, "schema")).create()
+        try:
+            yield cls(spark, schema, scratch_folder(spark, "warehouse"))
+        finally:
+            spark.sql(f"DROP SCHEMA `{schema}` CASCADE")
 
     def name_of(self, layout: Layout) -> str:
         return f"`{self.schema}`.`{layout.name}`"

@@ -19,11 +19,9 @@ REPORTING_URL_SETTING = "spark.assaylake.reporting.url"
 REPORTING_SCHEMA_SETTING = "spark.assaylake.reporting.schema"
 
 
-def _warehouse_with_patients(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
+def _add_earlier_patients(warehouse: Warehouse, data_dir: str) -> None:
     warehouse.create(star.DIM_PATIENT)
-    warehouse.append(star.DIM_PATIENT, read_table(spark, data_dir, "warehouse_patients"))
-    return warehouse
+    warehouse.append(star.DIM_PATIENT, read_table(warehouse.spark, data_dir, "warehouse_patients"))
 
 
 def _silver_exports(spark: SparkSession, data_dir: str, lab_format: str) -> tuple[str, str]:
@@ -43,26 +41,29 @@ def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse fact after Gold was built and loaded into the star."""
     silver = read_table(spark, data_dir, "lab_archive")
     gold = build_gold(silver, scratch_folder(spark, "gold"), STAR_TABLES)
-    warehouse = _warehouse_with_patients(spark, data_dir)
-    star.load_star(warehouse, gold)
-    return warehouse.read(star.FACT)
+    with Warehouse.scratch(spark) as warehouse:
+        _add_earlier_patients(warehouse, data_dir)
+        star.load_star(warehouse, gold)
+        return warehouse.read(star.FACT)
 
 
 def warehouse_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse date dimension after the dates of stored Silver were loaded."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.create(star.DIM_DATE)
-    star.load_dates(warehouse, date_dimension(read_table(spark, data_dir, "lab_archive")))
-    return warehouse.read(star.DIM_DATE)
+    with Warehouse.scratch(spark) as warehouse:
+        warehouse.create(star.DIM_DATE)
+        star.load_dates(warehouse, date_dimension(read_table(spark, data_dir, "lab_archive")))
+        return warehouse.read(star.DIM_DATE)
 
 
 def dim_patient_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse patient dimension after the feed's new patients were added."""
-    warehouse = _warehouse_with_patients(spark, data_dir)
     silver = clean_lab(read_table(spark, data_dir, "lab_feed"))
     key = F.col("patient_key")
-    is_new = key > star.load_members(warehouse, star.DIM_PATIENT, silver)
-    return warehouse.read(star.DIM_PATIENT).select(
+    with Warehouse.scratch(spark) as warehouse:
+        _add_earlier_patients(warehouse, data_dir)
+        is_new = key > star.load_members(warehouse, star.DIM_PATIENT, silver)
+        patients = warehouse.read(star.DIM_PATIENT)
+    return patients.select(
         "patient_id", F.when(~is_new, key).alias("old_key"), key, is_new.alias("is_new")
     )
 
@@ -76,21 +77,24 @@ def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame
 
 def warehouse_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the four staging tables hold after both Silver feeds were appended."""
-    return staging.load_staging(Warehouse.scratch(spark), *_silver_exports(spark, data_dir, "csv"))
+    with Warehouse.scratch(spark) as warehouse:
+        return staging.load_staging(warehouse, *_silver_exports(spark, data_dir, "csv"))
 
 
 def copy_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """A staging table after the Parquet files of stored Silver were appended to it."""
-    warehouse, layout = Warehouse.scratch(spark), staging.LAB_TABLES[0]
-    warehouse.create(layout)
-    staging.copy_parquet(warehouse, layout, table_path(data_dir, "lab_archive"))
-    return warehouse.read(layout)
+    layout = staging.LAB_TABLES[0]
+    with Warehouse.scratch(spark) as warehouse:
+        warehouse.create(layout)
+        staging.copy_parquet(warehouse, layout, table_path(data_dir, "lab_archive"))
+        return warehouse.read(layout)
 
 
 def copy_csv_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock report as typed for the inventory table, with its first unreadable column."""
     raw = read_table(spark, data_dir, "drug_feed").select(*SOURCE_ORDER, *STOCK_CELLS)
-    return staging.load_stock_reports(Warehouse.scratch(spark), raw)
+    with Warehouse.scratch(spark) as warehouse:
+        return staging.load_stock_reports(warehouse, raw)
 
 
 def database_replace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +108,5 @@ def database_replace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lab, api = _silver_exports(spark, data_dir, "parquet")
     exports = {reporting.LAB_TABLE: lab, reporting.API_TABLE: api}
     schema = spark.conf.get(REPORTING_SCHEMA_SETTING, "public")
-    return reporting.replace_reporting_tables(database, schema, exports)
+    rejects = scratch_folder(spark, "reporting-rejects")
+    return reporting.replace_reporting_tables(database, schema, exports, rejects)

@@ -106,6 +106,11 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """Every file that Spark has written below `folder`, published or not."""
+    return set(folder.rglob("part-*"))
+
+
 def edit_distance(one: str, other: str) -> int:
     """Insertions, deletions and substitutions of code points, by the textbook recurrence."""
     row = list(range(len(other) + 1))

@@ -3,11 +3,13 @@
 import logging
 
 from assaylake.bronze.landing import land_new_files, land_replacing
-from assaylake.sources.deliveries import CsvFiles
-from assaylake.sources.incoming import read_deliveries
+from assaylake.schemas import LAB_CELLS
+from assaylake.sources import incoming
+from assaylake.sources.incoming import list_deliveries
+from assaylake.sources.landed import LandedRecords
 from assaylake.sources.stored import StoredTable
-from tests.samples import HEADER, delivery, lab_file
-from tests.support import assert_rows, stop_before_publishing, tuples
+from tests.samples import HEADER, delivery, lab_file, raw_result
+from tests.support import assert_rows, data_files, stop_before_publishing, tuples, write_files
 
 
 def test_new_files_land_once_and_byte_for_byte(spark, tmp_path, caplog):
@@ -19,11 +21,9 @@ def test_new_files_land_once_and_byte_for_byte(spark, tmp_path, caplog):
         (folder / name).write_bytes(content)
 
     def land() -> list[tuple]:
-        report = land_new_files(read_deliveries(spark, str(folder), "api"), bronze, "api")
+        report = land_new_files(list_deliveries(spark, str(folder), "api"), bronze, "api")
         return tuples(report, "file_name", "status", "landed_bytes")
 
-    with stop_before_publishing():
-        land()
     assert land() == [("empty.csv", "uploaded", 0), ("latin.csv", "uploaded", 13)]
 
     (folder / "latin.csv").write_bytes(b"changed")
@@ -31,22 +31,62 @@ def test_new_files_land_once_and_byte_for_byte(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "assaylake"):
         assert [status for _, status, _ in land()] == ["skipped", "skipped", "uploaded"]
     assert "1 uploaded, 2 skipped" in caplog.text
-    stored = StoredTable(spark, f"{bronze}/api").read().selectExpr("file_name", "binary(body)")
-    assert dict(tuples(stored)) == first | {"new.csv": b"x"}
+    stored = {path.name: path.read_bytes() for path in (tmp_path / "bronze" / "api").iterdir()}
+    assert stored == first | {"new.csv": b"x"}
+
+
+def test_new_deliveries_from_a_table_land_all_at_once(spark, table, tmp_path):
+    offered = table("file_drops", [delivery(1, "a.csv", "first"), delivery(2, "a.csv", "again")])
+    with stop_before_publishing():
+        land_new_files(offered, str(tmp_path), "lab_results")
+    for first_status in ("uploaded", "skipped"):
+        report = land_new_files(offered, str(tmp_path), "lab_results")
+        assert tuples(report, "drop_id", "status") == [(1, first_status), (2, "skipped")]
+    assert tuples(StoredTable(spark, tmp_path / "lab_results").read(), "body") == [("first",)]
 
 
 def test_a_redelivery_replaces_only_its_own_name(spark, table, tmp_path):
     def land(*deliveries: dict):
-        return land_replacing(CsvFiles.of(table("file_drops", deliveries)), str(tmp_path))
+        return land_replacing(table("file_drops", deliveries), str(tmp_path))
 
-    others = set(land(delivery(1, "a.csv", lab_file("L1"))).inputFiles())
-    land(delivery(2, "b.csv", lab_file("L2", "L3")), delivery(3, "c.csv", lab_file("L4")))
+    names = {"L1": "a.csv", "L2": "b.csv", "L3": "b.csv", "L4": "c.csv"}
+    feed = table("lab_feed", [raw_result(key, src_file=name) for key, name in names.items()])
+    LandedRecords(spark, tmp_path).adopt(feed, LAB_CELLS)
     again = [delivery(4, "b.csv", lab_file("old")), delivery(5, "b.csv", lab_file("L5"))]
     again.append(delivery(6, "c.csv", HEADER))
     with stop_before_publishing():
         land(*again)
-    assert StoredTable(spark, tmp_path).count() == 4
+    assert LandedRecords(spark, tmp_path).count() == 4
     for _ in range(2):
         bronze = land(*again)
         assert_rows(bronze.select("src_file", "lab_result_id"), [("a.csv", "L1"), ("b.csv", "L5")])
-        assert others <= set(bronze.inputFiles())
+    # Four adopted rows, and one each from the stopped and the repeated run: none was rewritten.
+    assert spark.read.parquet(*map(str, data_files(tmp_path / "_records"))).count() == 6
+
+    LandedRecords(spark, tmp_path).compact()
+    assert StoredTable(spark, tmp_path / "_records").count() == 2
+    assert tuples(land(delivery(7, "a.csv", lab_file("L6"))), "lab_result_id") == [("L5",), ("L6",)]
+
+
+def test_a_folder_lands_every_file_and_later_only_what_changed(spark, tmp_path, monkeypatch):
+    files = {"north/results.csv": "L1", "south/results.csv": "L2", "_late.csv": "L3"}
+    folder = write_files(tmp_path / "in", {name: lab_file(key) for name, key in files.items()})
+
+    def land() -> dict:
+        offered = list_deliveries(spark, folder, "lab_results")
+        return dict(
+            tuples(land_replacing(offered, f"{tmp_path}/bronze"), "src_file", "lab_result_id")
+        )
+
+    assert land() == files
+    written, opened, records = data_files(tmp_path / "bronze"), [], incoming._records
+    monkeypatch.setattr(
+        incoming, "_records", lambda *given: opened.extend(given[1]) or records(*given)
+    )
+    assert land() == files and data_files(tmp_path / "bronze") == written and not opened
+
+    write_files(tmp_path / "in", {"south/results.csv": lab_file("L44") + "too,many" * 9})
+    assert land() == files | {"south/results.csv": "L44"}
+    assert [path.rpartition("/in/")[2] for path in opened] == ["south/results.csv"]
+    rejected = LandedRecords(spark, tmp_path / "bronze").rejected()
+    assert tuples(rejected, "src_file", "src_row") == [("south/results.csv", 2)]

@@ -2,12 +2,15 @@
 
 import uuid
 
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 import pytest
 
 from assaylake.cli import main
 from assaylake.commands import named_queries
 from assaylake.gold.layer import GOLD_TABLES
 from assaylake.plans import refresh
+from assaylake.sources.folders import read_dataset
 from assaylake.sources.jdbc import Database
 from assaylake.sources.stored import StoredTable
 from tests.awkward import write_table, write_tables
@@ -52,7 +55,7 @@ def test_a_failed_gate_leaves_silver_and_gold_untouched(spark, run, tmp_path, ca
 def test_a_refresh_stopped_at_any_stage_is_repaired_by_the_next(spark, run, tmp_path):
     for name in ("calm", "troubled"):
         write_files(tmp_path / name / refresh.INCOMING, TWO_BATCHES)
-    for stage in (refresh.BRONZE, refresh.QUARANTINE, refresh.SILVER, "dim_patient"):
+    for stage in ("_names", refresh.QUARANTINE, refresh.SILVER, "dim_patient"):
         with stop_before_publishing(stage):
             run("refresh", tmp_path / "troubled", "--quarantine")
     for name in ("calm", "troubled"):
@@ -80,6 +83,59 @@ def test_the_gate_reads_every_file_and_names_the_first_failure(run, tmp_path, ca
     assert "required_columns with 8" in capsys.readouterr().err
 
 
+def test_a_column_that_only_some_files_lack_is_named_or_derived(spark, run, tmp_path, capsys):
+    silver = tmp_path / "silver"
+    write_table(silver / "new.parquet", "lab_archive", [stored_result("L1")])
+    older = pq.read_table(silver / "new.parquet").drop_columns(["admission_id", "result_date"])
+    pq.write_table(older, silver / "old.parquet")
+    assert run("check-silver", silver) == 1
+    assert "2 violation(s): admission_id, result_date" in capsys.readouterr().err
+    assert run("gold-summaries", silver, tmp_path / "gold") == 0
+    assert tuples(read_dataset(spark, f"{tmp_path}/gold/daily_summary"), "total_tests") == [(2,)]
+
+
+def test_a_refresh_lands_the_api_feed_and_cleans_it_behind_the_gate(spark, run, tmp_path):
+    write_files(tmp_path / refresh.INCOMING, TWO_BATCHES)
+    write_files(tmp_path / refresh.INCOMING_API, {"a.csv": STOCK_FILE, "b.csv": "Quantity\n1\n"})
+    assert run("refresh", tmp_path) == 1
+    assert read_dataset(spark, f"{tmp_path}/{refresh.BRONZE_API}").count() == 2
+    assert not (tmp_path / refresh.SILVER_API).exists()
+
+    write_files(tmp_path / refresh.INCOMING_API, {"b.csv": "Batch No.,Quantity,Src Row\nB7,2,x\n"})
+    for job in (["refresh", tmp_path, "--quarantine"], ["refresh-api", tmp_path]):
+        assert run(*job) == 0
+        typed = read_dataset(spark, f"{tmp_path}/{refresh.SILVER_API}")
+        found = tuples(typed, "src_file", "quantity", "batch_no.", "delivered src_row")
+        assert found == [("a.csv", 12, None, None), ("b.csv", 2, "B7", "x")]
+
+
+def test_incremental_jobs_work_on_the_gold_that_a_refresh_stored(spark, run, tmp_path):
+    write_files(tmp_path / "lake" / refresh.INCOMING, {"a.csv": lab_file("L1", "L2", "L3")})
+    write_table(tmp_path / "late.parquet", "lab_feed", [raw_result("L1", 90), raw_result("L4", 20)])
+    write_table(tmp_path / "live.parquet", "lab_feed", [raw_result("L2", 75), raw_result("L3", 5)])
+    write_files(tmp_path / "public", {"notes.txt": "mine"})
+    schema = f"dw_{uuid.uuid4().hex}"
+    jobs = f"""
+        refresh @lake
+        publish @lake @public
+        merge-fact @late.parquet @lake/gold/fact_lab_turnaround
+        stream-fact @live.parquet @lake/gold/fact_lab_turnaround
+        backfill-days @lake/silver/lab_results @late.parquet @lake/gold/daily_summary
+        load-star @lake/gold {schema} @warehouse
+        publish @lake @public
+    """
+    for job in jobs.strip().splitlines():
+        assert run(*job.replace("@", f"{tmp_path}/").split()) == 0, job
+
+    minutes = [("L1", 90), ("L2", 75), ("L3", 60), ("L4", 20)]
+    published = pq.read_table(tmp_path / "public/gold/fact_lab_turnaround")
+    for fact in (spark.table(f"{schema}.fact_lab_turnaround"), published):
+        assert tuples(fact, "lab_result_id", "turnaround_minutes") == minutes
+    days = ds.dataset(tmp_path / "public/gold/lab_results/daily_summary.csv", format="csv")
+    assert tuples(days.to_table(), "total_tests", "avg_turnaround_minutes") == [(4, 50)]
+    assert (tmp_path / "public" / "notes.txt").read_text() == "mine"
+
+
 @pytest.mark.parametrize(("minutes", "exit_code"), [(5, 0), (-5, 1)])
 def test_the_api_feed_is_converted_only_behind_a_passed_gate(
     spark, run, tmp_path, capsys, minutes, exit_code
@@ -122,12 +178,14 @@ def test_single_jobs_chain_from_files_to_the_warehouse(spark, run, tmp_path):
         silver-api @silver_api @api_export
         load-staging @export @api_export {schema} @warehouse
         load-stock @silver_api {schema} @warehouse
-        replace-reporting @export @silver_api {database.url} public
+        replace-reporting @export @silver_api {database.url} public @unfit
         snapshot-database {database.url} public @snapshot
-        stream-bronze {lab_files} @streamed
-        merge-small-files @streamed
-        table-files @streamed --unused
         silver-lab {lab_files} @direct
+        stream-bronze {lab_files} @streamed
+        compact-bronze @streamed
+        merge-small-files @merged
+        table-files @merged --unused
+        carry-changes @bronze @direct @changes
     """
     for job in jobs.strip().splitlines():
         assert run(*job.replace("@", f"{tmp_path}/").split()) == 0, job
@@ -138,7 +196,7 @@ def test_single_jobs_chain_from_files_to_the_warehouse(spark, run, tmp_path):
         "streamed": 10,
         "direct": 6,
     }
-    assert {name: StoredTable(spark, tmp_path / name).count() for name in rows} == rows
+    assert {name: read_dataset(spark, f"{tmp_path}/{name}").count() for name in rows} == rows
     loaded = {"fact_lab_turnaround": 3, "lab_results_clean": 6, "drug_inventory": 2}
     assert {name: spark.table(f"{schema}.{name}").count() for name in loaded} == loaded
 

@@ -53,13 +53,14 @@ def files() -> dict[str, str]:
     return {f"file +{size}%.csv": random_file(dice, size) for size in (0, 1, 2, 5, 40, 300, 900)}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 500, 10**6])
-def test_a_folder_splits_alike_whole_or_in_pieces(as_if_large, tmp_path, files, whole_file_bytes):
+def test_files_of_every_size_split_alike(as_if_large, tmp_path, files):
+    # The largest is several times the CSV reader's buffer.
+    files["large.csv"] = random_file(random.Random(4), 200_000)
     folder = write_files(
         tmp_path, files | {"empty.csv": "", "other.CSV": "x\n1", "a.csv.tmp": "x\n1"}
     )
     with settings(as_if_large, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        split = incoming.read_csv_files(as_if_large, folder, whole_file_bytes)
+        split = incoming.read_csv_files(as_if_large, folder)
         found = tuples(split.records(), "file_name", "record_no", "header", "cells")
         assert_rows(split.files.select("file_name"), zip([*files, "empty.csv"]))
     assert_rows(found, expected_records(files))
@@ -79,11 +80,12 @@ def test_a_huge_cell_does_not_exhaust_the_stack(table):
     assert tuples(split.records(), "cells") == [([cell.replace('""', '"'), "2"],)]
 
 
-def test_a_quote_that_never_closes_is_reported_in_a_large_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incoming, "MAX_RECORD_LINES", 10)
-    folder = write_files(tmp_path, {"a.csv": 'a\n1\n"open\n' + "line\n" * 20})
-    with pytest.raises(ValueError, match="record 2 of .*a.csv"):
-        incoming.read_csv_files(spark, folder, whole_file_bytes=0)
+@pytest.mark.parametrize("lines_after", [3, 300_000])
+def test_a_quote_that_never_closes_sets_the_rest_aside_at_any_size(spark, tmp_path, lines_after):
+    rest = '2,"open' + "\n3,line" * lines_after
+    split = incoming.read_csv_files(spark, write_files(tmp_path, {"a.csv": f"a,b\n1,x\n{rest}"}))
+    assert tuples(split.accepted(), "record_no", "cells") == [(1, ["1", "x"])]
+    assert tuples(split.rejected(), "record_no", "record") == [(2, rest)]
 
 
 def test_records_are_aligned_by_name_or_set_aside(table):

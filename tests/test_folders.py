@@ -1,7 +1,6 @@
 """Reading untidy folders, and exporting CSV for other systems. The odd text is made up."""
 
 import csv
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,11 +9,11 @@ import pytest
 from assaylake.schemas import MissingColumnsError
 from assaylake.session import small_frame
 from assaylake.silver.reading import read_evolving_silver, read_silver
-from assaylake.sources.export import export_csv
-from assaylake.sources.folders import read_folder
-from assaylake.sources.stored import StoredTable
+from assaylake.sources.export import export_csv, export_parquet
+from assaylake.sources.filesystem import Location
+from assaylake.sources.folders import read_folder, read_records
 from tests.samples import NOON, at, march
-from tests.support import assert_rows, tuples, write_files
+from tests.support import Stopped, assert_rows, tuples, write_files
 
 CLUTTER = {"_SUCCESS": "", "a.csv.crc": "x", "notes.txt": "x", "run_Success.csv": "n\n9\n"}
 
@@ -36,12 +35,16 @@ def test_a_folder_without_data_is_an_error(spark, tmp_path):
             read(spark, write_files(tmp_path, CLUTTER))
 
 
-def test_csv_files_with_swapped_columns_are_not_read_by_position(spark, tmp_path):
-    _, rows = read_folder(
-        spark, write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n3,4\n"})
-    )
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        rows.collect()
+def test_csv_files_are_aligned_by_name_and_numbered_from_one(spark, tmp_path):
+    bodies = {"a.csv": 'x,y\r\n1,"two\r\nlines"\r\nshort\r\n', "b.csv": "Y,x\n3,4\n"}
+    rows = read_records(spark, write_files(tmp_path, bodies))
+    assert tuples(rows, "src_file", "src_row", "x", "y") == [
+        ("a.csv", 1, "1", "two\r\nlines"),
+        ("a.csv", 2, "short", None),
+        ("b.csv", 1, "4", "3"),
+    ]
+    with pytest.raises(ValueError, match="Record 2 of c.csv .* longer than its header"):
+        read_records(spark, write_files(tmp_path, {"c.csv": "x\n1\n2,3\n"}))
 
 
 def test_names_are_normalized_and_must_stay_distinct(spark, tmp_path):
@@ -87,7 +90,7 @@ def test_foreign_silver_gets_utc_times_and_source_order(as_if_large, tmp_path):
 
 def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
     target = tmp_path / "export"
-    export_csv(spark.range(100), str(target))
+    export_csv(spark.range(100, numPartitions=6), str(target))
     rows = [
         (' a "b",\r\n\\ ', 0.1 + 0.2, at(microseconds=1)),
         ("", float("nan"), None),
@@ -99,8 +102,8 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
     assert_rows(read_back, [rows[0], (None, None, None), rows[2]])
 
     records = []
-    (folder,) = StoredTable(spark, target).data_paths()
-    for part in Path(folder).glob("*.csv"):
+    assert spark.read.csv(str(target), header=True, multiLine=True, escape='"').count() == 3
+    for part in target.rglob("[!.]*"):
         with part.open(newline="") as lines:
             header, *rest = csv.reader(lines)
         assert header == ["s", "x", "t"]
@@ -110,3 +113,25 @@ def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
         [rows[0][0], "0.30000000000000004", "2025-03-01 12:00:00.000001"],
         ["NA", "1.0", "2025-03-01 12:00:00.000000"],
     ]
+
+
+def test_an_export_that_was_stopped_halfway_is_mended_by_the_next(spark, tmp_path, monkeypatch):
+    export_parquet(spark.range(100, numPartitions=6), str(tmp_path))
+    put_at = Location.put_at
+
+    def put_only_the_first(part: Location, path: str) -> None:
+        if "export-000000" not in path:
+            raise Stopped
+        put_at(part, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "put_at", put_only_the_first)
+        export_parquet(spark.range(50, numPartitions=3), str(tmp_path))
+    export_parquet(spark.range(2, numPartitions=1), str(tmp_path))
+    assert pq.read_table(tmp_path)["id"].to_pylist() == [0, 1]
+
+
+def test_an_export_refuses_a_folder_with_other_files(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_csv(spark.range(1), write_files(tmp_path, {"notes.txt": "mine"}))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

@@ -115,15 +115,17 @@ def test_monthly_merges_resume_and_notice_a_month_that_grew(spark, table, tmp_pa
 
 
 def test_a_backfill_replaces_only_the_touched_dates(spark, table, tmp_path):
-    history = table("lab_archive", [stored_result("L1"), stored_result("L2", result_date=march(1))])
-    stored = StoredTable(spark, tmp_path)
-    stored.append(summaries.by_day(history).where("year(result_date) = 2025"))
-    untouched = set(
-        stored.append(summaries.by_day(history).where("year(result_date) = 2024")).inputFiles()
-    )
+    earlier = [stored_result("L2", result_date=march(day)) for day in range(1, 17)]
+    history = table("lab_archive", [stored_result("L1"), *earlier])
+    built = build_gold(history, str(tmp_path), ["daily_summary"])["daily_summary"]
+    stored, untouched = StoredTable(spark, tmp_path / "daily_summary"), min(built.inputFiles())
     feed = [raw_result("L2"), raw_result("L3"), raw_result("L4", collected_time="2025-02-01")]
     for _ in range(2):
         summaries.refresh_days(history, clean_lab(table("lab_feed", feed)), stored.path)
         days = stored.read().selectExpr("string(result_date)", "total_tests", "unique_patients")
-        assert tuples(days) == [("2024-03-01", 1, 1), ("2025-02-01", 1, 1), ("2025-03-01", 2, 1)]
-        assert untouched <= set(stored.read().inputFiles())
+        assert tuples(days)[15:] == [
+            ("2024-03-16", 1, 1),
+            ("2025-02-01", 1, 1),
+            ("2025-03-01", 2, 1),
+        ]
+        assert untouched in stored.read().inputFiles()

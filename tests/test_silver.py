@@ -4,14 +4,17 @@ from pathlib import Path
 
 import pytest
 
+from assaylake.bronze.landing import land_replacing
 from assaylake.gold.fact import turnaround_fact
 from assaylake.schemas import SILVER_COLUMNS, MissingColumnsError
-from assaylake.silver import api, files, lab, maintenance
+from assaylake.silver import api, changes, files, lab, maintenance
 from assaylake.silver.reading import read_silver
+from assaylake.sources import deliveries
 from assaylake.sources.incoming import read_csv_files
 from assaylake.sources.stored import StoredTable
 from assaylake.sources.tables import read_table
-from tests.samples import HEADER, raw_result, stock_report
+from tests.awkward import write_table
+from tests.samples import HEADER, delivery, lab_file, raw_result, stock_report, stored_result
 from tests.support import assert_rows, stop_before_publishing, tuples, write_files
 
 
@@ -37,9 +40,11 @@ def test_silver_from_files_keeps_extra_columns_and_sets_rejects_aside(spark, del
     bodies = {
         "a.csv": HEADER.strip() + ",Temp (°C),File Name\nL1,P1,,k,1,,,,4,mine\nL9,,,,,,,,,,long\n",
         "b.csv": "test_type,PATIENT_ID,Lab Result Id,No.\nk,P2,L2,7\nk,P3,L1,8\n",
+        "c.csv": "Keyless\n1\n",
     }
     rejects = f"{tmp_path}/rejects"
     silver = files.build_silver_lab_from_files(delivered(bodies), f"{tmp_path}/silver", rejects)
+    assert "keyless" in silver.columns
     extras = ["temp_(°c)", "delivered file_name", "no."]
     assert tuples(silver, "lab_result_id", "patient_id", *extras) == [
         ("L1", "P1", "4", "mine", None),
@@ -55,7 +60,7 @@ def test_columns_that_no_file_has_are_named(delivered, tmp_path):
 
 
 def test_each_file_gets_an_output_with_its_own_columns(delivered, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "RECORDS_PER_OUTPUT", 30)
+    monkeypatch.setattr(files, "RECORDS_PER_PART", 30)
     numbers = [f"{number}\n" for number in range(40)]
     bodies = {
         "a.csv": 'Id, Free Text \n1,"x, ""y"""\n2,NA\n1,"x, ""y"""\n1.0,pending\n',
@@ -65,14 +70,23 @@ def test_each_file_gets_an_output_with_its_own_columns(delivered, tmp_path, monk
     _, outputs = files.clean_per_file(delivered(bodies), f"{tmp_path}/out")
     written = []
     for _, name, path in tuples(outputs):
-        (part,) = Path(path).glob("*.csv")
         assert Path(path).name.startswith(f"file={name[0]}.")
-        written.append((name, part.read_text()))
+        written.append((name, [part.read_text() for part in sorted(Path(path).glob("*.csv"))]))
     assert sorted(written) == [
-        ("a.csv", 'id,free_text\n1,"x, ""y"""\n1.0,pending\n'),
-        ("b.csv", "only\n"),
-        ("c.csv", "n\n" + "".join(numbers[:30])),
-        ("c.csv", "n\n" + "".join(numbers[30:])),
+        ("a.csv", ['id,free_text\n1,"x, ""y"""\n1.0,pending\n']),
+        ("b.csv", ["only\n"]),
+        ("c.csv", ["n\n" + "".join(numbers[:30]), "n\n" + "".join(numbers[30:])]),
+    ]
+
+
+def test_cells_under_a_flood_of_junk_headers_share_one_column(delivered, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_COLUMNS", 9)
+    junk = HEADER.strip() + ",x,y,z\nL2,P1,,k,,,,,1,2,3\n"
+    split = delivered({"a.csv": lab_file("L1"), "junk.csv": junk})
+    silver = files.build_silver_lab_from_files(split, f"{tmp_path}/silver", f"{tmp_path}/rejects")
+    assert tuples(silver, "lab_result_id", "x", "other_cells") == [
+        ("L1", None, None),
+        ("L2", "1", [("y", "2"), ("z", "3")]),
     ]
 
 
@@ -134,3 +148,71 @@ def test_compaction_of_a_plain_folder_is_safe_and_leaves_the_fact_unchanged(
     assert len(compacted) < piled_up.count()
     assert_rows(maintenance.compact_silver(spark, path), compacted)
     assert_rows(turnaround_fact(read_silver(spark, path)), tuples(turnaround_fact(piled_up)))
+
+
+def test_files_that_land_after_a_compaction_reach_the_fact(spark, tmp_path):
+    silver = f"{tmp_path}/silver"
+
+    def land(**offered: str) -> list[tuple]:
+        source = tmp_path / "-".join(offered.values())
+        for name, result_id in offered.items():
+            write_table(source / f"{name}.parquet", "lab_archive", [stored_result(result_id)])
+        write_files(source, {"a.parquet.tmp": "unfinished", "_SUCCESS": ""})
+        report = tuples(maintenance.land_parquet(spark, str(source), silver))
+        for name, _ in report:
+            assert Path(silver, name).read_bytes() == (source / name).read_bytes()
+        return report
+
+    def facts() -> list[str]:
+        return [
+            key for (key,) in tuples(turnaround_fact(read_silver(spark, silver)), "lab_result_id")
+        ]
+
+    land(a="L1", b="L2")
+    assert land(b="L3", c="L4") == [("b.parquet", "replaced"), ("c.parquet", "added")]
+    maintenance.compact_silver(spark, silver)
+    land(d="L5")
+    assert facts() == ["L1", "L3", "L4", "L5"]
+    with pytest.raises(ValueError, match="plain folder"):
+        maintenance.upsert_silver(read_silver(spark, silver), silver)
+    maintenance.compact_silver(spark, silver)
+    assert read_silver(spark, silver).count() == 4
+
+    with pytest.raises(FileExistsError, match="a.parquet was compacted"):
+        land(a="L6")
+    write_table(Path(silver, "a.parquet"), "lab_archive", [stored_result("L7")])
+    with pytest.raises(ValueError, match="a.parquet has changed"):
+        facts()
+
+
+def test_changes_reach_silver_and_the_log_exactly_once(spark, table, tmp_path):
+    bronze, silver, log = (f"{tmp_path}/{name}" for name in ("bronze", "silver", "log"))
+
+    def carry(*offered: dict) -> list[tuple]:
+        land_replacing(table("file_drops", offered), bronze)
+        logged = changes.carry_changes(spark, bronze, silver, log)
+        return tuples(logged, "lab_result_id", "change_type", "changed_columns")
+
+    first = [
+        delivery(1, "a.csv", lab_file("gone", "moved")),
+        delivery(2, "b.csv", lab_file("moved")),
+    ]
+    lab.build_silver_lab(land_replacing(table("file_drops", first), bronze), silver)
+    assert carry(*first) == []
+
+    again = delivery(3, "a.csv", lab_file("new"))
+    with stop_before_publishing("silver"):
+        carry(again)
+    assert tuples(StoredTable(spark, silver).read(), "lab_result_id") == [("gone",), ("moved",)]
+    assert carry(again, delivery(4, "c.csv", lab_file("later"))) == [
+        ("gone", "delete", None),
+        ("later", "insert", None),
+        ("moved", "update", "src_file,src_row"),
+        ("new", "insert", None),
+    ]
+    assert carry(again) == [] and StoredTable(spark, log).count() == 4
+    assert tuples(StoredTable(spark, silver).read(), "lab_result_id", "src_file") == [
+        ("later", "c.csv"),
+        ("moved", "b.csv"),
+        ("new", "a.csv"),
+    ]

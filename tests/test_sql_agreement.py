@@ -40,6 +40,7 @@ SQL_OF_QUERY = {
     silver.preview_first_rows: silver_sql.API_PREVIEW,
     silver.silver_upsert: silver_sql.UPSERTED_SILVER,
     silver.silver_compaction: silver_sql.COMPACTED_SILVER,
+    silver.silver_change_feed: silver_sql.SILVER_CHANGES,
     quality.silver_quality_gate: quality_sql.GATE_REPORT,
     quality.time_order_violations: quality_sql.COMPLETED_BEFORE_COLLECTION,
     quality.check_file_headers: quality_sql.HEADER_CHECKS,
@@ -55,6 +56,7 @@ SQL_OF_QUERY = {
     quality.header_drift: quality_sql.COLUMN_SETS,
     quality.correction_rates: quality_sql.MONTHLY_CORRECTIONS,
     quality.delay_breakdown: quality_sql.DELAY_BY_STAGE,
+    quality.result_value_drift: quality_sql.VALUE_DRIFT,
     gold.fact_lab_turnaround: gold_sql.TURNAROUND_FACT,
     gold.fact_clustered_write: gold_sql.FACT_RUNS,
     gold.fact_incremental_merge: gold_sql.MERGED_FACT,
@@ -74,7 +76,10 @@ SQL_OF_QUERY = {
     warehouse.database_replace_tables: warehouse_sql.REPORTING_COLUMNS,
     plans.lakehouse_refresh: plans_sql.REFRESHED_TABLES,
     plans.silver_refresh_gated: plans_sql.GATED_STAGES,
+    plans.api_feed_refresh: plans_sql.TYPED_API_CELLS,
+    plans.lakehouse_publish: plans_sql.PUBLISHED_COLUMNS,
     analytics.turnaround_percentiles: analytics_sql.MONTHLY_PERCENTILES,
+    analytics.turnaround_completion_curve: analytics_sql.COMPLETION_CURVE,
     analytics.turnaround_target_by_ward: analytics_sql.BREACHES_BY_WARD,
     analytics.turnaround_star_cube: analytics_sql.STAR_CUBE,
     analytics.turnaround_rolling_week: analytics_sql.ROLLING_WEEK,

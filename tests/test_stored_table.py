@@ -59,6 +59,18 @@ def test_an_upsert_rewrites_only_the_files_it_hits(spark, tmp_path, counts):
     assert_rows(table.read(), [("a", 11), ("b", 12), ("c", 3), (None, 14), ("new", 20)])
 
 
+def test_a_small_batch_scans_only_its_own_key_ranges(spark, tmp_path, counts):
+    table = StoredTable(spark, tmp_path)
+    stored = spark.range(4_000).selectExpr("format_string('k%04d', id) AS key", "id AS total")
+    before = set(table.overwrite(stored.repartitionByRange(40, "key")).inputFiles())
+    batch = counts(("k0005", 1), ("k3990", 1))
+    matching = table.matching(batch.select("key"))
+    assert "PushedFilters: [Or(" in matching._jdf.queryExecution().executedPlan().toString()
+    table.upsert(batch, ["key"], add_up)
+    assert len(before - set(table.read().inputFiles())) == 2 and table.count() == 4_000
+    assert tuples(table.matching(batch.select("key"))) == [("k0005", 6), ("k3990", 3_991)]
+
+
 def test_replace_drops_all_rows_of_a_key(spark, tmp_path, counts):
     table = StoredTable(spark, tmp_path)
     untouched = set(table.append(counts(("a", 1))).inputFiles())

@@ -1,11 +1,13 @@
 """Each stream is fed in instalments, stopped in the middle of a batch, and restarted."""
 
 import dataclasses
+import os
 from collections.abc import Callable
 
 import pytest
 
 from assaylake import schemas
+from assaylake.sources.folders import read_dataset
 from assaylake.sources.stored import StoredTable
 from assaylake.sources.tables import read_table, stream_table
 from assaylake.streaming import duckdb_sql as sql
@@ -34,7 +36,7 @@ class Case:
 
 
 CASES = [
-    Case(layers.land_files, sql.LANDED_RECORDS, ("file_drops",), tables_changed=2),
+    Case(layers.land_files, sql.LANDED_RECORDS, ("file_drops",), tables_changed=3),
     Case(layers.first_arrivals, sql.FIRST_ARRIVALS),
     Case(layers.upsert_fact, sql.FEED_FACT),
     Case(layers.upsert_inventory, sql.CURRENT_INVENTORY, ("drug_feed",)),
@@ -94,7 +96,7 @@ def test_batches_stops_and_replays_do_not_change_the_result(
     run()
 
     expected = run_sql(case.expected, awkward)
-    stored = StoredTable(spark, target).read()
+    stored = read_dataset(spark, target)
     if case.job is layers.land_files:
         stored = stored.withColumnsRenamed({"src_file": "file_name", "src_row": "record_no"})
     assert expected.num_rows > 0
@@ -105,6 +107,27 @@ def test_batches_stops_and_replays_do_not_change_the_result(
         assert accepted + quarantined == len(tables["lab_feed"])
 
 
+@pytest.mark.parametrize("case", CASES[:4], ids=lambda case: case.job.__name__)
+def test_a_backlog_in_reverse_order_and_small_batches_gives_the_same(
+    spark_for_streams, awkward, tmp_path, case
+):
+    (name,) = case.streams
+    rows = in_arrival_order(awkward_tables(seed=1)[name])
+    for number, half in enumerate((rows[len(rows) // 2 :], rows[: len(rows) // 2])):
+        path = tmp_path / f"{name}.parquet" / f"{number}.parquet"
+        write_table(path, name, half)
+        os.utime(path, (number, number))
+    stream = stream_table(spark_for_streams, str(tmp_path), name, SCHEMAS[name], batch_bytes=1)
+    case.job(stream, f"{tmp_path}/table").catch_up(f"{tmp_path}/checkpoint")
+    assert (tmp_path / "checkpoint" / "commits" / "1").exists()
+
+    expected = run_sql(case.expected, awkward)
+    stored = read_dataset(spark_for_streams, f"{tmp_path}/table")
+    if case.job is layers.land_files:
+        stored = stored.withColumnsRenamed({"src_file": "file_name", "src_row": "record_no"})
+    assert_rows(stored.select(*expected.column_names), tuples(expected))
+
+
 def test_a_pending_result_falls_overdue_as_the_feed_moves_on(spark_for_streams, tmp_path):
     arrivals = [
         (raw_result("L1", completed_time="pending", landed_at=NOON), "open"),

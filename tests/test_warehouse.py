@@ -20,7 +20,8 @@ STAR = (star.DIM_DATE, star.DIM_PATIENT, star.DIM_TEST_TYPE, star.FACT)
 
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
-    return Warehouse.scratch(spark)
+    with Warehouse.scratch(spark) as scratch:
+        yield scratch
 
 
 def test_the_loaded_fact_equals_sql_and_has_unique_keys(as_if_large, any_data):
@@ -89,7 +90,7 @@ def test_csv_is_copied_by_position_and_parquet_by_name(spark, warehouse, tmp_pat
     )
     spark.sql("SELECT 'b' AS label, 2 AS id").write.parquet(f"{tmp_path}/parquet")
     staging.copy_parquet(warehouse, layout, f"{tmp_path}/parquet")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         staging.copy_csv(
             warehouse, layout, write_files(tmp_path / "bad", {"a.csv": "a,b\n3,c\nx,d"})
         )
@@ -117,3 +118,12 @@ def test_unreadable_stock_reports_are_set_aside_as_written(warehouse, table):
     unfit = warehouse.rejects(staging.DRUG_INVENTORY).read()
     as_written = tuples(unfit, "quantity", "expiry_date", "bad_column")
     assert as_written == [("NA", "31.02.2025", "expiry_date")]
+
+
+def test_a_scratch_warehouse_leaves_the_catalog_but_stays_readable(spark):
+    layout = Layout("numbers", "id bigint")
+    with Warehouse.scratch(spark) as scratch:
+        scratch.create(layout)
+        scratch.append(layout, spark.range(3))
+        rows = scratch.read(layout)
+    assert not spark.catalog.databaseExists(scratch.schema) and rows.count() == 3
