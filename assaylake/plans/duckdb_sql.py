@@ -98,6 +98,7 @@ PUBLISHED_COLUMNS = f"WITH silver AS MATERIALIZED ({SILVER})" + " UNION ALL ".jo
                 different: count(DISTINCT COLUMNS(*)), total: sum(TRY_CAST(COLUMNS(*) AS DOUBLE)),
                 is_number: typeof(min(COLUMNS(*))) IN ('INTEGER', 'BIGINT', 'DOUBLE')}}
         FROM ({rows})) ON COLUMNS(*) INTO NAME column_name VALUE own)
+    WHERE EXISTS (FROM silver) OR path NOT LIKE '%summary.csv'
     """
     for path, rows in _PUBLISHED.items()
 )

@@ -16,6 +16,7 @@ from assaylake.schemas import LAB_OPTIONAL, SILVER_COLUMNS
 from assaylake.session import run_together, small_frame
 from assaylake.sources.export import export_csv, export_parquet
 from assaylake.sources.folders import read_dataset
+from assaylake.sources.stored import StoredTable
 
 # Each published path, with the stored table and the columns that it shows.
 PUBLICATIONS = {
@@ -34,7 +35,8 @@ _REPORT = (
 def publish_lakehouse(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Export the Silver and Gold stored under `root` to plain folders under another `target`.
 
-    Returns each published path, relative to `target`, with its rows as read back.
+    Returns each published path, relative to `target`, with its rows as read back. While Silver
+    has never had a row there are no summaries, and none is published.
     """
 
     def publish(path: str) -> DataFrame:
@@ -42,7 +44,10 @@ def publish_lakehouse(spark: SparkSession, root: str, target: str) -> dict[str,
         export = export_csv if path.endswith(".csv") else export_parquet
         return export(read_dataset(spark, f"{root}/{stored}").select(*columns), f"{target}/{path}")
 
-    return run_together(spark, {path: functools.partial(publish, path) for path in PUBLICATIONS})
+    summaries = (f"{GOLD}/{name}" for name in SUMMARIES)
+    unbuilt = {place for place in summaries if not StoredTable(spark, f"{root}/{place}").exists()}
+    paths = [path for path, (stored, _) in PUBLICATIONS.items() if stored not in unbuilt]
+    return run_together(spark, {path: functools.partial(publish, path) for path in paths})
 
 
 def describe_publications(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:

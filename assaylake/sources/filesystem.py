@@ -1,9 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import contextlib
+import os
 import re
 import shutil
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
@@ -12,6 +14,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_CHECKED_BYTES = 4_096
+
 
 class Location:
     """A path on whatever storage the session is configured for."""
@@ -125,6 +129,14 @@ def copy_files(pairs: DataFrame) -> None:
     def opened(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
         return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", path), safe="/:@"))
 
+    def write_checksums(path: str) -> None:
+        """Hadoop checks a local file against this companion, so a replaced file needs a new one."""
+        folder, name = os.path.split(path)
+        with open(path, "rb") as content, open(f"{folder}/.{name}.crc", "wb") as sums:
+            sums.write(b"crc\0" + _CHECKED_BYTES.to_bytes(4))
+            while block := content.read(_CHECKED_BYTES):
+                sums.write(zlib.crc32(block).to_bytes(4))
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
@@ -132,6 +144,8 @@ def copy_files(pairs: DataFrame) -> None:
                 with here.open_input_stream(source, compression=None) as content:
                     with there.open_output_stream(target, compression=None) as written:
                         shutil.copyfileobj(content, written, 1 << 23)
+                if there.type_name == "local":
+                    write_checksums(target)
             yield batch
 
     dealt = pairs.toDF("source", "target")

@@ -31,7 +31,7 @@ def test_new_files_land_once_and_byte_for_byte(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "assaylake"):
         assert [status for _, status, _ in land()] == ["skipped", "skipped", "uploaded"]
     assert "1 uploaded, 2 skipped" in caplog.text
-    stored = {path.name: path.read_bytes() for path in (tmp_path / "bronze" / "api").iterdir()}
+    stored = {path.name: path.read_bytes() for path in (tmp_path / "bronze" / "api").glob("[!.]*")}
     assert stored == first | {"new.csv": b"x"}
 
 
