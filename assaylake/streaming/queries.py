@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylake import schemas
 from assaylake.session import scratch_folder
-from assaylake.sources.stored import StoredTable
+from assaylake.sources.folders import read_dataset
 from assaylake.sources.tables import read_table, stream_table
 from assaylake.streaming import emergency, layers, monitors
 from assaylake.streaming.job import StreamJob
@@ -19,7 +19,7 @@ def _lab_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _caught_up(spark: SparkSession, job_into: Callable[[str], StreamJob]) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     job_into(f"{folder}/table").catch_up(f"{folder}/checkpoint")
-    return StoredTable(spark, f"{folder}/table").read()
+    return read_dataset(spark, f"{folder}/table")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
