@@ -6,7 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from assaylake.llm.arrays import expand, run_starts
+from assaylake.llm.arrays import bounds_of, run_starts
+
+# Leaves are opened, and points handed out, in a few steps that grow by this factor.
+_GROWTH, _FIRST_BATCH = 16, 512
 
 
 @dataclasses.dataclass(frozen=True)
@@ -50,13 +53,14 @@ class KdTree:
         leaves = Splits.fit(points, len(points) / leaf_size).leaves(points)
         self._rows = np.argsort(leaves, kind="stable")
         self._points = points[self._rows]
+        self._squares = np.square(self._points).sum(axis=1)
         self._starts = run_starts(leaves[self._rows])
         self._sizes = np.diff(self._starts, append=len(points))
         self._lows = np.minimum.reduceat(self._points, self._starts)
         self._highs = np.maximum.reduceat(self._points, self._starts)
 
     def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Growing batches of rows and their squared distances, in ascending order throughout.
+        """Growing batches of rows and their squared distances, each beyond the one before.
 
         A leaf is opened only when the points handed out so far have nearly reached its box.
         """
@@ -64,19 +68,23 @@ class KdTree:
         by_gap = np.argsort(gaps)
         gaps = np.append(gaps[by_gap], np.inf)
         waiting, distances = np.zeros(0, int), np.zeros(0)
-        opened, batch = 0, 64
+        opened, batch, square = 0, _FIRST_BATCH, point @ point
         while opened < len(by_gap):
-            leaves = by_gap[opened : 4 * opened + 4]
+            leaves = by_gap[opened : _GROWTH * max(opened, 1)]
             opened += len(leaves)
-            leaf, place = expand(self._sizes[leaves])
-            added = self._starts[leaves][leaf] + place
-            offsets = self._points.take(added, axis=0) - point
+            sizes = self._sizes[leaves]
+            shifts = self._starts[leaves] - bounds_of(sizes)[:-1]
+            added = np.repeat(shifts, sizes) + np.arange(sizes.sum())
+            products = self._points.take(added, axis=0) @ point
             waiting = np.concatenate([waiting, added])
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
+            distances = np.concatenate([distances, self._squares[added] - 2 * products + square])
             is_due = distances <= gaps[opened]
-            due = np.flatnonzero(is_due)
-            due = due[np.argsort(distances[due])]
-            while len(due):
-                yield self._rows[waiting[due[:batch]]], distances[due[:batch]]
-                due, batch = due[batch:], 2 * batch
+            due, due_distances = waiting[is_due], distances[is_due]
             waiting, distances = waiting[~is_due], distances[~is_due]
+            while len(due) > batch:
+                order = np.argpartition(due_distances, batch)
+                due, due_distances = due.take(order), due_distances.take(order)
+                yield self._rows.take(due[:batch]), due_distances[:batch]
+                due, due_distances, batch = due[batch:], due_distances[batch:], _GROWTH * batch
+            if len(due):
+                yield self._rows.take(due), due_distances

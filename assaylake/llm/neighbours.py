@@ -243,16 +243,20 @@ def _search_part(
     if len(rows):
         ids, vectors = rows["id"].to_numpy(), projection.vectors(rows["vector"])
         tree = KdTree(projection.of_rows(vectors))
+        # Single precision rules out most rows; the margin covers the most that it can be off by.
+        rough = (vectors / projection.largest_norm).astype(np.float32)
+        margin = (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
         own_ids, norms, floors = (queries[name].to_numpy() for name in ("id", "norm", "floor"))
         asked = projection.vectors(queries["vector"])
         points = projection.of_queries(asked, norms)
         for own_id, query, norm, floor, point in zip(own_ids, asked, norms, floors, points):
             best, scores = np.zeros(0, np.int64), np.zeros(0)
-            margin = _ROUNDING * norm * projection.largest_norm
+            direction, scale = (query / norm).astype(np.float32), norm * projection.largest_norm
             for batch, distances in tree.nearest_first(point):
                 in_reach = distances <= stretch * projection.squared_distance(floor, norm)
-                batch = batch[in_reach & (ids[batch] != own_id)]
-                close = batch[vectors.take(batch, axis=0) @ query >= floor - margin]
+                batch = batch.compress(in_reach)
+                close = batch[rough.take(batch, axis=0) @ direction >= floor / scale - margin]
+                close = close[ids[close] != own_id]
                 if len(close):
                     # Summed in order, equal vectors get equal scores wherever they lie in a batch.
                     exact = np.cumsum(vectors[close] * query, axis=1)[:, -1]
@@ -260,7 +264,7 @@ def _search_part(
                     top = np.lexsort((best, -scores))[:k]
                     best, scores = best[top], scores[top]
                     floor = max(floor, scores[-1]) if len(top) == k else floor
-                if not in_reach[-1]:
+                if not in_reach.all():
                     break
             found.append((np.full(len(best), own_id), best, scores))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

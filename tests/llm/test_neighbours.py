@@ -39,8 +39,10 @@ def test_the_chi_square_quantile_is_the_tabulated_one():
 
 def test_the_tree_hands_out_every_point_nearest_first():
     points = np.random.default_rng(0).integers(0, 9, (3_000, 4)).astype(float)
-    rows, distances = map(np.concatenate, zip(*KdTree(points, 8).nearest_first(np.ones(4))))
-    assert sorted(rows) == list(range(3_000)) and (np.diff(distances) >= 0).all()
+    batches = list(KdTree(points, 8).nearest_first(np.ones(4)))
+    rows, distances = map(np.concatenate, zip(*batches))
+    assert sorted(rows) == list(range(3_000)) and len(batches) > 2
+    assert [value for _, values in batches for value in sorted(values)] == sorted(distances)
     assert (distances == np.square(points[rows] - 1).sum(axis=1)).all()
 
 
