@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from assaylake.functions.names import column
 from assaylake.sources.filesystem import Location
 
 VIRTUAL_SLOTS = 8_192
@@ -104,10 +105,12 @@ def assign_shards(
         raise ValueError("shards must be positive")
     current = store.read()
     slots = len(current.shard_of_slot)
-    identity = F.xxhash64(F.col("doc_id").cast("bigint"), F.when(F.isnull("doc_id"), F.struct("*")))
+    content = F.xxhash64(*(column(name) for name, kind in records.dtypes if "map<" not in kind))
+    identity = F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), content))
     slotted = records.select(
         F.pmod(identity, F.lit(slots)).cast("int").alias("virtual_slot"),
         (record_size() if size is None else size).alias("size"),
+        content.alias("content"),
         F.struct("*").alias("record"),
     )
     slot_rows, slot_bytes = [0] * slots, [0] * slots
@@ -122,7 +125,7 @@ def assign_shards(
     for shard, rows in zip(slot_map.shard_of_slot, slot_rows):
         first_positions.append(filled[shard])
         filled[shard] += rows
-    in_slot = Window.partitionBy("virtual_slot").orderBy("record.doc_id", F.xxhash64("record"))
+    in_slot = Window.partitionBy("virtual_slot").orderBy("record.doc_id", "content")
     return slotted.select(
         "virtual_slot",
         _of_slot(slot_map.shard_of_slot).cast("int").alias("shard"),

@@ -49,7 +49,8 @@ def corpus(spark):
 
     def build(rows):
         documents = small_frame(spark, list(rows), "doc_id bigint, text string").coalesce(2)
-        return documents.withColumns({name: F.lit(name) for name in CLASHING})
+        extras = {name: F.lit(name) for name in CLASHING}
+        return documents.withColumns(extras | {"record": F.create_map(F.lit("a.b"), F.lit(1))})
 
     return build
 
