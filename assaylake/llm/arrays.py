@@ -1,5 +1,6 @@
 """Moving between Arrow batches and flat numpy arrays inside a task."""
 
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -8,6 +9,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
+READ_AHEAD_BYTES = 1 << 26
+
+
+def read_ahead(batches: Iterable) -> Iterator:
+    """The same Arrow batches or arrays, taken from Spark `READ_AHEAD_BYTES` at a time.
+
+    A slow worker that writes while unread input fills its socket can stall that connection.
+    """
+    held, size = deque(), 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= READ_AHEAD_BYTES:
+            yield from (held.popleft() for _ in range(len(held)))
+            size = 0
+    yield from (held.popleft() for _ in range(len(held)))
 
 
 def _row_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -18,14 +35,14 @@ def _row_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 def text_slices(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """The same texts in slices of about `SLICE_BYTES`, whose working arrays stay small."""
-    for texts in columns:
+    for texts in read_ahead(columns):
         for start, stop in _row_ranges(texts):
             yield texts.slice(start, stop - start)
 
 
 def batch_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices with about `SLICE_BYTES` in the column `text`."""
-    for batch in batches:
+    for batch in read_ahead(batches):
         for start, stop in _row_ranges(batch["text"]):
             yield batch.slice(start, stop - start)
 

@@ -28,6 +28,7 @@ from assaylake.llm.arrays import (
     flat_bytes,
     list_array,
     list_sizes,
+    read_ahead,
 )
 from assaylake.llm.steps import KEY_TYPE, keyed_texts
 
@@ -37,7 +38,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # The pattern looks at most this far past a piece, so later boundaries of a cut text may be false.
 _LOOKAHEAD = 2
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 160_000
 _LONGEST_CACHED_PIECE = 64
 _DECODED_ROWS = 256
 
@@ -254,7 +255,7 @@ def _encode_stretches(stretches: DataFrame, vocabulary: Broadcast, chunk_chars:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, encoder = _Splitter(vocabulary.value), _PieceEncoder(vocabulary.value)
-        for batch in batches:
+        for batch in read_ahead(batches):
             for row in range(len(batch)):
                 one = batch.slice(row, 1)
                 ids = encoder.encode(pieces(stretch, split) for stretch in one.to_pylist())
