@@ -91,6 +91,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def places_in_runs(*columns: np.ndarray) -> np.ndarray:
+    """For each row, how many rows directly before it equal it in all the columns."""
+    return expand(np.diff(run_starts(*columns), append=len(columns[0])))[1]
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)

@@ -1,15 +1,16 @@
-"""A kd-tree over points of few dimensions, which hands them out nearest first."""
+"""A kd-tree over points of few dimensions, which many queries walk at once, nearest leaf first."""
 
 import dataclasses
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
-from assaylake.llm.arrays import bounds_of, run_starts
+from assaylake.llm.arrays import run_starts
 
-# Leaves are opened, and points handed out, in a few steps that grow by this factor.
-_GROWTH, _FIRST_BATCH = 16, 512
+# Each step of a walk multiplies the number of opened leaves by this factor.
+_GROWTH = 4
 
 
 @dataclasses.dataclass(frozen=True)
@@ -46,45 +47,51 @@ def box_distances(point: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.
     return np.square(point - point.clip(lows, highs)).sum(axis=-1)
 
 
+class OpenLeaf(NamedTuple):
+    """The `queries` that open a leaf, its `rows`, and which of these each query has `in_reach`."""
+
+    queries: np.ndarray
+    rows: np.ndarray
+    in_reach: np.ndarray
+
+
 class KdTree:
     """At least one point, sorted into leaves of about `leaf_size`, each with its bounding box."""
 
-    def __init__(self, points: np.ndarray, leaf_size: int = 64):
+    def __init__(self, points: np.ndarray, leaf_size: int = 256):
         leaves = Splits.fit(points, len(points) / leaf_size).leaves(points)
-        self._rows = np.argsort(leaves, kind="stable")
-        self._points = points[self._rows]
-        self._squares = np.square(self._points).sum(axis=1)
-        self._starts = run_starts(leaves[self._rows])
-        self._sizes = np.diff(self._starts, append=len(points))
-        self._lows = np.minimum.reduceat(self._points, self._starts)
-        self._highs = np.maximum.reduceat(self._points, self._starts)
-
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Growing batches of rows and their squared distances, each beyond the one before.
-
-        A leaf is opened only when the points handed out so far have nearly reached its box.
-        """
-        gaps = box_distances(point, self._lows, self._highs)
-        by_gap = np.argsort(gaps)
-        gaps = np.append(gaps[by_gap], np.inf)
-        waiting, distances = np.zeros(0, int), np.zeros(0)
-        opened, batch, square = 0, _FIRST_BATCH, point @ point
-        while opened < len(by_gap):
-            leaves = by_gap[opened : _GROWTH * max(opened, 1)]
-            opened += len(leaves)
-            sizes = self._sizes[leaves]
-            shifts = self._starts[leaves] - bounds_of(sizes)[:-1]
-            added = np.repeat(shifts, sizes) + np.arange(sizes.sum())
-            products = self._points.take(added, axis=0) @ point
-            waiting = np.concatenate([waiting, added])
-            distances = np.concatenate([distances, self._squares[added] - 2 * products + square])
-            is_due = distances <= gaps[opened]
-            due, due_distances = waiting[is_due], distances[is_due]
-            waiting, distances = waiting[~is_due], distances[~is_due]
-            while len(due) > batch:
-                order = np.argpartition(due_distances, batch)
-                due, due_distances = due.take(order), due_distances.take(order)
-                yield self._rows.take(due[:batch]), due_distances[:batch]
-                due, due_distances, batch = due[batch:], due_distances[batch:], _GROWTH * batch
-            if len(due):
-                yield self._rows.take(due), due_distances
+        order = np.argsort(leaves, kind="stable")
+        points, starts = points[order], run_starts(leaves[order])
+        self.rows, self.points = np.split(order, starts[1:]), np.split(points, starts[1:])
+        self.lows = np.minimum.reduceat(points, starts)
+        self.highs = np.maximum.reduceat(points, starts)
+
+
+class Walk:
+    """The way of some `queries` through a tree, each from its nearest leaf outwards."""
+
+    def __init__(self, tree: KdTree, queries: np.ndarray):
+        self._tree, self._queries, self._opened = tree, queries, 0
+        self._gaps = box_distances(queries[:, None], tree.lows, tree.highs)
+        self._turns = self._gaps.argsort(axis=1, kind="stable").argsort(axis=1)
+
+    def is_over(self, reach: np.ndarray) -> bool:
+        """Whether every query has been given all points within its squared distance `reach`."""
+        return not self._waiting(reach).any()
+
+    def step(self, reach: np.ndarray) -> list[OpenLeaf]:
+        """Open each query's next leaves within its `reach`, which may only shrink between steps."""
+        limit = max(_GROWTH * self._opened, 1)
+        due = self._waiting(reach) & (self._turns < limit)
+        self._opened = limit
+        slack = reach - np.square(self._queries).sum(axis=1)
+        leaves = []
+        for leaf in np.flatnonzero(due.any(axis=0)):
+            queries, points = np.flatnonzero(due[:, leaf]), self._tree.points[leaf]
+            excess = self._queries[queries] @ (-2 * points.T)
+            excess += np.square(points).sum(axis=1)
+            leaves.append(OpenLeaf(queries, self._tree.rows[leaf], excess <= slack[queries, None]))
+        return leaves
+
+    def _waiting(self, reach: np.ndarray) -> np.ndarray:
+        return (self._turns >= self._opened) & (self._gaps <= reach[:, None])

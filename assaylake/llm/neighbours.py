@@ -2,10 +2,10 @@
 
 Vectors are lifted onto a sphere, where the largest inner product is the least distance, and are
 projected to a few dimensions. There, a squared distance is the true one times a chi-square
-variable. A search verifies points in order of projected distance, and stops once a better
-neighbour would, with the given confidence, have been projected closer than the next point (Sun
-et al., "SRS", VLDB 2014). How early that is depends on the data: on evenly spread vectors of many
-dimensions, more than half are verified.
+variable. A search verifies its projected neighbours from the nearest leaf outwards, and stops once
+a better neighbour would, with the given confidence, have been projected closer than any point that
+is left (Sun et al., "SRS", VLDB 2014). How early that is depends on the data: on evenly spread
+vectors of many dimensions, more than half are verified.
 
 The tree's upper levels deal the vectors into cells, and Spark brings each query first to its own
 cell and then to those that the same test cannot rule out. Tasks build the lower levels.
@@ -20,14 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylake.llm.arrays import expand, list_array, list_sizes
-from assaylake.llm.kd_tree import KdTree, Splits, box_distances
+from assaylake.llm.arrays import expand, list_array, list_sizes, places_in_runs
+from assaylake.llm.kd_tree import KdTree, OpenLeaf, Splits, Walk, box_distances
 from assaylake.llm.steps import finish_step
 from assaylake.operators.dedup import keep_first
 
 _ROUNDING = 1e-12
 _SAMPLED_PER_CELL = 16
 _ROUTED_AT_ONCE = 64
+_WALKING_AT_ONCE = 512
+_MULTIPLIED_AT_ONCE = 1 << 17
 
 
 def chi_square_quantile(degrees: int, probability: float) -> float:
@@ -238,33 +240,60 @@ def _place(rows: DataFrame, projection: _Projection, splits: Splits) -> DataFram
 def _search_part(
     rows: pa.Table, queries: pa.Table, projection: _Projection, k: int, stretch: float
 ) -> pa.Table:
-    """Verify each query's projected neighbours until the chi-square test says to stop."""
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(rows):
+        part = _Part(rows, projection, k)
+        for start in range(0, len(queries), _WALKING_AT_ONCE):
+            found.append(part.search(queries.slice(start, _WALKING_AT_ONCE), stretch))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+
+class _Part:
+    """The rows that one task searches for each query's best `k`, and the tree over them."""
+
+    def __init__(self, rows: pa.Table, projection: _Projection, k: int):
         ids, vectors = rows["id"].to_numpy(), projection.vectors(rows["vector"])
-        tree = KdTree(projection.of_rows(vectors))
-        # Single precision rules out most rows; the margin covers the most that it can be off by.
-        rough = (vectors / projection.largest_norm).astype(np.float32)
-        margin = (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
-        own_ids, norms, floors = (queries[name].to_numpy() for name in ("id", "norm", "floor"))
+        order = np.lexsort((ids, (vectors * projection.matrix[:-1, 0]).sum(axis=1)))
+        # Equal vectors tie, so only their k least ids can win, or one more for the query's own.
+        order = order[places_in_runs(*vectors[order].T) <= k]
+        self._ids, self._vectors = ids[order], vectors[order]
+        self._rough = (self._vectors / projection.largest_norm).astype(np.float32)
+        self._tree = KdTree(projection.of_rows(self._vectors))
+        self._projection, self._k = projection, k
+
+    def search(self, queries: pa.Table, stretch: float) -> tuple[np.ndarray, ...]:
+        """Verify each query's projected neighbours until the chi-square test says to stop."""
+        projection = self._projection
+        ids, norms, floors = (np.array(queries[name]) for name in ("id", "norm", "floor"))
         asked = projection.vectors(queries["vector"])
-        points = projection.of_queries(asked, norms)
-        for own_id, query, norm, floor, point in zip(own_ids, asked, norms, floors, points):
-            best, scores = np.zeros(0, np.int64), np.zeros(0)
-            direction, scale = (query / norm).astype(np.float32), norm * projection.largest_norm
-            for batch, distances in tree.nearest_first(point):
-                in_reach = distances <= stretch * projection.squared_distance(floor, norm)
-                batch = batch.compress(in_reach)
-                close = batch[rough.take(batch, axis=0) @ direction >= floor / scale - margin]
-                close = close[ids[close] != own_id]
-                if len(close):
-                    # Summed in order, equal vectors get equal scores wherever they lie in a batch.
-                    exact = np.cumsum(vectors[close] * query, axis=1)[:, -1]
-                    best, scores = np.append(best, ids[close]), np.append(scores, exact)
-                    top = np.lexsort((best, -scores))[:k]
-                    best, scores = best[top], scores[top]
-                    floor = max(floor, scores[-1]) if len(top) == k else floor
-                if not in_reach.all():
-                    break
-            found.append((np.full(len(best), own_id), best, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        directions = (asked / norms[:, None]).astype(np.float32)
+        walk = Walk(self._tree, projection.of_queries(asked, norms))
+        pairs, scores = np.zeros((2, 0), np.int64), np.zeros(0)
+        while not walk.is_over(reach := stretch * projection.squared_distance(floors, norms)):
+            bars = floors / (norms * projection.largest_norm)
+            added = np.hstack([self._hopeful(leaf, directions, bars) for leaf in walk.step(reach)])
+            added = added[:, ids[added[0]] != self._ids[added[1]]]
+            pairs, scores = np.hstack([pairs, added]), np.append(scores, self._exact(asked, *added))
+            order = np.lexsort((self._ids[pairs[1]], -scores, pairs[0]))
+            ranks = places_in_runs(pairs[0, order]) + 1
+            last, best = order[ranks == self._k], order[ranks <= self._k]
+            np.maximum.at(floors, pairs[0, last], scores[last])
+            pairs, scores = pairs[:, best], scores[best]
+        return ids[pairs[0]], self._ids[pairs[1]], scores
+
+    def _hopeful(self, leaf: OpenLeaf, directions: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """The pairs of a query and a row in its reach that single precision cannot rule out."""
+        margin = (directions.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        rough = directions[leaf.queries] @ self._rough[leaf.rows].T
+        passes = rough >= (bars[leaf.queries, None] - margin).astype(np.float32)
+        queries, rows = np.divmod(np.flatnonzero(leaf.in_reach & passes), len(leaf.rows))
+        return np.stack([leaf.queries[queries], leaf.rows[rows]])
+
+    def _exact(self, asked: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each pair's inner product, summed in order so that equal vectors get equal scores."""
+        scores, size = np.zeros(len(rows)), max(_MULTIPLIED_AT_ONCE // asked.shape[1], 1)
+        for start in range(0, len(rows), size):
+            some = slice(start, start + size)
+            products = asked[queries[some]] * self._vectors[rows[some]]
+            scores[some] = np.cumsum(products, axis=1)[:, -1]
+        return scores

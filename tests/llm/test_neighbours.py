@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from assaylake.llm import queries
-from assaylake.llm.kd_tree import KdTree
+from assaylake.llm.kd_tree import KdTree, Walk, box_distances
 from assaylake.llm.neighbours import VectorIndex, chi_square_quantile
 from assaylake.session import small_frame
 from tests.support import run_sql, tuples
@@ -37,13 +37,29 @@ def test_the_chi_square_quantile_is_the_tabulated_one():
     assert chi_square_quantile(16, 0.95) == pytest.approx(26.296, abs=1e-3)
 
 
-def test_the_tree_hands_out_every_point_nearest_first():
-    points = np.random.default_rng(0).integers(0, 9, (3_000, 4)).astype(float)
-    batches = list(KdTree(points, 8).nearest_first(np.ones(4)))
-    rows, distances = map(np.concatenate, zip(*batches))
-    assert sorted(rows) == list(range(3_000)) and len(batches) > 2
-    assert [value for _, values in batches for value in sorted(values)] == sorted(distances)
-    assert (distances == np.square(points[rows] - 1).sum(axis=1)).all()
+def test_a_walk_hands_out_every_point_in_reach_once_and_nearest_leaf_first():
+    chance = np.random.default_rng(0)
+    points, asked = (chance.integers(0, 9, (count, 4)).astype(float) for count in (3_000, 4))
+    reach, tree = np.array([0, 5, 30, np.inf]), KdTree(points, 8)
+    walk, given, passed, opened = Walk(tree, asked), [], np.zeros(4), np.zeros(4)
+    while not walk.is_over(reach):
+        before = passed.copy()
+        for own, rows, in_reach in walk.step(reach):
+            given += [(own[query], rows[row]) for query, row in np.argwhere(in_reach)]
+            gaps = box_distances(asked[own], points[rows].min(axis=0), points[rows].max(axis=0))
+            assert (gaps >= before[own]).all()
+            passed[own] = np.maximum(passed[own], gaps)
+            opened[own] += 1
+    distances = np.square(asked[:, None] - points).sum(axis=2)
+    assert sorted(given) == list(map(tuple, np.argwhere(distances <= reach[:, None])))
+    assert opened[1] < len(tree.rows) / 4 and opened[3] == len(tree.rows)
+
+
+def test_among_many_copies_the_least_ids_win_but_never_the_own(embeddings):
+    rows = embeddings((row, [1.0, 2.0]) for row in range(500))
+    found = VectorIndex.build(rows, part_rows=200).search(rows.where("vec_id IN (1, 400)"), k=3)
+    winners = [(query, row) for query, _, row, _ in sorted(tuples(found))]
+    assert winners == [(1, 0), (1, 2), (1, 3), (400, 0), (400, 1), (400, 2)]
 
 
 def test_clusters_of_unequal_norms_of_which_a_third_are_copies(as_if_large, embeddings):
