@@ -13,7 +13,13 @@ from assaylake.session import build_session, discarding_intermediates
 from assaylake.sources.jdbc import LoadMismatchError
 
 # Faults of the input, which get a one-line message instead of a stack trace.
-_REFUSALS = (FileNotFoundError, GateFailure, LoadMismatchError, MissingColumnsError)
+_REFUSALS = (
+    FileExistsError,
+    FileNotFoundError,
+    GateFailure,
+    LoadMismatchError,
+    MissingColumnsError,
+)
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
@@ -26,13 +32,18 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif parameter.default is False:
             parser.add_argument(option, action="store_true")
         else:
-            parser.add_argument(option, default=parameter.default, help="default: %(default)s")
+            kind = str if parameter.default is None else type(parameter.default)
+            parser.add_argument(
+                option, type=kind, default=parameter.default, help="default: %(default)s"
+            )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="assaylake", description="Run a lakehouse job.")
+def build_parser(
+    commands: Sequence[Callable] = COMMANDS, program: str = "assaylake"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         name = command.__name__.replace("_", "-")
         subparser = subcommands.add_parser(
@@ -43,9 +54,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> int:
     """Run one job. Returns 0, or 1 if its input was refused or failed the quality gate."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("assaylake").setLevel(logging.INFO)
     spark = build_session()
