@@ -8,8 +8,8 @@ Big Data Analytics", ICDE 2017). Four filters keep the pairs few, and none loses
 1. Documents with equal sets are represented by one of them.
 2. A set is done with if the leading fragments alone hold too many shingles that no other has.
 3. Two sets are compared only if they share one of their rarest shingles, early enough in both.
-4. Two sets are not compared once other links connect them, so a large family of near copies
-   costs a few comparisons per member and not one per pair.
+4. Where only the groups are wanted, two sets are not compared once other links connect them, so a
+   large family of near copies costs a few comparisons per member and not one per pair.
 """
 
 import dataclasses
@@ -17,6 +17,7 @@ import itertools
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,17 @@ _PROPOSALS_PER_SET = 3
 _BATCHES_CONTRACTED_TOGETHER = 100
 
 
+class Links(NamedTuple):
+    """All links of a corpus. A set is named by the least `doc_id` that has it.
+
+    `pairs` has every two linked sets, `set_id` < `other_set_id`, with `overlap` and `similarity`.
+    `members` has each `doc_id` with its `set_id`, `n_shingles` and `n_links` to other documents.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 @dataclasses.dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of `words`-word shingles have at least the given `similarity`.
@@ -71,11 +83,33 @@ class JaccardJoin:
         nameless = documents.where(F.isnull("doc_id"))
         return kept.where(F.col("copy") == 1).select("row.*").union(nameless)
 
-    def _components(self, documents: DataFrame) -> DataFrame:
+    def links(self, documents: DataFrame) -> Links:
+        """Every link with its exact similarity. Equal sets are not expanded into pairs.
+
+        The cost follows the number of links, so `components` is cheaper for large families.
+        """
+        members, segments = self._sets(documents)
+        prefixes = finish_step(self._prefixes(segments))
+        linked = self._linked(self._open_pairs(_first_entries(prefixes)), segments)
+        union = F.col("one_size") + F.col("other_size") - F.col("overlap")
+        pairs = linked.select(
+            F.least("one", "other").alias("set_id"),
+            F.greatest("one", "other").alias("other_set_id"),
+            "overlap",
+            (F.col("overlap") / union).alias("similarity"),
+        )
+        pairs = finish_step(pairs)
+        return Links(pairs, _with_link_counts(members, pairs))
+
+    def _sets(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Which set each document has, and the segments of the sets that may link."""
         texts = keyed_texts(documents.where(F.isnotnull("doc_id")))
         profiles = finish_step(self._profiles(texts))
         members = finish_step(_with_representatives(profiles))
-        segments = finish_step(self._segments(texts, self._suspects(profiles, members)))
+        return members, finish_step(self._segments(texts, self._suspects(profiles, members)))
+
+    def _components(self, documents: DataFrame) -> DataFrame:
+        members, segments = self._sets(documents)
         roots = self._connect(finish_step(self._prefixes(segments)), segments)
         roots = roots.withColumnRenamed("node", "set_id")
         return lookup(members, roots, ["set_id"], spread_by=["key"]).select(
@@ -172,8 +206,7 @@ class JaccardJoin:
         At first each set is only compared with a few anchors, which closes most pairs of a family
         at once. That is repeated while it pays, and a last pass compares all pairs still open.
         """
-        placed = prefixes.withColumn("root", F.col("set_id"))
-        entries = finish_step(_open_entries(placed, 0, sample_from=prefixes))
+        entries = _first_entries(prefixes)
         roots = _merged(self._verify(self._proposals(entries), segments))
         cost = math.inf
         for attempt in itertools.count(1):
@@ -208,6 +241,9 @@ class JaccardJoin:
         ).distinct()
 
     def _verify(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
+        return self._linked(pairs, segments).select("one", "other")
+
+    def _linked(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
         """The pairs that link: their overlap is counted per fragment and summed."""
         pairs = finish_step(pairs)
 
@@ -220,8 +256,7 @@ class JaccardJoin:
         summed = both.groupBy("one", "other", "one_size", "other_size").agg(
             F.sum(partial_overlap).alias("overlap")
         )
-        linked = self._links(F.col("overlap"), F.col("one_size"), F.col("other_size"))
-        return summed.where(linked).select("one", "other")
+        return summed.where(self._links(F.col("overlap"), F.col("one_size"), F.col("other_size")))
 
     def _may_link(self, one: str, other: str) -> Column:
         first, second = F.col(one), F.col(other)
@@ -267,6 +302,18 @@ def _with_representatives(profiles: DataFrame) -> DataFrame:
     return found.select("key", "size", F.coalesce("first", "key.doc_id").alias("set_id"))
 
 
+def _with_link_counts(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A document links with the other copies of its set, and with all copies of a linked one."""
+    copies = finish_step(members.groupBy(F.col("set_id").alias("other_set_id")).count())
+    ends = pairs.select("set_id", "other_set_id").union(pairs.select("other_set_id", "set_id"))
+    partners = lookup(ends, copies, ["other_set_id"], "inner", spread_by=["set_id"])
+    reached = partners.select("set_id", "count").union(copies)
+    counts = finish_step(reached.groupBy("set_id").agg((F.sum("count") - 1).alias("n_links")))
+    return lookup(members, counts, ["set_id"], spread_by=["key"]).select(
+        "key.doc_id", "set_id", F.col("size").alias("n_shingles"), "n_links"
+    )
+
+
 def _merged(links: DataFrame) -> DataFrame:
     """The components of the links, which each task first reduces to stars as far as it can."""
 
@@ -285,6 +332,12 @@ def _merged(links: DataFrame) -> DataFrame:
     return connected_components(finish_step(dealt.mapInArrow(contract, "node long, root long")))
 
 
+def _first_entries(prefixes: DataFrame) -> DataFrame:
+    """The open entries while every set is still a component of its own."""
+    placed = prefixes.withColumn("root", F.col("set_id"))
+    return finish_step(_open_entries(placed, 0, sample_from=prefixes))
+
+
 def _open_entries(placed: DataFrame, attempt: int, sample_from: DataFrame) -> DataFrame:
     """The entries of the shingles that have an anchor and span several components.
 

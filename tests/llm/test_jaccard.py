@@ -1,5 +1,6 @@
 """The Jaccard join against comparing every pair."""
 
+import itertools
 import random
 
 import pytest
@@ -42,8 +43,28 @@ def test_odd_rows_and_a_tie_with_the_threshold(corpus):
     assert_rows(JaccardJoin(3, 0.9).components(corpus(rows)), expected)
 
 
+def test_every_link_is_listed_and_counted(as_if_large, corpus):
+    chance, family = random.Random(0), [prose(40, 0)]
+    for _ in range(60):
+        family.append(edited(chance.choice(family), chance.randint(0, 3), chance))
+    rows = [*ODD_ROWS[:8], *enumerate(family, start=100)]
+    sets = {row: set((text or "").encode().lower().split()) for row, text in rows if row}
+    linked = {
+        (one, other): (len(own & theirs), len(own & theirs) / len(own | theirs))
+        for (one, own), (other, theirs) in itertools.combinations(sets.items(), 2)
+        if own and 5 * len(own & theirs) >= 4 * len(own | theirs)
+    }
+    names = {row: row for row in sets}
+    names |= {other: one for (one, other), (_, share) in reversed(linked.items()) if share == 1}
+    pairs, members = JaccardJoin(words=1).links(corpus(rows))
+    assert_rows(pairs, [pair + linked[pair] for pair in linked if set(pair) <= {*names.values()}])
+    counts = {row: sum(row in pair for pair in linked) for row in sets}
+    assert_rows(members, [(row, names[row], len(sets[row]), counts[row]) for row in sets])
+
+
 def test_no_rows_give_no_rows(corpus):
     assert tuples(JaccardJoin().components(corpus([]))) == []
+    assert list(map(tuples, JaccardJoin().links(corpus([])))) == [[], []]
 
 
 @pytest.mark.parametrize(("own_words", "groups"), [(1, 1), (8, 1_000)])
