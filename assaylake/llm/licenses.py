@@ -121,11 +121,8 @@ def _shingled(rows: DataFrame) -> DataFrame:
     """Replace `text` by `shingles`, the hashes of its word pairs in order."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    shingles = F.zip_with(
-        F.slice(
-            "words", 1, pairs
-        ), F.slice("words", 2, pairs), lambda one, two: F.xxhash64(one, two)
-    )
+    firsts, seconds = (F.slice("words", start, pairs) for start in (1, 2))
+    shingles = F.zip_with(firsts, seconds, lambda one, two: F.xxhash64(one, two))
     return rows.withColumn("words", words).withColumn("shingles", shingles).drop("text", "words")
 
 

@@ -24,7 +24,7 @@ from assaylake.llm.arrays import (
     expand,
     list_array,
     list_sizes,
-    run_starts,
+    places_in_runs,
     sorted_distinct,
     text_slices,
 )
@@ -153,8 +153,7 @@ class _TermFinder:
         known = self._terms[numbers] == hashes[places]
         rows = np.searchsorted(bounds, places[known], "right") - 1
         pairs = np.sort(rows << 32 | numbers[known])
-        _, repeats = expand(np.diff(run_starts(pairs), append=len(pairs)))
-        return np.divmod(pairs[repeats < _MOST_COUNTED], 1 << 32)
+        return np.divmod(pairs[places_in_runs(pairs) < _MOST_COUNTED], 1 << 32)
 
     def lists(self, texts: pa.Array) -> pa.Array:
         rows, numbers = self.find(texts)
