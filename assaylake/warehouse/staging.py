@@ -43,24 +43,30 @@ def copy_parquet(warehouse: Warehouse, layout: Layout, source: str) -> None:
     warehouse.append(layout, read_dataset(warehouse.spark, source))
 
 
-def copy_stock_csv(warehouse: Warehouse, layout: Layout, source: str) -> None:
-    """As `copy_csv`, for stock reports in any date layout. An unreadable cell loads as null."""
-    as_text = StructType([StructField(name, StringType()) for name in layout.schema.names])
-    warehouse.append(layout, coerce_stock(read_csv_dataset(warehouse.spark, source, as_text)))
+def load_staging(warehouse: Warehouse, lab_export: str, api_export: str) -> DataFrame:
+    """Append the two Silver CSV exports to their staging tables, and describe what each holds.
+
+    Each export is read once, by column position, before any table changes. A lab cell that does
+    not fit thus fails the load and leaves all four as they were. An unreadable stock cell is null.
+    """
+    spark = warehouse.spark
 
+    def lab_rows() -> DataFrame:
+        return materialize(read_csv_dataset(spark, lab_export, LAB_TABLES[0].schema))
 
-def load_staging(warehouse: Warehouse, lab_export: str, api_export: str) -> DataFrame:
-    """Append the two Silver CSV exports to their staging tables, and describe what each holds."""
+    def stock_rows() -> DataFrame:
+        as_text = [StructField(name, StringType()) for name in DRUG_INVENTORY.schema.names]
+        typed = coerce_stock(read_csv_dataset(spark, api_export, StructType(as_text)))
+        return materialize(DRUG_INVENTORY.conform(typed))
+
+    parsed = run_together(spark, {"lab": lab_rows, "stock": stock_rows})
     warehouse.create(*LAB_TABLES, *STOCK_TABLES)
-    loads = [(copy_csv, layout, lab_export) for layout in LAB_TABLES]
-    loads += [(copy_stock_csv, layout, api_export) for layout in STOCK_TABLES]
-    run_together(
-        warehouse.spark,
-        {
-            layout.name: functools.partial(copy, warehouse, layout, source)
-            for copy, layout, source in loads
-        },
-    )
+    appends = {
+        layout.name: functools.partial(warehouse.append, layout, parsed[feed])
+        for feed, layouts in {"lab": LAB_TABLES, "stock": STOCK_TABLES}.items()
+        for layout in layouts
+    }
+    run_together(spark, appends)
     lab = _contents(warehouse, LAB_TABLES, "patient_id", "collected_time")
     stock = _contents(warehouse, STOCK_TABLES, "drug_code", "updated_at")
     return union_labelled(lab | stock, "table_name")

@@ -111,6 +111,18 @@ def test_staging_loads_append(warehouse, table, tmp_path):
     ]
 
 
+def test_a_bad_lab_export_leaves_every_staging_table_as_it_was(warehouse, table, tmp_path):
+    names = staging.LAB_TABLES[0].schema.names
+    # The header is repeated as a record, so that no typed cell of it fits.
+    lab = write_files(tmp_path / "lab", {"a.csv": 2 * (",".join(names) + "\n")})
+    build_silver_api(table("drug_feed", [stock_report(1)]), f"{tmp_path}/api")
+    layouts = (*staging.LAB_TABLES, *staging.STOCK_TABLES)
+    warehouse.create(*layouts)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        staging.load_staging(warehouse, lab, f"{tmp_path}/api")
+    assert all(warehouse.read(layout).isEmpty() for layout in layouts)
+
+
 def test_unreadable_stock_reports_are_set_aside_as_written(warehouse, table):
     reports = [stock_report(1), stock_report(2, quantity="NA", expiry_date="31.02.2025")]
     staging.load_stock_reports(warehouse, table("drug_feed", reports))
