@@ -6,6 +6,7 @@ from assaylake.gold import incremental, summaries
 from assaylake.gold.dimensions import build_dimension
 from assaylake.gold.fact import FACT_COLUMNS, LOOKUP_KEYS, build_fact
 from assaylake.gold.layer import build_gold
+from assaylake.operators.addresses import with_addresses
 from assaylake.operators.clustering import stored_runs
 from assaylake.operators.frames import union_labelled
 from assaylake.session import scratch_folder
@@ -43,7 +44,7 @@ def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the feed was merged into it month by month."""
     table = StoredTable.scratch(spark, "fact")
-    incremental.start_fact(read_table(spark, data_dir, "lab_archive"), table.path)
+    incremental.start_fact(with_addresses(read_table(spark, data_dir, "lab_archive")), table.path)
     incremental.merge_feed_by_month(read_table(spark, data_dir, "lab_feed"), table.path)
     return table.read().select(*FACT_COLUMNS, "origin")
 

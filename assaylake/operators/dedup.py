@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assaylake.operators.addresses import ADDRESS, Addresses
+
 Columns = Sequence[str | Column]
 
 
@@ -20,8 +22,13 @@ def top_per_key(rows: DataFrame, keys: Columns, order: Columns, count: int, rank
 
 
 def keep_first(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
-    """The least row of each key by `order`. Null keys form one group."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    """The least row of each key by `order`. Null keys form one group.
+
+    Rows that come `with_addresses` are read twice and stay where they lie: only their keys, order
+    and addresses are shuffled. They are returned without the address.
+    """
+    first = top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    return Addresses.of(first).inside(rows) if ADDRESS in rows.columns else first
 
 
 def keep_last(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from assaylake.operators.addresses import ADDRESS, Addresses, with_addresses
 from assaylake.operators.frames import union_by_name
 from assaylake.operators.skew import fits_broadcast, join_null_safe, lookup
 from assaylake.session import scratch_folder
@@ -36,6 +37,7 @@ from assaylake.sources.filesystem import Location, files_below, list_files
 Marks = Mapping[str, int]
 
 _KEY_RANGES = 16
+_SAMPLE_STEP = 1_000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -191,8 +193,8 @@ class StoredTable:
         """Merge `changes` into a table with one row per key, rewriting only the files they hit.
 
         `combine` gets stored and changed rows together and reduces them to one per key. New files
-        hold ranges of keys, so changes to recent ids leave old files alone. If the changed keys
-        are few enough to broadcast, the other rows of the files hit are copied without a shuffle.
+        hold ranges of keys, so changes to recent ids leave old files alone. The other rows of the
+        files hit are copied without a shuffle, also if the changed keys are too many to broadcast.
         Unless the table is new, `changes` is read more than once and should be stored or cached.
         """
         base = self.current()
@@ -205,14 +207,12 @@ class StoredTable:
         if not base:
             self._change(base, combined(changes), [], marks)
             return
-        changed = changes.select(*keys)
-        hit, kept = self._split(base, self._keys_by_file(base, changed), changed)
-        # A table of which every file is hit is sorted anew, so that later changes hit fewer.
-        if kept and fits_broadcast(changed):
-            merged = combined(_match(hit, changed, "left_semi"), changes)
-            rows = _match(hit, changed, "left_anti").unionByName(merged)
+        matched, others, kept = self._split(base, changes.select(*keys))
+        # A table that is hit all over for lack of order is sorted, so that later changes hit less.
+        if kept or _lies_in_ranges(self.read(base), keys[0]):
+            rows = others.unionByName(combined(matched, changes))
         else:
-            rows = combined(hit, changes)
+            rows = combined(self.read(base), changes)
         self._change(base, rows, kept, marks)
 
     def replace(self, outdated: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -225,12 +225,7 @@ class StoredTable:
             return
         kept = []
         if base:
-            keys_by_file = self._keys_by_file(base, outdated).distinct()
-            hit, kept = self._split(base, keys_by_file, outdated)
-            hashable = [name for name, kind in hit.dtypes if "map<" not in kind]
-            staying = lookup(
-                hit, outdated, outdated.columns, "left_anti", spread_by=hashable, null_safe=True
-            )
+            _, staying, kept = self._split(base, outdated)
             rows = staying.unionByName(rows)
         self._change(base, rows, kept, marks)
 
@@ -284,15 +279,24 @@ class StoredTable:
         self.publish(dataclasses.replace(added, parts=parts, marks=all_marks, absorbed=absorbed))
         return self.read(added)
 
-    def _keys_by_file(self, version: Version, wanted: DataFrame) -> DataFrame:
-        part = F.substring_index("_metadata.file_path", "/", -2)
-        return _near(self.read(version), wanted).select(*wanted.columns, part.alias("_part"))
-
-    def _split(
-        self, version: Version, keys_by_file: DataFrame, wanted: DataFrame
-    ) -> tuple[DataFrame, list[str]]:
-        """The rows of the files that hold a `wanted` key, and the parts that hold none."""
-        found = _match(keys_by_file, wanted, "left_semi").select("_part").distinct()
+    def _split(self, version: Version, wanted: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The rows with a `wanted` key, the others of their files, and the parts that hold none."""
+        keys, near = wanted.columns, _near(self.read(version), wanted)
+        match = functools.partial(lookup, table=wanted, keys=keys, null_safe=True)
+        if version.file_format == "parquet" and not fits_broadcast(wanted):
+            found = Addresses.of(match(with_addresses(near), how="left_semi", spread_by=[ADDRESS]))
+            hit, kept = self._take_files(version, found.files(self.read(version)))
+            return found.inside(with_addresses(hit)), found.outside(with_addresses(hit)), kept
+        keys_by_file = near.select(*keys, F.col("_metadata.file_path").alias("_file")).distinct()
+        files = _match(keys_by_file, wanted, "left_semi").select(F.col("_file").alias("file_path"))
+        hit, kept = self._take_files(version, files)
+        hashable = [name for name, kind in hit.dtypes if "map<" not in kind]
+        others = match(hit, how="left_anti", spread_by=hashable)
+        return _match(hit, wanted, "left_semi"), others, kept
+
+    def _take_files(self, version: Version, files: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows at each `file_path` of `files`, and the parts that are left."""
+        found = files.select(F.substring_index("file_path", "/", -2)).distinct()
         hit = {row[0] for row in found.collect()}
         opened = set(map(posixpath.dirname, hit)).intersection(version.parts)
         neighbours = self.read(dataclasses.replace(version, parts=sorted(opened))).inputFiles()
@@ -305,6 +309,16 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, how)
 
 
+def _lies_in_ranges(stored: DataFrame, key: str) -> bool:
+    """Whether the keys of some file come before those of another, by a sample of each file."""
+    if len(stored.inputFiles()) < 2:
+        return False
+    ends = F.min(key).alias("low"), F.max(key).alias("high")
+    file, row = F.col(ADDRESS)["file"], F.col(ADDRESS)["row_index"]
+    sample = with_addresses(stored).where((row < _SAMPLE_STEP) | (row % _SAMPLE_STEP == 0))
+    return bool(sample.groupBy(file).agg(*ends).agg(F.min("high") < F.max("low")).first()[0])
+
+
 def _near(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """`stored` within a few ranges that hold all first keys, so that its scan skips row groups."""
     if len(stored.inputFiles()) <= _KEY_RANGES:

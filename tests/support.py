@@ -9,7 +9,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from assaylake.sources.stored import StoredTable
 
@@ -79,6 +79,27 @@ def settings(spark: SparkSession, changes: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextlib.contextmanager
+def planned_writes(spark: SparkSession):
+    """A list that receives the name and the columns of each step of the writes in the block."""
+    steps, new_writer = [], DataFrameWriter.__init__
+
+    def note_steps(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plan = rows._jdf.queryExecution().executedPlan()
+        for node in itertools.takewhile(bool, map(plan.p, itertools.count())):
+            steps.append((node.nodeName(), list(node.schema().fieldNames())))
+        new_writer(writer, rows)
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with mock.patch.object(DataFrameWriter, "__init__", note_steps):
+            yield steps
+
+
+def shuffled_columns(steps: list[tuple]) -> set[str]:
+    """The columns that any of the `planned_writes` sends through a shuffle."""
+    return {column for name, columns in steps if name == "Exchange" for column in columns}
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

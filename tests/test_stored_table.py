@@ -133,3 +133,28 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "step")
+
+
+@pytest.mark.parametrize("changed", [(5, 2_047, 2_048), (63, 64, 3_000, 6_000, 9_999)])
+def test_an_upsert_combines_only_the_rows_of_changed_keys(as_if_large, tmp_path, counts, changed):
+    def count_and_add_up(rows):
+        combined.append(rows.count())
+        return add_up(rows)
+
+    table, combined = StoredTable(as_if_large, tmp_path / "with space"), []
+    totals = {None: 0} | {f"k{number:04}": number for number in range(10_000)}
+    table.overwrite(counts(*totals.items()).repartitionByRange(4, "key"))
+    keys = [None, "new", *(f"k{number:04}" for number in changed)]
+    table.upsert(counts(*((key, 1) for key in keys)), ["key"], count_and_add_up)
+    assert combined == [2 * len(keys) - 1]
+    assert_rows(table.read(), (totals | {key: totals.get(key, 0) + 1 for key in keys}).items())
+
+
+def test_an_upsert_sorts_a_table_that_has_no_order(as_if_large, tmp_path, counts):
+    table = StoredTable(as_if_large, tmp_path)
+    stored = counts(*((f"k{number:03}", 1) for number in range(400)))
+    table.overwrite(stored.repartition(4, "key"))
+    table.upsert(stored, ["key"], add_up)
+    files = table.read().groupBy(F.input_file_name())
+    ends = tuples(files.agg(F.min("key").alias("low"), F.max("key").alias("high")), "low", "high")
+    assert len(ends) > 1 and all(one[1] < other[0] for one, other in zip(ends, ends[1:]))
