@@ -33,8 +33,17 @@ def _measurable(silver: DataFrame, key: str) -> DataFrame:
 
 
 def _volume_by(silver: DataFrame, key: str) -> DataFrame:
+    """Each row counts twice: once with only its patient, and once with only what is added up.
+
+    The totals then shrink to one row per key and task, instead of travelling with every patient.
+    """
+    is_patient = F.col("_is_patient")
+    added_up = ("lab_result_id", "result_value", *LAB_TIMES)
     return (
         _measurable(silver, key)
+        .withColumn("_is_patient", F.explode(F.lit([True, False])))
+        .withColumn("patient_id", F.when(is_patient, F.col("patient_id")))
+        .withColumns({name: F.when(~is_patient, F.col(name)) for name in added_up})
         .groupBy(key)
         .agg(
             F.count("lab_result_id").alias("total_tests"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylake.gold.layer import build_gold
+from assaylake.operators.addresses import with_addresses
 from assaylake.plans import refresh
 from assaylake.plans.publish import describe_publications, publish_lakehouse
 from assaylake.schemas import API_FEED_NAME, LAB_CELLS, LAB_FEED_NAME, STOCK_CELLS
@@ -35,9 +36,9 @@ def lakehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns at each published path, after the archive and then the feed were published."""
     root, target = scratch_folder(spark, "lakehouse"), scratch_folder(spark, "published")
     archive, feed = (read_table(spark, data_dir, name) for name in ("lab_archive", "lab_feed"))
-    for rows in (archive, clean_lab(feed)):
+    for rows in (archive, clean_lab(with_addresses(feed))):
         silver = StoredTable(spark, f"{root}/{refresh.SILVER}").overwrite(rows)
-        build_gold(silver, f"{root}/{refresh.GOLD}")
+        build_gold(with_addresses(silver), f"{root}/{refresh.GOLD}")
         published = publish_lakehouse(spark, root, target)
     return describe_publications(spark, published)
 
