@@ -1,5 +1,7 @@
 """Where and when results are slow. `facts` are rows of `gold.fact.latest_valid`."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from assaylake.session import materialize
 
 _RESULT = ["lab_result_id"]
 
+# A task of the cube holds up to eight subtotals in memory for each of its patients' cells.
+CUBE_CELLS_PER_TASK = 125_000
+
 
 def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month_start", times.month_start(F.col("result_date")))
@@ -73,6 +78,14 @@ def breaches_by_ward(
     )
 
 
+def _spread_by_patient(cells: DataFrame) -> DataFrame:
+    tasks = math.ceil(cells.count() / CUBE_CELLS_PER_TASK)
+    if tasks <= 1:
+        return cells.repartition("patient_id")
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    return cells.repartition(max(cores, tasks), "patient_id")
+
+
 def star_cube(facts: DataFrame, dates: DataFrame, tests: DataFrame) -> DataFrame:
     """Turnaround by month, weekend and test type with all subtotals; null means all values.
 
@@ -80,7 +93,8 @@ def star_cube(facts: DataFrame, dates: DataFrame, tests: DataFrame) -> DataFrame
     dimension adds no attribute and holds every patient of the facts, so it is not joined.
 
     `cube` with a distinct count would shuffle every row eight times. Here each patient's cells
-    are brought together once, and are multiplied and merged where they then lie.
+    are brought together once, and are multiplied and merged where they then lie. Spark would size
+    those tasks by the bytes they read, not by what these grow into, so the cells are counted.
     """
     axes = ["month_start", "is_weekend", "test_type"]
     calendar = _with_month(dates.select(F.col("full_date").alias("result_date"), "is_weekend"))
@@ -91,12 +105,14 @@ def star_cube(facts: DataFrame, dates: DataFrame, tests: DataFrame) -> DataFrame
         axis: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(axis))
         for bit, axis in enumerate(axes)
     }
-    cube = (
+    cells = materialize(
         lookup(known, calendar, ["result_date"], "inner", spread_by=_RESULT)
         .withColumns({"tests": F.lit(1), "sum": minutes, "max": minutes})
         .groupBy("patient_id", *axes)
         .agg(*totals)
-        .repartition("patient_id")
+    )
+    cube = (
+        _spread_by_patient(cells)
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1))))
         .withColumns(rolled_up)
         .groupBy("patient_id", *axes)
