@@ -1,14 +1,17 @@
 """The health of the lab feed over time: its cells, its delay and its silences."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylake.functions import cells, times, turnaround
+from assaylake.operators.frames import union_by_name
 from assaylake.operators.profile import value_counts
 from assaylake.operators.quantiles import percentiles
 from assaylake.operators.skew import join_null_safe
 from assaylake.schemas import LAB_CELLS
-from assaylake.session import materialize
+from assaylake.session import materialize, run_together
 from assaylake.silver.lab import CELL_READERS
 
 LATE_AFTER_HOURS = 24
@@ -18,30 +21,35 @@ SILENT_AFTER_HOURS = 36
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Exact missing, unreadable and distinct counts of each raw column per landing month.
 
-    Cells are counted by value first, so each distinct text is parsed and measured only once.
+    Cells are counted by value first, so each distinct text is parsed and measured only once. Every
+    column is a job of its own, so that a task holds the values of just one. `raw` should therefore
+    be stored as Parquet.
     """
+    steps = {name: functools.partial(materialize, _profile(raw, name)) for name in LAB_CELLS}
+    return union_by_name(run_together(raw.sparkSession, steps).values())
+
+
+def _profile(raw: DataFrame, name: str) -> DataFrame:
     monthly = raw.select(
         times.month_start(F.col("landed_at")).alias("month_start"),
-        *(cells.text(F.col(name)).alias(name) for name in LAB_CELLS),
-    )
-    value, name = F.col("value"), F.col("column_name")
-    counts = value_counts(monthly, LAB_CELLS, by=["month_start"]).withColumn(
-        "column_name", F.element_at(F.lit(list(LAB_CELLS)), F.col("position"))
-    )
-    fails_to_read = F.coalesce(
-        *(F.when(name == typed, read(value).isNull()) for typed, read in CELL_READERS.items())
+        cells.text(F.col(name)).alias(name),
     )
+    value, counts = F.col("value"), value_counts(monthly, [name], by=["month_start"])
+    fails_to_read = CELL_READERS[name](value).isNull() if name in CELL_READERS else F.lit(False)
+    # For `top_value` alone Spark would sort all values by month. Beside a set it hashes the months.
+    lengths = F.collect_set(F.octet_length(value))
 
     def cells_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     is_filled = value.isNotNull()
-    return counts.groupBy("month_start", "column_name").agg(
+    return counts.groupBy("month_start").agg(
+        F.lit(name).alias("column_name"),
         F.sum("count").alias("row_count"),
         cells_where(~is_filled).alias("missing_count"),
         cells_where(is_filled & fails_to_read).alias("unreadable_count"),
         F.count(value).alias("distinct_count"),
-        F.max(F.octet_length(value)).cast("bigint").alias("max_bytes"),
+        F.array_max(lengths).cast("bigint").alias("max_bytes"),
         F.min_by(value, F.when(is_filled, F.struct(-F.col("count"), value))).alias("top_value"),
         F.max(F.when(is_filled, F.col("count")).otherwise(0)).alias("top_count"),
     )
