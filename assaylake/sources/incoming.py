@@ -76,7 +76,10 @@ def open_deliveries(deliveries: DataFrame) -> CsvFiles:
     deliveries = _with_readable_paths(materialize(deliveries.select(*FILE_COLUMNS, "path")))
     paths = [literal_path(row.path) for row in deliveries.select("path").collect()]
     records = materialize(_records(deliveries.sparkSession, paths))
-    firsts = records.groupBy("plain").agg(F.min(F.struct("place", "record")).alias("first"))
+    # Only the places are compared, because a minimum that carries text makes Spark sort it all.
+    tops = materialize(records.groupBy("plain").agg(F.min("place").alias("place")).drop("plain"))
+    firsts = records.join(tops, "place", "left_semi")
+    firsts = materialize(firsts.select("plain", F.struct("place", "record").alias("first")))
     files = deliveries.withColumn("plain", _plain_column(F.col("path")))
     files = files.join(firsts, "plain", "left").withColumn("top", F.col("first.place"))
     header = csv_text.header(F.coalesce("first.record", F.lit(""))).alias("header")

@@ -9,7 +9,7 @@ import pytest
 from assaylake.sources import deliveries, incoming
 from assaylake.sources.deliveries import CsvFiles, require_csv
 from tests.samples import delivery
-from tests.support import assert_rows, settings, tuples, write_files
+from tests.support import assert_rows, planned_writes, settings, tuples, write_files
 
 CELLS = [
     "",
@@ -109,3 +109,16 @@ def test_no_csv_file_is_an_error(spark, table, tmp_path):
     for folder in (write_files(tmp_path, {"a.txt": "x"}), f"{tmp_path}/absent"):
         with pytest.raises(FileNotFoundError):
             incoming.read_csv_files(spark, folder)
+
+
+def test_headers_are_found_without_sorting_the_records(spark, tmp_path):
+    bodies = {"a.csv": "x,y\n1,2\n3,4\n", "b.csv": "y,x\n5,6\n", "c.csv": ""}
+    folder = write_files(tmp_path, bodies)
+    with planned_writes(spark) as steps:
+        files = incoming.read_csv_files(spark, folder)
+    assert not [columns for name, columns in steps if name == "Sort" and "record" in columns]
+    assert tuples(files.aligned(["x", "y"]), "file_name", "record_no", "x", "y") == [
+        ("a.csv", 1, "1", "2"),
+        ("a.csv", 2, "3", "4"),
+        ("b.csv", 1, "6", "5"),
+    ]
