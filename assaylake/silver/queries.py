@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assaylake.bronze.landing import land_replacing
 from assaylake.functions.names import column
+from assaylake.operators.addresses import with_addresses
 from assaylake.schemas import (
     API_FEED_NAME,
     LAB_CELLS,
@@ -117,7 +118,7 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         {
             bronze: lambda: LandedRecords(spark, bronze).adopt(feed, LAB_CELLS),
-            silver: lambda: lab.build_silver_lab(feed.drop("landed_at"), silver),
+            silver: lambda: lab.build_silver_lab(with_addresses(feed).drop("landed_at"), silver),
         },
     )
     land_replacing(offered_files(spark, data_dir, LAB_FEED_NAME), bronze)

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylake.functions import cells
+from assaylake.functions.names import column
+from assaylake.operators.addresses import Addresses, with_addresses
 from assaylake.operators.dedup import keep_last
-from assaylake.operators.skew import lookup
+from assaylake.operators.skew import fits_broadcast, lookup
 from assaylake.schemas import DELIVERY_ORDER, SOURCE_ORDER
 from assaylake.session import materialize, run_together
 from assaylake.sources.deliveries import FILE_COLUMNS, OTHER_CELLS
@@ -107,4 +109,9 @@ class LandedRecords:
 
     def _current(self, table: StoredTable) -> DataFrame:
         names = self.names().select("src_file", "landing")
-        return lookup(table.read(), names, names.columns, "left_semi", spread_by=["src_row"])
+        is_small = fits_broadcast(names)
+        records = table.read() if is_small else with_addresses(table.read())
+        current = lookup(records, names, names.columns, "left_semi", spread_by=["src_row"])
+        if is_small:
+            return current
+        return Addresses.of(current).inside(records.select(*map(column, current.columns)))
